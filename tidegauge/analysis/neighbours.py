@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.analysis.hotspots import with_position
 from tidegauge.dataset import History
-from tidegauge.runtime import materialise_and_measure
+from tidegauge.runtime import materialise
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -27,7 +27,7 @@ EARTH_RADIUS_KM = 6371.0
 BLOCK_SIDE = 128.0
 CELL_SIDES = (8.0, 1.0, 1 / 8, 1 / 64, 1 / 512, 1 / 4096)
 
-# Cells stop being refined once this many comparisons per event and open cell finish the job.
+# Cells are refined until this many more comparisons per cell met would finish the job.
 DIRECT_COMPARISONS = 16
 
 _AXES = ("x", "y", "z")
@@ -91,11 +91,16 @@ def _meet(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     return met.select(*_PROBE, "cell", "members", "mentions", "lowest_id", settled)
 
 
+def _is_crowded(met: DataFrame) -> bool:
+    """Whether opening the unsettled cells event by event would multiply the rows too much."""
+    comparisons = F.when(F.col("settled"), 0).otherwise(F.col("members"))
+    return bool(met.agg(F.avg(comparisons) > DIRECT_COMPARISONS).first()[0])
+
+
 def count_neighbours(events: DataFrame, max_km: float = 25.0, max_days: int = 1) -> DataFrame:
     """For each event that has neighbours: their number, their lowest id and their mentions."""
     reach = 2 * EARTH_RADIUS_KM * math.sin(max_km / EARTH_RADIUS_KM / 2)
-    points, point_count = materialise_and_measure(_in_space(events), "points", F.count("*"))
-    crowding = F.sum(F.when(~F.col("settled"), F.col("members") - DIRECT_COMPARISONS))
+    points = materialise(_in_space(events), "points")
 
     found = []
     probes, area_side = points.select(*_PROBE, _cube(BLOCK_SIDE).alias("area")), BLOCK_SIDE
@@ -103,10 +108,10 @@ def count_neighbours(events: DataFrame, max_km: float = 25.0, max_days: int = 1)
         cells = _cells(points, _cube(side), area_side)
         if not found:
             cells = _to_blocks_in_reach(cells, reach, max_days)
-        met, excess = materialise_and_measure(_meet(probes, cells, reach), "cells-met", crowding)
+        met = materialise(_meet(probes, cells, reach), "cells-met")
         found.append(met.filter("settled").drop("cell"))
         probes, area_side = met.filter("NOT settled").selectExpr(*_PROBE, "cell AS area"), side
-        if excess <= DIRECT_COMPARISONS * point_count:
+        if not _is_crowded(met):
             break
     found.append(_meet(probes, _single_events(points, area_side), reach).drop("cell"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.skew import with_group_totals, with_lookup
-from tidegauge.runtime import materialise, materialise_and_measure, ship_with_tasks
+from tidegauge.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -64,8 +64,8 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     moves = []
     while True:
         proper = edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, size = materialise_and_measure(proper.distinct(), "edges", F.count("*"))
-        if size <= small_graph_edges:
+        edges = materialise(proper.distinct(), "edges")
+        if edges.count() <= small_graph_edges:
             break
         hosted = materialise(_choose_hosts(edges, seed=len(moves)), "hosts")
         moves.append(hosted.select("node", "host").distinct())

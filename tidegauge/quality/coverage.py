@@ -13,7 +13,7 @@ from tidegauge.operators.events import event_key
 from tidegauge.operators.filters import is_kept, keep_reports
 from tidegauge.operators.index import normalise, per_100k, rebased, roll_up
 from tidegauge.operators.skew import with_lookup
-from tidegauge.runtime import materialise_and_measure
+from tidegauge.runtime import materialise
 from tidegauge.settings import DEFAULT_FILTERS, DEFAULT_INDEX, FilterSettings, IndexSettings
 
 # 2 ** 13 registers give a distinct count with a standard error of about 1.2%.
@@ -58,12 +58,9 @@ def panel_rates(
     """The event rate of the outlets present in `min_presence` of all months, beside the feed's."""
     counts_as_event = is_kept(filters) & parse_number(F.col("goldstein")).isNotNull()
     event = F.when(counts_as_event, event_key()).alias("event")
-    tally, feed_months = materialise_and_measure(
-        feed.groupBy(month_of("file_date"), _outlet(), event).count(),
-        "outlet-months",
-        F.size(F.collect_set("month")),
-    )
+    tally = materialise(feed.groupBy(month_of("file_date"), _outlet(), event).count(), "outlets")
 
+    feed_months = tally.agg(F.size(F.collect_set("month"))).scalar()
     months_present = F.count("outlet").over(Window.partitionBy("outlet"))
     outlet_months = (
         tally.groupBy("month", "outlet")
