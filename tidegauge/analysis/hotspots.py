@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidegauge.dataset import History
 from tidegauge.functions.parsing import parse_number
 from tidegauge.operators.graph import lowest_connected
-from tidegauge.runtime import ship_with_tasks
+from tidegauge.runtime import computed_once, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -23,8 +23,8 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def with_position(events: DataFrame) -> DataFrame:
     """The events whose coordinates are on the globe, with `lat` and `long` in degrees."""
-    parsed = events.withColumns(
-        {"lat": parse_number(F.col("action_lat")), "long": parse_number(F.col("action_long"))}
+    parsed = computed_once(
+        events, lat=parse_number(F.col("action_lat")), long=parse_number(F.col("action_long"))
     )
     return parsed.filter((F.abs("lat") <= 90) & (F.abs("long") <= 180))
 

@@ -24,14 +24,19 @@ from tidegauge.runtime import materialise
 EARTH_RADIUS_KM = 6371.0
 
 # Events first meet the cells that reach into their block. Sides are in km and nest exactly.
-BLOCK_SIDE = 128.0
-CELL_SIDES = (8.0, 1.0, 1 / 8, 1 / 64, 1 / 512, 1 / 4096)
+BLOCK_SIDE = 256.0
+CELL_SIDES = (8.0, 1.0, 1 / 8, 1 / 64)
 
 # Cells are refined until this many more comparisons per cell met would finish the job.
 DIRECT_COMPARISONS = 16
 
+_KIND = ("a1_country", "a2_country", "root_code")
 _AXES = ("x", "y", "z")
 _PROBE = ("event_id", "num_mentions", *_AXES)
+_AREA = (*_KIND, "day", "area")
+
+# More than the number of the finest cells across the Earth, and a cube of it fits in 64 bits.
+_CUBES_PER_AXIS = 2**20
 
 
 def _in_space(events: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def _in_space(events: DataFrame) -> DataFrame:
     return with_position(events).select(
         "event_id",
         "num_mentions",
-        F.struct("a1_country", "a2_country", "root_code").alias("kind"),
+        *_KIND,
         F.unix_date("event_date").alias("day"),
         (EARTH_RADIUS_KM * F.cos(lat) * F.cos(long)).alias("x"),
         (EARTH_RADIUS_KM * F.cos(lat) * F.sin(long)).alias("y"),
@@ -47,14 +52,19 @@ def _in_space(events: DataFrame) -> DataFrame:
     )
 
 
+def _cube_number(x: Column, y: Column, z: Column) -> Column:
+    return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
+
+
 def _cube(side: float) -> Column:
-    """Identifies the events of one kind and day in one cube."""
-    return F.struct("kind", "day", *(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
+    """The number of the cube with this side that an event lies in."""
+    return _cube_number(*(F.floor(F.col(axis) / side) for axis in _AXES))
 
 
-def _cells(points: DataFrame, cell: Column, area_side: float) -> DataFrame:
-    """Totals and bounding box of each `cell`, with the larger cube (`area`) that it lies in."""
-    return points.groupBy(_cube(area_side).alias("area"), cell.alias("cell")).agg(
+def _cells(points: DataFrame, side: float, area_side: float) -> DataFrame:
+    """Totals and bounding box of each cell, with the larger cube (`area`) that it lies in."""
+    located = points.withColumns({"area": _cube(area_side), "cell": _cube(side)})
+    return located.groupBy(*_AREA, "cell").agg(
         F.count("*").alias("members"),
         F.sum("num_mentions").alias("mentions"),
         F.min("event_id").alias("lowest_id"),
@@ -63,20 +73,31 @@ def _cells(points: DataFrame, cell: Column, area_side: float) -> DataFrame:
     )
 
 
+def _single_events(points: DataFrame, area_side: float) -> DataFrame:
+    """Each event as a cell of its own."""
+    return points.withColumn("area", _cube(area_side)).selectExpr(
+        *_AREA,
+        "area AS cell",
+        "1 AS members",
+        "num_mentions AS mentions",
+        "event_id AS lowest_id",
+        *(f"{axis} AS {bound}_{axis}" for bound in ("low", "high") for axis in _AXES),
+    )
+
+
 def _to_blocks_in_reach(cells: DataFrame, reach: float, max_days: int) -> DataFrame:
     """Copy each cell to every day and block that could hold a neighbour of its events."""
-    day = F.col("cell.day")
-    copies = cells.withColumn("day", F.explode(F.sequence(day - max_days, day + max_days)))
     for axis in _AXES:
         first = F.floor((F.col(f"low_{axis}") - reach) / BLOCK_SIDE)
         last = F.floor((F.col(f"high_{axis}") + reach) / BLOCK_SIDE)
-        copies = copies.withColumn(axis, F.explode(F.sequence(first, last)))
-    area = F.struct(F.col("cell.kind").alias("kind"), "day", *_AXES)
-    return copies.withColumn("area", area).drop("day", *_AXES)
+        cells = cells.withColumn(axis, F.explode(F.sequence(first, last)))
+    days = F.sequence(F.col("day") - max_days, F.col("day") + max_days)
+    copies = cells.withColumn("area", _cube_number(*map(F.col, _AXES))).drop(*_AXES)
+    return copies.withColumn("day", F.explode(days))
 
 
 def _meet(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    """Pair each probing event with the cells of its `area` that are at least partly in range."""
+    """Pair each probing event with the cells of its area that are at least partly in range."""
 
     def in_range(offset: str) -> Column:
         squares = (f"pow({offset.format(axis)}, 2)" for axis in _AXES)
@@ -86,9 +107,9 @@ def _meet(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     wholly = in_range("greatest({0} - low_{0}, high_{0} - {0})")
     # The event that has a cell's lowest id must look inside to find the next lowest.
     shows_first_neighbour = F.expr("lowest_id <> event_id OR members = 1")
-    settled = (wholly & shows_first_neighbour).alias("settled")
-    met = probes.join(cells, "area").filter(partly)
-    return met.select(*_PROBE, "cell", "members", "mentions", "lowest_id", settled)
+    met = probes.join(cells, list(_AREA)).filter(partly)
+    judged = met.withColumns({"area": F.col("cell"), "settled": wholly & shows_first_neighbour})
+    return judged.select(*_PROBE, *_AREA, "members", "mentions", "lowest_id", "settled")
 
 
 def _is_crowded(met: DataFrame) -> bool:
@@ -103,17 +124,17 @@ def count_neighbours(events: DataFrame, max_km: float = 25.0, max_days: int = 1)
     points = materialise(_in_space(events), "points")
 
     found = []
-    probes, area_side = points.select(*_PROBE, _cube(BLOCK_SIDE).alias("area")), BLOCK_SIDE
+    probes, area_side = points.withColumn("area", _cube(BLOCK_SIDE)), BLOCK_SIDE
     for side in CELL_SIDES:
-        cells = _cells(points, _cube(side), area_side)
-        if not found:
+        cells = _cells(points, side, area_side)
+        if area_side == BLOCK_SIDE:
             cells = _to_blocks_in_reach(cells, reach, max_days)
         met = materialise(_meet(probes, cells, reach), "cells-met")
-        found.append(met.filter("settled").drop("cell"))
-        probes, area_side = met.filter("NOT settled").selectExpr(*_PROBE, "cell AS area"), side
+        found.append(met.filter("settled"))
+        probes, area_side = met.filter("NOT settled").select(*_PROBE, *_AREA), side
         if not _is_crowded(met):
             break
-    found.append(_meet(probes, _single_events(points, area_side), reach).drop("cell"))
+    found.append(_meet(probes, _single_events(points, area_side), reach))
 
     # Every event has met itself exactly once.
     other_id = F.nullif("lowest_id", "event_id")
@@ -129,18 +150,6 @@ def count_neighbours(events: DataFrame, max_km: float = 25.0, max_days: int = 1)
     return totals.filter("neighbours > 0")
 
 
-def _single_events(points: DataFrame, area_side: float) -> DataFrame:
-    """Each event as a cell of its own."""
-    return points.select(
-        _cube(area_side).alias("area"),
-        F.lit(None).alias("cell"),
-        F.lit(1).alias("members"),
-        F.col("num_mentions").alias("mentions"),
-        F.col("event_id").alias("lowest_id"),
-        *(F.col(axis).alias(f"{bound}_{axis}") for bound in ("low", "high") for axis in _AXES),
-    )
-
-
 def nearby_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that exact merging keeps apart although they could be one incident."""
     return count_neighbours(History(spark, data_dir).events())

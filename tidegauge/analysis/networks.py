@@ -24,33 +24,35 @@ _RANK_TOLERANCE = 1e-12
 
 def group_into_stories(reports: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """One row per scored event with its story: all events that shared articles connect it to."""
-    event_id = F.min("row_seq").alias("event_id")
-    mean_score = F.avg(finite(F.col("score"))).alias("goldstein")
-    keyed = reports.withColumn("event", event_key()).withColumnRenamed("goldstein", "score")
-    identified = with_group_totals(keyed, "event", [event_id, mean_score], spread_by="row_seq")
     url = F.col("source_url")
+    keyed = reports.select(
+        "row_seq",
+        event_key().alias("event"),
+        finite(F.col("goldstein")).alias("score"),
+        F.when(is_article_url(url), url).alias("article"),
+    )
+    of_event = {"event_id": F.min("row_seq"), "goldstein": F.avg("score")}
+    identified = with_group_totals(keyed, "event", of_event, spread_by="row_seq")
+    counted = countable(identified.withColumn("sqldate", F.col("event.sqldate")))
     citations = materialise(
-        countable(identified).select(
-            "row_seq", "event_id", "event_date", F.when(is_article_url(url), url).alias("article")
-        ),
-        "citations",
+        counted.select("row_seq", "event_id", "event_date", "article"), "citations"
     )
 
-    # Linking each event to its article's first event connects the same events as linking all pairs.
-    cited = citations.filter("article IS NOT NULL").selectExpr("article", "event_id AS a")
-    links = with_group_totals(cited, "article", [F.min("a").alias("b")], spread_by="a")
-    components = connected_components(links, small_graph_edges).withColumnRenamed("node", "event_id")
+    # Linking each event to its article's first one connects the same events as linking all pairs.
+    cited = citations.filter("article IS NOT NULL").withColumnRenamed("event_id", "a")
+    links = with_group_totals(cited, "article", {"b": F.min("a")}, spread_by="row_seq")
+    components = connected_components(links, small_graph_edges).toDF("event_id", "component")
 
     events = citations.filter("row_seq = event_id").join(components, "event_id", "left")
     members = events.selectExpr("event_id", "event_date", "coalesce(component, event_id) AS story")
-    story_figures = [
-        F.min("event_id").alias("story_id"),
-        F.count("*").alias("story_events"),
-        F.min("event_date").alias("story_start"),
-        F.max("event_date").alias("story_end"),
-    ]
-    stories = with_group_totals(members, "story", story_figures, spread_by="event_id")
-    return stories.drop("story", "event_date")
+    of_story = {
+        "story_id": F.min("event_id"),
+        "story_events": F.count("*"),
+        "story_start": F.min("event_date"),
+        "story_end": F.max("event_date"),
+    }
+    stories = with_group_totals(members, "story", of_story, spread_by="event_id")
+    return stories.select("event_id", *of_story)
 
 
 def _rank_month(edges: pd.DataFrame) -> pd.DataFrame:

@@ -12,9 +12,14 @@ from tidegauge.operators.ledger import daily_volume, first_entries, monthly_volu
 from tidegauge.schemas import INPUT_TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with its known schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its known schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)

@@ -10,14 +10,18 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)([^{}]*)\}\}")
 _COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 
 
+def has_sql_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str, /, **replacements: str) -> str:
     """The complete statement of the given name, over tables named like the input files."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    text = _INCLUDE.sub(_included, _COMMENT.sub("", path.read_text(encoding="utf-8")))
+    text = _INCLUDE.sub(_included, _COMMENT.sub("", _FILES[name].read_text(encoding="utf-8")))
     return re.sub(r"\w+", lambda word: replacements.get(word[0], word[0]), text).strip()
 
 

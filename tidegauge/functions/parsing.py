@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,8 +35,8 @@ def parse_day(text: Column) -> Column:
 
 def parse_file_day(file_name: Column, suffix: str) -> Column:
     """The day of a file named exactly yyyyMMdd plus `suffix`; null for stray files."""
-    well_named = file_name.rlike(rf"^[0-9]{{8}}{re.escape(suffix)}\z")
-    return F.when(well_named, parse_day(file_name.substr(1, 8)))
+    has_suffix = F.substr(file_name, F.lit(9)) == suffix
+    return F.when(has_suffix, parse_day(file_name.substr(1, 8)))
 
 
 def is_country_code(text: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -19,9 +18,15 @@ def search_text() -> Column:
 
 
 def contains_any(lowered: Column, keywords: Iterable[str]) -> Column:
-    """Whether lower-case text contains a keyword, taken literally and even inside a word."""
-    alternatives = sorted({re.escape(keyword.lower()) for keyword in keywords})
-    return lowered.rlike("|".join(alternatives)) if alternatives else F.lit(False)
+    """Whether lower-case text contains a keyword, taken literally and even inside a word.
+
+    Plain substring searches are several times faster than one regular expression. Each of them uses
+    the text, so it should be a column rather than a costly expression.
+    """
+    found = F.when(lowered.isNull(), False)
+    for keyword in dict.fromkeys(keyword.lower() for keyword in keywords):
+        found = found.when(F.contains(lowered, F.lit(keyword)), True)
+    return found.otherwise(False)
 
 
 def loosen(text: Column) -> Column:

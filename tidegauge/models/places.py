@@ -11,12 +11,15 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import History, read_table
 from tidegauge.functions.parsing import parse_number
+from tidegauge.operators.events import score_events
+from tidegauge.operators.index import build_index
 from tidegauge.operators.skew import with_group_totals, with_lookup
+from tidegauge.plans.updates import compare_indices
 from tidegauge.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -98,9 +101,9 @@ def _slips(spellings: DataFrame) -> DataFrame:
         .filter("substr(name, at, 1) NOT BETWEEN '0' AND '9'")
         .withColumn("form", F.xxhash64(F.overlay("name", F.lit(""), "at", 1)))
     )
-    model = F.max(F.struct("reports", "name", "position")).alias("model")
+    model = F.max(F.struct("reports", "name", "position")).over(Window.partitionBy("form"))
     is_rarer = F.col("reports") * SLIP_RARITY <= F.col("model.reports")
-    slips = with_group_totals(forms, "form", [model], spread_by="name").filter(
+    slips = forms.withColumn("model", model).filter(
         is_rarer & ~_is_elsewhere(F.col("position"), F.col("model.position"))
     )
     return slips.groupBy("name").agg(F.max("model")["name"].alias("intended"))
@@ -113,11 +116,11 @@ def place_aliases(reports: DataFrame) -> DataFrame:
         "place", F.coalesce("intended", "name")
     )
     preference = F.struct(F.isnotnull("intended"), -F.col("reports"), "action_geo")
-    place_figures = [
-        F.min_by("action_geo", preference).alias("canonical_geo"),
-        F.sum("reports").alias("place_reports"),
-        F.count("*").alias("place_spellings"),
-    ]
+    place_figures = {
+        "canonical_geo": F.min_by("action_geo", preference),
+        "place_reports": F.sum("reports"),
+        "place_spellings": F.count("*"),
+    }
     match_kind = (
         F.when(F.col("action_geo") == F.col("canonical_geo"), "canonical")
         .when(F.isnull("intended"), "variant")
@@ -151,3 +154,11 @@ def resolve_place_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("feed_reports", "event_store")
     )
     return place_aliases(feed.union(store))
+
+
+def place_alias_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the index with the one that results when each stored place has a single name."""
+    history = History(spark, data_dir)
+    respelled = with_canonical_places(history.reports(), place_aliases(history.reports()))
+    resolved = build_index(score_events(respelled), history.monthly_volume())
+    return compare_indices(history.index(), resolved)

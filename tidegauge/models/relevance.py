@@ -16,9 +16,10 @@ from tidegauge.dataset import read_table
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.text import contains_any, distinct_words, outlet_of, search_text, url_path
 from tidegauge.models.logistic import with_learned_chance
-from tidegauge.operators.filters import has_keyword, keep_reports, needs_only_keyword
+from tidegauge.operators.filters import keep_reports, keyword_candidates
 from tidegauge.operators.skew import top_rows
-from tidegauge.runtime import materialise
+from tidegauge.quality.filters import every_keyword, keyword_hits
+from tidegauge.runtime import materialise, spread
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
 FIRST_SCORED_DAY = date(2025, 7, 1)
@@ -74,11 +75,12 @@ def classify_relevance(
     feed: DataFrame, verdicts: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
     """Learn from the labelled reports filed before a day, and score all that are filed from it on."""
-    reports = _with_features(feed.join(majority_labels(verdicts), "row_seq", "left"))
-    is_scored = F.col("file_date") >= first_scored_day
+    labels, is_scored = majority_labels(verdicts), F.col("file_date") >= first_scored_day
+    cases = spread(feed.filter(is_scored), "row_seq").join(labels, "row_seq", "left")
+    examples = spread(feed.filter(~is_scored).join(labels, "row_seq"), "row_seq")
     scored = with_learned_chance(
-        reports.filter(is_scored),
-        reports.filter(~is_scored & F.isnotnull("label")),
+        _with_features(cases),
+        _with_features(examples.sortWithinPartitions("row_seq")),
         LogisticRegression(regParam=0.003, standardization=False, maxIter=20),
         "probability",
     )
@@ -120,9 +122,9 @@ def rank_new_keywords(
     ranked = counts.filter(is_candidate).withColumn("log_odds", odds[0] - odds[1])
     best = ranked.orderBy(F.desc("log_odds"), "word").limit(limit)
 
-    dropped = feed.filter(needs_only_keyword(filters) & ~has_keyword(filters))
     extra = (
-        dropped.select(search_text().alias("text"))
+        keyword_candidates(feed, filters)
+        .filter(~contains_any(F.col("text"), filters.keywords))
         .withColumn("word", F.explode(best.agg(F.collect_list("word")).scalar()))
         .filter(F.contains("text", "word"))
         .groupBy("word")
@@ -131,6 +133,26 @@ def rank_new_keywords(
     return best.join(F.broadcast(extra), "word", "left").fillna({"extra_reports": 0})
 
 
+def judge_keywords(
+    feed: DataFrame, verdicts: DataFrame, filters: FilterSettings = DEFAULT_FILTERS
+) -> DataFrame:
+    """Per keyword, how many of its labelled matches are relevant.
+
+    The `sole_` figures cover the reports that no other keyword matches, which dropping it would lose.
+    """
+    label, is_sole = F.col("label"), F.col("is_sole_keyword")
+    hits = keyword_hits(feed, filters).join(majority_labels(verdicts), "row_seq")
+    listed = hits.select("keyword", label, is_sole).unionByName(
+        every_keyword(feed.sparkSession, filters), allowMissingColumns=True
+    )
+    return listed.groupBy("keyword").agg(
+        F.count(label).alias("labelled"),
+        F.avg(label.cast("int")).alias("relevant_share"),
+        F.count_if(is_sole).alias("sole_labelled"),
+        F.avg(F.when(is_sole, label.cast("int"))).alias("sole_relevant_share"),
+    )
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable stratified sample of kept reports for a manual check of their coding."""
     return draw_sample(keep_reports(read_table(spark, data_dir, "feed_reports")))
@@ -148,3 +170,10 @@ def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_new_keywords(
         read_table(spark, data_dir, "feed_reports"), read_table(spark, data_dir, "relevance_labels")
     )
+
+
+def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of the present keywords let in reports that aren't about a dispute at sea."""
+    return judge_keywords(
+        read_table(spark, data_dir, "feed_reports"), read_table(spark, data_dir, "relevance_labels")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import finite, parse_day, parse_mentions, parse_number
-from tidegauge.operators.filters import is_between_countries, is_hostile, is_timely
+from tidegauge.operators.filters import is_between_countries, is_hostile, timely
 from tidegauge.schemas import EVENT_KEY
 from tidegauge.settings import DEFAULT_FILTERS, DEFAULT_INDEX, FilterSettings, IndexSettings
 
@@ -48,11 +48,11 @@ def merge_into_events(
     takes its first non-null value in `order`, so the result doesn't depend on partitioning.
     `within` names columns that keep events apart, and `extra` adds aggregates.
     """
-    position = F.struct(*order)
+    position = ", ".join(order)
 
     def first(name: str) -> Column:
-        value = F.col(name)
-        return F.min_by(value, F.when(value.isNotNull(), position)).alias(name)
+        candidate = f"if({name} IS NULL, NULL, struct({position}, {name} AS value))"
+        return F.expr(f"min({candidate}).value AS {name}")
 
     return reports.groupBy(*within, *EVENT_KEY).agg(
         first("root_code"),
@@ -127,5 +127,5 @@ def with_country_pair(frame: DataFrame) -> DataFrame:
 
 def worldwide_reports(feed: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
     """Hostile, timely reports between any two countries anywhere, with numeric measures."""
-    wanted = is_hostile(filters) & is_between_countries() & is_timely(filters)
-    return parse_measures(feed.filter(wanted))
+    hostile = feed.filter(is_hostile(filters) & is_between_countries())
+    return parse_measures(timely(hostile, filters))

@@ -1,6 +1,6 @@
 """The four ingest tests: a hostile act, between the watched pair, in the waters, reported in time.
 
-Each test is a predicate of its own, so that audits can ask what a single one keeps or drops.
+The first two tests are cheap and reach the Parquet scan. They spare most rows the other two.
 """
 
 from __future__ import annotations
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import is_country_code, parse_day
 from tidegauge.functions.text import contains_any, search_text
+from tidegauge.runtime import computed_once
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
+TESTS = ("hostile", "pair", "keyword", "lag")
+
 
 def is_hostile(filters: FilterSettings = DEFAULT_FILTERS) -> Column:
     return F.col("root_code").isin(*filters.root_codes)
@@ -24,8 +27,10 @@ def is_watched_pair(filters: FilterSettings = DEFAULT_FILTERS) -> Column:
     return has_focal & (actor.isin(*filters.counterparts) | target.isin(*filters.counterparts))
 
 
-def has_keyword(filters: FilterSettings = DEFAULT_FILTERS) -> Column:
-    return contains_any(search_text(), filters.keywords)
+def is_between_countries() -> Column:
+    """The two actors are different, well-formed countries, watched or not."""
+    actor, target = F.col("a1_country"), F.col("a2_country")
+    return (actor != target) & is_country_code(actor) & is_country_code(target)
 
 
 def report_lag() -> Column:
@@ -33,32 +38,43 @@ def report_lag() -> Column:
     return F.datediff("file_date", parse_day(F.col("sqldate")))
 
 
-def is_timely(filters: FilterSettings = DEFAULT_FILTERS) -> Column:
-    """Rule out retrospectives and future dates.
+def timely(reports: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
+    """Drop retrospectives and reports of future dates.
 
     A report is compared with its own file's day, so an old file that arrives late still counts.
     """
-    return report_lag().between(0, filters.max_lag_days)
+    lagged = computed_once(reports, lag_days=report_lag())
+    return lagged.filter(F.col("lag_days").between(0, filters.max_lag_days)).drop("lag_days")
 
 
-def is_kept(filters: FilterSettings = DEFAULT_FILTERS) -> Column:
-    """All four tests. The first two reach the Parquet scan and spare most rows the other two."""
-    return (
-        is_hostile(filters) & is_watched_pair(filters) & has_keyword(filters) & is_timely(filters)
-    )
-
-
-def needs_only_keyword(filters: FilterSettings = DEFAULT_FILTERS) -> Column:
-    """Every test but the keyword test: the reports that a change of keywords could affect."""
-    return is_hostile(filters) & is_watched_pair(filters) & is_timely(filters)
-
-
-def is_between_countries() -> Column:
-    """The two actors are different, well-formed countries, watched or not."""
-    actor, target = F.col("a1_country"), F.col("a2_country")
-    return (actor != target) & is_country_code(actor) & is_country_code(target)
+def keyword_candidates(reports: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
+    """The reports that pass every test but the keyword test, with the `text` that it searches."""
+    between_watched = reports.filter(is_hostile(filters) & is_watched_pair(filters))
+    return computed_once(timely(between_watched, filters), text=search_text())
 
 
 def keep_reports(reports: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
     """The reports that pass all four tests, unchanged. Works on batches and on streams."""
-    return reports.filter(is_kept(filters))
+    has_keyword = contains_any(F.col("text"), filters.keywords)
+    return keyword_candidates(reports, filters).filter(has_keyword).drop("text")
+
+
+def with_tests_passed(reports: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
+    """Keep all rows and note how far each gets through the tests. Query it with `passes`."""
+    hostile, text = is_hostile(filters), F.col("text")
+    searched = computed_once(reports, text=F.when(hostile & is_watched_pair(filters), search_text()))
+    tests = (
+        hostile,
+        text.isNotNull(),
+        contains_any(text, filters.keywords),
+        report_lag().between(0, filters.max_lag_days),
+    )
+    tests_passed = F.lit(len(tests))
+    for earlier_tests, test in reversed(list(enumerate(tests))):
+        tests_passed = F.when(test, tests_passed).otherwise(earlier_tests)
+    return searched.withColumn("tests_passed", tests_passed).drop("text")
+
+
+def passes(last_test: str = TESTS[-1]) -> Column:
+    """Whether a row of `with_tests_passed` passes all tests up to the given one."""
+    return F.col("tests_passed") > TESTS.index(last_test)

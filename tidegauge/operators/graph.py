@@ -46,8 +46,8 @@ def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
     directed = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     own_draw, neighbour_draw = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
     candidate = F.when(neighbour_draw < own_draw, F.col("neighbour")).otherwise(F.col("node"))
-    host = F.min_by(candidate, F.least(own_draw, neighbour_draw)).alias("host")
-    return with_group_totals(directed, "node", [host], spread_by="neighbour")
+    host = F.min_by(candidate, F.least(own_draw, neighbour_draw))
+    return with_group_totals(directed, "node", {"host": host}, spread_by="neighbour")
 
 
 def _edges_between_hosts(hosted: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import search_text
 from tidegauge.operators.filters import report_lag
+from tidegauge.runtime import computed_once
 from tidegauge.settings import DEFAULT_INDEX
 
 
@@ -15,7 +16,20 @@ def _rules(profiles: DataFrame) -> DataFrame:
     coded = profiles.withColumn("root_code", F.explode(F.array_distinct("root_codes")))
     listed = F.filter("severities", lambda entry: entry["root_code"] == F.col("root_code"))
     severity = F.coalesce(F.get(listed, 0)["severity"], F.lit(DEFAULT_INDEX.default_severity))
-    return coded.withColumn("severity", severity).drop("root_codes", "severities")
+    keywords = F.transform(
+        "keywords", lambda keyword: F.struct(keyword.alias("typed"), F.lower(keyword).alias("lower"))
+    )
+    rules = coded.withColumns({"severity": severity, "keywords": keywords})
+    return rules.drop("root_codes", "severities")
+
+
+def _first_keyword() -> Column:
+    """The first of `keywords` in `text`. Once one is found, the rest aren't searched for."""
+
+    def keep_or_search(found: Column, keyword: Column) -> Column:
+        return F.coalesce(found, F.when(F.contains("text", keyword["lower"]), keyword["typed"]))
+
+    return F.aggregate("keywords", F.lit(None).cast("string"), keep_or_search)
 
 
 def match_profiles(reports: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -31,12 +45,14 @@ def match_profiles(reports: DataFrame, profiles: DataFrame) -> DataFrame:
     candidates = reports.withColumn("focal", either_actor).join(
         _rules(profiles), ["focal", "root_code"]
     )
-    has_counterpart = F.arrays_overlap("counterparts", F.array("a1_country", "a2_country"))
-    matching = F.filter("keywords", lambda keyword: F.contains("text", F.lower(keyword)))
+    paired = candidates.filter(
+        "array_contains(counterparts, a1_country) OR array_contains(counterparts, a2_country)"
+    )
+    in_time = computed_once(paired, lag_days=report_lag(), text=search_text()).filter(
+        "lag_days BETWEEN 0 AND max_lag_days"
+    )
     return (
-        candidates.filter(has_counterpart)
-        .withColumns({"lag_days": report_lag(), "text": search_text()})
-        .filter("lag_days BETWEEN 0 AND max_lag_days")
-        .withColumn("keyword", F.explode(F.slice(matching, 1, 1)))
+        computed_once(in_time, keyword=_first_keyword())
+        .filter("keyword IS NOT NULL")
         .select(*reports.columns, "profile_id", "base_year", "severity", "lag_days", "keyword")
     )

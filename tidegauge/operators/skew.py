@@ -1,46 +1,67 @@
 """Per-group work for groups of any size.
 
 One incident, outlet or month may hold a third of all rows, and a window or a plain join on such a
-key would send them all to one task. These operators cut each group into slices by a hash of the
+key would send them all to one task. These operators cut large groups into slices by a hash of the
 row's identity. The hash is deterministic, so a retried task slices its rows the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES = 1024
 
+# Only this many groups are treated as large, which bounds their broadcast. Any other group then
+# holds less than one in `MAX_LARGE_GROUPS` of the rows and is handled whole.
+LARGE_GROUP_ROWS = 50_000
+MAX_LARGE_GROUPS = 4096
 
-def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("slice", F.pmod(F.xxhash64(spread_by), F.lit(SLICES)))
 
+def _slice_of(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(SLICES))
 
-def _groups(sliced: DataFrame, key: str, aggregates: Sequence[Column] = ()) -> DataFrame:
-    """One row per group with the slices that it occupies: a small group is copied only to those."""
-    return sliced.groupBy(key).agg(F.collect_set("slice").alias("slice"), *aggregates)
 
-
-def _attach(sliced: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    copies = groups.withColumn("slice", F.explode("slice"))
-    return sliced.join(copies, [key, "slice"], "left").drop("slice")
+def _large_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    sized = rows.groupBy(key).agg(F.count("*").alias("large_size"), *aggregates)
+    large = sized.filter(F.col("large_size") >= LARGE_GROUP_ROWS)
+    return F.broadcast(large.orderBy(F.desc("large_size"), key).limit(MAX_LARGE_GROUPS))
 
 
 def with_group_totals(
-    rows: DataFrame, key: str, aggregates: Sequence[Column], *, spread_by: str
+    rows: DataFrame, key: str, totals: Mapping[str, Column], *, spread_by: str
 ) -> DataFrame:
-    """Add aggregates over each row's group, as a window would. `rows` is read twice."""
-    sliced = _sliced(rows, spread_by)
-    return _attach(sliced, _groups(sliced, key, aggregates), key)
+    """Add aggregate functions over each row's group. The key must not be null.
+
+    Large groups are aggregated ahead and their totals broadcast. All others use a window. `rows`
+    is read twice.
+    """
+    ahead = F.struct(*(total.alias(name) for name, total in totals.items())).alias("large_totals")
+    is_large = F.isnotnull("large_size")
+    marked = rows.join(_large_groups(rows, key, ahead), key, "left")
+    sliced = marked.withColumn("slice", F.when(is_large, _slice_of(spread_by)))
+    group = Window.partitionBy(key, "slice")
+    return sliced.withColumns(
+        {
+            name: F.when(is_large, F.col("large_totals")[name]).otherwise(total.over(group))
+            for name, total in totals.items()
+        }
+    ).drop("large_size", "large_totals", "slice")
 
 
 def with_lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Left-join a table of any size that has one row per key. `rows` is read twice."""
-    sliced = _sliced(rows, spread_by)
-    return _attach(sliced, _groups(sliced, key).join(table, key), key)
+    """Left-join a table of any size. Its rows for large groups are copied to each of their slices.
+
+    `rows` is read twice.
+    """
+    large, is_large = _large_groups(rows, key), F.isnotnull("large_size")
+    own_slice = F.when(is_large | F.isnull(key), _slice_of(spread_by)).otherwise(0)
+    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_large, SLICES - 1).otherwise(0)))
+    sliced = rows.join(large, key, "left").withColumn("slice", own_slice)
+    copies = table.join(large, key, "left").withColumn("slice", every_slice)
+    return sliced.join(copies, [key, "slice"], "left").drop("large_size", "slice")
 
 
 def top_rows(
@@ -66,6 +87,6 @@ def top_rows(
         )
         return numbered.filter(F.col("row_no") <= limit)
 
-    of_slices = leaders(_sliced(rows, spread_by), [*keys, "slice"], amount)
+    of_slices = leaders(rows.withColumn("slice", _slice_of(spread_by)), [*keys, "slice"], amount)
     subtotals = of_slices.withColumn("subtotal", F.when(F.col("row_no") == 1, F.col("group_total")))
     return leaders(subtotals, keys, F.col("subtotal")).drop("slice", "subtotal")

@@ -18,10 +18,16 @@ from tidegauge.operators.ledger import (
     pending_days,
     recorded_entries,
 )
-from tidegauge.plans.updates import BACKFILL_RUN, DAILY_RUN, imported_state, list_days
+from tidegauge.plans.updates import BACKFILL_RUN, DAILY_RUN, adopted_state, list_days
 from tidegauge.runtime import cached, work_folder
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings, RunWindow
-from tidegauge.sources.archives import archive_name, unpack, unpacked_receipts, unpacked_reports
+from tidegauge.sources.archives import (
+    archive_lines,
+    archive_name,
+    receipts_of,
+    unpack,
+    unpacked_reports,
+)
 from tidegauge.sources.feeds import ReportFeed
 from tidegauge.sources.folders import Versions
 from tidegauge.sources.lines import parse_lines
@@ -37,7 +43,7 @@ def unpack_to(archives: DataFrame, folder: str) -> DataFrame:
     unpacked = unpack(archives)
     unpacked.write.parquet(f"{folder}/lines")
     written = archives.sparkSession.read.schema(unpacked.schema).parquet(f"{folder}/lines")
-    unpacked_receipts(written).write.csv(f"{folder}/receipts", header=True)
+    receipts_of(written).write.csv(f"{folder}/receipts", header=True)
     return unpacked_reports(written)
 
 
@@ -45,7 +51,7 @@ def review_pending_days(archives: DataFrame, ledger: DataFrame, window: RunWindo
     """What a run would do with each unprocessed day. Only those days' archives are opened."""
     pending = pending_days(ledger, window)
     wanted = archives.filter(on_days("file_name", list_days(pending), archive_name))
-    return classify_days(pending, unpacked_receipts(unpack(wanted)), window)
+    return classify_days(pending, receipts_of(archive_lines(wanted)), window)
 
 
 def log_volume(
@@ -90,7 +96,7 @@ def upsert_events(
 def merged_store(state: StateFolder) -> DataFrame:
     """The store with one row per event, kept as Parquet and rebuilt only after a new save."""
     latest = max(state.saves(), default=0)
-    is_new = F.lit(False) if latest == state.last_replacement() else F.col("save") == latest
+    is_new = F.col("save").eqNullSafe(latest) & F.lit(latest != state.last_replacement())
     change_type = (
         F.when(F.bool_and(is_new), "inserted")
         .when(F.bool_or(is_new), "updated")
@@ -118,7 +124,7 @@ def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each landed archive as read, unreadable or failed, with its number of rows."""
-    return unpacked_receipts(unpack(read_table(spark, data_dir, "feed_archives")))
+    return receipts_of(archive_lines(read_table(spark, data_dir, "feed_archives")))
 
 
 def classify_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +146,7 @@ def merge_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the kept reports of unprocessed days into the stored events."""
     feed = read_table(spark, data_dir, "feed_reports")
-    return upsert_events(feed, imported_state(spark, data_dir))
+    return upsert_events(feed, adopted_state(spark, data_dir))
 
 
 def update_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

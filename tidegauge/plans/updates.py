@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import History, read_table, table_path
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.calendar import calendar_days
 from tidegauge.operators.events import score_events
@@ -33,7 +33,7 @@ from tidegauge.settings import (
     RunWindow,
     Settings,
 )
-from tidegauge.sources.feeds import ArchiveFeed, Feed, ReportFeed
+from tidegauge.sources.feeds import ArchiveFeed, Feed, LineFeed, ReportFeed
 from tidegauge.sources.state import STORE_ORDER, StateFolder
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ DAYS_PER_SAVE = 200
 
 # The runs that the named queries perform on a data folder. The jobs themselves take any window.
 DAILY_RUN = RunWindow(run_date=date(2024, 2, 12))
+HALF_YEAR_RUN = RunWindow(run_date=date(2024, 7, 1))
 BACKFILL_RUN = RunWindow(run_date=date(2026, 1, 1))
 
 # The change that `refilter_history` tries: mass violence counts, only regional counterparts do,
@@ -208,10 +209,10 @@ def new_state(spark: SparkSession) -> StateFolder:
     return StateFolder(spark, work_folder(spark, "state"))
 
 
-def imported_state(spark: SparkSession, data_dir: str) -> StateFolder:
-    """A working copy of a data folder's history, so that a run leaves the original untouched."""
-    history, state = History(spark, data_dir), new_state(spark)
-    state.replace(history.reports(), history.ledger())
+def adopted_state(spark: SparkSession, data_dir: str) -> StateFolder:
+    """A new state that starts from a data folder's history and leaves that folder untouched."""
+    state = new_state(spark)
+    state.adopt(table_path(data_dir, "event_store"), History(spark, data_dir).ledger())
     return state
 
 
@@ -234,7 +235,7 @@ def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_run(spark: SparkSession, data_dir: str) -> tuple[StateFolder, Progress]:
-    state = imported_state(spark, data_dir)
+    state = adopted_state(spark, data_dir)
     feed = ArchiveFeed(read_table(spark, data_dir, "feed_archives"))
     return state, run_update(feed, state, DAILY_RUN)
 
@@ -250,6 +251,13 @@ def update_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_run(*_daily_run(spark, data_dir))
 
 
+def line_feed_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored state and the index up to date from unpacked lines instead of archives."""
+    state = adopted_state(spark, data_dir)
+    run_update(LineFeed(read_table(spark, data_dir, "feed_lines")), state, HALF_YEAR_RUN)
+    return state.index.read()
+
+
 def backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store, the ledger and the index from the whole feed, without earlier state."""
     state = new_state(spark)
@@ -261,7 +269,7 @@ def backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on a long backlog in two runs, the second resuming from the first one's save."""
     feed = ReportFeed(read_table(spark, data_dir, "feed_reports"))
-    stopped = imported_state(spark, data_dir)
+    stopped = adopted_state(spark, data_dir)
     ingest_pending(feed, stopped, BACKFILL_RUN, max_saves=1)
     resumed = StateFolder(spark, stopped.path)
     run_update(feed, resumed, BACKFILL_RUN)

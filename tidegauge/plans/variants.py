@@ -22,6 +22,7 @@ from tidegauge.operators.events import (
 from tidegauge.operators.index import build_series_indices, with_index_value, with_rates
 from tidegauge.operators.ledger import monthly_feed_volume
 from tidegauge.operators.profiles import match_profiles
+from tidegauge.runtime import computed_once
 from tidegauge.settings import DEFAULT_INDEX, IndexSettings
 from tidegauge.vocabulary import AREA_KEYWORDS
 
@@ -33,7 +34,8 @@ def with_sea_area(events: DataFrame) -> DataFrame:
     """Repeat each event once for every `area` that its place or URL names."""
     text = F.col("text")
     areas = (F.when(contains_any(text, words), area) for area, words in AREA_KEYWORDS.items())
-    located = events.withColumn("text", search_text()).withColumn("area", F.explode(F.array(*areas)))
+    searched = computed_once(events, text=search_text())
+    located = searched.withColumn("area", F.explode(F.array(*areas)))
     return located.filter("area IS NOT NULL").drop("text")
 
 

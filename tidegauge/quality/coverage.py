@@ -10,7 +10,7 @@ from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import parse_day, parse_number
 from tidegauge.functions.text import outlet_of
 from tidegauge.operators.events import event_key
-from tidegauge.operators.filters import is_kept, keep_reports
+from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.index import normalise, per_100k, rebased, roll_up
 from tidegauge.operators.skew import with_lookup
 from tidegauge.runtime import materialise
@@ -56,9 +56,10 @@ def panel_rates(
     feed: DataFrame, min_presence: float = 0.75, filters: FilterSettings = DEFAULT_FILTERS
 ) -> DataFrame:
     """The event rate of the outlets present in `min_presence` of all months, beside the feed's."""
-    counts_as_event = is_kept(filters) & parse_number(F.col("goldstein")).isNotNull()
+    counts_as_event = passes() & parse_number(F.col("goldstein")).isNotNull()
     event = F.when(counts_as_event, event_key()).alias("event")
-    tally = materialise(feed.groupBy(month_of("file_date"), _outlet(), event).count(), "outlets")
+    grouped = with_tests_passed(feed, filters).groupBy(month_of("file_date"), _outlet(), event)
+    tally = materialise(grouped.count(), "outlet-months")
 
     feed_months = tally.agg(F.size(F.collect_set("month"))).scalar()
     months_present = F.count("outlet").over(Window.partitionBy("outlet"))

@@ -11,7 +11,7 @@ from tidegauge.functions.parsing import is_country_code, parse_day, parse_mentio
 from tidegauge.functions.text import is_web_url
 from tidegauge.operators.calendar import fill_days
 from tidegauge.operators.events import event_key
-from tidegauge.operators.filters import has_keyword, is_hostile, is_watched_pair, report_lag
+from tidegauge.operators.filters import passes, report_lag, with_tests_passed
 from tidegauge.schemas import REPORT_FIELDS
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 from tidegauge.vocabulary import ROOT_CODES
@@ -82,11 +82,11 @@ def profile_lag(feed: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> D
     band = F.when(lag.isNull(), "invalid")
     for name, longest in LAG_BANDS.items():
         band = band.when(lag <= longest, name)
-    is_watched = is_hostile(filters) & is_watched_pair(filters) & has_keyword(filters)
-    tally = feed.withColumn("lag", report_lag()).groupBy(
+    tested = with_tests_passed(feed, filters).withColumn("lag", report_lag())
+    tally = tested.groupBy(
         month_of("file_date"),
         band.otherwise("older").alias("lag_band"),
-        F.when(is_watched, event_key()).alias("event"),
+        F.when(passes("keyword"), event_key()).alias("event"),
     )
     rows = F.col("count")
     month_rows = F.sum(F.sum(rows)).over(Window.partitionBy("month"))

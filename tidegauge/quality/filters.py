@@ -2,82 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import read_table
-from tidegauge.functions.text import contains_any, loosen, search_text
+from tidegauge.functions.text import contains_any, loosen
 from tidegauge.operators.events import event_key
 from tidegauge.operators.filters import (
-    has_keyword,
+    TESTS,
     is_hostile,
-    is_timely,
-    is_watched_pair,
-    needs_only_keyword,
+    keyword_candidates,
+    passes,
+    with_tests_passed,
 )
 from tidegauge.operators.skew import with_group_totals
-from tidegauge.runtime import materialise
+from tidegauge.runtime import computed_once, materialise
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
 
-def _keywords_found(keywords: Iterable[str], occurs: Callable[[Column], Column]) -> Column:
-    """The keywords for whose lower-case form `occurs` holds, in alphabetical order."""
-    return F.filter(F.lit(sorted(set(keywords))), lambda keyword: occurs(F.lower(keyword)))
-
-
 def count_survivors(feed: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
     """Per file day, the rows left after each test and the events first reported that day."""
-    tests = {
-        "after_hostile": is_hostile(filters),
-        "after_pair": is_watched_pair(filters),
-        "after_keyword": has_keyword(filters),
-        "after_lag": is_timely(filters),
-    }
-    tests_passed = F.lit(len(tests))
-    for earlier_tests, test in reversed(list(enumerate(tests.values()))):
-        tests_passed = F.when(test, tests_passed).otherwise(earlier_tests)
-
     # Dropped rows have no event, so they shrink to a few counts per day before the shuffle.
-    passed, rows = F.col("passed"), F.col("count")
-    event = F.when(passed == len(tests), event_key()).alias("event")
-    tally = feed.withColumn("passed", tests_passed).groupBy("file_date", "passed", event).count()
+    event = F.when(passes(), event_key()).alias("event")
+    tally = with_tests_passed(feed, filters).groupBy("file_date", "tests_passed", event).count()
     first_day = F.min("file_date").over(Window.partitionBy("event"))
     marked = tally.withColumn("is_new", F.isnotnull("event") & (F.col("file_date") == first_day))
+    rows = F.col("count")
     return marked.groupBy("file_date").agg(
-        *(
-            F.sum(F.when(passed >= needed, rows).otherwise(0)).alias(name)
-            for needed, name in enumerate(["feed_rows", *tests])
-        ),
+        F.sum(rows).alias("feed_rows"),
+        *(F.sum(F.when(passes(test), rows).otherwise(0)).alias(f"after_{test}") for test in TESTS),
         F.count_if("is_new").alias("new_events"),
     )
 
 
+def keyword_hits(feed: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
+    """One row per kept report and `keyword` in it, with `is_sole_keyword`."""
+    found = (
+        F.when(F.contains("text", F.lit(keyword.lower())), keyword)
+        for keyword in dict.fromkeys(filters.keywords)
+    )
+    no_keyword = F.array(F.lit(None).cast("string"))
+    searched = computed_once(
+        keyword_candidates(feed, filters), found=F.array_except(F.array(*found), no_keyword)
+    )
+    hits = searched.withColumn("is_sole_keyword", F.size("found") == 1)
+    return hits.withColumn("keyword", F.explode("found")).drop("text", "found")
+
+
+def every_keyword(spark: SparkSession, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
+    """The keywords as a table, so that reports can list those that never match."""
+    keywords = F.lit(list(filters.keywords)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(keywords).alias("keyword"))
+
+
 def measure_keywords(feed: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
     """Per keyword, the kept reports that it matches and the events that only it brings in."""
-    candidates = feed.filter(needs_only_keyword(filters)).withColumn("text", search_text())
-    found = _keywords_found(filters.keywords, F.col("text").contains)
-    hits = candidates.withColumn("found", found).withColumn("keyword", F.explode_outer("found"))
     needle = F.lower("keyword")
     counts = {
         "matches": F.count("*"),
         "in_place": F.count_if(F.lower("action_geo").contains(needle)),
         "in_url": F.count_if(F.lower("source_url").contains(needle)),
-        "sole_matches": F.count_if(F.size("found") == 1),
+        "sole_matches": F.count_if("is_sole_keyword"),
     }
     by_event = (
-        hits.filter("keyword IS NOT NULL")
+        keyword_hits(feed, filters)
         .groupBy(event_key().alias("event"), "keyword")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     is_only_keyword = F.count("*").over(Window.partitionBy("event")) == 1
-    every_keyword = feed.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(filters.keywords))).alias("keyword")
-    )
     return (
         by_event.withColumn("events_lost", is_only_keyword.cast("int"))
-        .unionByName(every_keyword, allowMissingColumns=True)
+        .unionByName(every_keyword(feed.sparkSession, filters), allowMissingColumns=True)
         .fillna(0)
         .groupBy("keyword")
         .agg(*(F.sum(name).alias(name) for name in [*counts, "events_lost"]))
@@ -89,24 +84,25 @@ def find_near_misses(feed: DataFrame, filters: FilterSettings = DEFAULT_FILTERS)
 
     `new_event` says whether no kept report describes the same event.
     """
-    texts = feed.filter(needs_only_keyword(filters)).withColumn(
-        "loose_text", F.when(~has_keyword(filters), loosen(search_text()))
+    text, loose_text = F.col("text"), F.col("loose_text")
+    searched = computed_once(
+        keyword_candidates(feed, filters),
+        loose_text=F.when(~contains_any(text, filters.keywords), loosen(text)),
     )
-    loose_text = F.col("loose_text")
     matches = (
-        F.when(loose_text.contains(loosen(F.lit(keyword.lower()))), keyword)
+        F.when(F.contains(loose_text, loosen(F.lit(keyword.lower()))), keyword)
         for keyword in sorted(filters.keywords)
     )
-    judged = texts.select(
+    judged = searched.select(
         "row_seq",
         "file_date",
         event_key().alias("event"),
-        loose_text.isNull().alias("is_kept"),
+        loose_text.isNotNull().alias("is_dropped"),
         F.coalesce(*matches, F.lit(None).cast("string")).alias("keyword"),
     )
-    new_event = (~F.bool_or("is_kept")).alias("new_event")
+    totals = {"new_event": F.bool_and("is_dropped")}
     compared = with_group_totals(
-        materialise(judged, "near-misses"), "event", [new_event], spread_by="row_seq"
+        materialise(judged, "near-misses"), "event", totals, spread_by="row_seq"
     )
     missed = compared.filter("keyword IS NOT NULL")
     return missed.select("row_seq", "file_date", "keyword", "new_event")

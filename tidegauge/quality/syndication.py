@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from tidegauge.dataset import read_table
 from tidegauge.functions.text import outlet_of
-from tidegauge.runtime import materialise
+from tidegauge.runtime import computed_once, materialise
 
-HASHES_PER_BAND = 4
+HASHES_PER_BAND = 3
 
 # The chance of missing a pair that lies exactly on the threshold. It falls fast above it.
-MISS_CHANCE = 0.01
+MISS_CHANCE = 0.005
+
+# Bands are aggregated in blocks, each narrow enough for Spark to compile into one loop.
+_BANDS_PER_BLOCK = 8
+
+# The low bits of each hash are replaced by those of its item, so a minimum tells where it is from.
+_ITEM_BITS = 0xFFFF
 
 
 def carried_items(feed: DataFrame) -> DataFrame:
@@ -28,23 +34,38 @@ def carried_items(feed: DataFrame) -> DataFrame:
     return sourced.dropna().distinct()
 
 
-def _signatures(items: DataFrame, bands: int, min_items: int) -> DataFrame:
-    """Per outlet, its number of items and one bucket for each band."""
-    hashed = items.select("outlet", F.xxhash64("sqldate", "action_geo").alias("item"))
+def _bucket(band: int) -> Column:
+    """An aggregate: the hash of a band's minima, or null if one item supplied them all.
+
+    Such a band would only say that the outlet carries that item, as thousands of others may.
+    """
+    minima = [
+        f"min((xxhash64({seed}, draw) & ~{_ITEM_BITS}) | (draw & {_ITEM_BITS}))"
+        for seed in range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+    ]
+    origins = ", ".join(f"{minimum} & {_ITEM_BITS}" for minimum in minima)
+    return F.expr(f"if(least({origins}) < greatest({origins}), xxhash64({', '.join(minima)}), NULL)")
 
-    def bucket(band: int) -> Column:
-        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
-        minima = ", ".join(f"min(xxhash64({seed}, item))" for seed in seeds)
-        return F.expr(f"xxhash64({minima})")
 
-    signatures = hashed.groupBy("outlet").agg(
-        F.count("*").alias("size"), F.array(*map(bucket, range(bands))).alias("buckets")
+def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
+    """One row per outlet and band, with its `bucket` and the outlet's number of items."""
+    band_differs = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
+    blocks = math.ceil(math.log(MISS_CHANCE, band_differs) / _BANDS_PER_BLOCK)
+    hashed = computed_once(items, item=F.xxhash64("sqldate", "action_geo"))
+    signatures = (
+        hashed.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
+        .withColumn("draw", F.xxhash64("block", "item"))
+        .groupBy("outlet", "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*map(_bucket, range(_BANDS_PER_BLOCK))).alias("buckets"),
+        )
     )
-    return signatures.filter(F.col("size") >= min_items)
+    large_enough = signatures.filter(F.col("size") >= min_items)
+    return large_enough.select(F.explode_outer("buckets").alias("bucket"), "outlet", "size").dropna()
 
 
-def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
-    buckets = signatures.select(F.explode("buckets"), "outlet", "size")
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
     sizes_allow_it = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
     met = buckets.toDF("bucket", "outlet_a", "size_a").join(
         buckets.toDF("bucket", "outlet_b", "size_b"), "bucket"
@@ -55,21 +76,19 @@ def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
 def similar_outlets(feed: DataFrame, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
     """Pairs of outlets whose items have a Jaccard similarity of at least `threshold`.
 
-    A pair is missed with a chance of at most `MISS_CHANCE`. The figures returned are exact.
+    A pair is missed with a chance of about `MISS_CHANCE` at most. The figures returned are exact.
     """
-    band_differs = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
-    bands = math.ceil(math.log(MISS_CHANCE, band_differs))
     items = materialise(carried_items(feed), "items")
-    signatures = materialise(_signatures(items, bands, min_items), "signatures")
+    buckets = materialise(_buckets(items, threshold, min_items), "buckets")
     shared = (
-        _candidates(signatures, threshold)
+        _candidates(buckets, threshold)
         .join(items.withColumnRenamed("outlet", "outlet_a"), "outlet_a")
         .join(items.withColumnRenamed("outlet", "outlet_b"), ["outlet_b", "sqldate", "action_geo"])
         .groupBy("outlet_a", "outlet_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared_items"))
+        .withColumn("similarity", F.expr("shared_items / (size_a + size_b - shared_items)"))
     )
-    scored = shared.withColumn("similarity", F.expr("shared_items / (size_a + size_b - shared_items)"))
-    return scored.filter(F.col("similarity") >= threshold).drop("size_a", "size_b")
+    return shared.filter(F.col("similarity") >= threshold).drop("size_a", "size_b")
 
 
 def syndicated_outlets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.sources.folders import Folder
 
@@ -59,6 +60,16 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters use several times.
+
+    Spark pushes a filter below a plain projection by repeating the expression for each use. It
+    can't push one below a generator, and a generator of exactly one row costs next to nothing.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(row)))
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal rows over all cores ahead of a step that costs far more than their bytes suggest."""
     spark = frame.sparkSession

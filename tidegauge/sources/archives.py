@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tidegauge.functions.parsing import parse_file_day
 from tidegauge.operators.ledger import FAILED, READ, UNREADABLE
 from tidegauge.runtime import ship_with_tasks
-from tidegauge.schemas import REPORT_FIELDS
 from tidegauge.sources.lines import FILE_SUFFIX, is_blank, with_report_fields
 
 ship_with_tasks(__name__)
@@ -130,28 +129,38 @@ def _inflate_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _block_batch(rows)
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """Decode archives in one pass, without a shuffle. Files with stray names are passed over.
+def archive_lines(archives: DataFrame) -> DataFrame:
+    """Inflate archives in one pass, without a shuffle. Files with stray names are passed over.
 
-    The result has one row per feed line. Each archive also gets one row with a null `line_no`,
-    which keeps empty and damaged archives visible. Take it apart with `unpacked_reports` and
-    `unpacked_receipts`.
+    The result has one row per `line` that isn't blank. Each archive also gets one row with a null
+    `line_no`, which keeps empty and damaged archives visible.
     """
     named = archives.select("archive_id", archive_day().alias("file_date"), "content")
     blocks = named.filter("file_date IS NOT NULL").mapInArrow(_inflate_partition, _BLOCKS)
-    lines = blocks.select("*", F.posexplode_outer("lines").alias("offset", "line")).drop("lines")
-    line = F.col("line")
-    return with_report_fields(lines.filter(line.isNull() | ~is_blank(line))).selectExpr(
-        "archive_id", "first_line + offset AS line_no", "file_date", *REPORT_FIELDS, "outcome"
+    lines = blocks.select("*", F.posexplode_outer("lines").alias("offset", "line"))
+    return lines.filter(F.isnull("line") | ~is_blank(F.col("line"))).selectExpr(
+        "archive_id", "first_line + offset AS line_no", "file_date", "outcome", "line"
     )
 
 
+def unpack(archives: DataFrame, only_containing: str | None = None) -> DataFrame:
+    """`archive_lines` with each line split into its report fields.
+
+    With `only_containing`, lines that lack that text aren't split and get null fields.
+    """
+    lines = archive_lines(archives)
+    if only_containing:
+        line = F.col("line")
+        lines = lines.withColumn("line", F.when(line.contains(only_containing), line))
+    return with_report_fields(lines).drop("line", "field_count")
+
+
 def unpacked_reports(unpacked: DataFrame) -> DataFrame:
     """The text reports of all readable archives, identified by `archive_id` and `line_no`."""
     return unpacked.filter("line_no IS NOT NULL").drop("outcome")
 
 
-def unpacked_receipts(unpacked: DataFrame) -> DataFrame:
-    """One row per archive: whether it was read, unreadable or failed, and its number of rows."""
-    by_archive = unpacked.groupBy("archive_id", "file_date", "outcome")
+def receipts_of(lines: DataFrame) -> DataFrame:
+    """From `archive_lines` or `unpack`: each archive's outcome and its number of rows."""
+    by_archive = lines.groupBy("archive_id", "file_date", "outcome")
     return by_archive.agg(F.count("line_no").alias("feed_rows"))

@@ -1,4 +1,4 @@
-"""The forms in which the feed can reach an update job: parsed reports or landed archives."""
+"""The forms in which the feed can reach an update job: parsed reports, lines or archives."""
 
 from __future__ import annotations
 
@@ -8,17 +8,18 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.events import parse_measures
-from tidegauge.operators.filters import is_kept, keep_reports
+from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.ledger import feed_receipts
 from tidegauge.runtime import cached
 from tidegauge.schemas import REPORT_FIELDS
 from tidegauge.settings import FilterSettings
 from tidegauge.sources.archives import archive_name, unpack
+from tidegauge.sources.lines import countable_lines, line_file_name, parse_lines, read_line_files
 
 
 class Delivery(NamedTuple):
@@ -28,10 +29,11 @@ class Delivery(NamedTuple):
     kept_reports: DataFrame
 
 
+OpenDelivery = AbstractContextManager[Delivery]
+
+
 class Feed(Protocol):
-    def open(
-        self, days: Sequence[date], filters: FilterSettings
-    ) -> AbstractContextManager[Delivery]:
+    def open(self, days: Sequence[date], filters: FilterSettings) -> OpenDelivery:
         """Read the given file days, and no others."""
 
 
@@ -41,23 +43,50 @@ class ReportFeed:
 
     reports: DataFrame
 
-    def open(
-        self, days: Sequence[date], filters: FilterSettings
-    ) -> AbstractContextManager[Delivery]:
+    def open(self, days: Sequence[date], filters: FilterSettings) -> OpenDelivery:
         reports = self.reports.filter(on_days("file_date", days))
         kept = parse_measures(keep_reports(reports, filters))
         return nullcontext(Delivery(feed_receipts(reports), kept))
 
 
+@dataclass(frozen=True)
+class LineFeed:
+    """A table of raw lines, in which a line may have been delivered more than once."""
+
+    lines: DataFrame
+
+    def open(self, days: Sequence[date], filters: FilterSettings) -> OpenDelivery:
+        lines = self.lines.filter(on_days("file_name", days, line_file_name))
+        counted = countable_lines(lines).select("file_date", "line_id").distinct()
+        return nullcontext(Delivery(feed_receipts(counted), _kept_lines(lines, filters).distinct()))
+
+
+@dataclass(frozen=True)
+class LineFileFeed:
+    """A folder of unpacked daily files. Unlike an archive, a large one is read by many tasks."""
+
+    spark: SparkSession
+    folder: str
+
+    def open(self, days: Sequence[date], filters: FilterSettings) -> OpenDelivery:
+        lines = read_line_files(self.spark, self.folder, days)
+        receipts = feed_receipts(countable_lines(lines))
+        return nullcontext(Delivery(receipts, _kept_lines(lines, filters)))
+
+
+def _kept_lines(lines: DataFrame, filters: FilterSettings) -> DataFrame:
+    """Most lines don't mention the focal country at all, and are dropped without being split."""
+    reports = parse_lines(lines.filter(F.col("line").contains(filters.focal)))
+    return parse_measures(keep_reports(reports, filters)).withColumnRenamed("line_id", "row_seq")
+
+
 @dataclass(frozen=True)
 class ArchiveFeed:
     """Landed ZIP archives, from a table or from `read_archive_files`."""
 
     archives: DataFrame
 
-    def open(
-        self, days: Sequence[date], filters: FilterSettings
-    ) -> AbstractContextManager[Delivery]:
+    def open(self, days: Sequence[date], filters: FilterSettings) -> OpenDelivery:
         wanted = self.archives.filter(on_days("file_name", days, archive_name))
         return open_archives(wanted, filters)
 
@@ -66,11 +95,12 @@ class ArchiveFeed:
 def open_archives(archives: DataFrame, filters: FilterSettings) -> Iterator[Delivery]:
     """Count and filter archives while inflating each of them once.
 
-    Rejected lines shrink to one count per day within their task, so only the kept reports are
-    shuffled and cached.
+    Most lines don't mention the focal country and are counted without being split. Rejected lines
+    shrink to one count per day within their task, so only kept reports are shuffled and cached.
     """
-    kept = F.when(is_kept(filters), F.struct("archive_id", "line_no", *REPORT_FIELDS))
-    grouped = unpack(archives).groupBy("file_date", "outcome", kept.alias("kept"))
+    tested = with_tests_passed(unpack(archives, only_containing=filters.focal), filters)
+    kept = F.when(passes(), F.struct("archive_id", "line_no", *REPORT_FIELDS))
+    grouped = tested.groupBy("file_date", "outcome", kept.alias("kept"))
     with cached(grouped.agg(F.count("line_no").alias("feed_rows"))) as tally:
         reports = tally.filter("kept IS NOT NULL").select("file_date", "kept.*")
         identified = reports.withColumn("row_seq", F.xxhash64("archive_id", "line_no"))

@@ -7,7 +7,7 @@ newest complete version, so they never see half a table, and a stopped job damag
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,9 +40,18 @@ class Folder:
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def mark(self, marker: str) -> None:
-        """Put an empty file into this folder. Fails if it is there already."""
-        self._files.create(self._hadoop_path.suffix(f"/{marker}"), False).close()
+    def write_note(self, name: str, text: str = "") -> None:
+        """Put a small text file into this folder. Fails if it is there already."""
+        with closing(self._files.create(self._hadoop_path.suffix(f"/{name}"), False)) as file:
+            file.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path.suffix(f"/{name}"))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path).toString()
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
@@ -65,8 +74,11 @@ class Versions:
         """The versions that hold the given marker, oldest first."""
         return self._numbers(f"*/{marker}")
 
-    def mark(self, number: int, marker: str) -> None:
-        self._folder.mark(f"{number:08d}/{marker}")
+    def mark(self, number: int, marker: str, text: str = "") -> None:
+        self._folder.write_note(f"{number:08d}/{marker}", text)
+
+    def marker_text(self, number: int, marker: str) -> str:
+        return self._folder.read_note(f"{number:08d}/{marker}")
 
     def complete(self) -> list[int]:
         """The versions whose writing was finished, oldest first."""
@@ -77,6 +89,10 @@ class Versions:
         complete = self.complete()
         return self.path(complete[-1]) if complete else None
 
+    def paths_before(self, number: int) -> list[str]:
+        """The paths of all older versions, finished or not."""
+        return [self.path(older) for older in self._numbers("*") if older < number]
+
     @contextmanager
     def next(self) -> Iterator[int]:
         """Yield an unused number, and mark that version complete if the block succeeds."""

@@ -6,10 +6,15 @@ lines are padded with nulls and surplus fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions.dates import on_days
 from tidegauge.functions.parsing import parse_file_day
+from tidegauge.runtime import computed_once
 from tidegauge.schemas import FEED_LINE, REPORT_FIELDS, TEXT_REPORT
 
 FILE_SUFFIX = ".export.CSV"
@@ -46,6 +51,10 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line).isin("", "\r")
 
 
+def line_file_name(day: date) -> str:
+    return f"{day:%Y%m%d}{FILE_SUFFIX}"
+
+
 def line_file_day() -> Column:
     return parse_file_day(F.col("file_name"), FILE_SUFFIX)
 
@@ -70,9 +79,7 @@ def _null_if_missing(name: str) -> Column:
 
 def with_report_fields(lines: DataFrame) -> DataFrame:
     """Add the eleven report fields of each `line`, as text, and its `field_count`."""
-    # Exploding a one-element array splits each line once. With a plain column, later filters
-    # would be pushed below it and split the line again for every field that they test.
-    split = lines.withColumn("fields", F.explode(F.array(_split(F.col("line")))))
+    split = computed_once(lines, fields=_split(F.col("line")))
     return (
         split.withColumns({name: _unquoted(name) for name in REPORT_FIELDS})
         .withColumns({name: _null_if_missing(name) for name in REPORT_FIELDS})
@@ -81,11 +88,31 @@ def with_report_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def countable_lines(lines: DataFrame) -> DataFrame:
+    """Add `file_date`, and drop blank lines and those of stray files."""
+    dated = computed_once(lines, file_date=line_file_day())
+    return dated.filter(F.isnotnull("file_date") & ~is_blank(F.col("line")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn (`line_id`, `file_name`, `line`) rows into text reports, in a batch or a stream.
 
-    Blank lines and lines of stray files are dropped. Redelivered lines are not.
+    A line that is delivered twice gives two rows.
     """
-    dated = lines.withColumn("file_date", line_file_day())
-    wanted = dated.filter(F.col("file_date").isNotNull() & ~is_blank(F.col("line")))
-    return with_report_fields(wanted).select(*PARSED_LINE_COLUMNS)
+    return with_report_fields(countable_lines(lines)).select(*PARSED_LINE_COLUMNS)
+
+
+def read_line_files(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
+    """The unpacked daily files of `days` in a folder, with the columns of the `feed_lines` table.
+
+    Other files aren't opened. `line_id` is unique, and rises with a line's position in its file.
+    """
+    files = spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start", "value AS line"
+    )
+    # A split has fewer lines than bytes, so counting on from its offset never reaches the next one.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    day_prefix = F.shiftleft(F.unix_date(line_file_day()).cast("bigint"), 44)
+    line_id = day_prefix + F.col("file_block_start") + row_in_task
+    wanted = files.filter(on_days("file_name", days, line_file_name))
+    return wanted.select(line_id.alias("line_id"), "file_name", "line")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tidegauge.operators.ledger import LEDGER_SCHEMA, OK
 from tidegauge.runtime import empty_frame
 from tidegauge.schemas import TYPED_REPORT
-from tidegauge.sources.folders import Versions
+from tidegauge.sources.folders import Folder, Versions
 from tidegauge.sources.published import (
     INDEX_SCHEMA,
     PublishedCsv,
@@ -29,7 +29,8 @@ from tidegauge.sources.published import (
     write_calendar_csv,
 )
 
-# `archive_id` and `line_no` are null for reports that didn't come from an archive.
+# `archive_id` and `line_no` are null unless a report came from an archive. `save` is null for the
+# reports of an adopted table.
 STORE_SCHEMA = (
     f"row_seq BIGINT, file_date DATE, {TYPED_REPORT}, archive_id BIGINT, line_no BIGINT, save INT"
 )
@@ -39,6 +40,7 @@ STORE_ORDER = ("file_date", "archive_id", "line_no", "row_seq")
 SAVED_LEDGER_SCHEMA = f"{LEDGER_SCHEMA}, save INT, stream_batch BIGINT"
 
 _SUPERSEDES_EARLIER = "_BASE"
+_REPORTS_ELSEWHERE = "_ADOPTED"
 
 
 class StateFolder:
@@ -68,7 +70,7 @@ class StateFolder:
     def store(self) -> DataFrame:
         """All kept reports.
 
-        An imported store may hold part of a day that its ledger never recorded. Such leftovers
+        An adopted store may hold part of a day that its ledger never recorded. Such leftovers
         give way once a later save has read that day properly.
         """
         saves = self.saves()
@@ -98,12 +100,38 @@ class StateFolder:
             self._write(number, reports, _conform(ledger, SAVED_LEDGER_SCHEMA, number))
             self._saves.mark(number, _SUPERSEDES_EARLIER)
 
+    def adopt(self, store_path: str, ledger: DataFrame) -> None:
+        """Like `replace`, for reports that are already a Parquet table. It is not copied.
+
+        The table is never written to, and must stay as it is until the state is next compacted.
+        """
+        with self._saves.next() as number:
+            entries = _conform(ledger, SAVED_LEDGER_SCHEMA, number)
+            write_calendar_csv(entries, f"{self._saves.path(number)}/ledger")
+            self._saves.mark(number, _REPORTS_ELSEWHERE, Folder(self.spark, store_path).full_path())
+            self._saves.mark(number, _SUPERSEDES_EARLIER)
+
     def compact(self) -> None:
-        """Rewrite many small saves as one."""
+        """Rewrite the saves in force as a single one that stands on its own."""
         self.replace(self.store().hint("rebalance", "file_date"), self.ledger())
 
+    def superseded_paths(self) -> list[str]:
+        """The saves and index versions that no new reader will open.
+
+        The library never deletes them, because it can't know whether an older reader still does.
+        """
+        old_saves = self._saves.paths_before(self.last_replacement())
+        indices = self.index.versions
+        return old_saves + indices.paths_before(max(indices.complete(), default=0))
+
     def _reports(self, saves: list[int]) -> DataFrame:
-        paths = [f"{self._saves.path(number)}/reports" for number in saves]
+        adopted = self._saves.marked(_REPORTS_ELSEWHERE)
+        paths = [
+            self._saves.marker_text(number, _REPORTS_ELSEWHERE)
+            if number in adopted
+            else f"{self._saves.path(number)}/reports"
+            for number in saves
+        ]
         return self.spark.read.schema(STORE_SCHEMA).parquet(*paths)
 
     def _write(self, number: int, reports: DataFrame, ledger: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidegauge.dataset import read_table
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.ledger import OK, READ
-from tidegauge.plans.updates import imported_state, list_days, publish_index
+from tidegauge.plans.updates import adopted_state, list_days, publish_index
 from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.archives import archive_name
 from tidegauge.sources.feeds import open_archives
@@ -62,5 +62,5 @@ class IndexStream(StreamJob):
 
 def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep store, ledger and published index current as archives land, across restarts."""
-    job = IndexStream(spark, imported_state(spark, data_dir).path)
+    job = IndexStream(spark, adopted_state(spark, data_dir).path)
     return job.replay(read_table(spark, data_dir, "feed_archives"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.dataset import read_table
 from tidegauge.operators.events import merge_into_events, parse_measures
-from tidegauge.operators.filters import is_kept, keep_reports
+from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.index import per_100k
 from tidegauge.operators.profiles import match_profiles
 from tidegauge.runtime import work_folder
@@ -102,9 +102,9 @@ class DailyVolumeStream(StreamJob):
         self._days = PublishedCsv(spark, f"{folder}/days", DAILY_VOLUME_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        days = stream.groupBy("file_date").agg(
-            F.count("*").alias("total_events"),
-            F.count_if(is_kept(self._filters)).alias("kept_reports"),
+        by_day = with_tests_passed(stream, self._filters).groupBy("file_date")
+        days = by_day.agg(
+            F.count("*").alias("total_events"), F.count_if(passes()).alias("kept_reports")
         )
         return days.writeStream.outputMode("complete").foreachBatch(self._publish)
 
