@@ -42,7 +42,11 @@ def attribute_index(
         (F.col("idx_count") / count).alias("per_event"),
         F.when(has_score, F.col("idx_goldstein") / score).alias("per_score"),
     )
-    parts = [severity * F.col("per_severity"), count * F.col("per_event"), score * F.col("per_score")]
+    parts = [
+        severity * F.col("per_severity"),
+        count * F.col("per_event"),
+        score * F.col("per_score"),
+    ]
     shared_out = cells.join(F.broadcast(months.fillna(0.0)), "month").withColumn(
         "share", weighted_sum(parts, astuple(settings.weights))
     )

@@ -67,7 +67,7 @@ def replay_vintages(
 
 
 def nowcast(events: DataFrame, settled_after_months: int = 3) -> DataFrame:
-    """Scale the events known at a month's end by the lateness of the counterpart's settled months."""
+    """Scale the events known at a month's end by the growth of settled, earlier months."""
     known_in_time = F.col("file_date") <= F.last_day("event_date")
     monthly = events.groupBy("counterpart", month_of("event_date")).agg(
         F.count_if(known_in_time).alias("known_events"), F.count("*").alias("final_events")

@@ -10,7 +10,8 @@ cells AS (
     GROUP BY ALL)
 SELECT month, counterpart, root_code, coalesce(c.events, 0) AS events,
        coalesce(c.contribution, 0) AS contribution,
-       CASE WHEN step > 1 THEN coalesce(c.contribution, 0) - coalesce(p.contribution, 0) END AS delta
+       CASE WHEN step > 1 THEN coalesce(c.contribution, 0) - coalesce(p.contribution, 0) END
+           AS delta
 FROM cells c
 FULL JOIN (SELECT * REPLACE (step + 1 AS step) FROM cells) p USING (step, counterpart, root_code)
 JOIN taken USING (step)

@@ -1,6 +1,6 @@
 SELECT month,
-       row_number() OVER (PARTITION BY month ORDER BY num_mentions DESC, severity DESC, event_id)::INT
-           AS row_no,
+       row_number() OVER (
+           PARTITION BY month ORDER BY num_mentions DESC, severity DESC, event_id)::INT AS row_no,
        event_id, event_date, a1_country, a2_country, event_code, action_geo, num_mentions,
        num_mentions / nullif(sum(num_mentions) OVER (PARTITION BY month), 0) AS mention_share,
        source_url

@@ -59,11 +59,11 @@ def correlate_with_lag(rates: DataFrame, max_lag_days: int = 14) -> DataFrame:
     and only on days when both have events.
     """
     rates = materialise(rates, "daily-rates")
-    open_days = rates.filter("rate IS NOT NULL").selectExpr("event_date AS other_day", "true AS open")
-    matched = F.when(F.col("open"), F.col("rate"))
+    days = rates.selectExpr("event_date AS other_day", "rate IS NOT NULL AS has_volume").distinct()
+    matched = F.when(F.col("has_volume"), F.col("rate"))
     sides = (
         _shifted(rates, -max_lag_days, max_lag_days)
-        .join(F.broadcast(open_days.distinct()), "other_day", "left")
+        .join(F.broadcast(days), "other_day", "left")
         .groupBy("counterpart", "lag_days")
         .agg(
             F.count(matched).alias("matched_days"),

@@ -74,7 +74,7 @@ def _with_features(reports: DataFrame) -> DataFrame:
 def classify_relevance(
     feed: DataFrame, verdicts: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Learn from the labelled reports filed before a day, and score all that are filed from it on."""
+    """Learn from the labelled reports filed before a day, and score all reports from it on."""
     labels, is_scored = majority_labels(verdicts), F.col("file_date") >= first_scored_day
     cases = spread(feed.filter(is_scored), "row_seq").join(labels, "row_seq", "left")
     examples = spread(feed.filter(~is_scored).join(labels, "row_seq"), "row_seq")
@@ -138,7 +138,7 @@ def judge_keywords(
 ) -> DataFrame:
     """Per keyword, how many of its labelled matches are relevant.
 
-    The `sole_` figures cover the reports that no other keyword matches, which dropping it would lose.
+    The `sole_` figures cover the reports that only it matches, which would be lost without it.
     """
     label, is_sole = F.col("label"), F.col("is_sole_keyword")
     hits = keyword_hits(feed, filters).join(majority_labels(verdicts), "row_seq")

@@ -3,7 +3,8 @@ counted AS (
     SELECT word, count(*) FILTER (label) AS r, count(*) FILTER (NOT label) AS o,
            (SELECT count(*) FROM labelled WHERE label) AS all_r,
            (SELECT count(*) FROM labelled WHERE NOT label) AS all_o
-    FROM (SELECT label, unnest(list_distinct(regexp_extract_all({{search_text}}, '[a-z]{4,}'))) AS word
+    FROM (SELECT label,
+                 unnest(list_distinct(regexp_extract_all({{search_text}}, '[a-z]{4,}'))) AS word
           FROM labelled)
     GROUP BY word),
 best AS (

@@ -36,21 +36,21 @@ def _fill(
     period: str,
     series: Sequence[str],
     number: Callable[[str], Column],
-    advance: Callable[[str, Column], Column],
+    advance: Callable[[str, str], Column],
 ) -> DataFrame:
     """Let each row emit the gap that follows it, so that the input is read only once."""
     current = number(period)
     span = F.lead(current).over(Window.partitionBy(*series).orderBy(period)) - current
-    stretched = frame.withColumn("span", F.coalesce(span, F.lit(1))).withColumn(
-        "step", F.expr("explode(sequence(0, span - 1))")
+    # The window needs a lone series in one task. Coalescing gets it there without another shuffle.
+    stretched = (
+        (frame if series else frame.coalesce(1))
+        .withColumn("span", span)
+        .selectExpr("*", "explode(sequence(0, coalesce(span, 1) - 1)) AS step")
+        .withColumn(period, advance(period, "step"))
     )
-    step = F.col("step")
-    is_original = step == 0
-    values = [name for name in frame.columns if name != period and name not in series]
-    return stretched.select(
-        *series,
-        advance(period, step).alias(period),
-        *(F.when(is_original, F.col(name)).alias(name) for name in values),
+    values = [name for name in frame.columns if name not in (*series, period)]
+    return stretched.selectExpr(
+        *series, period, *(f"if(step = 0, {name}, NULL) AS {name}" for name in values)
     )
 
 

@@ -62,7 +62,8 @@ def keep_reports(reports: DataFrame, filters: FilterSettings = DEFAULT_FILTERS)
 def with_tests_passed(reports: DataFrame, filters: FilterSettings = DEFAULT_FILTERS) -> DataFrame:
     """Keep all rows and note how far each gets through the tests. Query it with `passes`."""
     hostile, text = is_hostile(filters), F.col("text")
-    searched = computed_once(reports, text=F.when(hostile & is_watched_pair(filters), search_text()))
+    needs_search = hostile & is_watched_pair(filters)
+    searched = computed_once(reports, text=F.when(needs_search, search_text()))
     tests = (
         hostile,
         text.isNotNull(),

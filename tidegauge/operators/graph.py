@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 Each pass merges every node into the neighbour with the lowest hash. That removes a constant share
-of the nodes whatever the graph's shape, so even a long chain takes only logarithmically many passes.
+of the nodes whatever the graph's shape, so even a long chain takes logarithmically many passes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tidegauge.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Contraction stops at this many edges (4 MB), which one task labels faster than another pass starts.
+# Contraction stops at this many edges (4 MB): one task labels them faster than a pass can start.
 SMALL_GRAPH_EDGES = 250_000
 
 

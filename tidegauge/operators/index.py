@@ -33,8 +33,9 @@ def per_100k(amount: str, volume: str) -> Column:
 
 def code_counts() -> list[Column]:
     """Aggregates that count events by hostile root code."""
-    root_code = F.col("root_code")
-    return [F.count_if(root_code == code).alias(name) for code, name in CODE_COLUMNS.items()]
+    return [
+        F.expr(f"count_if(root_code = '{code}') AS {name}") for code, name in CODE_COLUMNS.items()
+    ]
 
 
 def roll_up(
@@ -171,7 +172,7 @@ def build_index(
     """The monthly table that is published: totals, rates, index, category and counts by code."""
     index = index_rates(normalise(roll_up(events, extra=code_counts()), volume), settings)
     by_code = list(CODE_COLUMNS.values())
-    return index.select(*(name for name in index.columns if name not in by_code), *by_code)
+    return index.selectExpr(*(name for name in index.columns if name not in by_code), *by_code)
 
 
 def build_series_indices(

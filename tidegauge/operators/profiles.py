@@ -17,7 +17,7 @@ def _rules(profiles: DataFrame) -> DataFrame:
     listed = F.filter("severities", lambda entry: entry["root_code"] == F.col("root_code"))
     severity = F.coalesce(F.get(listed, 0)["severity"], F.lit(DEFAULT_INDEX.default_severity))
     keywords = F.transform(
-        "keywords", lambda keyword: F.struct(keyword.alias("typed"), F.lower(keyword).alias("lower"))
+        "keywords", lambda word: F.struct(word.alias("typed"), F.lower(word).alias("lower"))
     )
     rules = coded.withColumns({"severity": severity, "keywords": keywords})
     return rules.drop("root_codes", "severities")

@@ -261,18 +261,19 @@ def weight_sensitivity(
     )
 
 
-def _published_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the index of a data folder, and read it as the dashboard would."""
-    return read_index(spark, new_state(spark).index.replace(History(spark, data_dir).index()))
+def _views_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "view_requests"), History(spark, data_dir).index()
 
 
-def _views_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "view_requests"), _published_index(spark, data_dir)
+def _views_and_published_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The same, with the index published as CSV and read back as a dashboard would read it."""
+    views, index = _views_and_index(spark, data_dir)
+    return views, read_index(spark, new_state(spark).index.replace(index))
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the published index under each visit's weights and cut it to the visit's range."""
-    return view_series(*_views_and_index(spark, data_dir))
+    return view_series(*_views_and_published_index(spark, data_dir))
 
 
 def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +295,7 @@ def dashboard_detail_table(
     spark: SparkSession, data_dir: str, display_path: str | None = None
 ) -> DataFrame:
     """Give each visit its table of monthly figures, and write a rounded copy for display."""
-    details = view_details(*_views_and_index(spark, data_dir))
+    details = view_details(*_views_and_published_index(spark, data_dir))
     display_path = display_path or f"{work_folder(spark, 'details')}/display"
     for_display(details).write.parquet(display_path)
     return details
@@ -308,4 +309,4 @@ def dashboard_code_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_grid_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each month's value and category depend on the weights."""
-    return weight_sensitivity(_published_index(spark, data_dir))
+    return weight_sensitivity(History(spark, data_dir).index())

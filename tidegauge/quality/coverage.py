@@ -151,7 +151,7 @@ def outlet_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_panel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the event rate from steady outlets, so that sources coming or going can't move it."""
+    """Recompute the event rate from steady outlets, so that a change of sources can't move it."""
     return panel_rates(read_table(spark, data_dir, "feed_reports"))
 
 

@@ -62,7 +62,8 @@ def profile_fields(feed: DataFrame) -> DataFrame:
 def flag_daily_volume(feed: DataFrame, weeks: int = 8, min_weeks: int = 4) -> DataFrame:
     """Compare each day's rows with the median of the same weekday in the preceding weeks."""
     counted = feed.groupBy("file_date").agg(F.count("*").alias("feed_rows"))
-    earlier = Window.partitionBy(F.weekday("file_date")).orderBy("file_date").rowsBetween(-weeks, -1)
+    same_weekday = Window.partitionBy(F.weekday("file_date")).orderBy("file_date")
+    earlier = same_weekday.rowsBetween(-weeks, -1)
     rows, usual = F.col("feed_rows"), F.col("usual_rows")
     median = F.when(F.count(rows).over(earlier) >= min_weeks, F.percentile(rows, 0.5).over(earlier))
     flag = (

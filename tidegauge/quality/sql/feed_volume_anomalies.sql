@@ -10,6 +10,7 @@ compared AS (
             HAVING count(*) >= 4) AS usual_rows
     FROM days)
 SELECT *, CASE WHEN feed_rows = 0 THEN 'absent' WHEN usual_rows IS NULL THEN 'unknown'
-               WHEN 2 * feed_rows < usual_rows THEN 'low' WHEN feed_rows > 2 * usual_rows THEN 'high'
+               WHEN 2 * feed_rows < usual_rows THEN 'low'
+               WHEN feed_rows > 2 * usual_rows THEN 'high'
                ELSE 'normal' END AS flag
 FROM compared

@@ -1,5 +1,6 @@
 WITH sourced AS (
-    SELECT *, date_trunc('month', file_date)::DATE AS month, {{outlet}} AS outlet FROM feed_reports),
+    SELECT *, date_trunc('month', file_date)::DATE AS month, {{outlet}} AS outlet
+    FROM feed_reports),
 panel AS (
     SELECT outlet FROM sourced GROUP BY outlet
     HAVING 4 * count(DISTINCT month) >= 3 * (SELECT count(DISTINCT month) FROM sourced)),

@@ -1,7 +1,7 @@
 WITH missed AS (
     SELECT *, regexp_replace({{search_text}}, '([ \x{00A0}_+-]|%20)+', ' ', 'g') AS loose,
-           list_min(list_filter({{keywords}}, lambda word: contains(loose, replace(word, '-', ' '))))
-               AS keyword
+           list_min(list_filter(
+               {{keywords}}, lambda word: contains(loose, replace(word, '-', ' ')))) AS keyword
     FROM {{tested_reports}}
     WHERE hostile AND paired AND timely AND NOT located)
 SELECT row_seq, m.file_date, keyword, e.reports IS NULL AS new_event

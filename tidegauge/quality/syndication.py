@@ -44,7 +44,8 @@ def _bucket(band: int) -> Column:
         for seed in range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
     ]
     origins = ", ".join(f"{minimum} & {_ITEM_BITS}" for minimum in minima)
-    return F.expr(f"if(least({origins}) < greatest({origins}), xxhash64({', '.join(minima)}), NULL)")
+    bucket = f"xxhash64({', '.join(minima)})"
+    return F.expr(f"if(least({origins}) < greatest({origins}), {bucket}, NULL)")
 
 
 def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
@@ -61,8 +62,8 @@ def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
             F.array(*map(_bucket, range(_BANDS_PER_BLOCK))).alias("buckets"),
         )
     )
-    large_enough = signatures.filter(F.col("size") >= min_items)
-    return large_enough.select(F.explode_outer("buckets").alias("bucket"), "outlet", "size").dropna()
+    eligible = signatures.filter(F.col("size") >= min_items)
+    return eligible.select(F.explode_outer("buckets").alias("bucket"), "outlet", "size").dropna()
 
 
 def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:

@@ -30,7 +30,9 @@ ARCHIVE_SUFFIX = f"{FILE_SUFFIX}.zip"
 BLOCK_BYTES = 4 << 20
 HELD_BLOCKS = 32
 
-_BLOCKS = "archive_id BIGINT, file_date DATE, outcome STRING, first_line BIGINT, lines ARRAY<STRING>"
+_BLOCKS = (
+    "archive_id BIGINT, file_date DATE, outcome STRING, first_line BIGINT, lines ARRAY<STRING>"
+)
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FILE_OPTIONS = {"pathGlobFilter": f"*{ARCHIVE_SUFFIX}", "recursiveFileLookup": True}
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegauge.operators.index import CODE_COLUMNS
 from tidegauge.runtime import empty_frame
@@ -86,9 +85,9 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     absent = set(INDEX_TYPES) - set(text.columns)
     if required := absent - set(CODE_COLUMNS.values()):
         raise ValueError(f"the index at {path} lacks the columns {sorted(required)}")
-    return text.select(
+    return text.selectExpr(
         *(
-            (F.lit(0) if name in absent else F.col(name)).cast(kind).alias(name)
+            f"CAST({0 if name in absent else name} AS {kind}) AS {name}"
             for name, kind in INDEX_TYPES.items()
         )
     )

@@ -36,7 +36,7 @@ class IndexStream(StreamJob):
         return stream.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, archives: DataFrame, batch_id: int) -> None:
-        """Add one batch. The ledger notes its id on each day it adds to, so a replay adds nothing."""
+        """Add one batch. Its id is noted on each day that it adds to, so a replay adds nothing."""
         ledger = self.state.ledger()
         last_batch = F.col("stream_batch")
         closed = list_days(ledger.filter(last_batch.isNull() | (last_batch >= batch_id)))

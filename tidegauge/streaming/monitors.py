@@ -126,7 +126,7 @@ class EpisodeStream(StreamJob):
         return changed.writeStream.outputMode("complete").foreachBatch(self._episodes.upsert)
 
     def result(self) -> DataFrame:
-        """Episodes only grow, so a stored version is superseded if a larger one covers its start."""
+        """Episodes only grow, so a version is superseded if a larger one covers its start."""
         ahead = (
             Window.partitionBy(*FRONT)
             .orderBy("start_date", F.desc("batch_id"))
