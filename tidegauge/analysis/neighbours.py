@@ -65,6 +65,7 @@ def _cells(points: DataFrame, side: float, area_side: float) -> DataFrame:
     """Totals and bounding box of each cell, with the larger cube (`area`) that it lies in."""
     located = points.withColumns({"area": _cube(area_side), "cell": _cube(side)})
     return located.groupBy(*_AREA, "cell").agg(
+        F.col("day").alias("cell_day"),
         F.count("*").alias("members"),
         F.sum("num_mentions").alias("mentions"),
         F.min("event_id").alias("lowest_id"),
@@ -78,6 +79,7 @@ def _single_events(points: DataFrame, area_side: float) -> DataFrame:
     return points.withColumn("area", _cube(area_side)).selectExpr(
         *_AREA,
         "area AS cell",
+        "day AS cell_day",
         "1 AS members",
         "num_mentions AS mentions",
         "event_id AS lowest_id",
@@ -97,7 +99,10 @@ def _to_blocks_in_reach(cells: DataFrame, reach: float, max_days: int) -> DataFr
 
 
 def _meet(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    """Pair each probing event with the cells of its area that are at least partly in range."""
+    """Pair each probing event with the cells of its area that are at least partly in range.
+
+    In the result the cell has become the area, ready for the next and finer meeting.
+    """
 
     def in_range(offset: str) -> Column:
         squares = (f"pow({offset.format(axis)}, 2)" for axis in _AXES)
@@ -108,8 +113,9 @@ def _meet(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     # The event that has a cell's lowest id must look inside to find the next lowest.
     shows_first_neighbour = F.expr("lowest_id <> event_id OR members = 1")
     met = probes.join(cells, list(_AREA)).filter(partly)
-    judged = met.withColumns({"area": F.col("cell"), "settled": wholly & shows_first_neighbour})
-    return judged.select(*_PROBE, *_AREA, "members", "mentions", "lowest_id", "settled")
+    inside_cell = met.withColumns({"day": F.col("cell_day"), "area": F.col("cell")})
+    settled = (wholly & shows_first_neighbour).alias("settled")
+    return inside_cell.select(*_PROBE, *_AREA, "members", "mentions", "lowest_id", settled)
 
 
 def _is_crowded(met: DataFrame) -> bool:

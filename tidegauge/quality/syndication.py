@@ -66,7 +66,9 @@ def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
     return eligible.select(F.explode_outer("buckets").alias("bucket"), "outlet", "size").dropna()
 
 
-def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
+    """The pairs of outlets that share a bucket and are close enough in size, with their sizes."""
+    buckets = materialise(_buckets(items, threshold, min_items), "buckets")
     sizes_allow_it = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
     met = buckets.toDF("bucket", "outlet_a", "size_a").join(
         buckets.toDF("bucket", "outlet_b", "size_b"), "bucket"
@@ -80,9 +82,8 @@ def similar_outlets(feed: DataFrame, threshold: float = 0.5, min_items: int = 5)
     A pair is missed with a chance of about `MISS_CHANCE` at most. The figures returned are exact.
     """
     items = materialise(carried_items(feed), "items")
-    buckets = materialise(_buckets(items, threshold, min_items), "buckets")
     shared = (
-        _candidates(buckets, threshold)
+        candidate_pairs(items, threshold, min_items)
         .join(items.withColumnRenamed("outlet", "outlet_a"), "outlet_a")
         .join(items.withColumnRenamed("outlet", "outlet_b"), ["outlet_b", "sqldate", "action_geo"])
         .groupBy("outlet_a", "outlet_b", "size_a", "size_b")
