@@ -180,6 +180,14 @@ def test_leftovers_give_way_only_on_days_that_are_read(spark, feed, tmp_path):
     assert files_in(tmp_path) == before
 
 
+def test_a_data_folder_without_history_is_an_empty_state(spark, feed, tmp_path):
+    state = adopted_state(spark, str(tmp_path))
+    run_update(feed, state, WINDOW)
+    assert_same_rows(months_of(state), MONTHS)
+    with pytest.raises(FileNotFoundError):
+        adopted_state(spark, str(tmp_path / "mistyped"))
+
+
 def test_refiltering_leaves_nothing_of_the_old_state(feed, state):
     run_update(feed, state, WINDOW, days_per_save=2)
     run_refilter(feed, state, WINDOW, Settings(filters=FilterSettings(counterparts=("USA",))))

@@ -1,7 +1,7 @@
 """How hostility at one place unfolds: replies, episodes and steps between levels.
 
-Events are first reduced to one row per place and day, so the windows that follow are bounded by
-the calendar even at the busiest place.
+No window sees all events of a busy place. Replies are looked for within short periods, and episodes
+and steps start from one row per place and day.
 """
 
 from __future__ import annotations
@@ -21,33 +21,32 @@ def find_replies(events: DataFrame, within_days: int = 30) -> DataFrame:
 
     Of several acts on that day the most severe is the reply, and then the lowest `event_id`.
     """
-    act = F.struct((-F.col("severity")).alias("mildness"), "event_id", "event_date", "severity")
-    daily = events.groupBy("a1_country", "a2_country", "action_geo", "event_date").agg(
-        F.min(act).alias("act")
-    )
-    # Each day appears in its own direction to ask for a reply, and in the opposite one to be one.
-    timeline = daily.selectExpr(
-        "action_geo",
+    # Each event waits for a reply in its own direction, and offers one in the opposite direction.
+    # Time is cut into periods, so an offer also goes to the period before its own.
+    periods = events.withColumn("period", F.floor(F.unix_date("event_date") / within_days))
+    timeline = periods.selectExpr(
+        "event_id",
         "event_date",
-        "stack(2, a1_country, a2_country, NULL, a2_country, a1_country, act)"
-        " AS (a1_country, a2_country, act)",
-    )
-    channel = ["a1_country", "a2_country", "action_geo"]
-    later_days = (
-        Window.partitionBy(*channel)
-        .orderBy(F.desc(F.unix_date("event_date")))
-        .rangeBetween(Window.unboundedPreceding, -1)
+        "severity",
+        "action_geo",
+        """stack(3,
+            false, a1_country, a2_country, period,
+            true, a2_country, a1_country, period,
+            true, a2_country, a1_country, period - 1
+        ) AS (is_offer, actor, target, period)""",
+    ).filter("action_geo IS NOT NULL OR NOT is_offer")
+    # Walking back in time, the last offer passed is the best one of the nearest later day.
+    backwards = (
+        Window.partitionBy("actor", "target", "action_geo", "period")
+        .orderBy(F.desc("event_date"), "is_offer", "severity", F.desc("event_id"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    channel_day = F.struct(*channel, "event_date").alias("channel_day")
+    offer = F.when(F.col("is_offer"), F.struct("event_id", "event_date", "severity"))
     wait = F.datediff("reply.event_date", "event_date")
-    replies = (
-        timeline.withColumn("reply", F.last("act", ignorenulls=True).over(later_days))
-        .filter(F.isnull("act") & F.when(F.isnotnull("action_geo"), wait <= within_days))
-        .select(channel_day, "reply")
-    )
     return (
-        events.select("event_id", "event_date", "severity", channel_day)
-        .join(replies, "channel_day", "left")
+        timeline.withColumn("reply", F.last(offer, ignorenulls=True).over(backwards))
+        .filter("NOT is_offer")
+        .withColumn("reply", F.when(wait <= within_days, F.col("reply")))
         .select(
             "event_id",
             F.col("reply.event_id").alias("reply_id"),

@@ -75,7 +75,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
     """Publish the index again from the saved state, for instance with new severities."""
-    publish_index(StateFolder(spark, options.state), options.settings.index)
+    publish_index(StateFolder(spark, options.state), options.settings)
 
 
 def migrate(spark: SparkSession, options: Namespace) -> None:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.operators.events import score_events
 from tidegauge.operators.index import build_index
 from tidegauge.operators.ledger import daily_volume, first_entries, monthly_volume
+from tidegauge.runtime import read_if_written
 from tidegauge.schemas import INPUT_TABLES
+from tidegauge.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,17 +26,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """What earlier runs left in a data folder: the `event_store` and `day_ledger` tables."""
+    """What earlier runs left in a data folder: the `event_store` and `day_ledger` tables.
+
+    Before the first run the folder has neither, and both read as empty.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        if not Folder(self.spark, self.data_dir).exists():
+            raise FileNotFoundError(self.data_dir)
+
+    def _read(self, name: str) -> DataFrame:
+        return read_if_written(self.spark, table_path(self.data_dir, name), INPUT_TABLES[name])
+
     def reports(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "event_store")
+        return self._read("event_store")
 
     def entries(self) -> DataFrame:
         """The ledger as it was written, in which a day may appear more than once."""
-        return read_table(self.spark, self.data_dir, "day_ledger")
+        return self._read("day_ledger")
 
     def ledger(self) -> DataFrame:
         return first_entries(self.entries())

@@ -39,7 +39,7 @@ ABBREVIATIONS = {
 TRAILING_FILLERS = ("approx", "general", "waters")
 
 # A slip is believed only in a long name, many times rarer than its model, and placed near it.
-SLIP_NAME_LENGTHS = (8, 120)
+SLIP_MIN_LENGTH = 8
 SLIP_RARITY = 5
 SLIP_DEGREES = 0.5
 
@@ -76,7 +76,8 @@ def _spellings(reports: DataFrame) -> DataFrame:
         .groupBy("action_geo")
         .agg(F.sum("count").alias("reports"), F.max(position).alias("position"))
     )
-    return spellings.withColumn("name", F.pandas_udf(_fold_all, "string")("action_geo"))
+    folded = spellings.withColumn("name", F.pandas_udf(_fold_all, "string")("action_geo"))
+    return folded.withColumn("name_id", F.xxhash64("name"))
 
 
 def _is_elsewhere(one: Column, other: Column) -> Column:
@@ -87,33 +88,33 @@ def _is_elsewhere(one: Column, other: Column) -> Column:
 
 
 def _slips(spellings: DataFrame) -> DataFrame:
-    """The `intended` name for each folded `name` that is a slip.
+    """The id of the `intended` name for each `name_id` that is a slip.
 
     Two names one slip apart become equal when each loses at most one letter. Every name is compared
     only with the most common name of each such shortened form, never with all the others.
     """
-    names = spellings.groupBy("name").agg(
+    names = spellings.groupBy("name_id", "name").agg(
         F.sum("reports").alias("reports"), F.max("position").alias("position")
     )
     forms = (
-        names.filter(F.length("name").between(*SLIP_NAME_LENGTHS))
+        names.filter(F.length("name") >= SLIP_MIN_LENGTH)
         .withColumn("at", F.expr("explode(sequence(1, length(name) + 1))"))
         .filter("substr(name, at, 1) NOT BETWEEN '0' AND '9'")
         .withColumn("form", F.xxhash64(F.overlay("name", F.lit(""), "at", 1)))
     )
-    model = F.max(F.struct("reports", "name", "position")).over(Window.partitionBy("form"))
+    model = F.max(F.struct("reports", "name_id", "position")).over(Window.partitionBy("form"))
     is_rarer = F.col("reports") * SLIP_RARITY <= F.col("model.reports")
     slips = forms.withColumn("model", model).filter(
         is_rarer & ~_is_elsewhere(F.col("position"), F.col("model.position"))
     )
-    return slips.groupBy("name").agg(F.max("model")["name"].alias("intended"))
+    return slips.groupBy("name_id").agg(F.max("model")["name_id"].alias("intended"))
 
 
 def place_aliases(reports: DataFrame) -> DataFrame:
     """One row per spelling, with its place's most reported spelling as `canonical_geo`."""
     spellings = materialise(_spellings(reports), "spellings")
-    placed = spellings.join(_slips(spellings), "name", "left").withColumn(
-        "place", F.coalesce("intended", "name")
+    placed = spellings.join(_slips(spellings), "name_id", "left").withColumn(
+        "place", F.coalesce("intended", "name_id")
     )
     preference = F.struct(F.isnotnull("intended"), -F.col("reports"), "action_geo")
     place_figures = {

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tidegauge.dataset import History, read_table, table_path
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.calendar import calendar_days
-from tidegauge.operators.events import score_events
 from tidegauge.operators.index import CUTS, build_index, cuts_of, normalise, roll_up
 from tidegauge.operators.ledger import classify_days, monthly_volume, pending_days, recorded_entries
 from tidegauge.runtime import cached, work_folder
@@ -34,7 +33,7 @@ from tidegauge.settings import (
     Settings,
 )
 from tidegauge.sources.feeds import ArchiveFeed, Feed, LineFeed, ReportFeed
-from tidegauge.sources.state import STORE_ORDER, StateFolder
+from tidegauge.sources.state import StateFolder
 
 log = logging.getLogger(__name__)
 
@@ -134,10 +133,10 @@ def ingest_pending(
     return Progress(len(pending), days_recorded, stopped_at)
 
 
-def publish_index(state: StateFolder, settings: IndexSettings = DEFAULT_INDEX) -> None:
+def publish_index(state: StateFolder, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Rebuild the index from the whole store: one late report can move every base and cut."""
-    events = score_events(state.store(), settings, order=STORE_ORDER)
-    state.index.replace(build_index(events, monthly_volume(state.ledger()), settings))
+    volume = monthly_volume(state.ledger())
+    state.index.replace(build_index(state.events(settings), volume, settings.index))
 
 
 def run_update(
@@ -150,7 +149,7 @@ def run_update(
 ) -> Progress:
     """Ingest what is pending and publish the index. Safe to repeat, and to restart at any point."""
     progress = ingest_pending(feed, state, window, settings.filters, days_per_save=days_per_save)
-    publish_index(state, settings.index)
+    publish_index(state, settings)
     return progress
 
 
@@ -159,7 +158,7 @@ def run_refilter(feed: Feed, state: StateFolder, window: RunWindow, settings: Se
     days = list_days(calendar_days(state.spark, window.start, window.last_day))
     with _take_in(state.spark, feed, days, window, settings.filters) as intake:
         state.replace(intake.reports.hint("rebalance", "file_date"), intake.entries)
-    publish_index(state, settings.index)
+    publish_index(state, settings)
     return Progress(len(days), intake.days_recorded, intake.stopped_at)
 
 

@@ -60,6 +60,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that is empty until the job that maintains it has first run."""
+    if not Folder(spark, path).exists():
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters use several times.
 

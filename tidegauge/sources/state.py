@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegauge.operators.events import score_events
 from tidegauge.operators.ledger import LEDGER_SCHEMA, OK
 from tidegauge.runtime import empty_frame
 from tidegauge.schemas import TYPED_REPORT
+from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.folders import Folder, Versions
 from tidegauge.sources.published import (
     INDEX_SCHEMA,
@@ -83,6 +85,11 @@ class StateFolder:
         standing = self._reports([base]).join(F.broadcast(read_since), "file_date", "left_anti")
         return self._reports(later).unionByName(standing)
 
+    def events(self, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+        """The store as the scored events that the index and the analyses take."""
+        focal = settings.filters.focal
+        return score_events(self.store(), settings.index, focal=focal, order=STORE_ORDER)
+
     def add(self, reports: DataFrame, entries: DataFrame) -> None:
         """Save further reports with the ledger entries of their days, one entry per day.
 
@@ -104,11 +111,16 @@ class StateFolder:
         """Like `replace`, for reports that are already a Parquet table. It is not copied.
 
         The table is never written to, and must stay as it is until the state is next compacted.
+        If it is absent, the store starts empty.
         """
+        store = Folder(self.spark, store_path)
+        if not store.exists():
+            self.replace(empty_frame(self.spark, STORE_SCHEMA), ledger)
+            return
         with self._saves.next() as number:
             entries = _conform(ledger, SAVED_LEDGER_SCHEMA, number)
             write_calendar_csv(entries, f"{self._saves.path(number)}/ledger")
-            self._saves.mark(number, _REPORTS_ELSEWHERE, Folder(self.spark, store_path).full_path())
+            self._saves.mark(number, _REPORTS_ELSEWHERE, store.full_path())
             self._saves.mark(number, _SUPERSEDES_EARLIER)
 
     def compact(self) -> None:

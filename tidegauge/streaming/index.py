@@ -52,11 +52,11 @@ class IndexStream(StreamJob):
                 }
             )
             self.state.add(delivery.kept_reports, entries)
-        publish_index(self.state, self._settings.index)
+        publish_index(self.state, self._settings)
 
     def result(self) -> DataFrame:
         if self.state.index.versions.current() is None:
-            publish_index(self.state, self._settings.index)
+            publish_index(self.state, self._settings)
         return self.state.index.read()
 
 

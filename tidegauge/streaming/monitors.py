@@ -25,6 +25,7 @@ EARLIER_DAYS = 28
 MIN_SURGE_REPORTS = 10
 SURGE_FACTOR = 3
 
+_WINDOW_REACH = RECENT_DAYS + EARLIER_DAYS - 1
 _SECONDS_PER_DAY = 86_400
 
 _PAIR_DAY = "a1_country STRING, a2_country STRING, file_date DATE"
@@ -36,11 +37,31 @@ _EPISODES = (
 )
 
 
+def judge_surges(counts: DataFrame) -> DataFrame:
+    """Add `recent`, `earlier` and `is_raised` to the daily `reports` of each directed pair.
+
+    Days below the minimum are left out. Counts only grow, so they have no alert to withdraw.
+    """
+    by_day = Window.partitionBy(*DIRECTED_PAIR).orderBy(F.unix_date("file_date"))
+    windows = {
+        "recent": F.sum("reports").over(by_day.rangeBetween(1 - RECENT_DAYS, 0)),
+        "earlier": F.sum("reports").over(by_day.rangeBetween(-_WINDOW_REACH, -RECENT_DAYS)),
+    }
+    recent, earlier = F.col("recent"), F.col("earlier")
+    return (
+        counts.withColumns(windows)
+        .fillna({"earlier": 0})
+        .filter(recent >= MIN_SURGE_REPORTS)
+        .withColumn("is_raised", recent * EARLIER_DAYS >= earlier * RECENT_DAYS * SURGE_FACTOR)
+        .drop("reports")
+    )
+
+
 class SurgeAlertStream(StreamJob):
     """Reports to alerts on surges of one country's hostility toward another.
 
-    The stream keeps a count per pair and day. Each batch judges again only the days whose windows
-    it changed, so a late report can raise an alert or withdraw one.
+    The stream keeps a count per pair and day. Each batch judges its own pairs again, from the first
+    day that it changed, so a late report can raise an alert or withdraw one.
     """
 
     def __init__(
@@ -58,31 +79,23 @@ class SurgeAlertStream(StreamJob):
 
     def _apply_batch(self, changed_counts: DataFrame, batch_id: int) -> None:
         self._counts.upsert(changed_counts, batch_id)
+        judged = judge_surges(self._counts_around_changes(batch_id))
+        affected = judged.filter("file_date >= first_change").drop("first_change")
+        self._alerts.upsert(affected, batch_id)
+
+    def _counts_around_changes(self, batch_id: int) -> DataFrame:
+        """The current counts of the pairs that a batch changed, from a window before the change."""
         versions = self._counts.versions()
-        changes = (
-            versions.filter(F.col("batch_id") == batch_id)
-            .groupBy(*DIRECTED_PAIR)
-            .agg(F.min("file_date").alias("first_change"), F.max("file_date").alias("last_change"))
-        )
-        span, day = RECENT_DAYS + EARLIER_DAYS - 1, F.col("file_date")
-        is_needed = day.between(F.date_sub("first_change", span), F.date_add("last_change", span))
-        counts = self._counts.newest(versions.join(changes, list(DIRECTED_PAIR)).filter(is_needed))
-
-        by_day = Window.partitionBy(*DIRECTED_PAIR).orderBy(F.unix_date(day))
-        windows = {
-            "recent": F.sum("reports").over(by_day.rangeBetween(1 - RECENT_DAYS, 0)),
-            "earlier": F.sum("reports").over(by_day.rangeBetween(-span, -RECENT_DAYS)),
-        }
-        recent, earlier = F.col("recent"), F.col("earlier")
-        is_raised = recent * EARLIER_DAYS >= earlier * RECENT_DAYS * SURGE_FACTOR
-        # Counts only grow, so a day below the minimum has never had an alert to withdraw.
-        judged = (
-            counts.withColumns(windows)
-            .fillna({"earlier": 0})
-            .filter((day >= F.col("first_change")) & (recent >= MIN_SURGE_REPORTS))
-            .select(*PAIR_DAY, *windows, is_raised.alias("is_raised"))
+        changed = versions.filter(F.col("batch_id") == batch_id)
+        first_change = F.min("file_date").alias("first_change")
+        # This bound holds for all pairs and lets the scan skip the files of older days.
+        horizon = changed.agg(F.date_sub(F.min("file_date"), _WINDOW_REACH)).scalar()
+        needed = (
+            versions.filter(F.col("file_date") >= horizon)
+            .join(changed.groupBy(*DIRECTED_PAIR).agg(first_change), list(DIRECTED_PAIR))
+            .filter(F.col("file_date") >= F.date_sub("first_change", _WINDOW_REACH))
         )
-        self._alerts.upsert(judged, batch_id)
+        return self._counts.newest(needed)
 
     def result(self) -> DataFrame:
         return self._alerts.read().filter("is_raised").drop("is_raised")

@@ -11,13 +11,13 @@ from tidegauge.operators.events import merge_into_events, parse_measures
 from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.index import per_100k
 from tidegauge.operators.profiles import match_profiles
-from tidegauge.runtime import work_folder
+from tidegauge.runtime import read_if_written, work_folder
 from tidegauge.schemas import EVENT_KEY
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 from tidegauge.sources.lines import PARSED_LINE_SCHEMA, parse_lines
 from tidegauge.sources.published import PublishedCsv
 from tidegauge.streaming.job import StreamJob
-from tidegauge.streaming.tables import UpsertTable, read_if_written
+from tidegauge.streaming.tables import UpsertTable
 
 MATCH_SCHEMA = "profile_id BIGINT, row_seq BIGINT, file_date DATE, lag_days INT, keyword STRING"
 MERGED_EVENT_SCHEMA = (

@@ -8,15 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.runtime import empty_frame
-from tidegauge.sources.folders import Folder
-
-
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream's Parquet output, which is empty until its first batch has run."""
-    if not Folder(spark, path).exists():
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+from tidegauge.runtime import read_if_written
 
 
 @dataclass(frozen=True)
