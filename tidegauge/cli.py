@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -174,12 +175,19 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    # Locally all cores would share 1 GB, too little for a daily archive on each. Give every
+    # core what a default executor has. Any memory setting of the user's takes precedence.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{os.cpu_count() or 1}g")
+    return SparkSession.builder.appName("tidegauge").getOrCreate()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
-        options.run(SparkSession.builder.appName("tidegauge").getOrCreate(), options)
+        options.run(_session(), options)
     except NothingToShow as problem:
         print(problem, file=sys.stderr)
         return 1
