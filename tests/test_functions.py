@@ -82,10 +82,10 @@ def test_runs_of_separators_become_one_space(evaluate):
     assert evaluate(loosen, expected) == expected
 
 
-@pytest.mark.parametrize("chosen", [[], [3], [1, 2, 3, 7, 9, 10], [10, 2, 2, 1]])
+@pytest.mark.parametrize("chosen", [[], [3], [1, 2, 3, 7, 9], [10, 2, 2, 1], range(1, 31, 2)])
 def test_on_days_selects_exactly_those_days(spark, chosen):
     days = [date(2024, 1, number) for number in chosen]
-    calendar = calendar_days(spark, day("2023-12-25"), day("2024-01-20"))
+    calendar = calendar_days(spark, day("2023-12-25"), day("2024-02-20"))
     assert column(calendar.filter(on_days("file_date", days)), "file_date") == sorted(set(days))
 
 

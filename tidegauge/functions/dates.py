@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Beyond this many ranges, looking a day up in a set is cheaper than comparing it with each.
+_MAX_RANGES = 12
+
 
 def month_of(day: Column | str) -> Column:
     """The first day of the month, as a column named `month`."""
@@ -23,13 +26,14 @@ def month_number(day: Column | str) -> Column:
 def on_days(
     column: str, days: Iterable[date], spelling: Callable[[date], str] = date.isoformat
 ) -> Column:
-    """Whether `column` is one of `days`, stated as ranges that a scan can skip files by.
+    """Whether `column` is one of `days`, stated so that a scan can skip files by it.
 
     `spelling` gives the column's value for a day and must sort like the days themselves.
     """
-    ranges = []
     numbered = enumerate(sorted(set(days)))
-    for _, stretch in groupby(numbered, key=lambda item: item[1].toordinal() - item[0]):
-        values = [spelling(day) for _, day in stretch]
-        ranges.append(f"{column} >= '{values[0]}' AND {column} <= '{values[-1]}'")
+    consecutive = groupby(numbered, key=lambda item: item[1].toordinal() - item[0])
+    stretches = [[f"'{spelling(day)}'" for _, day in stretch] for _, stretch in consecutive]
+    if len(stretches) > _MAX_RANGES:
+        return F.expr(f"{column} IN ({', '.join(chain(*stretches))})")
+    ranges = (f"{column} >= {values[0]} AND {column} <= {values[-1]}" for values in stretches)
     return F.expr(" OR ".join(ranges) or "false")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -115,11 +116,12 @@ def _seed_centres(mixes: DataFrame, clusters: int) -> list[list[float]]:
 
 def _distances(centres: list[list[float]]) -> Column:
     """The array of Euclidean distances from `mix` to each centre."""
-    squares = (
-        " + ".join(f"pow(mix[{at}] - {share!r}D, 2)" for at, share in enumerate(centre))
-        for centre in centres
-    )
-    return F.array(*(F.sqrt(F.expr(square)) for square in squares)).cast("array<double>")
+
+    def distance_to(centre: Column) -> Column:
+        squares = F.zip_with("mix", centre, lambda share, mean: (share - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>"), distance_to)
 
 
 def _assign(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:

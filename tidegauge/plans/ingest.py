@@ -114,7 +114,7 @@ def merged_store(state: StateFolder) -> DataFrame:
 
 def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read raw feed lines into the eleven report fields and their file day, once per line."""
-    return parse_lines(read_table(spark, data_dir, "feed_lines")).distinct()
+    return parse_lines(read_table(spark, data_dir, "feed_lines").distinct())
 
 
 def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,14 +66,16 @@ def _as_archives(files: DataFrame) -> DataFrame:
     )
 
 
-def _text_blocks(content: bytes) -> Iterator[str]:
+def _text_blocks(content: bytes) -> Iterator[bytes]:
+    """Raises an error on reaching any damage, a wrong checksum or text that isn't UTF-8."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         with archive.open(archive.infolist()[0]) as member:
             while block := member.read(BLOCK_BYTES) + member.readline():
-                yield block.decode("utf-8").removesuffix("\n")
+                pa.array([block]).cast(pa.string())
+                yield block.removesuffix(b"\n")
 
 
-def inflate(content: bytes | None) -> tuple[str, Iterable[str]]:
+def inflate(content: bytes | None) -> tuple[str, Iterable[bytes]]:
     """The outcome for one archive, and the text of its first member in blocks of whole lines.
 
     The member is checked to its end before any text is handed out, because a damaged archive must
@@ -102,7 +104,7 @@ def _archive_blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
         first_line = 1
         for text in blocks:
             yield *archive, first_line, text
-            first_line += text.count("\n") + 1
+            first_line += text.count(b"\n") + 1
 
 
 def _block_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -123,7 +125,7 @@ def _inflate_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for row in _archive_blocks(batch):
             rows.append(row)
-            size += len(row[-1] or "")
+            size += len(row[-1] or b"")
             if size >= BLOCK_BYTES:
                 yield _block_batch(rows)
                 rows, size = [], 0

@@ -59,33 +59,30 @@ def line_file_day() -> Column:
     return parse_file_day(F.col("file_name"), FILE_SUFFIX)
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _split(line: Column) -> Column:
-    """The fields of a line, still in their quotes. Most lines have none and split at every tab."""
+    """The fields of a line. Most lines have no quotes and simply split at every tab."""
     body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     quote_aware = F.regexp_extract_all(F.concat(body, F.lit("\t")), F.lit(_FIELD_AND_TAB), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(body, "\t"))
+    unquoted = F.transform(quote_aware, _unquoted)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(body, "\t"))
 
 
-def _unquoted(name: str) -> Column:
+def _report_field(name: str) -> Column:
     field = f"get(fields, {FEED_LINE.names.index(name)})"
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return F.expr(f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})""")
-
-
-def _null_if_missing(name: str) -> Column:
     tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return F.expr(f"if({name} IN ({tokens}), NULL, {name})")
+    return F.expr(f"if({field} IN ({tokens}), NULL, {field})")
 
 
 def with_report_fields(lines: DataFrame) -> DataFrame:
     """Add the eleven report fields of each `line`, as text, and its `field_count`."""
     split = computed_once(lines, fields=_split(F.col("line")))
-    return (
-        split.withColumns({name: _unquoted(name) for name in REPORT_FIELDS})
-        .withColumns({name: _null_if_missing(name) for name in REPORT_FIELDS})
-        .withColumn("field_count", F.size("fields"))
-        .drop("fields")
-    )
+    fields = {name: _report_field(name) for name in REPORT_FIELDS}
+    return split.withColumns(fields | {"field_count": F.size("fields")}).drop("fields")
 
 
 def countable_lines(lines: DataFrame) -> DataFrame:
