@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.builders import write_tables
 from tests.dirty_data import write_dirty_tables
+from tidegauge.runtime import SESSION_TUNING
 from tidegauge.sources.state import StateFolder
 
 pytest.register_assert_rewrite("tests.compare")
@@ -22,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_TUNING)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

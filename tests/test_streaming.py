@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import archive, column, day, frame, line, report, stored, write_tables
-from tidegauge.plans.updates import adopted_state
+from tidegauge.dataset import adopted_state
 from tidegauge.schemas import INPUT_TABLES
 from tidegauge.streaming.index import IndexStream
 from tidegauge.streaming.monitors import EpisodeStream, SurgeAlertStream

@@ -10,11 +10,11 @@ import pytest
 from tests.builders import archive, column, day, frame, line, report, stored, write_tables
 from tests.compare import assert_same_rows
 from tidegauge import FilterSettings, RunWindow, Settings
+from tidegauge.dataset import adopted_state
 from tidegauge.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, pending_days
 from tidegauge.plans.ingest import log_volume, review_pending_days, upsert_events
 from tidegauge.plans.updates import (
     Progress,
-    adopted_state,
     ingest_pending,
     publish_index,
     run_refilter,

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import History
+from tidegauge.frames import computed_once
 from tidegauge.functions.parsing import parse_number
 from tidegauge.operators.graph import lowest_connected
-from tidegauge.runtime import computed_once, ship_with_tasks
+from tidegauge.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 

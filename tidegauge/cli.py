@@ -23,6 +23,7 @@ from tidegauge.plans.updates import (
     run_update,
     summarise_run,
 )
+from tidegauge.runtime import SESSION_TUNING
 from tidegauge.schemas import INPUT_TABLES
 from tidegauge.settings import DEFAULT_SETTINGS, RunWindow, Settings
 from tidegauge.sources.archives import read_archive_files, stream_archive_files
@@ -179,7 +180,7 @@ def _session() -> SparkSession:
     # Locally all cores would share 1 GB, too little for a daily archive on each. Give every
     # core what a default executor has. Any memory setting of the user's takes precedence.
     os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{os.cpu_count() or 1}g")
-    return SparkSession.builder.appName("tidegauge").getOrCreate()
+    return SparkSession.builder.appName("tidegauge").config(map=SESSION_TUNING).getOrCreate()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

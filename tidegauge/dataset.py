@@ -1,4 +1,4 @@
-"""A folder of input tables, and the derived tables that most queries start from."""
+"""A folder of input tables, and what the named queries derive from it to start with."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.frames import read_if_written
 from tidegauge.operators.events import score_events
 from tidegauge.operators.index import build_index
 from tidegauge.operators.ledger import daily_volume, first_entries, monthly_volume
-from tidegauge.runtime import read_if_written
+from tidegauge.runtime import work_folder
 from tidegauge.schemas import INPUT_TABLES
 from tidegauge.sources.folders import Folder
+from tidegauge.sources.state import StateFolder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,3 +64,15 @@ class History:
 
     def index(self) -> DataFrame:
         return build_index(self.events(), self.monthly_volume())
+
+
+def new_state(spark: SparkSession) -> StateFolder:
+    """An empty state in the shared work folder, for a run whose state needn't outlive it."""
+    return StateFolder(spark, work_folder(spark, "state"))
+
+
+def adopted_state(spark: SparkSession, data_dir: str) -> StateFolder:
+    """A new state that starts from a data folder's history and leaves that folder untouched."""
+    state = new_state(spark)
+    state.adopt(table_path(data_dir, "event_store"), History(spark, data_dir).ledger())
+    return state

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.runtime import cached, work_folder
+from tidegauge.runtime import materialise, work_folder
 
 
 def with_learned_chance(
@@ -18,13 +18,14 @@ def with_learned_chance(
     Without examples of both outcomes there is nothing to learn, and every case gets the smoothed
     share of true labels.
     """
-    with cached(examples.select("features", F.col("label").cast("double"))) as training:
-        total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positive in (0, total):
-            return cases.withColumn(column, F.lit((positive + 1) / (total + 2)))
-        path = f"{work_folder(cases.sparkSession, 'logistic')}/model"
-        estimator.fit(training).save(path)
+    training = materialise(examples.select("features", F.col("label").cast("double")), "examples")
+    total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positive in (0, total):
+        return cases.withColumn(column, F.lit((positive + 1) / (total + 2)))
     # A model straight from training holds on to its session, which can't always be sent to tasks.
+    # One that was saved and loaded doesn't.
+    path = f"{work_folder(cases.sparkSession, 'logistic')}/model"
+    estimator.fit(training).save(path)
     model = LogisticRegressionModel.load(path)
     scored = model.setRawPredictionCol("").setPredictionCol("").transform(cases)
     chance = vector_to_array(F.col(model.getProbabilityCol()))[1]

@@ -19,7 +19,7 @@ from tidegauge.models.logistic import with_learned_chance
 from tidegauge.operators.filters import keep_reports, keyword_candidates
 from tidegauge.operators.skew import top_rows
 from tidegauge.quality.filters import every_keyword, keyword_hits
-from tidegauge.runtime import materialise, spread
+from tidegauge.runtime import materialise
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
 FIRST_SCORED_DAY = date(2025, 7, 1)
@@ -76,8 +76,9 @@ def classify_relevance(
 ) -> DataFrame:
     """Learn from the labelled reports filed before a day, and score all reports from it on."""
     labels, is_scored = majority_labels(verdicts), F.col("file_date") >= first_scored_day
-    cases = spread(feed.filter(is_scored), "row_seq").join(labels, "row_seq", "left")
-    examples = spread(feed.filter(~is_scored).join(labels, "row_seq"), "row_seq")
+    # Either period may lie in a few files, and making features costs far more than reading them.
+    cases = feed.filter(is_scored).repartition("row_seq").join(labels, "row_seq", "left")
+    examples = feed.filter(~is_scored).join(labels, "row_seq").repartition("row_seq")
     scored = with_learned_chance(
         _with_features(cases),
         _with_features(examples.sortWithinPartitions("row_seq")),

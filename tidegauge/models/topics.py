@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import read_table
+from tidegauge.frames import empty_frame
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import parse_day
 from tidegauge.functions.text import distinct_words, is_article_url, url_path
 from tidegauge.operators.filters import keep_reports
-from tidegauge.runtime import empty_frame, materialise, spread
+from tidegauge.runtime import materialise
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
 TOPIC_SCHEMA = "month DATE, topic_id INT, top_words STRING, reports DOUBLE, share DOUBLE"
@@ -60,13 +61,13 @@ def monthly_topics(
     by_headline = kept.filter(is_article_url(url)).groupBy(
         month_of(parse_day(F.col("sqldate"))), headline_words(url, filters).alias("words")
     )
-    headlines = materialise(by_headline.count(), "headlines")
+    headlines = materialise(by_headline.count().sortWithinPartitions("month", "words"), "headlines")
     vocabulary = _vocabulary(headlines)
     if not vocabulary:
         return empty_frame(kept.sparkSession, TOPIC_SCHEMA)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(spread(headlines, "words").sortWithinPartitions("words", "month"))
+    documents = counter.transform(headlines)
     model = LDA(
         k=topics,
         seed=seed,

@@ -41,10 +41,8 @@ def _fill(
     """Let each row emit the gap that follows it, so that the input is read only once."""
     current = number(period)
     span = F.lead(current).over(Window.partitionBy(*series).orderBy(period)) - current
-    # The window needs a lone series in one task. Coalescing gets it there without another shuffle.
     stretched = (
-        (frame if series else frame.coalesce(1))
-        .withColumn("span", span)
+        frame.withColumn("span", span)
         .selectExpr("*", "explode(sequence(0, coalesce(span, 1) - 1)) AS step")
         .withColumn(period, advance(period, "step"))
     )
@@ -57,3 +55,8 @@ def _fill(
 def as_array(single_series: DataFrame) -> Column:
     """One series as a constant array of its rows, ordered by its first column."""
     return single_series.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+
+
+def list_days(days: DataFrame) -> list[date]:
+    """The dates of a table with one row per `file_date`, in order, for pruning a scan."""
+    return sorted(row.file_date for row in days.select("file_date").collect())

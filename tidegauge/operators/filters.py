@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.frames import computed_once
 from tidegauge.functions.parsing import is_country_code, parse_day
 from tidegauge.functions.text import contains_any, search_text
-from tidegauge.runtime import computed_once
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
 TESTS = ("hostile", "pair", "keyword", "lag")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.frames import computed_once
 from tidegauge.functions.text import search_text
 from tidegauge.operators.filters import report_lag
-from tidegauge.runtime import computed_once
 from tidegauge.settings import DEFAULT_INDEX
 
 

@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import History, new_state, read_table
+from tidegauge.frames import spread
 from tidegauge.functions.arrays import sorted_quantile, trailing_mean
 from tidegauge.operators.calendar import as_array, fill_months
 from tidegauge.operators.index import (
@@ -29,8 +30,7 @@ from tidegauge.operators.index import (
     weighted_sum,
     with_volume,
 )
-from tidegauge.plans.updates import new_state
-from tidegauge.runtime import spread, work_folder
+from tidegauge.runtime import work_folder
 from tidegauge.settings import DEFAULT_INDEX, IndexSettings
 from tidegauge.sources.published import read_index
 from tidegauge.vocabulary import CATEGORIES, CODE_LABELS

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import History, adopted_state, read_table
+from tidegauge.frames import cached
 from tidegauge.functions.dates import on_days
+from tidegauge.operators.calendar import list_days
 from tidegauge.operators.events import merge_into_events, parse_measures
 from tidegauge.operators.filters import keep_reports
 from tidegauge.operators.ledger import (
@@ -18,8 +20,8 @@ from tidegauge.operators.ledger import (
     pending_days,
     recorded_entries,
 )
-from tidegauge.plans.updates import BACKFILL_RUN, DAILY_RUN, adopted_state, list_days
-from tidegauge.runtime import cached, work_folder
+from tidegauge.plans.updates import BACKFILL_RUN, DAILY_RUN
+from tidegauge.runtime import work_folder
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings, RunWindow
 from tidegauge.sources.archives import (
     archive_lines,

@@ -16,12 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table, table_path
+from tidegauge.dataset import History, adopted_state, new_state, read_table
+from tidegauge.frames import cached
 from tidegauge.functions.dates import on_days
-from tidegauge.operators.calendar import calendar_days
+from tidegauge.operators.calendar import calendar_days, list_days
 from tidegauge.operators.index import CUTS, build_index, cuts_of, normalise, roll_up
 from tidegauge.operators.ledger import classify_days, monthly_volume, pending_days, recorded_entries
-from tidegauge.runtime import cached, work_folder
 from tidegauge.schemas import EVENT_KEY
 from tidegauge.settings import (
     DEFAULT_FILTERS,
@@ -76,11 +76,6 @@ class _Intake(NamedTuple):
     stopped_at: date | None
 
 
-def list_days(days: DataFrame) -> list[date]:
-    """The dates of a table with one row per `file_date`, in order, for pruning a scan."""
-    return sorted(row.file_date for row in days.select("file_date").collect())
-
-
 @contextmanager
 def _take_in(
     spark: SparkSession,
@@ -203,18 +198,6 @@ def compare_indices(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def new_state(spark: SparkSession) -> StateFolder:
-    """An empty state in the shared work folder, for a run whose state needn't outlive it."""
-    return StateFolder(spark, work_folder(spark, "state"))
-
-
-def adopted_state(spark: SparkSession, data_dir: str) -> StateFolder:
-    """A new state that starts from a data folder's history and leaves that folder untouched."""
-    state = new_state(spark)
-    state.adopt(table_path(data_dir, "event_store"), History(spark, data_dir).ledger())
-    return state
-
-
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored reports into merged, dated and severity-weighted events."""
     return History(spark, data_dir).events()

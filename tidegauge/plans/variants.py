@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import History, read_table
+from tidegauge.frames import computed_once
 from tidegauge.functions.text import contains_any, search_text
 from tidegauge.operators.events import (
     COUNTRY_PAIR,
@@ -22,7 +23,6 @@ from tidegauge.operators.events import (
 from tidegauge.operators.index import build_series_indices, with_index_value, with_rates
 from tidegauge.operators.ledger import monthly_feed_volume
 from tidegauge.operators.profiles import match_profiles
-from tidegauge.runtime import computed_once
 from tidegauge.settings import DEFAULT_INDEX, IndexSettings
 from tidegauge.vocabulary import AREA_KEYWORDS
 

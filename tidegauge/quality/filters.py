@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import read_table
+from tidegauge.frames import computed_once
 from tidegauge.functions.text import contains_any, loosen
 from tidegauge.operators.events import event_key
 from tidegauge.operators.filters import (
@@ -16,7 +17,7 @@ from tidegauge.operators.filters import (
     with_tests_passed,
 )
 from tidegauge.operators.skew import with_group_totals
-from tidegauge.runtime import computed_once, materialise
+from tidegauge.runtime import materialise
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
 

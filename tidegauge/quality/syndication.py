@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import read_table
+from tidegauge.frames import computed_once
 from tidegauge.functions.text import outlet_of
-from tidegauge.runtime import computed_once, materialise
+from tidegauge.operators.skew import with_lookup
+from tidegauge.runtime import materialise
 
 HASHES_PER_BAND = 3
 
@@ -29,9 +31,10 @@ _ITEM_BITS = 0xFFFF
 
 
 def carried_items(feed: DataFrame) -> DataFrame:
-    """Which outlet reported from which place on which event day."""
-    sourced = feed.select(outlet_of(F.col("source_url")).alias("outlet"), "sqldate", "action_geo")
-    return sourced.dropna().distinct()
+    """Each `outlet` with each `item` that it carried: a place on an event day."""
+    sourced = computed_once(feed, outlet=outlet_of(F.col("source_url")))
+    carried = sourced.select("outlet", "sqldate", "action_geo").dropna().distinct()
+    return carried.selectExpr("outlet", "struct(sqldate, action_geo) AS item")
 
 
 def _bucket(band: int) -> Column:
@@ -52,10 +55,10 @@ def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
     """One row per outlet and band, with its `bucket` and the outlet's number of items."""
     band_differs = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
     blocks = math.ceil(math.log(MISS_CHANCE, band_differs) / _BANDS_PER_BLOCK)
-    hashed = computed_once(items, item=F.xxhash64("sqldate", "action_geo"))
+    hashed = computed_once(items, item_hash=F.xxhash64("item"))
     signatures = (
         hashed.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
-        .withColumn("draw", F.xxhash64("block", "item"))
+        .withColumn("draw", F.xxhash64("block", "item_hash"))
         .groupBy("outlet", "block")
         .agg(
             F.count("*").alias("size"),
@@ -68,10 +71,11 @@ def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
 
 def candidate_pairs(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
     """The pairs of outlets that share a bucket and are close enough in size, with their sizes."""
-    buckets = materialise(_buckets(items, threshold, min_items), "buckets")
+    buckets = _buckets(items, threshold, min_items)
     sizes_allow_it = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
+    # A shuffle join lets both sides share one computation of the signatures.
     met = buckets.toDF("bucket", "outlet_a", "size_a").join(
-        buckets.toDF("bucket", "outlet_b", "size_b"), "bucket"
+        buckets.toDF("bucket", "outlet_b", "size_b").hint("merge"), "bucket"
     )
     return met.filter("outlet_a < outlet_b").filter(sizes_allow_it).drop("bucket").distinct()
 
@@ -82,12 +86,16 @@ def similar_outlets(feed: DataFrame, threshold: float = 0.5, min_items: int = 5)
     A pair is missed with a chance of about `MISS_CHANCE` at most. The figures returned are exact.
     """
     items = materialise(carried_items(feed), "items")
+    pair = ["outlet_a", "outlet_b", "size_a", "size_b"]
+    candidates = candidate_pairs(items, threshold, min_items)
+    members = candidates.withColumn("outlet", F.explode(F.array("outlet_a", "outlet_b")))
     shared = (
-        candidate_pairs(items, threshold, min_items)
-        .join(items.withColumnRenamed("outlet", "outlet_a"), "outlet_a")
-        .join(items.withColumnRenamed("outlet", "outlet_b"), ["outlet_b", "sqldate", "action_geo"])
-        .groupBy("outlet_a", "outlet_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared_items"))
+        with_lookup(items, materialise(members, "candidates"), "outlet", spread_by="item")
+        .dropna(subset=pair)
+        .groupBy(*pair, "item")
+        .agg((F.count("*") == 2).alias("in_both"))
+        .groupBy(*pair)
+        .agg(F.count_if("in_both").alias("shared_items"))
         .withColumn("similarity", F.expr("shared_items / (size_a + size_b - shared_items)"))
     )
     return shared.filter(F.col("similarity") >= threshold).drop("size_a", "size_b")

@@ -11,11 +11,11 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.frames import cached
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.events import parse_measures
 from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.ledger import feed_receipts
-from tidegauge.runtime import cached
 from tidegauge.schemas import REPORT_FIELDS
 from tidegauge.settings import FilterSettings
 from tidegauge.sources.archives import archive_name, unpack

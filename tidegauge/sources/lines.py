@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.frames import computed_once
 from tidegauge.functions.dates import on_days
 from tidegauge.functions.parsing import parse_file_day
-from tidegauge.runtime import computed_once
 from tidegauge.schemas import FEED_LINE, REPORT_FIELDS, TEXT_REPORT
 
 FILE_SUFFIX = ".export.CSV"

@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.frames import empty_frame
 from tidegauge.operators.index import CODE_COLUMNS
-from tidegauge.runtime import empty_frame
 from tidegauge.sources.folders import Versions
 
 log = logging.getLogger(__name__)

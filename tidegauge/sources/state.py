@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegauge.frames import empty_frame
 from tidegauge.operators.events import score_events
 from tidegauge.operators.ledger import LEDGER_SCHEMA, OK
-from tidegauge.runtime import empty_frame
 from tidegauge.schemas import TYPED_REPORT
 from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.folders import Folder, Versions

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import adopted_state, read_table
 from tidegauge.functions.dates import on_days
+from tidegauge.operators.calendar import list_days
 from tidegauge.operators.ledger import OK, READ
-from tidegauge.plans.updates import adopted_state, list_days, publish_index
+from tidegauge.plans.updates import publish_index
 from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.archives import archive_name
 from tidegauge.sources.feeds import open_archives

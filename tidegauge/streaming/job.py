@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidegauge.runtime import work_folder
 from tidegauge.sources.folders import Folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream that maintains one result. Its tables and its checkpoint live in `folder`."""
@@ -27,14 +29,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. Keywords are those of `DataStreamWriter.trigger`."""
+    def start(
+        self, stream: DataFrame, max_partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start or resume the job. Keywords are those of `DataStreamWriter.trigger`.
+
+        Every partition of the state costs files in every batch, however little it holds.
+        `max_partitions` lets a small stream have fewer than the session's shuffle partitions.
+        """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        usual = int(self.spark.conf.get(_PARTITIONS))
+        self.spark.conf.set(_PARTITIONS, min(usual, max_partitions or usual))
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, max_partitions: int | None = None) -> None:
         """Process whatever has arrived since the checkpoint, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, max_partitions, availableNow=True).awaitTermination()
 
     def replay(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
         """Feed all rows of a stored table to the job, out of order, and return the result.
@@ -48,7 +61,8 @@ class StreamJob(ABC):
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
         reader = self.spark.readStream.schema(table.schema)
         stream = reader.parquet(landing.path, recursiveFileLookup=True)
+        files_per_delivery = table.rdd.getNumPartitions()
         for name in waiting.matches("delivery=*"):
             (waiting / name).move_to(landing / name)
-            self.catch_up(stream)
+            self.catch_up(stream, max_partitions=files_per_delivery)
         return self.result()

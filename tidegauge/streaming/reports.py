@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.dataset import read_table
+from tidegauge.frames import read_if_written
 from tidegauge.operators.events import merge_into_events, parse_measures
 from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.index import per_100k
 from tidegauge.operators.profiles import match_profiles
-from tidegauge.runtime import read_if_written, work_folder
+from tidegauge.runtime import work_folder
 from tidegauge.schemas import EVENT_KEY
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 from tidegauge.sources.lines import PARSED_LINE_SCHEMA, parse_lines

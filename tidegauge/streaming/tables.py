@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.runtime import read_if_written
+from tidegauge.frames import read_if_written
 
 
 @dataclass(frozen=True)
