@@ -59,7 +59,7 @@ ODD_TEXT = {
     "num_mentions": ["0", "2.9", "-2.9", "1e1", "many", "1,200", "٣", "", None],
 }
 ODD_STORED = {
-    "sqldate": ["2019031", "20190230", "20240301", "20181105"],
+    "sqldate": ["2019031", "20190230", "20240301", "20181105", "15000101", "23000101"],
     "a1_country": ["XYZ", "CHN", ""],
     "event_code": ["", None],
     "root_code": ["20", " 13", "13"],

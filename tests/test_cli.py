@@ -29,7 +29,7 @@ def landing(tmp_path):
     return folder
 
 
-def test_update_show_and_refilter(run, state, landing, tmp_path):
+def test_update_show_and_refilter(run, state, landing, tmp_path, caplog):
     source = ("--archives", landing, "--start", "2019-01-30", "--run-date", "2019-02-03")
     assert "2019-02-02" in run("update", *source)
     assert column(state.index.read(), "feed_total") == [2, 2]
@@ -39,12 +39,21 @@ def test_update_show_and_refilter(run, state, landing, tmp_path):
     assert "No month" in run("show", "--end", "2018-12-31", status=1)
 
     settings = tmp_path / "settings.json"
-    settings.write_text(json.dumps({"filters": {"counterparts": ["USA"]}}))
+    changes = {"filters": {"counterparts": ["USA"]}, "index": {"base_year": 2010}}
+    settings.write_text(json.dumps(changes))
     run("refilter", *source, "--settings", settings)
     assert column(state.store(), "a2_country") == ["USA"]
+    assert "no month in 2010" in caplog.text
     assert f"{state.path}/saves/00000002" in run("compact")
 
 
+def test_a_file_without_bytes_is_waited_for(run, state, landing):
+    (landing / "20190202.export.CSV.zip").touch()
+    for run_date, last_status in (("2019-02-05", "ok"), ("2019-02-06", "missing")):
+        run("update", "--archives", landing, "--start", "2019-02-01", "--run-date", run_date)
+        assert column(state.ledger(), "status")[-1] == last_status
+
+
 def test_an_empty_index_is_an_error(run):
     assert "Run an update first" in run("show", status=1)
 

@@ -125,3 +125,9 @@ def test_the_display_copy_rounds_halves_to_even_and_keeps_nulls(visit):
     *_, february, january = for_display(view_details(*visit())).orderBy("row_no").collect()
     assert january[4:9] == ("1234.2", "-7.12", "2.00", "192.5", "192.5")
     assert (february.avg_goldstein, february.index_value) == (None, None)
+
+
+def test_headline_figures_for_display(visit):
+    shown = for_display(view_headlines(*visit())).first()
+    assert shown[1:8] == ("May 2019", "93.8", "-46.2", "Medium", "2", "192.5", "Jan 2019")
+    assert for_display(view_headlines(*visit("2019-01-01", "2019-01-01"))).first().delta == "+0.0"

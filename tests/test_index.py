@@ -74,6 +74,18 @@ def test_a_base_of_zero_falls_back_and_then_gives_null(spark):
     assert column(index_of(spark, reports[:1], volume), "idx_goldstein") == [None]
 
 
+def test_equal_months_share_a_category_despite_rounding_errors(spark):
+    scores = {"2019-01": (-9.9, 9.1), "2019-02": (-0.4, -0.4), "2019-03": (-5.3, 4.5)}
+    reports = [
+        stored(f"{month}-0{number}", goldstein=score)
+        for month, pair in scores.items()
+        for number, score in enumerate(pair, 1)
+    ]
+    index = index_of(spark, reports, dict.fromkeys(scores, 10), weights=Weights(0, 0, 1))
+    assert len(set(column(index, "index_value"))) > 1
+    assert set(column(index, "category")) == {"Severe"}
+
+
 def test_series_do_not_affect_each_other(spark):
     others = [stored("2019-03-01", a2_country="JPN"), stored("2019-05-01", a2_country="JPN")]
     indices = build_series_indices(

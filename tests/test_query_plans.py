@@ -55,6 +55,7 @@ def test_monthly_rates_read_no_urls_or_coordinates(plan_of):
         "keyword_yield",
         "outlet_dependence",
         "report_lag_profile",
+        "response_times",
         "review_sample",
         "rolling_daily_index",
         "top_events_per_month",

@@ -56,7 +56,7 @@ def test_a_redelivered_line_is_appended_once(spark, folder, deliver):
 def test_a_match_names_the_first_keyword_as_it_was_typed(spark, folder, deliver):
     keywords = ["reef", "ISLANDS", "spratly"]
     profile = (7, "CHN", ["CHN", "CHN"], keywords, ["19", "19"], [], 60, 2019)
-    job = WatchMatchStream(spark, folder, frame(spark, "watch_profiles", [profile]))
+    job = WatchMatchStream(spark, folder, profiles=frame(spark, "watch_profiles", [profile]))
     matches = deliver(job, "feed_reports", [report(a2_country="CHN", sqldate="20190301")])
     assert matches.collect() == [(7, 1, day("2019-03-02"), 1, "ISLANDS")]
 

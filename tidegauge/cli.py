@@ -13,11 +13,13 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.catalog import QUERIES
 from tidegauge.plans.dashboard import for_display, view_details, view_headlines
 from tidegauge.plans.updates import (
     DAYS_PER_SAVE,
+    Progress,
     publish_index,
     run_refilter,
     run_update,
@@ -25,13 +27,15 @@ from tidegauge.plans.updates import (
 )
 from tidegauge.runtime import SESSION_TUNING
 from tidegauge.schemas import INPUT_TABLES
-from tidegauge.settings import DEFAULT_SETTINGS, RunWindow, Settings
+from tidegauge.settings import DEFAULT_SETTINGS, IndexSettings, RunWindow, Settings
 from tidegauge.sources.archives import read_archive_files, stream_archive_files
 from tidegauge.sources.feeds import ArchiveFeed, Feed, LineFileFeed, ReportFeed
 from tidegauge.sources.imports import read_foreign_ledger, read_foreign_store
 from tidegauge.sources.state import StateFolder
 from tidegauge.streaming.index import IndexStream
 
+log = logging.getLogger(__name__)
+
 
 class NothingToShow(Exception):
     """The command has no data to work on. The message says what to do about it."""
@@ -49,20 +53,26 @@ def _window(options: Namespace) -> RunWindow:
     return RunWindow(options.run_date, options.start, options.end)
 
 
+def _report(state: StateFolder, progress: Progress, settings: IndexSettings) -> None:
+    if state.index.read().filter(F.year("month") == settings.base_year).isEmpty():
+        log.warning("The index has no month in %d, so its base is all months.", settings.base_year)
+    summarise_run(state, progress, settings).show(vertical=True)
+
+
 def update(spark: SparkSession, options: Namespace) -> None:
     """Ingest the days that aren't processed yet and publish the index."""
     feed, state = _feed(spark, options), StateFolder(spark, options.state)
     progress = run_update(
         feed, state, _window(options), options.settings, days_per_save=options.days_per_save
     )
-    summarise_run(state, progress, options.settings.index).show(vertical=True)
+    _report(state, progress, options.settings.index)
 
 
 def refilter(spark: SparkSession, options: Namespace) -> None:
     """Ingest all days again under new filters, replacing the saved state."""
     feed, state = _feed(spark, options), StateFolder(spark, options.state)
     progress = run_refilter(feed, state, _window(options), options.settings)
-    summarise_run(state, progress, options.settings.index).show(vertical=True)
+    _report(state, progress, options.settings.index)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -106,7 +116,7 @@ def show(spark: SparkSession, options: Namespace) -> None:
     months = details.count()
     if not months:
         raise NothingToShow("No month of the index starts in that range.")
-    view_headlines(views, index, settings).drop("view_id").show(vertical=True)
+    for_display(view_headlines(views, index, settings)).drop("view_id").show(vertical=True)
     details.drop("view_id", "row_no").show(months)
 
 

@@ -16,7 +16,7 @@ from tidegauge.functions.dates import month_number
 
 
 def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """One `file_date` per day from `first` to `last`; none if they are the wrong way round."""
+    """One `file_date` per day from `first` to `last`; none if `last` is the earlier one."""
     offsets = spark.range(max((last - first).days + 1, 0), numPartitions=1)
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("file_date"))
 

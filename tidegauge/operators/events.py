@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.frames import computed_once
 from tidegauge.functions.parsing import finite, parse_day, parse_mentions, parse_number
 from tidegauge.operators.filters import is_between_countries, is_hostile, timely
 from tidegauge.schemas import EVENT_KEY
@@ -79,7 +80,7 @@ def counterpart_of(focal: str = DEFAULT_FILTERS.focal) -> Column:
 
 def countable(events: DataFrame) -> DataFrame:
     """Add `event_date` and drop events without a real date or a score, which count nowhere."""
-    dated = events.withColumn("event_date", parse_day(F.col("sqldate")))
+    dated = computed_once(events, event_date=parse_day(F.col("sqldate")))
     return dated.filter("event_date IS NOT NULL AND goldstein IS NOT NULL")
 
 

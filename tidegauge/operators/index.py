@@ -25,6 +25,10 @@ WEIGHT_COLUMNS = ("w_weighted", "w_count", "w_goldstein")
 CUTS = ("p25", "p75", "p90")
 CODE_COLUMNS = {code: f"code_{code}" for code in HOSTILE_CODES}
 
+# Index values are of the order of 100. Two that differ by less than this are one value whose sums
+# were taken in different orders, and must not fall on different sides of a cut.
+_SAME_VALUE = 1e-9
+
 
 def per_100k(amount: str, volume: str) -> Column:
     """A rate per 100,000 feed rows; null without volume."""
@@ -136,7 +140,7 @@ def category_of(
     """The level of a value. One that equals a cut belongs to the level above it."""
     category = F.when(value.isNull(), settings.null_category)
     for name, cut in zip(CATEGORIES, cuts):
-        category = category.when(value < cut, name)
+        category = category.when(value < cut - _SAME_VALUE, name)
     return category.otherwise(CATEGORIES[-1])
 
 

@@ -39,13 +39,22 @@ STALE_AFTER_DAYS = 45
 SLIDER_STEPS = 20
 
 DETAIL_FIGURES = ("conflict_events", "weighted_events", "avg_goldstein", "events_per_100k")
-DISPLAY_FORMATS = {
+
+# How figures are shown to people: decimal patterns for numbers, and date patterns for months.
+NUMBER_FORMATS = {
     "weighted_events": "0.0",
     "avg_goldstein": "0.00",
     "events_per_100k": "0.00",
     "index_value": "0.0",
     "index_smooth": "0.0",
+    "latest_smooth": "0.0",
+    "delta": "+0.0;-0.0",
+    "latest_events": "#,##0",
+    "peak_index": "0.0",
 }
+DATE_FORMATS = dict.fromkeys(
+    ("latest_month", "peak_month", "data_from", "data_through"), "MMM yyyy"
+)
 
 
 def _reweighted(weightings: DataFrame, index: DataFrame, settings: IndexSettings) -> DataFrame:
@@ -204,14 +213,15 @@ def view_details(
     )
 
 
-def for_display(details: DataFrame) -> DataFrame:
-    """A copy of `view_details` with its decimals as rounded text. Nulls stay null."""
-    return details.withColumns(
-        {
-            name: F.call_function("format_number", F.col(name), F.lit(pattern))
-            for name, pattern in DISPLAY_FORMATS.items()
-        }
-    )
+def for_display(table: DataFrame) -> DataFrame:
+    """A copy of `view_details` or `view_headlines` with its figures as text. Nulls stay null."""
+
+    def shown(name: str) -> Column:
+        if name in NUMBER_FORMATS:
+            return F.call_function("format_number", F.col(name), F.lit(NUMBER_FORMATS[name]))
+        return F.date_format(name, DATE_FORMATS[name]) if name in DATE_FORMATS else F.col(name)
+
+    return table.select(*(shown(name).alias(name) for name in table.columns))
 
 
 def code_series(events: DataFrame, volume: DataFrame) -> DataFrame:

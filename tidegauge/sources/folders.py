@@ -35,6 +35,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._hadoop_path).getFileCount()
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder to a path that doesn't exist yet."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):

@@ -66,8 +66,7 @@ class StateFolder:
 
     def ledger(self) -> DataFrame:
         """One entry per processed day."""
-        current = self._saves.current()
-        return read_calendar_csv(self.spark, current and f"{current}/ledger", SAVED_LEDGER_SCHEMA)
+        return self._ledger_in(self._saves.current())
 
     def store(self) -> DataFrame:
         """All kept reports.
@@ -81,7 +80,8 @@ class StateFolder:
         base, *later = saves
         if not later:
             return self._reports([base])
-        read_since = self.ledger().filter((F.col("status") == OK) & (F.col("save") > base))
+        ledger = self._ledger_in(self._saves.path(saves[-1]))
+        read_since = ledger.filter((F.col("status") == OK) & (F.col("save") > base))
         standing = self._reports([base]).join(F.broadcast(read_since), "file_date", "left_anti")
         return self._reports(later).unionByName(standing)
 
@@ -136,6 +136,9 @@ class StateFolder:
         indices = self.index.versions
         return old_saves + indices.paths_before(max(indices.complete(), default=0))
 
+    def _ledger_in(self, save: str | None) -> DataFrame:
+        return read_calendar_csv(self.spark, save and f"{save}/ledger", SAVED_LEDGER_SCHEMA)
+
     def _reports(self, saves: list[int]) -> DataFrame:
         adopted = self._saves.marked(_REPORTS_ELSEWHERE)
         paths = [

@@ -11,7 +11,6 @@ from tidegauge.functions.dates import on_days
 from tidegauge.operators.calendar import list_days
 from tidegauge.operators.ledger import OK, READ
 from tidegauge.plans.updates import publish_index
-from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.archives import archive_name
 from tidegauge.sources.feeds import open_archives
 from tidegauge.sources.state import StateFolder
@@ -26,12 +25,9 @@ class IndexStream(StreamJob):
     stream opened stays open, and grows with each further archive.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
-    ) -> None:
-        super().__init__(spark, folder)
-        self.state = StateFolder(spark, folder)
-        self._settings = settings
+    @property
+    def state(self) -> StateFolder:
+        return StateFolder(self.spark, self.folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply_batch)
@@ -42,7 +38,7 @@ class IndexStream(StreamJob):
         last_batch = F.col("stream_batch")
         closed = list_days(ledger.filter(last_batch.isNull() | (last_batch >= batch_id)))
         wanted = archives.filter(~on_days("file_name", closed, archive_name))
-        with open_archives(wanted, self._settings.filters) as delivery:
+        with open_archives(wanted, self.settings.filters) as delivery:
             read = delivery.receipts.filter(F.col("outcome") == READ)
             added = read.groupBy("file_date").agg(F.sum("feed_rows").alias("added"))
             entries = added.join(F.broadcast(ledger), "file_date", "left").withColumns(
@@ -53,11 +49,12 @@ class IndexStream(StreamJob):
                 }
             )
             self.state.add(delivery.kept_reports, entries)
-        publish_index(self.state, self._settings)
+        publish_index(self.state, self.settings)
 
     def result(self) -> DataFrame:
+        """The published index. Before the first batch, it is built from the state as it stands."""
         if self.state.index.versions.current() is None:
-            publish_index(self.state, self._settings)
+            publish_index(self.state, self.settings)
         return self.state.index.read()
 
 

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidegauge.runtime import work_folder
+from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.folders import Folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream that maintains one result. Its tables and its checkpoint live in `folder`."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = str(folder)
+    spark: SparkSession
+    folder: str
+    settings: Settings = DEFAULT_SETTINGS
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -61,8 +64,7 @@ class StreamJob(ABC):
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
         reader = self.spark.readStream.schema(table.schema)
         stream = reader.parquet(landing.path, recursiveFileLookup=True)
-        files_per_delivery = table.rdd.getNumPartitions()
         for name in waiting.matches("delivery=*"):
             (waiting / name).move_to(landing / name)
-            self.catch_up(stream, max_partitions=files_per_delivery)
+            self.catch_up(stream, max_partitions=(landing / name).file_count())
         return self.result()

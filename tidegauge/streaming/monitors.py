@@ -12,7 +12,6 @@ from tidegauge.functions.parsing import parse_day
 from tidegauge.operators.events import counterpart_of
 from tidegauge.operators.filters import is_hostile, keep_reports
 from tidegauge.runtime import work_folder
-from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 from tidegauge.streaming.job import StreamJob
 from tidegauge.streaming.tables import UpsertTable
 
@@ -64,16 +63,17 @@ class SurgeAlertStream(StreamJob):
     day that it changed, so a late report can raise an alert or withdraw one.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, filters: FilterSettings = DEFAULT_FILTERS
-    ) -> None:
-        super().__init__(spark, folder)
-        self._filters = filters
-        self._counts = UpsertTable(spark, f"{folder}/counts", _COUNTS, PAIR_DAY)
-        self._alerts = UpsertTable(spark, f"{folder}/alerts", _ALERTS, PAIR_DAY)
+    @property
+    def _counts(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/counts", _COUNTS, PAIR_DAY)
+
+    @property
+    def _alerts(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/alerts", _ALERTS, PAIR_DAY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        hostile = stream.filter(is_hostile(self._filters)).dropna(subset=list(DIRECTED_PAIR))
+        between_actors = stream.dropna(subset=list(DIRECTED_PAIR))
+        hostile = between_actors.filter(is_hostile(self.settings.filters))
         counts = hostile.groupBy(*PAIR_DAY).agg(F.count("*").alias("reports"))
         return counts.writeStream.outputMode("update").foreachBatch(self._apply_batch)
 
@@ -107,20 +107,18 @@ class EpisodeStream(StreamJob):
     Spark extends and joins the sessions in its state. Each batch stores only those that it changed.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, filters: FilterSettings = DEFAULT_FILTERS
-    ) -> None:
-        super().__init__(spark, folder)
-        self._filters = filters
-        self._episodes = UpsertTable(spark, f"{folder}/episodes", _EPISODES, (*FRONT, "start_date"))
+    @property
+    def _episodes(self) -> UpsertTable:
+        key = (*FRONT, "start_date")
+        return UpsertTable(self.spark, f"{self.folder}/episodes", _EPISODES, key)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        located = keep_reports(stream, self._filters).filter("action_geo IS NOT NULL")
+        located = keep_reports(stream, self.settings.filters).filter("action_geo IS NOT NULL")
         # Within a stream this is the batch's own timestamp, which a replay repeats.
         batch_time = F.current_timestamp()
         reports = located.withColumns(
             {
-                "counterpart": counterpart_of(self._filters.focal),
+                "counterpart": counterpart_of(self.settings.filters.focal),
                 "day": parse_day(F.col("sqldate")),
                 "arrived": batch_time,
             }

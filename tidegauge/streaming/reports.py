@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,6 @@ from tidegauge.operators.index import per_100k
 from tidegauge.operators.profiles import match_profiles
 from tidegauge.runtime import work_folder
 from tidegauge.schemas import EVENT_KEY
-from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 from tidegauge.sources.lines import PARSED_LINE_SCHEMA, parse_lines
 from tidegauge.sources.published import PublishedCsv
 from tidegauge.streaming.job import StreamJob
@@ -38,31 +39,30 @@ class KeptLinesStream(StreamJob):
     Redelivered lines are recognised after filtering, so the state holds only the ids of kept ones.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, filters: FilterSettings = DEFAULT_FILTERS
-    ) -> None:
-        super().__init__(spark, folder)
-        self._filters = filters
-        self._path = f"{folder}/reports"
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/reports"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        kept = keep_reports(parse_lines(stream), self._filters).dropDuplicates(["line_id"])
+        kept = keep_reports(parse_lines(stream), self.settings.filters).dropDuplicates(["line_id"])
         return kept.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
         return read_if_written(self.spark, self._path, PARSED_LINE_SCHEMA)
 
 
+@dataclass(kw_only=True)
 class WatchMatchStream(StreamJob):
     """Reports to the watch profiles that they match. It needs no state."""
 
-    def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self._profiles = profiles
-        self._path = f"{folder}/matches"
+    profiles: DataFrame
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/matches"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        matches = match_profiles(stream, self._profiles)
+        matches = match_profiles(stream, self.profiles)
         routed = matches.select("profile_id", "row_seq", "file_date", "lag_days", "keyword")
         return routed.writeStream.format("parquet").option("path", self._path)
 
@@ -77,15 +77,12 @@ class MergedEventStream(StreamJob):
     position of each first value, so a late report has the same effect as a punctual one.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, filters: FilterSettings = DEFAULT_FILTERS
-    ) -> None:
-        super().__init__(spark, folder)
-        self._filters = filters
-        self._events = UpsertTable(spark, f"{folder}/events", MERGED_EVENT_SCHEMA, EVENT_KEY)
+    @property
+    def _events(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/events", MERGED_EVENT_SCHEMA, EVENT_KEY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = merge_into_events(parse_measures(keep_reports(stream, self._filters)))
+        events = merge_into_events(parse_measures(keep_reports(stream, self.settings.filters)))
         return events.writeStream.outputMode("update").foreachBatch(self._events.upsert)
 
     def result(self) -> DataFrame:
@@ -95,15 +92,12 @@ class MergedEventStream(StreamJob):
 class DailyVolumeStream(StreamJob):
     """Reports to daily counts with a month-to-date rate. The state is one row per day."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, filters: FilterSettings = DEFAULT_FILTERS
-    ) -> None:
-        super().__init__(spark, folder)
-        self._filters = filters
-        self._days = PublishedCsv(spark, f"{folder}/days", DAILY_VOLUME_SCHEMA)
+    @property
+    def _days(self) -> PublishedCsv:
+        return PublishedCsv(self.spark, f"{self.folder}/days", DAILY_VOLUME_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        by_day = with_tests_passed(stream, self._filters).groupBy("file_date")
+        by_day = with_tests_passed(stream, self.settings.filters).groupBy("file_date")
         days = by_day.agg(
             F.count("*").alias("total_events"), F.count_if(passes()).alias("kept_reports")
         )
@@ -133,7 +127,7 @@ def stream_filter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watch_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each arriving report to every watch profile that it matches."""
     profiles = read_table(spark, data_dir, "watch_profiles")
-    job = WatchMatchStream(spark, work_folder(spark, "watch-matches"), profiles)
+    job = WatchMatchStream(spark, work_folder(spark, "watch-matches"), profiles=profiles)
     return job.replay(read_table(spark, data_dir, "feed_reports"))
 
 

@@ -1,5 +1,7 @@
 """The default watch: which kinds of event, between which countries, in which waters."""
 
+from itertools import chain
+
 # Hostile CAMEO root codes, each with its name and the severity it adds to the index.
 HOSTILE_KINDS = (
     ("13", "Threaten", 1.0),
@@ -20,9 +22,10 @@ ROOT_CODES = tuple(f"{number:02d}" for number in range(1, 21))
 FOCAL_COUNTRY = "CHN"
 COUNTERPARTS = ("BRN", "IDN", "JPN", "MYS", "PHL", "TWN", "USA", "VNM")
 
-# Words in a place name or URL that put a report in the watched waters, by sea area.
-AREA_KEYWORDS = {
-    "east": ("diaoyu", "east china sea", "senkaku"),
+# Words in a place name or URL that put a report in the watched waters: the name of each sea area,
+# and the disputed features within it.
+SEA_NAMES = {"south": "south china sea", "east": "east china sea", "strait": "taiwan strait"}
+SEA_FEATURES = {
     "south": (
         "ayungin",
         "huangyan",
@@ -35,15 +38,18 @@ AREA_KEYWORDS = {
         "sabina shoal",
         "scarborough",
         "second thomas",
-        "south china sea",
         "spratly",
         "vanguard bank",
         "west philippine",
         "whitsun",
     ),
-    "strait": ("taiwan strait",),
+    "east": ("diaoyu", "senkaku"),
+    "strait": (),
 }
-KEYWORDS = tuple(sorted(word for words in AREA_KEYWORDS.values() for word in words))
+AREA_KEYWORDS = {area: (name, *SEA_FEATURES[area]) for area, name in SEA_NAMES.items()}
+
+# A search stops at its first match, and the seas match most often.
+KEYWORDS = (*SEA_NAMES.values(), *chain(*SEA_FEATURES.values()))
 
 # Levels of the index, from calmest to most tense.
 CATEGORIES = ("Low", "Medium", "High", "Severe")
