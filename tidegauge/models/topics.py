@@ -7,7 +7,7 @@ import re
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.dataset import read_table
@@ -29,23 +29,28 @@ WORDS_SHOWN = 8
 MINI_BATCH = 4000
 TRAINING_STEPS = 20
 
+_ESCAPE_OR_EXTENSION = r"%[0-9a-f]{2}|\.[a-z]{2,5}\z"
 
-def headline_words(url: Column, filters: FilterSettings = DEFAULT_FILTERS) -> Column:
-    """The telling words of a URL's last path segment.
 
-    Stop words go, and so do the words of the keywords: they say where, not what.
-    """
-    segment = F.regexp_extract(url_path(url), r"([^/]*?)(?:\.[a-zA-Z]{2,5})?/*\z", 1)
-    ignored = StopWordsRemover.loadDefaultStopWords("english")
-    ignored += re.findall("[a-z]+", " ".join(filters.keywords).lower())
-    words = distinct_words(F.lower(F.regexp_replace(segment, "%[0-9a-fA-F]{2}", " ")), 3)
-    return F.sort_array(F.array_except(words, F.split(F.lit(" ".join(ignored)), " ")))
+def _headlines(kept: DataFrame) -> DataFrame:
+    """The `count` of reports per event month and headline, the `words` of a URL's last segment."""
+    url = F.col("source_url")
+    articles = kept.groupBy("sqldate", url).count().filter(is_article_url(url))
+    segment = F.substring_index(F.rtrim(url_path(url), F.lit("/")), "/", -1)
+    text = F.regexp_replace(F.lower(segment), _ESCAPE_OR_EXTENSION, " ")
+    words = F.sort_array(distinct_words(text, 3)).alias("words")
+    by_headline = articles.groupBy(month_of(parse_day(F.col("sqldate"))), words)
+    return by_headline.agg(F.sum("count").alias("count")).sortWithinPartitions("month", "words")
 
 
-def _vocabulary(headlines: DataFrame) -> list[str]:
+def _vocabulary(headlines: DataFrame, filters: FilterSettings) -> list[str]:
+    """The most common words, less stop words and those of the keywords, which only say where."""
+    ignored = StopWordsRemover.loadDefaultStopWords("english")
+    ignored += re.findall("[a-z]+", " ".join(filters.keywords).lower())
     counts = headlines.select(F.explode("words").alias("word")).groupBy("word").count()
     common = counts.filter(F.col("count") >= MIN_HEADLINES_PER_WORD)
-    return [row.word for row in common.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    leading = common.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE + len(ignored))
+    return [word for word, _ in leading if word not in ignored][:VOCABULARY_SIZE]
 
 
 def monthly_topics(
@@ -57,12 +62,8 @@ def monthly_topics(
     can't take a theme for itself. Its reports are then divided among its themes. Reports without
     any headline word are left out.
     """
-    url = F.col("source_url")
-    by_headline = kept.filter(is_article_url(url)).groupBy(
-        month_of(parse_day(F.col("sqldate"))), headline_words(url, filters).alias("words")
-    )
-    headlines = materialise(by_headline.count().sortWithinPartitions("month", "words"), "headlines")
-    vocabulary = _vocabulary(headlines)
+    headlines = materialise(_headlines(kept), "headlines")
+    vocabulary = _vocabulary(headlines, filters)
     if not vocabulary:
         return empty_frame(kept.sparkSession, TOPIC_SCHEMA)
 
