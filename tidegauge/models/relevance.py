@@ -142,7 +142,7 @@ def judge_keywords(
     The `sole_` figures cover the reports that only it matches, which would be lost without it.
     """
     label, is_sole = F.col("label"), F.col("is_sole_keyword")
-    hits = keyword_hits(feed, filters).join(majority_labels(verdicts), "row_seq")
+    hits = keyword_hits(feed.join(majority_labels(verdicts), "row_seq"), filters)
     listed = hits.select("keyword", label, is_sole).unionByName(
         every_keyword(feed.sparkSession, filters), allowMissingColumns=True
     )
