@@ -5,6 +5,8 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ SESSION_TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
@@ -44,10 +48,59 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
     table's true size.
     """
-    spark = frame.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, f"{work_folder(frame.sparkSession, purpose)}/rows")
+
+
+def _written(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+class Scratch:
+    """Intermediate tables in the shared folder that last only as long as a `with` block.
+
+    A job of many steps then holds the disk space of the steps under way, not of all its steps. Its
+    result must be written elsewhere before the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._root = Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+        self._tables: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> Scratch:
+        self._root.create_temporary()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._root.remove_temporary()
+
+    def write(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Write `frame` and read it back. The shuffle files that made it are no longer needed."""
+        folder = self._root / str(len(self._tables))
+        folder.create_temporary()
+        with default_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
+            table = _written(frame, f"{folder.path}/rows", **options)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `write` returned and that nothing will read again."""
+        for table, folder in self._tables:
+            if any(table is released for released in tables):
+                folder.remove_temporary()
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -22,6 +22,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -62,6 +63,14 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove this folder early. Only the object that created a folder may do so."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)
 
 
 class Versions:
