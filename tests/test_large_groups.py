@@ -71,13 +71,12 @@ def test_top_rows_keep_the_total_of_the_whole_group(skewed):
     assert_same_rows(result.collect(), expected)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 100, 10_000])
-def test_components_of_chains_stars_and_loops(spark, monkeypatch, small_graph_edges):
+def test_components_of_chains_stars_and_loops(spark, monkeypatch):
     monkeypatch.setattr(skew, "LARGE_GROUP_ROWS", 100)
     chain = random.Random(0).sample(range(-(2**62), 2**62 - 1), 400)
     star = [(0, leaf) for leaf in range(1, 300)]
     edges = [*zip(chain, chain[1:]), *star, (1000, 1001), (1001, 1000), (2000, 2000)]
-    labels = connected_components(frame(spark, "a BIGINT, b BIGINT", edges), small_graph_edges)
+    labels = connected_components(frame(spark, "a BIGINT, b BIGINT", edges))
     members = defaultdict(list)
     for node, component in sorted(labels.collect()):
         members[component].append(node)
@@ -85,9 +84,9 @@ def test_components_of_chains_stars_and_loops(spark, monkeypatch, small_graph_ed
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_stories_are_the_same_with_contraction(spark, data_dir, monkeypatch):
+def test_stories_are_the_same_with_sliced_groups(spark, data_dir, monkeypatch):
     monkeypatch.setattr(skew, "LARGE_GROUP_ROWS", 3)
-    stories = group_into_stories(History(spark, data_dir).reports(), small_graph_edges=20)
+    stories = group_into_stories(History(spark, data_dir).reports())
     assert_matches_sql(stories, connect(data_dir), sql_definition("story_clusters"))
 
 

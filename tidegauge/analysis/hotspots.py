@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidegauge.dataset import History
 from tidegauge.frames import computed_once
 from tidegauge.functions.parsing import parse_number
-from tidegauge.operators.graph import lowest_connected
 from tidegauge.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,6 +53,17 @@ def grid_events(events: DataFrame) -> DataFrame:
     return cells.withColumn("year_events", F.sum("events").over(Window.partitionBy("event_year")))
 
 
+def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that each is connected to by the edges."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_regions(year: pd.DataFrame) -> pd.DataFrame:
     """Give each dense cell of one year the coordinates of its region's first cell."""
     cells = year.sort_values(["lat_cell", "long_cell"], ignore_index=True)
@@ -67,7 +77,7 @@ def _label_regions(year: pd.DataFrame) -> pd.DataFrame:
     )
     own = np.tile(np.arange(len(cells)), len(_FORWARD_NEIGHBOURS))
     touching = neighbours >= 0
-    first = lowest_connected(own[touching], neighbours[touching], len(cells))
+    first = _lowest_connected(own[touching], neighbours[touching], len(cells))
     return cells.assign(lat_cell=lat[first], long_cell=long[first])
 
 

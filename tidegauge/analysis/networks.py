@@ -12,7 +12,7 @@ from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import finite
 from tidegauge.functions.text import is_article_url
 from tidegauge.operators.events import countable, event_key, score_events, worldwide_reports
-from tidegauge.operators.graph import SMALL_GRAPH_EDGES, connected_components
+from tidegauge.operators.graph import connected_components
 from tidegauge.operators.skew import with_group_totals
 from tidegauge.runtime import materialise, ship_with_tasks
 
@@ -22,7 +22,7 @@ DAMPING = 0.85
 _RANK_TOLERANCE = 1e-12
 
 
-def group_into_stories(reports: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def group_into_stories(reports: DataFrame) -> DataFrame:
     """One row per scored event with its story: all events that shared articles connect it to."""
     url = F.col("source_url")
     keyed = reports.select(
@@ -41,7 +41,7 @@ def group_into_stories(reports: DataFrame, small_graph_edges: int = SMALL_GRAPH_
     # Linking each event to its article's first one connects the same events as linking all pairs.
     cited = citations.filter("article IS NOT NULL").withColumnRenamed("event_id", "a")
     links = with_group_totals(cited, "article", {"b": F.min("a")}, spread_by="row_seq")
-    components = connected_components(links, small_graph_edges).toDF("event_id", "component")
+    components = connected_components(links).toDF("event_id", "component")
 
     events = citations.filter("row_seq = event_id").join(components, "event_id", "left")
     members = events.selectExpr("event_id", "event_date", "coalesce(component, event_id) AS story")

@@ -6,39 +6,14 @@ of the nodes whatever the graph's shape, so even a long chain takes logarithmica
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.frames import empty_frame
 from tidegauge.operators.skew import with_group_totals, with_lookup
-from tidegauge.runtime import materialise, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# Contraction stops at this many edges (4 MB): one task labels them faster than a pass can start.
-SMALL_GRAPH_EDGES = 250_000
-
-
-def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
-    """For nodes numbered from 0, the lowest number that each is connected to by the edges."""
-    root = np.arange(nodes)
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
+from tidegauge.runtime import Scratch, materialise
 
-
-def _label_small_graph(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    edges = [batch.to_numpy() for batch in batches]
-    if edges:
-        nodes, numbered = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
-        root = lowest_connected(numbered[0::2], numbered[1::2], len(nodes))
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+_PASSES_PER_PLAN = 4
 
 
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
@@ -55,27 +30,29 @@ def _edges_between_hosts(hosted: DataFrame) -> DataFrame:
     return by_edge.agg(F.min("host").alias("a"), F.max("host").alias("b"))
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def _proper(edges: DataFrame) -> DataFrame:
+    ordered = edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return ordered.distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected BIGINT edges (`a`, `b`).
 
     Returns `node` and `component` for each node that has a neighbour other than itself. The label
     is one of the component's own nodes.
     """
-    moves = []
-    while True:
-        proper = edges.filter("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialise(proper.distinct(), "edges")
-        if edges.count() <= small_graph_edges:
-            break
-        hosted = materialise(_choose_hosts(edges, seed=len(moves)), "hosts")
-        moves.append(hosted.select("node", "host").distinct())
-        edges = _edges_between_hosts(hosted)
-
-    labels = edges.coalesce(1).mapInPandas(_label_small_graph, "node BIGINT, component BIGINT")
-    for move in reversed(moves):
-        of_hosts = labels.withColumnRenamed("node", "host")
-        labelled = with_lookup(move, of_hosts, "host", spread_by="node")
-        labels = materialise(
-            labelled.select("node", F.coalesce("component", "host").alias("component")), "labels"
-        )
-    return labels
+    with Scratch(edges.sparkSession, "components") as scratch:
+        passes, edges = [], scratch.write(_proper(edges))
+        while not edges.isEmpty():
+            passes.append(scratch.write(_choose_hosts(edges, seed=len(passes))))
+            scratch.release(edges)
+            edges = scratch.write(_proper(_edges_between_hosts(passes[-1])))
+
+        labels = empty_frame(edges.sparkSession, "node BIGINT, component BIGINT")
+        for number, hosted in enumerate(reversed(passes), 1):
+            moves, of_hosts = hosted.select("node", "host").distinct(), labels.toDF("host", "label")
+            labelled = with_lookup(moves, of_hosts, "host", spread_by="node")
+            labels = labelled.select("node", F.coalesce("label", "host").alias("component"))
+            if number % _PASSES_PER_PLAN == 0:
+                labels = scratch.write(labels)
+        return materialise(labels, "labels") if passes else labels

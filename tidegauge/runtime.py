@@ -42,17 +42,19 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialise(frame: DataFrame, purpose: str) -> DataFrame:
+def materialise(frame: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write `frame` to the shared folder and read it back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
     table's true size.
     """
-    return _written(frame, f"{work_folder(frame.sparkSession, purpose)}/rows")
+    return _written(frame, f"{work_folder(frame.sparkSession, purpose)}/rows", **options)
 
 
 def _written(frame: DataFrame, path: str, **options: str) -> DataFrame:
-    frame.write.options(**options).parquet(path)
+    """Nothing will compute `frame` again, so its shuffle files are freed as soon as it is done."""
+    with default_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -88,11 +90,10 @@ class Scratch:
         self._root.remove_temporary()
 
     def write(self, frame: DataFrame, **options: str) -> DataFrame:
-        """Write `frame` and read it back. The shuffle files that made it are no longer needed."""
+        """Write `frame` with the given Parquet options, and read it back."""
         folder = self._root / str(len(self._tables))
         folder.create_temporary()
-        with default_setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
-            table = _written(frame, f"{folder.path}/rows", **options)
+        table = _written(frame, f"{folder.path}/rows", **options)
         self._tables.append((table, folder))
         return table
 
