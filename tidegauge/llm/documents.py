@@ -25,6 +25,12 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def document_key() -> Column:
+    """A key that equals itself and tells documents apart even where ids are null or repeated."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text puts a document into a fold. A null id is in none."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
