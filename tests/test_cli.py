@@ -6,6 +6,7 @@ import pytest
 from tests.builders import archive, column, report, stored
 from tidegauge.catalog import QUERIES
 from tidegauge.cli import main
+from tidegauge.sources.state import StateFolder
 
 
 @pytest.fixture
@@ -36,6 +37,7 @@ def test_update_show_and_refilter(run, state, landing, tmp_path, caplog):
 
     shown = run("show", "--weights", 1, 0, 0, "--start", "2019-02-01")
     assert "|2019-02-01|" in shown and "|2019-01-01|" not in shown
+    assert "code_19" in shown and "run_start" in shown
     assert "No month" in run("show", "--end", "2018-12-31", status=1)
 
     settings = tmp_path / "settings.json"
@@ -47,11 +49,24 @@ def test_update_show_and_refilter(run, state, landing, tmp_path, caplog):
     assert f"{state.path}/saves/00000002" in run("compact")
 
 
-def test_a_file_without_bytes_is_waited_for(run, state, landing):
-    (landing / "20190202.export.CSV.zip").touch()
-    for run_date, last_status in (("2019-02-05", "ok"), ("2019-02-06", "missing")):
-        run("update", "--archives", landing, "--start", "2019-02-01", "--run-date", run_date)
-        assert column(state.ledger(), "status")[-1] == last_status
+def test_a_file_without_bytes_is_unreadable_and_holds_nothing_back(run, state, landing):
+    (landing / "20190130.export.CSV.zip").touch()
+    run("update", "--archives", landing, "--start", "2019-01-30", "--run-date", "2019-02-02")
+    assert column(state.ledger(), "status") == ["missing", "ok", "ok"]
+
+
+def test_named_queries_read_what_an_update_wrote(spark, run, state, landing, tmp_path):
+    source = ("--archives", landing, "--run-date", "2019-02-02")
+    run("update", *source, "--start", "2019-01-31")
+    run("query", "dashboard_series", "--start", "2019-02-01", "--out", tmp_path / "series")
+    assert column(spark.read.parquet(str(tmp_path / "series")), "index_value") == [100]
+    assert "USA" in run("query", "counterpart_index")
+    assert "2019-01-01" in run("query", "ledger_coverage")
+    assert "feed_reports" in run("query", "filter_funnel", status=1)
+    run("query", "rebuild_index", "--keep", tmp_path / "kept")
+    assert StateFolder(spark, tmp_path / "kept" / "state").index.read().count() == 2
+    assert [line[:8] for line in run("export").splitlines()] == ["month,co", "2019-01-", "2019-02-"]
+    assert "state is unchanged" in run("refilter", *source, "--start", "2019-02-01", status=1)
 
 
 def test_an_empty_index_is_an_error(run):

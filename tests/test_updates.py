@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -11,9 +12,11 @@ from tests.builders import archive, column, day, frame, line, report, stored, wr
 from tests.compare import assert_same_rows
 from tidegauge import FilterSettings, RunWindow, Settings
 from tidegauge.dataset import adopted_state
-from tidegauge.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, pending_days
-from tidegauge.plans.ingest import log_volume, review_pending_days, upsert_events
+from tidegauge.operators.index import build_index
+from tidegauge.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, monthly_volume, pending_days
+from tidegauge.plans.ingest import log_volume, merged_store, review_pending_days, upsert_events
 from tidegauge.plans.updates import (
+    IncompleteHistory,
     Progress,
     ingest_pending,
     publish_index,
@@ -22,6 +25,7 @@ from tidegauge.plans.updates import (
 )
 from tidegauge.sources.feeds import ArchiveFeed, Feed, LineFileFeed, ReportFeed
 from tidegauge.sources.folders import Versions
+from tidegauge.sources.published import read_index
 from tidegauge.sources.state import StateFolder
 
 WINDOW = RunWindow(run_date=day("2019-02-03"), start=day("2019-01-30"))
@@ -197,6 +201,77 @@ def test_refiltering_leaves_nothing_of_the_old_state(feed, state):
     assert (state.store().count(), state.ledger().count(), months_of(state)) == (0, 4, [])
 
 
+@pytest.mark.parametrize("mishap", ["failed transfer", "absent archive", "narrower window"])
+def test_refiltering_refuses_to_lose_a_day(spark, feed, state, mishap):
+    run_update(feed, state, WINDOW)
+    before, archives = files_in(state.path), [archive(row["file_date"], row) for row in REPORTS]
+    landed, window = {
+        "failed transfer": ([*archives, archive("2019-01-31", content=None)], WINDOW),
+        "absent archive": (archives[1:], WINDOW),
+        "narrower window": (archives, RunWindow(WINDOW.run_date, start=day("2019-02-01"))),
+    }[mishap]
+    with pytest.raises(IncompleteHistory, match="could not be read again"):
+        run_refilter(ArchiveFeed(frame(spark, "feed_archives", landed)), state, window, Settings())
+    assert files_in(state.path) == before
+
+
+@contextmanager
+def unreadable(state, month):
+    """Damage a month's Parquet files on purpose, so that any job that opens them fails."""
+    files = Path(state.path).rglob(f"event_month={month}/*.parquet")
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"made-up damage")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_a_run_opens_only_the_months_it_changes(spark, tmp_path, monkeypatch):
+    old = [stored("2019-01-05"), stored("2019-02-05", sqldate="201902"), stored("2019-03-05")]
+    leftover = stored("2019-04-02", sqldate="20190220")
+    ledger = [(1, row["file_date"], 10, "ok") for row in old]
+    history = write_tables(tmp_path, event_store=[*old, leftover], day_ledger=ledger)
+    state = adopted_state(spark, history)
+    state.compact()
+    late = [report("2019-04-01", sqldate="20190305", goldstein="-2"), report("2019-04-02")]
+    feed = ReportFeed(frame(spark, "feed_reports", late))
+
+    def update(run_date):
+        run_update(feed, state, RunWindow(day(run_date), start=day("2019-04-01")))
+
+    def crash(*_):
+        raise KeyboardInterrupt
+
+    publish_index(state)
+    assert column(state.index.read(), "conflict_events") == [1, 1, 1]
+    with unreadable(state, "201901"):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(StateFolder, "totals", crash)
+            update("2019-04-02")
+        update("2019-04-03")
+    assert column(state.index.read(), "avg_goldstein") == [-10, None, -6, -10]
+    rebuilt = build_index(state.events(), monthly_volume(state.ledger()))
+    assert_same_rows(state.index.read().collect(), rebuilt.collect())
+
+
+def test_an_upsert_rewrites_only_the_months_it_changes(spark, state):
+    upsert_events(frame(spark, "feed_reports", REPORTS[:2]), state)
+    with unreadable(state, "201901"):
+        upsert_events(frame(spark, "feed_reports", REPORTS[3:]), state)
+    assert column(merged_store(state), "change_type") == ["unchanged", "inserted"]
+
+
+def test_a_further_code_gets_a_column_and_a_foreign_index_can_be_renamed(spark, state, tmp_path):
+    feed = ReportFeed(frame(spark, "feed_reports", [report("2019-01-30", root_code="20")]))
+    run_update(feed, state, WINDOW, Settings(filters=FilterSettings(root_codes=("19", "20"))))
+    index = state.index.read()
+    assert index.select("code_13", "code_20").collect() == [(0, 1)]
+    index.withColumnRenamed("month", "period").write.csv(str(tmp_path / "other"), header=True)
+    assert read_index(spark, str(tmp_path / "other"), {"period": "month"}).head() == index.head()
+
+
 def test_compaction_changes_no_result_and_deletes_nothing(feed, state):
     run_update(feed, state, WINDOW, days_per_save=2)
     before = files_in(state.path)
@@ -206,7 +281,8 @@ def test_compaction_changes_no_result_and_deletes_nothing(feed, state):
     assert_same_rows(months_of(state), MONTHS)
     assert before.items() <= files_in(state.path).items()
     superseded = [path.removeprefix(state.path) for path in state.superseded_paths()]
-    assert superseded == ["/saves/00000001", "/saves/00000002", "/index/00000001"]
+    old_saves = ["/saves/00000001", "/saves/00000002"]
+    assert superseded == [*old_saves, "/totals/00000001", "/index/00000001"]
 
 
 def test_upserting_the_same_days_again_writes_nothing(spark, state):

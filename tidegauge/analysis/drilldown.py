@@ -7,7 +7,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.functions.dates import month_of
 from tidegauge.operators.index import combine_rollups, index_rates, normalise, roll_up, weighted_sum
 from tidegauge.operators.skew import top_rows
@@ -106,17 +106,17 @@ def most_mentioned(events: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def index_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_change_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Explain each month's index value and its change by counterpart and kind of event."""
     history = History(spark, data_dir)
     return attribute_index(history.events(), history.monthly_volume())
 
 
-def event_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Precompute drill-down totals by month, counterpart and root code, with all subtotals."""
     return cube_events(History(spark, data_dir).events())
 
 
-def top_events_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_events_per_month(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the ten most mentioned events of each month, to explain the index's peaks."""
     return most_mentioned(History(spark, data_dir).events())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.operators.filters import is_hostile
 
 FRONT = ("counterpart", "action_geo")
@@ -109,16 +109,16 @@ def count_transitions(events: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Da
     return transitions.withColumn("probability", F.col("transitions") / from_level)
 
 
-def response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the other side's next act at the same place, and whether it was harsher."""
     return find_replies(History(spark, data_dir).events())
 
 
-def escalation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalation_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the events of one counterpart and place into episodes, and tell which escalated."""
     return find_episodes(History(spark, data_dir).events())
 
 
-def escalation_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalation_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how often one level of hostility at a place is followed by another."""
     return count_transitions(History(spark, data_dir).events())

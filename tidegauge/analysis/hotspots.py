@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.frames import computed_once
 from tidegauge.functions.parsing import parse_number
 from tidegauge.runtime import ship_with_tasks
@@ -99,7 +99,7 @@ def grow_regions(grid: DataFrame, min_events: int = 2, one_in: int = 5000) -> Da
     )
 
 
-def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_grid(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Map each year's events onto a quarter-degree grid."""
     return grid_events(History(spark, data_dir).events()).selectExpr(
         *GRID_CELL,
@@ -111,6 +111,6 @@ def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_regions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Grow each year's busy grid cells into contiguous hotspots of any shape."""
     return grow_regions(grid_events(History(spark, data_dir).events()))

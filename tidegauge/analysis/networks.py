@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import DataDir, History, read_table
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import finite
 from tidegauge.functions.text import is_article_url
@@ -85,12 +85,12 @@ def rank_targets(events: DataFrame) -> DataFrame:
     )
 
 
-def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def story_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Join events into stories through the articles they share, over chains of any length."""
     return group_into_stories(History(spark, data_dir).reports())
 
 
-def hostility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def hostility_rank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score each month's countries by how central they are as targets of hostile events."""
     feed = read_table(spark, data_dir, "feed_reports")
     return rank_targets(score_events(worldwide_reports(feed)))

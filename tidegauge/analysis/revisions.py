@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.functions.dates import month_number, month_of
 from tidegauge.functions.parsing import finite
 from tidegauge.operators.calendar import as_array
@@ -82,12 +82,12 @@ def nowcast(events: DataFrame, settled_after_months: int = 3) -> DataFrame:
     return scaled.withColumn("nowcast", F.col("known_events") * F.col("late_factor"))
 
 
-def index_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_vintages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reproduce the index as it stood at each month's end, to show how history is revised."""
     history = History(spark, data_dir)
     return replay_vintages(history.reports(), history.ledger())
 
 
-def nowcast_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def nowcast_late_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate a month's final event count from what was known at its end."""
     return nowcast(History(spark, data_dir).events())

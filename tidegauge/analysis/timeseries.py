@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.operators.calendar import as_array
 from tidegauge.operators.index import per_100k
 from tidegauge.plans.variants import counterpart_index
@@ -143,18 +143,18 @@ def steady_periods(monthly: DataFrame) -> DataFrame:
     return periods.drop("segment")
 
 
-def burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def burst_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag the days on which a counterpart's event rate jumps far above its recent level."""
     history = History(spark, data_dir)
     return find_bursts(daily_rates(history.events(), history.daily_volume()))
 
 
-def counterpart_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterpart_lead_lag(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure whether hostility with one counterpart runs ahead of hostility with another."""
     history = History(spark, data_dir)
     return correlate_with_lag(daily_rates(history.events(), history.daily_volume()))
 
 
-def index_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_changepoints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split each counterpart's monthly severity rate into periods of steady level."""
     return steady_periods(counterpart_index(spark, data_dir))

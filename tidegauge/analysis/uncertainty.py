@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.functions.dates import month_of
 from tidegauge.operators.index import index_rates, normalise
 from tidegauge.runtime import ship_with_tasks
@@ -101,7 +101,7 @@ def bootstrap_bands(
     return bands.filter("index_value IS NOT NULL")
 
 
-def index_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_confidence_bands(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put a 95% resampling band around each month's index value, to tell real moves from noise."""
     history = History(spark, data_dir)
     return bootstrap_bands(history.events(), history.monthly_volume())

@@ -12,13 +12,22 @@ from dataclasses import astuple
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.catalog import QUERIES
-from tidegauge.plans.dashboard import for_display, view_details, view_headlines
+from tidegauge.dataset import Inputs, MissingTable
+from tidegauge.operators.index import CODE_PREFIX
+from tidegauge.plans.dashboard import (
+    for_display,
+    view_category_runs,
+    view_components,
+    view_details,
+    view_headlines,
+)
 from tidegauge.plans.updates import (
     DAYS_PER_SAVE,
+    IncompleteHistory,
     Progress,
     publish_index,
     run_refilter,
@@ -30,6 +39,7 @@ from tidegauge.schemas import INPUT_TABLES
 from tidegauge.settings import DEFAULT_SETTINGS, IndexSettings, RunWindow, Settings
 from tidegauge.sources.archives import read_archive_files, stream_archive_files
 from tidegauge.sources.feeds import ArchiveFeed, Feed, LineFileFeed, ReportFeed
+from tidegauge.sources.folders import Folder
 from tidegauge.sources.imports import read_foreign_ledger, read_foreign_store
 from tidegauge.sources.state import StateFolder
 from tidegauge.streaming.index import IndexStream
@@ -104,25 +114,50 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     print("\n".join(state.superseded_paths()))
 
 
+def _visit(spark: SparkSession, options: Namespace) -> DataFrame:
+    weights = options.weights or map(float, astuple(options.settings.index.weights))
+    visit = (0, options.run_date, options.start or date.min, options.end or date.max, *weights)
+    return spark.createDataFrame([visit], INPUT_TABLES["view_requests"])
+
+
 def show(spark: SparkSession, options: Namespace) -> None:
-    """Print the headline figures and the monthly table, under any weights and date range."""
+    """Print all the dashboard's figures, under any weights and date range."""
     index, settings = StateFolder(spark, options.state).index.read(), options.settings.index
     if index.isEmpty():
         raise NothingToShow("The index is empty. Run an update first.")
-    weights = options.weights or map(float, astuple(settings.weights))
-    visit = (0, options.run_date, options.start or date.min, options.end or date.max, *weights)
-    views = spark.createDataFrame([visit], INPUT_TABLES["view_requests"])
-    details = for_display(view_details(views, index, settings)).orderBy("row_no")
+    views = _visit(spark, options)
+    details = view_details(views, index, settings)
     months = details.count()
     if not months:
         raise NothingToShow("No month of the index starts in that range.")
     for_display(view_headlines(views, index, settings)).drop("view_id").show(vertical=True)
-    details.drop("view_id", "row_no").show(months)
+    for_display(details).orderBy("row_no").drop("view_id", "row_no").show(months)
+    codes = index.select("month", index.colRegex(f"`{CODE_PREFIX}.*`"))
+    for table in (
+        view_components(views, index, settings).drop("view_id"),
+        view_category_runs(views, index, settings).drop("view_id"),
+        codes.join(details.select("month"), "month", "left_semi"),
+    ):
+        table.orderBy(table.columns[0]).show(months)
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Print the current index as CSV, for a path of your choice or for another tool."""
+    current = StateFolder(spark, options.state).index.versions.current()
+    if current is None:
+        raise NothingToShow("No index is published. Run an update first.")
+    version = Folder(spark, current)
+    sys.stdout.writelines(map(version.read_note, version.matches("*.csv")))
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query over a folder of input tables."""
-    result = QUERIES[options.name](spark, options.data)
+    """Run a named query over a folder of input tables, a state folder, or both."""
+    if not (options.data or options.state):
+        raise NothingToShow("Name the input with --data, --state or both.")
+    has_own_visit = options.weights or options.start or options.end or not options.data
+    frames = {"view_requests": _visit(spark, options)} if has_own_visit else {}
+    inputs = Inputs(options.data, options.state, options.settings, frames, options.keep)
+    result = QUERIES[options.name](spark, inputs)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -144,14 +179,15 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tidegauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[[SparkSession, Namespace], None], state: bool = True) -> ArgumentParser:
+    def add(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        if state:
-            command.add_argument("--state", required=True, help="folder of store, ledger and index")
-            command.add_argument(
-                "--settings", type=_read_settings, default=DEFAULT_SETTINGS, help="a JSON file"
-            )
+        command.add_argument(
+            "--state", required=run is not query, help="folder of store, ledger and index"
+        )
+        command.add_argument(
+            "--settings", type=_read_settings, default=DEFAULT_SETTINGS, help="a JSON file"
+        )
         return command
 
     updating = add(update)
@@ -170,19 +206,22 @@ def build_parser() -> ArgumentParser:
 
     add(rebuild)
     add(compact)
+    add(export)
 
     migrating = add(migrate)
     migrating.add_argument("--store", required=True, help="Parquet of kept reports or events")
     migrating.add_argument("--ledger", required=True, help="CSV of day, volume and status")
 
-    showing = add(show)
-    showing.add_argument("--weights", type=float, nargs=3, metavar=("SEVERITY", "COUNT", "SCORE"))
-    _add_dates(showing, None)
+    querying = add(query)
+    for command in (add(show), querying):
+        parts = ("SEVERITY", "COUNT", "SCORE")
+        command.add_argument("--weights", type=float, nargs=3, metavar=parts)
+        _add_dates(command, None)
 
-    querying = add(query, state=False)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    querying.add_argument("--data", required=True, help="folder of input tables")
+    querying.add_argument("--data", help="folder of input tables")
     querying.add_argument("--out", help="write Parquet to this new folder instead of printing")
+    querying.add_argument("--keep", help="keep what the query's job writes below this folder")
     return parser
 
 
@@ -199,7 +238,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
         options.run(_session(), options)
-    except NothingToShow as problem:
+    except (IncompleteHistory, MissingTable, NothingToShow) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

@@ -1,60 +1,102 @@
-"""A folder of input tables, and what the named queries derive from it to start with."""
+"""The input tables of the named queries, and what the queries derive from them to start with."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidegauge.frames import read_if_written
-from tidegauge.operators.events import score_events
+from tidegauge.operators.events import FEED_ORDER, score_events
 from tidegauge.operators.index import build_index
 from tidegauge.operators.ledger import daily_volume, first_entries, monthly_volume
 from tidegauge.runtime import work_folder
 from tidegauge.schemas import INPUT_TABLES
+from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.folders import Folder
-from tidegauge.sources.state import StateFolder
+from tidegauge.sources.state import STORE_ORDER, StateFolder
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Inputs:
+    """What a named query may be given in place of a plain folder of `tables`.
+
+    With a `state` of the update jobs, its store, ledger and published index are the history.
+    `settings` say how the history is scored and indexed, and `frames` stand in for tables by name.
+    What a query's job writes is kept below `results`, or else removed when the application ends.
+    """
+
+    tables: str | None = None
+    state: str | None = None
+    settings: Settings = DEFAULT_SETTINGS
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
+    results: str | None = None
+
+
+DataDir = str | Inputs
+
+
+class MissingTable(LookupError):
+    """A query needs a table, and its inputs name no folder of tables."""
+
+
+def _inputs(data_dir: DataDir) -> Inputs:
+    return data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where an input table lies. It may be one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+    folder = _inputs(data_dir).tables
+    if folder is None:
+        raise MissingTable(f"This query needs a data folder with the table {name}.")
+    return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read an input table with its known schema."""
+    if name in _inputs(data_dir).frames:
+        return data_dir.frames[name]
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-@dataclass(frozen=True)
 class History:
-    """What earlier runs left in a data folder: the `event_store` and `day_ledger` tables.
+    """What earlier runs left: a state folder, or the tables `event_store` and `day_ledger`.
 
-    Before the first run the folder has neither, and both read as empty.
+    Before the first run a data folder has neither table, and both read as empty.
     """
 
-    spark: SparkSession
-    data_dir: str
-
-    def __post_init__(self) -> None:
-        if not Folder(self.spark, self.data_dir).exists():
-            raise FileNotFoundError(self.data_dir)
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
+        self._spark, self._inputs = spark, _inputs(data_dir)
+        self.state = StateFolder(spark, self._inputs.state) if self._inputs.state else None
+        folder = Folder(spark, self._inputs.state or self._inputs.tables)
+        if not folder.exists():
+            raise FileNotFoundError(folder.path)
 
     def _read(self, name: str) -> DataFrame:
-        return read_if_written(self.spark, table_path(self.data_dir, name), INPUT_TABLES[name])
+        return read_if_written(self._spark, table_path(self._inputs, name), INPUT_TABLES[name])
+
+    def _stored(self) -> DataFrame:
+        return self.state.store() if self.state else self._read("event_store")
 
     def reports(self) -> DataFrame:
-        return self._read("event_store")
+        return self._stored().select(*StructType.fromDDL(INPUT_TABLES["event_store"]).names)
 
     def entries(self) -> DataFrame:
         """The ledger as it was written, in which a day may appear more than once."""
-        return self._read("day_ledger")
+        if not self.state:
+            return self._read("day_ledger")
+        entries = self.state.ledger().withColumnRenamed("save", "entry_seq")
+        return entries.to(StructType.fromDDL(INPUT_TABLES["day_ledger"]))
 
     def ledger(self) -> DataFrame:
         return first_entries(self.entries())
 
     def events(self) -> DataFrame:
-        return score_events(self.reports())
+        settings, order = self._inputs.settings, STORE_ORDER if self.state else FEED_ORDER
+        focal = settings.filters.focal
+        return score_events(self._stored(), settings.index, focal=focal, order=order)
 
     def daily_volume(self) -> DataFrame:
         return daily_volume(self.ledger())
@@ -63,16 +105,32 @@ class History:
         return monthly_volume(self.ledger())
 
     def index(self) -> DataFrame:
-        return build_index(self.events(), self.monthly_volume())
-
-
-def new_state(spark: SparkSession) -> StateFolder:
-    """An empty state in the shared work folder, for a run whose state needn't outlive it."""
-    return StateFolder(spark, work_folder(spark, "state"))
-
-
-def adopted_state(spark: SparkSession, data_dir: str) -> StateFolder:
-    """A new state that starts from a data folder's history and leaves that folder untouched."""
-    state = new_state(spark)
-    state.adopt(table_path(data_dir, "event_store"), History(spark, data_dir).ledger())
+        if self.state:
+            return self.state.index.read()
+        return build_index(self.events(), self.monthly_volume(), self._inputs.settings.index)
+
+
+def job_folder(spark: SparkSession, data_dir: DataDir, purpose: str) -> str:
+    """A new folder for what a named query's job writes."""
+    results = _inputs(data_dir).results
+    if results is None:
+        return work_folder(spark, purpose)
+    folder = Folder(spark, results) / purpose
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    return folder.path
+
+
+def new_state(spark: SparkSession, data_dir: DataDir) -> StateFolder:
+    """An empty state for a named query's job."""
+    return StateFolder(spark, job_folder(spark, data_dir, "state"))
+
+
+def adopted_state(spark: SparkSession, data_dir: DataDir) -> StateFolder:
+    """A new state that starts from the given history and leaves that history untouched."""
+    state, history = new_state(spark, data_dir), History(spark, data_dir)
+    if history.state:
+        state.replace(history.state.store().drop("save"), history.ledger())
+    else:
+        state.adopt(table_path(data_dir, "event_store"), history.ledger())
     return state

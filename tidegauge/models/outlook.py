@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, read_table
 from tidegauge.models.logistic import with_learned_chance
 from tidegauge.operators.events import (
     COUNTRY_PAIR,
@@ -139,11 +139,11 @@ def predict_violence(feed: DataFrame, first_scored_week: date = FIRST_SCORED_WEE
     return scored.select(*COUNTRY_PAIR, "week_start", "events", violent_next, "risk")
 
 
-def forecast_counterpart_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_counterpart_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Forecast each counterpart's severity rate one month ahead, with a backtest."""
     return forecast_rates(counterpart_index(spark, data_dir))
 
 
-def escalation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def escalation_risk(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Predict for each active pair of countries whether the next week brings violence."""
     return predict_violence(read_table(spark, data_dir, "feed_reports"))

@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, read_table
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.text import contains_any, distinct_words, outlet_of, search_text, url_path
 from tidegauge.models.logistic import with_learned_chance
@@ -154,26 +154,26 @@ def judge_keywords(
     )
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Draw a repeatable stratified sample of kept reports for a manual check of their coding."""
     return draw_sample(keep_reports(read_table(spark, data_dir, "feed_reports")))
 
 
-def relevance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def relevance_classifier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Learn from the verdicts which reports are really about a dispute at sea."""
     return classify_relevance(
         read_table(spark, data_dir, "feed_reports"), read_table(spark, data_dir, "relevance_labels")
     )
 
 
-def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_keywords(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Propose new filter keywords, with the extra reports that each would let in."""
     return rank_new_keywords(
         read_table(spark, data_dir, "feed_reports"), read_table(spark, data_dir, "relevance_labels")
     )
 
 
-def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_precision(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show which of the present keywords let in reports that aren't about a dispute at sea."""
     return judge_keywords(
         read_table(spark, data_dir, "feed_reports"), read_table(spark, data_dir, "relevance_labels")

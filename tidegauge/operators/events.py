@@ -26,6 +26,12 @@ def event_key() -> Column:
     return F.struct(*EVENT_KEY)
 
 
+def event_month() -> Column:
+    """The month of a report's event as yyyyMM, or `undated` if it has no real date."""
+    sqldate = F.col("sqldate")
+    return F.when(parse_day(sqldate).isNotNull(), sqldate.substr(1, 6)).otherwise("undated")
+
+
 def parse_measures(reports: DataFrame) -> DataFrame:
     """Turn the score and the mention count of text reports into numbers."""
     return reports.withColumns(

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from tidegauge.functions.dates import month_of
 from tidegauge.operators.calendar import fill_months
 from tidegauge.settings import DEFAULT_INDEX, IndexSettings
-from tidegauge.vocabulary import CATEGORIES, HOSTILE_CODES
+from tidegauge.vocabulary import CATEGORIES, HOSTILE_CODES, ROOT_CODES
 
 # The three components and the columns that hold their weights, in the order of `Weights`.
 COMPONENTS = ("idx_weighted", "idx_count", "idx_goldstein")
 WEIGHT_COLUMNS = ("w_weighted", "w_count", "w_goldstein")
 CUTS = ("p25", "p75", "p90")
-CODE_COLUMNS = {code: f"code_{code}" for code in HOSTILE_CODES}
+CODE_PREFIX = "code_"
+CODE_COLUMNS = {code: CODE_PREFIX + code for code in HOSTILE_CODES}
 
 # Index values are of the order of 100. Two that differ by less than this are one value whose sums
 # were taken in different orders, and must not fall on different sides of a cut.
@@ -35,6 +36,12 @@ def per_100k(amount: str, volume: str) -> Column:
     return F.try_divide(F.col(amount) * 100_000.0, volume)
 
 
+def code_columns(root_codes: Sequence[str]) -> dict[str, str]:
+    """The published column of each hostile code, and of each other code that the filters keep."""
+    codes = {*HOSTILE_CODES, *set(root_codes).intersection(ROOT_CODES)}
+    return {code: CODE_PREFIX + code for code in sorted(codes)}
+
+
 def code_counts() -> list[Column]:
     """Aggregates that count events by hostile root code."""
     return [
@@ -170,13 +177,17 @@ def index_rates(
     return smoothed.withColumn("category", category).drop("cuts")
 
 
+def index_months(monthly: DataFrame, volume: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Add rates, index and category to monthly totals, ahead of their counts by code."""
+    index = index_rates(normalise(monthly, volume), settings)
+    return index.selectExpr(*sorted(index.columns, key=lambda name: name.startswith(CODE_PREFIX)))
+
+
 def build_index(
     events: DataFrame, volume: DataFrame, settings: IndexSettings = DEFAULT_INDEX
 ) -> DataFrame:
     """The monthly table that is published: totals, rates, index, category and counts by code."""
-    index = index_rates(normalise(roll_up(events, extra=code_counts()), volume), settings)
-    by_code = list(CODE_COLUMNS.values())
-    return index.selectExpr(*(name for name in index.columns if name not in by_code), *by_code)
+    return index_months(roll_up(events, extra=code_counts()), volume, settings)
 
 
 def build_series_indices(

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, new_state, read_table
+from tidegauge.dataset import DataDir, History, job_folder, new_state, read_table
 from tidegauge.frames import spread
 from tidegauge.functions.arrays import sorted_quantile, trailing_mean
 from tidegauge.operators.calendar import as_array, fill_months
@@ -30,7 +30,6 @@ from tidegauge.operators.index import (
     weighted_sum,
     with_volume,
 )
-from tidegauge.runtime import work_folder
 from tidegauge.settings import DEFAULT_INDEX, IndexSettings
 from tidegauge.sources.published import read_index
 from tidegauge.vocabulary import CATEGORIES, CODE_LABELS
@@ -271,52 +270,54 @@ def weight_sensitivity(
     )
 
 
-def _views_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _views_and_index(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "view_requests"), History(spark, data_dir).index()
 
 
-def _views_and_published_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _views_and_published_index(
+    spark: SparkSession, data_dir: DataDir
+) -> tuple[DataFrame, DataFrame]:
     """The same, with the index published as CSV and read back as a dashboard would read it."""
     views, index = _views_and_index(spark, data_dir)
-    return views, read_index(spark, new_state(spark).index.replace(index))
+    return views, read_index(spark, new_state(spark, data_dir).index.replace(index))
 
 
-def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_series(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Recompute the published index under each visit's weights and cut it to the visit's range."""
     return view_series(*_views_and_published_index(spark, data_dir))
 
 
-def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_headline(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each visit its latest value, change, category, peak, coverage and staleness warning."""
     return view_headlines(*_views_and_index(spark, data_dir))
 
 
-def dashboard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_components(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each visit the three smoothed components within its range."""
     return view_components(*_views_and_index(spark, data_dir))
 
 
-def dashboard_category_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_category_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge consecutive months of one category into the shaded periods of each visit."""
     return view_category_runs(*_views_and_index(spark, data_dir))
 
 
 def dashboard_detail_table(
-    spark: SparkSession, data_dir: str, display_path: str | None = None
+    spark: SparkSession, data_dir: DataDir, display_path: str | None = None
 ) -> DataFrame:
     """Give each visit its table of monthly figures, and write a rounded copy for display."""
     details = view_details(*_views_and_published_index(spark, data_dir))
-    display_path = display_path or f"{work_folder(spark, 'details')}/display"
+    display_path = display_path or f"{job_folder(spark, data_dir, 'details')}/display"
     for_display(details).write.parquet(display_path)
     return details
 
 
-def dashboard_code_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_code_series(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each month's events by root code, with the labels of the stacked chart."""
     history = History(spark, data_dir)
     return code_series(history.events(), history.monthly_volume())
 
 
-def weight_grid_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_grid_sensitivity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how much each month's value and category depend on the weights."""
     return weight_sensitivity(History(spark, data_dir).index())

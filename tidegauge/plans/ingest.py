@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, adopted_state, read_table
+from tidegauge.dataset import DataDir, History, adopted_state, job_folder, read_table
 from tidegauge.frames import cached
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.calendar import list_days
-from tidegauge.operators.events import merge_into_events, parse_measures
+from tidegauge.operators.events import event_month, merge_into_events, parse_measures
 from tidegauge.operators.filters import keep_reports
 from tidegauge.operators.ledger import (
     LEDGER_COLUMNS,
@@ -21,7 +23,6 @@ from tidegauge.operators.ledger import (
     recorded_entries,
 )
 from tidegauge.plans.updates import BACKFILL_RUN, DAILY_RUN
-from tidegauge.runtime import work_folder
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings, RunWindow
 from tidegauge.sources.archives import (
     archive_lines,
@@ -34,7 +35,9 @@ from tidegauge.sources.feeds import ReportFeed
 from tidegauge.sources.folders import Versions
 from tidegauge.sources.lines import parse_lines
 from tidegauge.sources.published import PublishedCsv
-from tidegauge.sources.state import STORE_ORDER, StateFolder
+from tidegauge.sources.state import LAST_SAVE, STORE_ORDER, StateFolder
+
+_MONTH_HOMES = "_MONTHS"
 
 
 def unpack_to(archives: DataFrame, folder: str) -> DataFrame:
@@ -96,63 +99,80 @@ def upsert_events(
 
 
 def merged_store(state: StateFolder) -> DataFrame:
-    """The store with one row per event, kept as Parquet and rebuilt only after a new save."""
+    """The store with one row per event, kept as Parquet by event month.
+
+    After new saves, a version is added with only the months that they changed. It lists the version
+    that holds each month.
+    """
     latest = max(state.saves(), default=0)
-    is_new = F.col("save").eqNullSafe(latest) & F.lit(latest != state.last_replacement())
+    versions = Versions(state.spark, f"{state.path}/events")
+    covered = int(versions.current_note(LAST_SAVE) or 0)
+    homes = json.loads(versions.current_note(_MONTH_HOMES) or "{}")
+    months = state.months_changed_since(covered)
+    save = F.coalesce("save", F.lit(0))
+    saves = [F.min(save).alias("first_save"), F.max(save).alias("last_save")]
+    events = merge_into_events(state.store(months), order=("save", *STORE_ORDER), extra=saves)
+    if covered != latest:
+        homes = {} if months is None else {old: homes[old] for old in homes.keys() - months}
+        with versions.next() as number:
+            filed = events.withColumn("event_month", event_month()).hint("rebalance", "event_month")
+            filed.write.partitionBy("event_month").parquet(versions.path(number))
+            written = versions.find([number], "event_month=*")
+            homes |= {folder.rpartition("=")[2]: number for folder in written}
+            versions.mark(number, _MONTH_HOMES, json.dumps(homes))
+            versions.mark(number, LAST_SAVE, str(latest))
+
+    folders = (f"{versions.path(number)}/event_month={month}" for month, number in homes.items())
+    new_save = latest if latest != state.last_replacement() else -1
     change_type = (
-        F.when(F.bool_and(is_new), "inserted")
-        .when(F.bool_or(is_new), "updated")
+        F.when(F.col("first_save") == new_save, "inserted")
+        .when(F.col("last_save") == new_save, "updated")
         .otherwise("unchanged")
     )
-    events = merge_into_events(
-        state.store(), order=("save", *STORE_ORDER), extra=[change_type.alias("change_type")]
-    )
-    versions = Versions(state.spark, f"{state.path}/events/after-save-{latest}")
-    if versions.current() is None:
-        with versions.next() as number:
-            events.write.parquet(versions.path(number))
-    return state.spark.read.schema(events.schema).parquet(versions.current())
+    merged = state.spark.read.schema(events.schema).parquet(*folders)
+    return merged.withColumn("change_type", change_type).drop("first_save", "last_save")
 
 
-def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_feed_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read raw feed lines into the eleven report fields and their file day, once per line."""
-    return parse_lines(read_table(spark, data_dir, "feed_lines").distinct())
+    return parse_lines(read_table(spark, data_dir, "feed_lines")).distinct()
 
 
-def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_archives(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Unpack landed ZIP archives into reports. A damaged one gives none and fails nothing."""
-    return unpack_to(read_table(spark, data_dir, "feed_archives"), work_folder(spark, "unpacked"))
+    archives = read_table(spark, data_dir, "feed_archives")
+    return unpack_to(archives, job_folder(spark, data_dir, "unpacked"))
 
 
-def archive_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_receipts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report each landed archive as read, unreadable or failed, with its number of rows."""
     return receipts_of(archive_lines(read_table(spark, data_dir, "feed_archives")))
 
 
-def classify_pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_pending_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the unprocessed days with their status, and mark those that a run may record."""
     archives = read_table(spark, data_dir, "feed_archives")
     return review_pending_days(archives, History(spark, data_dir).entries(), DAILY_RUN)
 
 
-def filter_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the hostile, timely reports between the watched countries in the watched waters."""
     return keep_reports(read_table(spark, data_dir, "feed_reports"))
 
 
-def merge_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Collapse the kept reports of each incident into one event."""
     return merge_into_events(parse_measures(filter_reports(spark, data_dir)))
 
 
-def upsert_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_event_store(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge the kept reports of unprocessed days into the stored events."""
     feed = read_table(spark, data_dir, "feed_reports")
     return upsert_events(feed, adopted_state(spark, data_dir))
 
 
-def update_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_ledger(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each unprocessed day's feed volume and add it to the ledger."""
     feed = read_table(spark, data_dir, "feed_reports")
     earlier = History(spark, data_dir).ledger()
-    return log_volume(feed, work_folder(spark, "ledger"), BACKFILL_RUN, earlier)
+    return log_volume(feed, job_folder(spark, data_dir, "ledger"), BACKFILL_RUN, earlier)

@@ -16,13 +16,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, adopted_state, new_state, read_table
-from tidegauge.frames import cached
+from tidegauge.dataset import DataDir, History, adopted_state, new_state, read_table
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.calendar import calendar_days, list_days
-from tidegauge.operators.index import CUTS, build_index, cuts_of, normalise, roll_up
-from tidegauge.operators.ledger import classify_days, monthly_volume, pending_days, recorded_entries
-from tidegauge.schemas import EVENT_KEY
+from tidegauge.operators.index import CUTS, cuts_of, normalise, roll_up
+from tidegauge.operators.ledger import (
+    OK,
+    classify_days,
+    monthly_volume,
+    pending_days,
+    recorded_entries,
+)
+from tidegauge.operators.totals import index_from_totals
 from tidegauge.settings import (
     DEFAULT_FILTERS,
     DEFAULT_INDEX,
@@ -67,6 +72,10 @@ class Progress:
     stopped_at: date | None
 
 
+class IncompleteHistory(Exception):
+    """Reading history again would lose days that the state holds."""
+
+
 class _Intake(NamedTuple):
     """The part of some days' delivery that may be saved."""
 
@@ -85,14 +94,12 @@ def _take_in(
     filters: FilterSettings,
 ) -> Iterator[_Intake]:
     wanted = calendar_days(spark, window.start, window.last_day).filter(on_days("file_date", days))
-    with (
-        feed.open(days, filters) as delivery,
-        cached(classify_days(wanted, delivery.receipts, window)) as classified,
-    ):
-        held_back = list_days(classified.filter("NOT recorded"))
+    with feed.open(days, filters) as delivery:
+        statuses = classify_days(wanted, delivery.receipts, window).toArrow()
+        held_back = [day["file_date"] for day in statuses.to_pylist() if not day["recorded"]]
         yield _Intake(
             reports=delivery.kept_reports.filter(~on_days("file_date", held_back)),
-            entries=recorded_entries(classified),
+            entries=recorded_entries(spark.createDataFrame(statuses)),
             days_recorded=len(days) - len(held_back),
             stopped_at=min(held_back, default=None),
         )
@@ -129,9 +136,10 @@ def ingest_pending(
 
 
 def publish_index(state: StateFolder, settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Rebuild the index from the whole store: one late report can move every base and cut."""
-    volume = monthly_volume(state.ledger())
-    state.index.replace(build_index(state.events(settings), volume, settings.index))
+    """Rebuild the index from all monthly totals: one late report can move every base and cut."""
+    # Both tables are calendar-sized files. In one partition each, the plan needs no shuffle.
+    totals, volume = state.totals().coalesce(1), monthly_volume(state.ledger().coalesce(1))
+    state.index.replace(index_from_totals(totals, volume, settings))
 
 
 def run_update(
@@ -149,10 +157,20 @@ def run_update(
 
 
 def run_refilter(feed: Feed, state: StateFolder, window: RunWindow, settings: Settings) -> Progress:
-    """Apply new filters to all history. The old state stays in force until the new one is whole."""
+    """Apply new filters to all history. The old state stays in force until the new one is whole.
+
+    Raises `IncompleteHistory`, and changes nothing, unless every day that was read is read again.
+    """
     days = list_days(calendar_days(state.spark, window.start, window.last_day))
     with _take_in(state.spark, feed, days, window, settings.filters) as intake:
-        state.replace(intake.reports.hint("rebalance", "file_date"), intake.entries)
+        was_read = F.col("status") == OK
+        before, now = (list_days(one.filter(was_read)) for one in (state.ledger(), intake.entries))
+        if lost := sorted(set(before) - set(now)):
+            raise IncompleteHistory(
+                f"{len(lost)} days from {lost[0]} to {lost[-1]} could not be read again, so the "
+                "state is unchanged. Restore their files, or widen the dates to include them."
+            )
+        state.replace(intake.reports, intake.entries)
     publish_index(state, settings)
     return Progress(len(days), intake.days_recorded, intake.stopped_at)
 
@@ -162,7 +180,7 @@ def summarise_run(
 ) -> DataFrame:
     """One row on what a run did and where the index stands after it."""
     days_covered = state.ledger().agg(F.count("*")).scalar()
-    stored_events = state.store().select(*EVENT_KEY).distinct().agg(F.count("*")).scalar()
+    stored_events = state.totals().selectExpr("coalesce(sum(stored_events), 0)").scalar()
     value = F.col("index_value")
     highest_first = F.when(value.isNotNull(), F.struct(-value, "month"))
     standing = state.index.read().agg(
@@ -198,57 +216,57 @@ def compare_indices(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn the stored reports into merged, dated and severity-weighted events."""
     return History(spark, data_dir).events()
 
 
-def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total the stored events by month and normalise them by the volume of the whole feed."""
     history = History(spark, data_dir)
     return normalise(roll_up(history.events()), history.monthly_volume())
 
 
-def rebuild_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rebuild and publish the monthly index from the stored events and the ledger."""
-    published = new_state(spark).index
+    published = new_state(spark, data_dir).index
     published.replace(History(spark, data_dir).index())
     return published.read()
 
 
-def _daily_run(spark: SparkSession, data_dir: str) -> tuple[StateFolder, Progress]:
+def _daily_run(spark: SparkSession, data_dir: DataDir) -> tuple[StateFolder, Progress]:
     state = adopted_state(spark, data_dir)
     feed = ArchiveFeed(read_table(spark, data_dir, "feed_archives"))
     return state, run_update(feed, state, DAILY_RUN)
 
 
-def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_update(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Ingest the landed archives of unprocessed days and publish the rebuilt index."""
     state, _ = _daily_run(spark, data_dir)
     return state.index.read()
 
 
-def update_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_run_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report what the daily run did and where the index now stands."""
     return summarise_run(*_daily_run(spark, data_dir))
 
 
-def line_feed_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_feed_update(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Bring the stored state and the index up to date from unpacked lines instead of archives."""
     state = adopted_state(spark, data_dir)
     run_update(LineFeed(read_table(spark, data_dir, "feed_lines")), state, HALF_YEAR_RUN)
     return state.index.read()
 
 
-def backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the store, the ledger and the index from the whole feed, without earlier state."""
-    state = new_state(spark)
+    state = new_state(spark, data_dir)
     feed = ReportFeed(read_table(spark, data_dir, "feed_reports"))
     run_update(feed, state, BACKFILL_RUN, days_per_save=None)
     return state.index.read()
 
 
-def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_backfill(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Catch up on a long backlog in two runs, the second resuming from the first one's save."""
     feed = ReportFeed(read_table(spark, data_dir, "feed_reports"))
     stopped = adopted_state(spark, data_dir)
@@ -259,10 +277,10 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refilter_history(
-    spark: SparkSession, data_dir: str, filters: FilterSettings = REVISED_FILTERS
+    spark: SparkSession, data_dir: DataDir, filters: FilterSettings = REVISED_FILTERS
 ) -> DataFrame:
     """Apply changed filters to all history and show what that does to the index."""
-    state = new_state(spark)
+    state = new_state(spark, data_dir)
     feed = ReportFeed(read_table(spark, data_dir, "feed_reports"))
     run_update(feed, state, BACKFILL_RUN, days_per_save=None)
     old = state.index.read()

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import DataDir, History, read_table
 from tidegauge.frames import computed_once
 from tidegauge.functions.text import contains_any, search_text
 from tidegauge.operators.events import (
@@ -94,31 +94,31 @@ def rolling_index(
     )
 
 
-def counterpart_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterpart_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build a separate monthly index for each counterpart country."""
     history = History(spark, data_dir)
     return build_series_indices(history.events(), history.monthly_volume(), ["counterpart"])
 
 
-def sea_area_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sea_area_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build a separate monthly index for each of the watched sea areas."""
     history = History(spark, data_dir)
     return build_series_indices(with_sea_area(history.events()), history.monthly_volume(), ["area"])
 
 
-def watch_profile_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_profile_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the monthly index from the feed under every user's own settings."""
     return profile_indices(
         read_table(spark, data_dir, "feed_reports"), read_table(spark, data_dir, "watch_profiles")
     )
 
 
-def all_pairs_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_pairs_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the monthly index for every pair of countries in the feed."""
     return pair_indices(read_table(spark, data_dir, "feed_reports"))
 
 
-def rolling_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_daily_index(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give a daily reading over the last 30 days, without waiting for the month to end."""
     history = History(spark, data_dir)
     return rolling_index(history.events(), history.daily_volume())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import DataDir, History, read_table
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import parse_day, parse_number
 from tidegauge.functions.text import outlet_of
@@ -145,22 +145,22 @@ def distinct_coverage(feed: DataFrame) -> DataFrame:
     )
 
 
-def outlet_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_dependence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how far each month's events rest on a few news outlets."""
     return outlet_concentration(keep_reports(read_table(spark, data_dir, "feed_reports")))
 
 
-def fixed_panel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_panel_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Recompute the event rate from steady outlets, so that a change of sources can't move it."""
     return panel_rates(read_table(spark, data_dir, "feed_reports"))
 
 
-def merge_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell more incidents from more coverage of the same incidents."""
     history = History(spark, data_dir)
     return compare_counting(history.events(), history.monthly_volume())
 
 
-def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate how many articles, outlets and places the feed covers, to watch coverage grow."""
     return distinct_coverage(read_table(spark, data_dir, "feed_reports"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, read_table
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import is_country_code, parse_day, parse_mentions, parse_number
 from tidegauge.functions.text import is_web_url
@@ -115,21 +115,21 @@ def mention_quantiles(feed: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quality_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track nulls, invalid values and variety by month, to notice a drift in layout or coding."""
     return profile_fields(read_table(spark, data_dir, "feed_reports"))
 
 
-def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag absent, cut-short and swollen daily files, which distort the index's denominator."""
     return flag_daily_volume(read_table(spark, data_dir, "feed_reports"))
 
 
-def report_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_lag_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how late reports arrive and what the limit on their lag throws away."""
     return profile_lag(read_table(spark, data_dir, "feed_reports"))
 
 
-def approx_mention_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_mention_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate typical and extreme media attention per root code and month."""
     return mention_quantiles(read_table(spark, data_dir, "feed_reports"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, read_table
 from tidegauge.frames import computed_once
 from tidegauge.functions.text import contains_any, loosen
 from tidegauge.operators.events import event_key
@@ -126,21 +126,21 @@ def dominant_places(
     )
 
 
-def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how many rows of each day survive each filter, and how many new events they bring."""
     return count_survivors(read_table(spark, data_dir, "feed_reports"))
 
 
-def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_yield(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure what each keyword brings in and what would be lost without it."""
     return measure_keywords(read_table(spark, data_dir, "feed_reports"))
 
 
-def missed_keyword_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_keyword_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find reports that are missed only because they separate a keyword's words differently."""
     return find_near_misses(read_table(spark, data_dir, "feed_reports"))
 
 
-def frequent_hostile_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_hostile_places(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the places that dominate each year's hostile reports, and whether they are watched."""
     return dominant_places(read_table(spark, data_dir, "feed_reports"))

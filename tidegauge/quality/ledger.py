@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History
+from tidegauge.dataset import DataDir, History
 from tidegauge.functions.dates import month_of
 from tidegauge.operators.calendar import fill_days
 from tidegauge.operators.ledger import OK
@@ -31,7 +31,7 @@ def audit_ledger(entries: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find gaps and contradictions in the ledger, and rows left behind by a stopped run."""
     history = History(spark, data_dir)
     return audit_ledger(history.entries(), history.reports())

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tidegauge.frames import cached
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.events import parse_measures
 from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
-from tidegauge.operators.ledger import feed_receipts
+from tidegauge.operators.ledger import UNREADABLE, feed_receipts
 from tidegauge.schemas import REPORT_FIELDS
 from tidegauge.settings import FilterSettings
 from tidegauge.sources.archives import archive_name, unpack
@@ -86,9 +87,18 @@ class ArchiveFeed:
 
     archives: DataFrame
 
-    def open(self, days: Sequence[date], filters: FilterSettings) -> OpenDelivery:
+    @contextmanager
+    def open(self, days: Sequence[date], filters: FilterSettings) -> Iterator[Delivery]:
         wanted = self.archives.filter(on_days("file_name", days, archive_name))
-        return open_archives(wanted, filters)
+        with open_archives(wanted, filters) as (receipts, kept_reports):
+            yield Delivery(receipts.unionByName(self._landed(days)), kept_reports)
+
+    def _landed(self, days: Sequence[date]) -> DataFrame:
+        """Spark's scan skips files without bytes, so a listed day is unreadable until read."""
+        names = {path.rpartition("/")[2] for path in self.archives.inputFiles()}
+        listed = pa.array([day for day in days if archive_name(day) in names], pa.date32())
+        landed = self.archives.sparkSession.createDataFrame(pa.table({"file_date": listed}))
+        return landed.withColumns({"outcome": F.lit(UNREADABLE), "feed_rows": F.lit(0)})
 
 
 @contextmanager

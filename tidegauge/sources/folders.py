@@ -6,7 +6,7 @@ newest complete version, so they never see half a table, and a stopped job damag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -36,9 +36,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._hadoop_path).getFileCount()
-
     def move_to(self, target: Folder) -> None:
         """Rename this folder to a path that doesn't exist yet."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
@@ -101,6 +98,17 @@ class Versions:
         complete = self.complete()
         return self.path(complete[-1]) if complete else None
 
+    def current_note(self, marker: str) -> str | None:
+        """The text of a marker in the newest complete version, if there is such a version."""
+        complete = self.complete()
+        return self.marker_text(complete[-1], marker) if complete else None
+
+    def find(self, numbers: Sequence[int], pattern: str) -> list[str]:
+        """The paths that match a glob pattern within the given versions."""
+        names = ",".join(f"{number:08d}" for number in numbers)
+        found = self._folder.matches(f"{{{names}}}/{pattern}") if numbers else []
+        return [f"{self._folder.path}/{match}" for match in found]
+
     def paths_before(self, number: int) -> list[str]:
         """The paths of all older versions, finished or not."""
         return [self.path(older) for older in self._numbers("*") if older < number]

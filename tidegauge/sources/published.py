@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.frames import empty_frame
-from tidegauge.operators.index import CODE_COLUMNS
-from tidegauge.sources.folders import Versions
+from tidegauge.operators.index import CODE_COLUMNS, CODE_PREFIX, code_columns
+from tidegauge.sources.folders import Folder, Versions
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,8 @@ INDEX_TYPES = {
 }
 INDEX_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INDEX_TYPES.items())
 
+_SCHEMA_NOTE = "_SCHEMA"
+
 
 def write_calendar_csv(table: DataFrame, path: str) -> None:
     """Write a table of one row per day or month as one file, ordered by its first column."""
@@ -54,7 +57,10 @@ def read_calendar_csv(spark: SparkSession, path: str | None, schema: str) -> Dat
 
 
 class PublishedCsv:
-    """A table of one row per day or month that is replaced as a whole."""
+    """A table of one row per day or month that is replaced as a whole.
+
+    Each version notes its own columns. `schema` is that of the table before it is first published.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -65,29 +71,33 @@ class PublishedCsv:
         """Publish `table` as the current version and return its path."""
         with self.versions.next() as number:
             write_calendar_csv(table, self.versions.path(number))
+            columns = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+            self.versions.mark(number, _SCHEMA_NOTE, columns)
         return self.versions.path(number)
 
     def read(self) -> DataFrame:
         """The current version, or an empty table if none was published."""
-        return read_calendar_csv(self._spark, self.versions.current(), self._schema)
+        path, schema = self.versions.current(), self._schema
+        if path and (version := Folder(self._spark, path)).matches(_SCHEMA_NOTE):
+            schema = version.read_note(_SCHEMA_NOTE)
+        return read_calendar_csv(self._spark, path, schema)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read a monthly index CSV by column name, whoever wrote it.
+def read_index(spark: SparkSession, path: str, names: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a monthly index CSV by column name. `names` maps the file's names to those used here.
 
     Columns may come in any order, and a code column that is absent counts as zero. An index
     without rows is reported in the log and gives an empty table.
     """
-    text = spark.read.csv(path, header=True)
+    text = spark.read.csv(path, header=True).withColumnsRenamed(dict(names or {}))
     if text.isEmpty():
         log.warning("The index at %s is empty. Run an update first.", path)
         return empty_frame(spark, INDEX_SCHEMA)
     absent = set(INDEX_TYPES) - set(text.columns)
     if required := absent - set(CODE_COLUMNS.values()):
         raise ValueError(f"the index at {path} lacks the columns {sorted(required)}")
+    codes = [name[len(CODE_PREFIX) :] for name in text.columns if name.startswith(CODE_PREFIX)]
+    types = INDEX_TYPES | dict.fromkeys(code_columns(codes).values(), "BIGINT")
     return text.selectExpr(
-        *(
-            f"CAST({0 if name in absent else name} AS {kind}) AS {name}"
-            for name, kind in INDEX_TYPES.items()
-        )
+        *(f"CAST({0 if name in absent else name} AS {types[name]}) AS {name}" for name in types)
     )

@@ -1,26 +1,31 @@
 """The folder in which the update jobs keep their state.
 
-    saves/00000001/reports/   kept reports, Parquet
-    saves/00000001/ledger/    the whole ledger as of this save, CSV
-    index/00000001/           the published monthly index, CSV
+    saves/00000001/reports/event_month=201901/   kept reports, Parquet
+    saves/00000001/ledger/                       the whole ledger as of this save, CSV
+    totals/00000001/                             monthly totals of the store, CSV
+    index/00000001/                              the published monthly index, CSV
 
 A save adds only the reports of its own days, so a daily run writes a day's worth however long the
 history is. Its reports and its ledger come into force together, when it is marked complete. A run
 that stops earlier leaves nothing that a reader sees, and no day can be counted twice.
 
 Reports are stored unmerged. An event's mean score is then always taken over its reports, and never
-depends on how they were spread over runs.
+depends on how they were spread over runs. They are filed by the month of their event, so that a run
+merges again only the months that it changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.frames import empty_frame
-from tidegauge.operators.events import score_events
+from tidegauge.operators.events import event_month, score_events
 from tidegauge.operators.ledger import LEDGER_SCHEMA, OK
+from tidegauge.operators.totals import TOTALS_SCHEMA, monthly_totals
 from tidegauge.schemas import TYPED_REPORT
 from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.folders import Folder, Versions
@@ -44,6 +49,12 @@ SAVED_LEDGER_SCHEMA = f"{LEDGER_SCHEMA}, save INT, stream_batch BIGINT"
 _SUPERSEDES_EARLIER = "_BASE"
 _REPORTS_ELSEWHERE = "_ADOPTED"
 
+# In a table derived from the store, the note that names the last save it covers.
+LAST_SAVE = "_SAVE"
+
+# Filed here instead of by month: the reports of days that the ledger doesn't have as read.
+_UNLOGGED = "unlogged"
+
 
 class StateFolder:
     """The event store, the ledger and the published index. An absent folder is an empty state."""
@@ -53,6 +64,7 @@ class StateFolder:
         self.path = str(path)
         self.index = PublishedCsv(spark, f"{path}/index", INDEX_SCHEMA)
         self._saves = Versions(spark, f"{path}/saves")
+        self._totals = Versions(spark, f"{path}/totals")
 
     def last_replacement(self) -> int:
         """The newest save that replaced the whole state, or 0 if there is none."""
@@ -68,22 +80,45 @@ class StateFolder:
         """One entry per processed day."""
         return self._ledger_in(self._saves.current())
 
-    def store(self) -> DataFrame:
-        """All kept reports.
+    def store(self, months: Collection[str] | None = None) -> DataFrame:
+        """All kept reports, or those of some event months without opening the others.
 
         An adopted store may hold part of a day that its ledger never recorded. Such leftovers
         give way once a later save has read that day properly.
         """
         saves = self.saves()
-        if not saves:
-            return empty_frame(self.spark, STORE_SCHEMA)
-        base, *later = saves
-        if not later:
-            return self._reports([base])
-        ledger = self._ledger_in(self._saves.path(saves[-1]))
-        read_since = ledger.filter((F.col("status") == OK) & (F.col("save") > base))
-        standing = self._reports([base]).join(F.broadcast(read_since), "file_date", "left_anti")
-        return self._reports(later).unionByName(standing)
+        wanted = "*" if months is None else f"{{{','.join(months)}}}"
+        folders = self._saves.find(saves, f"reports/event_month={wanted}")
+        filed = self._read([folder for folder in folders if not folder.endswith(_UNLOGGED)])
+        standing = self._unfiled(saves, read_after=0, how="left_anti")
+        if months is not None:
+            standing = standing.filter(event_month().isin(*months))
+        return filed.unionByName(standing)
+
+    def months_changed_since(self, save: int) -> set[str] | None:
+        """The event months whose reports differ from those as of a save. None stands for all."""
+        saves = self.saves()
+        if save not in saves:
+            return None
+        added = self._saves.find(saves[saves.index(save) + 1 :], "reports/event_month=*")
+        dropped = self._unfiled(saves, read_after=save, how="left_semi").select(event_month())
+        months = {folder.rpartition("=")[2] for folder in added}
+        return months.union(month for (month,) in dropped.distinct().collect())
+
+    def totals(self) -> DataFrame:
+        """The store's `monthly_totals`, brought up to date by merging only the changed months."""
+        latest = max(self.saves(), default=0)
+        covered = int(self._totals.current_note(LAST_SAVE) or 0)
+        if covered != latest:
+            months = self.months_changed_since(covered)
+            totals = monthly_totals(self.store(months), STORE_ORDER)
+            if months is not None:
+                is_untouched = ~F.col("event_month").isin(*months)
+                totals = totals.union(self._saved_totals().filter(is_untouched))
+            with self._totals.next() as number:
+                write_calendar_csv(totals, self._totals.path(number))
+                self._totals.mark(number, LAST_SAVE, str(latest))
+        return self._saved_totals()
 
     def events(self, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
         """The store as the scored events that the index and the analyses take."""
@@ -98,20 +133,23 @@ class StateFolder:
         others = self.ledger().join(F.broadcast(entries), "file_date", "left_anti")
         with self._saves.next() as number:
             ledger = others.unionByName(_conform(entries, SAVED_LEDGER_SCHEMA, number))
-            # Few reports survive the filters. Without this, each scan task would write a tiny file.
-            self._write(number, reports.hint("rebalance", "file_date"), ledger)
+            self._write(number, reports.withColumn("event_month", event_month()), ledger)
 
     def replace(self, reports: DataFrame, ledger: DataFrame) -> None:
         """Save a whole store and its ledger (one entry per day), superseding all earlier saves."""
+        read = ledger.filter(F.col("status") == OK).selectExpr("file_date", "true AS is_read")
+        month = F.when(F.col("is_read"), event_month()).otherwise(_UNLOGGED)
+        marked = reports.join(F.broadcast(read), "file_date", "left")
+        filed = marked.withColumn("event_month", month)
         with self._saves.next() as number:
-            self._write(number, reports, _conform(ledger, SAVED_LEDGER_SCHEMA, number))
+            self._write(number, filed, _conform(ledger, SAVED_LEDGER_SCHEMA, number))
             self._saves.mark(number, _SUPERSEDES_EARLIER)
 
     def adopt(self, store_path: str, ledger: DataFrame) -> None:
         """Like `replace`, for reports that are already a Parquet table. It is not copied.
 
         The table is never written to, and must stay as it is until the state is next compacted.
-        If it is absent, the store starts empty.
+        Until then it is not filed by month either. If it is absent, the store starts empty.
         """
         store = Folder(self.spark, store_path)
         if not store.exists():
@@ -125,33 +163,47 @@ class StateFolder:
 
     def compact(self) -> None:
         """Rewrite the saves in force as a single one that stands on its own."""
-        self.replace(self.store().hint("rebalance", "file_date"), self.ledger())
+        self.replace(self.store(), self.ledger())
 
     def superseded_paths(self) -> list[str]:
-        """The saves and index versions that no new reader will open.
+        """The saves, totals and index versions that no new reader will open.
 
         The library never deletes them, because it can't know whether an older reader still does.
         """
-        old_saves = self._saves.paths_before(self.last_replacement())
-        indices = self.index.versions
-        return old_saves + indices.paths_before(max(indices.complete(), default=0))
+        paths = self._saves.paths_before(self.last_replacement())
+        for versions in (self._totals, self.index.versions):
+            paths += versions.paths_before(max(versions.complete(), default=0))
+        return paths
 
     def _ledger_in(self, save: str | None) -> DataFrame:
         return read_calendar_csv(self.spark, save and f"{save}/ledger", SAVED_LEDGER_SCHEMA)
 
-    def _reports(self, saves: list[int]) -> DataFrame:
-        adopted = self._saves.marked(_REPORTS_ELSEWHERE)
-        paths = [
-            self._saves.marker_text(number, _REPORTS_ELSEWHERE)
-            if number in adopted
-            else f"{self._saves.path(number)}/reports"
-            for number in saves
-        ]
+    def _saved_totals(self) -> DataFrame:
+        return read_calendar_csv(self.spark, self._totals.current(), TOTALS_SCHEMA)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, STORE_SCHEMA)
         return self.spark.read.schema(STORE_SCHEMA).parquet(*paths)
 
+    def _unfiled(self, saves: list[int], read_after: int, how: str) -> DataFrame:
+        """The reports that aren't filed by month, joined with the later readings of their days."""
+        adopted = set(saves).intersection(self._saves.marked(_REPORTS_ELSEWHERE))
+        paths = [self._saves.marker_text(number, _REPORTS_ELSEWHERE) for number in adopted]
+        paths += self._saves.find(saves, f"reports/{{part-*,event_month={_UNLOGGED}}}")
+        if not paths:
+            return self._read(paths)
+        read = self.ledger().filter((F.col("status") == OK) & (F.col("save") > read_after))
+        days = F.broadcast(read.selectExpr("file_date AS day", "save AS read_in"))
+        is_replaced = F.expr(f"day = file_date AND read_in > coalesce(save, {saves[0]})")
+        return self._read(paths).join(days, is_replaced, how)
+
     def _write(self, number: int, reports: DataFrame, ledger: DataFrame) -> None:
         path = self._saves.path(number)
-        _conform(reports, STORE_SCHEMA, number).write.parquet(f"{path}/reports")
+        filed = _conform(reports, f"{STORE_SCHEMA}, event_month STRING", number)
+        # Few reports survive the filters. Without this, each scan task would write tiny files.
+        balanced = filed.hint("rebalance", "event_month")
+        balanced.write.partitionBy("event_month").parquet(f"{path}/reports")
         write_calendar_csv(ledger, f"{path}/ledger")
 
 
