@@ -1,5 +1,6 @@
 """Streams under chosen batch borders. Every batch runs twice, as it would after a crash."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,6 +9,8 @@ import pytest
 from tests.builders import archive, column, day, frame, line, report, stored, write_tables
 from tidegauge.dataset import adopted_state
 from tidegauge.schemas import INPUT_TABLES
+from tidegauge.sources.folders import Folder
+from tidegauge.streaming import tables
 from tidegauge.streaming.index import IndexStream
 from tidegauge.streaming.monitors import EpisodeStream, SurgeAlertStream
 from tidegauge.streaming.reports import (
@@ -15,12 +18,17 @@ from tidegauge.streaming.reports import (
     KeptLinesStream,
     MergedEventStream,
     WatchMatchStream,
+    stream_filter_lines,
 )
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Land rows, run the job, make it forget that it finished that batch, and run it again."""
+def deliver(spark, tmp_path, monkeypatch):
+    """Land rows, run the job, make it forget that it finished that batch, and run it again.
+
+    Its tables are compacted ahead of every second batch.
+    """
+    monkeypatch.setattr(tables, "BATCHES_PER_COMPACTION", 2)
     landing = str(tmp_path / "landing")
 
     def run(job, table, rows):
@@ -53,6 +61,33 @@ def test_a_redelivered_line_is_appended_once(spark, folder, deliver):
     assert column(deliver(job, "feed_lines", lines(2, 3)), "line_id") == [1, 2, 3]
 
 
+def test_state_is_on_disk_and_has_the_partitions_of_the_session(spark, folder, deliver):
+    settings = spark.conf.getAll
+    deliver(MergedEventStream(spark, folder), "feed_reports", [report()])
+    recorded = json.loads(Path(folder, "checkpoint", "offsets", "0").read_text().split("\n")[1])
+    assert recorded["conf"]["spark.sql.shuffle.partitions"] == "8"
+    assert "RocksDB" in recorded["conf"]["spark.sql.streaming.stateStore.providerClass"]
+    assert spark.conf.getAll == settings
+
+
+def test_the_replay_of_lines_parts_their_copies(spark, data_dir, monkeypatch):
+    landing = []
+    monkeypatch.setattr(Folder, "move_to", lambda delivery, _: landing.append(delivery.path))
+    monkeypatch.setattr(KeptLinesStream, "catch_up", lambda *_: None)
+    stream_filter_lines(spark, data_dir)
+    first, second, _ = (set(column(spark.read.parquet(path), "line_id")) for path in landing)
+    assert first & second
+
+
+def test_compaction_leaves_only_the_current_rows(spark, folder):
+    table = tables.UpsertTable(spark, folder, "name STRING, value INT", ["name"])
+    for batch_id, rows in enumerate([[("a", 1), (None, 2)], [(None, 3)], [("a", 4)]]):
+        table.upsert(frame(spark, table.schema, rows), batch_id)
+    table.compact()
+    assert set(table.versions().collect()) == {("a", 4, 2), (None, 3, 1)}
+    assert table.superseded_paths() == [folder]
+
+
 def test_a_match_names_the_first_keyword_as_it_was_typed(spark, folder, deliver):
     keywords = ["reef", "ISLANDS", "spratly"]
     profile = (7, "CHN", ["CHN", "CHN"], keywords, ["19", "19"], [], 60, 2019)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.dataset import adopted_state, read_table
+from tidegauge.dataset import DataDir, adopted_state, read_table
 from tidegauge.functions.dates import on_days
 from tidegauge.operators.calendar import list_days
 from tidegauge.operators.ledger import OK, READ
@@ -58,7 +58,7 @@ class IndexStream(StreamJob):
         return self.state.index.read()
 
 
-def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_update(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep store, ledger and published index current as archives land, across restarts."""
     job = IndexStream(spark, adopted_state(spark, data_dir).path)
     return job.replay(read_table(spark, data_dir, "feed_archives"))

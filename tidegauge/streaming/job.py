@@ -5,15 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidegauge.runtime import work_folder
+from tidegauge.runtime import default_setting, work_folder
 from tidegauge.settings import DEFAULT_SETTINGS, Settings
 from tidegauge.sources.folders import Folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass
@@ -32,39 +33,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(
-        self, stream: DataFrame, max_partitions: int | None = None, **trigger: str | bool
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. Keywords are those of `DataStreamWriter.trigger`.
 
-        Every partition of the state costs files in every batch, however little it holds.
-        `max_partitions` lets a small stream have fewer than the session's shuffle partitions.
+        Any lateness is accepted, so the state only grows. It is kept in RocksDB rather than on the
+        heap, unless the session or an existing checkpoint names another store.
         """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        usual = int(self.spark.conf.get(_PARTITIONS))
-        self.spark.conf.set(_PARTITIONS, min(usual, max_partitions or usual))
-        try:
+        with default_setting(self.spark, _STATE_STORE, _ROCKS_DB):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
 
-    def catch_up(self, stream: DataFrame, max_partitions: int | None = None) -> None:
+    def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the checkpoint, and stop."""
-        self.start(stream, max_partitions, availableNow=True).awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
 
-    def replay(self, table: DataFrame, deliveries: int = 3) -> DataFrame:
+    def replay(self, table: DataFrame, deliveries: int = 3, by: Column | None = None) -> DataFrame:
         """Feed all rows of a stored table to the job, out of order, and return the result.
 
-        Rows are dealt into deliveries by a hash of their first column. The job stops after each
-        delivery and resumes from its checkpoint for the next, as it would on a schedule.
+        Rows are dealt into deliveries by a hash of `by`, or else of their first column. The job
+        stops after each delivery and resumes from its checkpoint, as it would on a schedule.
         """
         waiting = Folder(self.spark, work_folder(self.spark, "replay")) / "deliveries"
         landing = Folder(self.spark, work_folder(self.spark, "landing"))
-        delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries))
+        delivery = F.pmod(F.xxhash64(table.columns[0] if by is None else by), F.lit(deliveries))
         table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
         reader = self.spark.readStream.schema(table.schema)
         stream = reader.parquet(landing.path, recursiveFileLookup=True)
         for name in waiting.matches("delivery=*"):
             (waiting / name).move_to(landing / name)
-            self.catch_up(stream, max_partitions=(landing / name).file_count())
+            self.catch_up(stream)
         return self.result()

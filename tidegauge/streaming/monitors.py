@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidegauge.analysis.escalation import FRONT, MAX_GAP_DAYS
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, job_folder, read_table
 from tidegauge.functions.parsing import parse_day
 from tidegauge.operators.events import counterpart_of
 from tidegauge.operators.filters import is_hostile, keep_reports
-from tidegauge.runtime import work_folder
 from tidegauge.streaming.job import StreamJob
 from tidegauge.streaming.tables import UpsertTable
 
@@ -25,15 +24,14 @@ MIN_SURGE_REPORTS = 10
 SURGE_FACTOR = 3
 
 _WINDOW_REACH = RECENT_DAYS + EARLIER_DAYS - 1
-_SECONDS_PER_DAY = 86_400
 
 _PAIR_DAY = "a1_country STRING, a2_country STRING, file_date DATE"
 _COUNTS = f"{_PAIR_DAY}, reports BIGINT"
 _ALERTS = f"{_PAIR_DAY}, recent BIGINT, earlier BIGINT, is_raised BOOLEAN"
-_EPISODES = (
-    "counterpart STRING, action_geo STRING, start_date DATE, end_date DATE, reports BIGINT, "
-    "peak_code STRING"
-)
+_FRONT = "counterpart STRING, action_geo STRING"
+_ACTIVITY = "reports BIGINT, peak_code STRING"
+_FRONT_DAYS = f"{_FRONT}, day DATE, {_ACTIVITY}"
+_EPISODES = f"{_FRONT}, episodes ARRAY<STRUCT<start_date DATE, end_date DATE, {_ACTIVITY}>>"
 
 
 def judge_surges(counts: DataFrame) -> DataFrame:
@@ -101,60 +99,68 @@ class SurgeAlertStream(StreamJob):
         return self._alerts.read().filter("is_raised").drop("is_raised")
 
 
+def list_episodes(days: DataFrame) -> DataFrame:
+    """From one row per front and active day to one row per front with all its `episodes`."""
+    in_order = Window.partitionBy(*FRONT).orderBy("day")
+    follows_gap = F.datediff("day", F.lag("day").over(in_order)) > MAX_GAP_DAYS
+    episode = F.struct(
+        F.min("day").alias("start_date"),
+        F.max("day").alias("end_date"),
+        F.sum("reports").alias("reports"),
+        F.max("peak_code").alias("peak_code"),
+    )
+    return (
+        days.withColumn("follows_gap", follows_gap)
+        .withColumn("number", F.count_if("follows_gap").over(in_order))
+        .groupBy(*FRONT, "number")
+        .agg(episode.alias("episode"))
+        .groupBy(*FRONT)
+        .agg(F.collect_list("episode").alias("episodes"))
+    )
+
+
 class EpisodeStream(StreamJob):
-    """Reports to episodes per counterpart and place, as session windows over the event date.
+    """Reports to episodes per front, which is a counterpart and a place.
 
-    Spark extends and joins the sessions in its state. Each batch stores only those that it changed.
+    The stream keeps a count per front and event day. Each batch lists the episodes of its own
+    fronts again, so a late report can extend an episode or join two.
     """
 
+    @property
+    def _days(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/days", _FRONT_DAYS, (*FRONT, "day"))
+
     @property
     def _episodes(self) -> UpsertTable:
-        key = (*FRONT, "start_date")
-        return UpsertTable(self.spark, f"{self.folder}/episodes", _EPISODES, key)
+        return UpsertTable(self.spark, f"{self.folder}/fronts", _EPISODES, FRONT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         located = keep_reports(stream, self.settings.filters).filter("action_geo IS NOT NULL")
-        # Within a stream this is the batch's own timestamp, which a replay repeats.
-        batch_time = F.current_timestamp()
-        reports = located.withColumns(
-            {
-                "counterpart": counterpart_of(self.settings.filters.focal),
-                "day": parse_day(F.col("sqldate")),
-                "arrived": batch_time,
-            }
-        )
-        # Sessions that touch are merged, so a gap of exactly this length doesn't split one.
-        midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * _SECONDS_PER_DAY)
-        session = F.session_window(midnight, f"{MAX_GAP_DAYS * _SECONDS_PER_DAY} seconds")
-        episodes = reports.groupBy(*FRONT, session).agg(
-            F.min("day").alias("start_date"),
-            F.max("day").alias("end_date"),
-            F.count("*").alias("reports"),
-            F.max("root_code").alias("peak_code"),
-            F.max("arrived").alias("changed"),
-        )
-        changed = episodes.filter(F.col("changed") >= batch_time).drop("session_window", "changed")
-        return changed.writeStream.outputMode("complete").foreachBatch(self._episodes.upsert)
+        days = located.groupBy(
+            counterpart_of(self.settings.filters.focal).alias("counterpart"),
+            "action_geo",
+            parse_day(F.col("sqldate")).alias("day"),
+        ).agg(F.count("*").alias("reports"), F.max("root_code").alias("peak_code"))
+        return days.writeStream.outputMode("update").foreachBatch(self._apply_batch)
+
+    def _apply_batch(self, changed_days: DataFrame, batch_id: int) -> None:
+        self._days.upsert(changed_days, batch_id)
+        versions = self._days.versions()
+        touched = versions.filter(F.col("batch_id") == batch_id).select(*FRONT)
+        days = self._days.newest(versions.join(touched, list(FRONT), "left_semi"))
+        self._episodes.upsert(list_episodes(days), batch_id)
 
     def result(self) -> DataFrame:
-        """Episodes only grow, so a version is superseded if a larger one covers its start."""
-        ahead = (
-            Window.partitionBy(*FRONT)
-            .orderBy("start_date", F.desc("batch_id"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        versions = self._episodes.versions().withColumn("covered", F.max("end_date").over(ahead))
-        current = versions.filter("covered IS NULL OR covered < start_date")
-        return current.drop("covered", "batch_id")
+        return self._episodes.read().select(*FRONT, F.inline("episodes"))
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_surge_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Raise an alert when hostile reports reach three times their recent weekly level."""
-    job = SurgeAlertStream(spark, work_folder(spark, "surge-alerts"))
+    job = SurgeAlertStream(spark, job_folder(spark, data_dir, "surge-alerts"))
     return job.replay(read_table(spark, data_dir, "feed_reports"))
 
 
-def stream_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track ongoing episodes per counterpart and place as reports arrive out of order."""
-    job = EpisodeStream(spark, work_folder(spark, "episodes"))
+    job = EpisodeStream(spark, job_folder(spark, data_dir, "episodes"))
     return job.replay(read_table(spark, data_dir, "feed_reports"))

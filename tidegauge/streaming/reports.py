@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, job_folder, read_table
 from tidegauge.frames import read_if_written
 from tidegauge.operators.events import merge_into_events, parse_measures
 from tidegauge.operators.filters import keep_reports, passes, with_tests_passed
 from tidegauge.operators.index import per_100k
 from tidegauge.operators.profiles import match_profiles
-from tidegauge.runtime import work_folder
 from tidegauge.schemas import EVENT_KEY
 from tidegauge.sources.lines import PARSED_LINE_SCHEMA, parse_lines
 from tidegauge.sources.published import PublishedCsv
@@ -118,26 +117,27 @@ class DailyVolumeStream(StreamJob):
         return self._days.read()
 
 
-def stream_filter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_filter_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Parse and filter raw lines as they arrive, appending each kept report exactly once."""
-    job = KeptLinesStream(spark, work_folder(spark, "kept-lines"))
-    return job.replay(read_table(spark, data_dir, "feed_lines"))
+    job = KeptLinesStream(spark, job_folder(spark, data_dir, "kept-lines"))
+    # Dealing by place rather than by id lets a line's copies arrive in different runs.
+    return job.replay(read_table(spark, data_dir, "feed_lines"), by=F.col("_metadata.row_index"))
 
 
-def stream_watch_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watch_matches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Route each arriving report to every watch profile that it matches."""
     profiles = read_table(spark, data_dir, "watch_profiles")
-    job = WatchMatchStream(spark, work_folder(spark, "watch-matches"), profiles=profiles)
+    job = WatchMatchStream(spark, job_folder(spark, data_dir, "watch-matches"), profiles=profiles)
     return job.replay(read_table(spark, data_dir, "feed_reports"))
 
 
-def stream_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Maintain the merged events, updating one whenever another report of it arrives."""
-    job = MergedEventStream(spark, work_folder(spark, "merged-events"))
+    job = MergedEventStream(spark, job_folder(spark, data_dir, "merged-events"))
     return job.replay(read_table(spark, data_dir, "feed_reports"))
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_volume(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep live daily counts and a month-to-date rate that compares with finished months."""
-    job = DailyVolumeStream(spark, work_folder(spark, "daily-volume"))
+    job = DailyVolumeStream(spark, job_folder(spark, data_dir, "daily-volume"))
     return job.replay(read_table(spark, data_dir, "feed_reports"))

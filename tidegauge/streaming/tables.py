@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.frames import read_if_written
+from tidegauge.sources.folders import Versions
+
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -16,7 +19,8 @@ class UpsertTable:
     """Each batch appends the rows that it changed, and readers take the newest row of each key.
 
     A batch therefore costs what it changes, not what the table holds. A replayed batch appends the
-    same rows again, which readers don't notice.
+    same rows again, which readers don't notice. Now and then the current rows are copied to a new
+    generation, so that readers never go through more than so many batches' old rows.
     """
 
     spark: SparkSession
@@ -24,18 +28,39 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
 
+    @property
+    def _generations(self) -> Versions:
+        return Versions(self.spark, f"{self.path}-compacted")
+
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            self.compact()
         stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        stamped.write.mode("append").parquet(self.path)
+        stamped.write.mode("append").parquet(self._generations.current() or self.path)
+
+    def compact(self) -> None:
+        """Start a generation with only the current rows. The older ones are no longer read."""
+        current = self._newest_versions(self.versions())
+        with self._generations.next() as number:
+            current.write.parquet(self._generations.path(number))
+
+    def superseded_paths(self) -> list[str]:
+        """The generations that no new reader will open, and that may be deleted."""
+        complete = self._generations.complete()
+        return [self.path, *self._generations.paths_before(complete[-1])] if complete else []
 
     def versions(self) -> DataFrame:
-        """Every row ever written, with its `batch_id`."""
-        return read_if_written(self.spark, self.path, f"{self.schema}, batch_id BIGINT")
+        """The rows of the current generation, old and new, each with its `batch_id`."""
+        path = self._generations.current() or self.path
+        return read_if_written(self.spark, path, f"{self.schema}, batch_id BIGINT")
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The current rows among `versions`, which must hold all versions of its keys."""
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
-        return versions.withColumn("age", age).filter("age = 1").drop("age", "batch_id")
+        return self._newest_versions(versions).drop("batch_id")
 
     def read(self) -> DataFrame:
         return self.newest(self.versions())
+
+    def _newest_versions(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
+        return versions.withColumn("age", age).filter("age = 1").drop("age")
