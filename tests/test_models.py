@@ -13,18 +13,23 @@ from tests.builders import column, day, frame, report, stored, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tidegauge.dataset import read_table
 from tidegauge.definitions import sql_definition
-from tidegauge.models import relations
 from tidegauge.models.outlook import (
     escalation_risk,
     forecast_counterpart_rates,
     predict_violence,
     smoothed_forecasts,
 )
-from tidegauge.models.places import fold, place_alias_effect, place_aliases, resolve_place_aliases
+from tidegauge.models.places import (
+    place_alias_effect,
+    place_aliases,
+    resolve_place_aliases,
+    with_folded_names,
+)
 from tidegauge.models.relations import cluster_mixes, learned_component_weights, pair_mixes
 from tidegauge.models.relevance import classify_relevance, draw_sample, relevance_classifier
 from tidegauge.models.topics import monthly_topics, story_topics
 from tidegauge.plans.ingest import filter_reports
+from tidegauge.runtime import default_setting
 
 
 def area_under_curve(result, outcome, score):
@@ -171,9 +176,14 @@ def test_there_are_no_more_clusters_than_distinct_mixes(spark):
     assert sorted(Counter(column(clustered, "cluster_id")).items()) == [(0, 2), (1, 3)]
 
 
-@pytest.mark.parametrize("seed_sample", [10, 2000])
-def test_distances_are_to_the_mean_of_the_whole_cluster(spark, data_dir, monkeypatch, seed_sample):
-    monkeypatch.setattr(relations, "SEED_SAMPLE", seed_sample)
+def test_three_outliers_among_many_mixes_get_clusters_of_their_own(spark):
+    crowd = np.random.default_rng(0).dirichlet(np.full(20, 8000), size=20_000)
+    clustered = cluster_mixes(mixes_of(spark, np.vstack([crowd, np.eye(20)[:3]])))
+    least = crowd.var(axis=0).sum() * len(crowd)
+    assert np.sum(np.square(column(clustered, "distance"))) == approx(least)
+
+
+def test_distances_are_to_the_mean_of_the_whole_cluster(spark, data_dir):
     feed = read_table(spark, data_dir, "feed_reports")
     counts = connect(data_dir).sql("""
         SELECT least(a1_country, a2_country) AS a, greatest(a1_country, a2_country) AS b, root_code
@@ -201,19 +211,37 @@ def test_planted_themes_and_their_shares_are_recovered(spark):
     for on, fishing_reports in (("2019-01-05", 240), ("2019-02-05", 60)):
         for number in range(300):
             slug = "-".join(dice.sample(fishing if number < fishing_reports else navy, 4))
-            url = f"https://a.example/world/the-spratly-{slug}.html?from=feed"
+            url = f"https://a.example/world/the-spratly-latest-{slug}.html?from=feed"
             rows.append(report(on, source_url=url))
     rows += [report(source_url=url) for url in (None, "radio", "https://a.example/12345")]
     topics = monthly_topics(frame(spark, "feed_reports", rows), topics=2)
-    found = {frozenset(words.split()) for words in column(topics, "top_words")}
+    assert column(topics.filter("topic_id = -1"), "reports") == [3]
+    found = {frozenset(words.split()) for words in column(topics, "top_words") if words}
     assert found == {frozenset(fishing), frozenset(navy)}
     shares = column(topics.filter("top_words LIKE '%trawler%'"), "share")
     assert shares == approx([0.8, 0.2], abs=0.03)
 
 
-def test_theme_shares_sum_to_one(spark, any_data_dir):
-    shares = story_topics(spark, any_data_dir).groupBy("month").agg(F.sum("share").alias("total"))
-    assert column(shares, "total") == approx([1] * shares.count())
+def test_every_kept_report_is_counted_in_its_month(spark, any_data_dir):
+    counted = story_topics(spark, any_data_dir).groupBy(F.date_format("month", "yyyyMM"))
+    kept = filter_reports(spark, any_data_dir).groupBy(F.substring("sqldate", 1, 6))
+    assert_same_rows(counted.sum("reports").collect(), kept.agg(F.sum(F.lit(1.0))).collect())
+
+
+def test_themes_cover_a_large_vocabulary_under_any_partitioning(spark):
+    words = list(map("".join, itertools.product("bcdfghjklmnpqrstvwxz", repeat=3)))
+    dice = random.Random(0)
+    slugs = ("-".join(dice.sample(words[number % 4 :: 4], 5)) for number in range(8000))
+    rows = [report(source_url=f"https://a.example/{slug}") for slug in slugs]
+    kept = frame(spark, "feed_reports", rows)
+    topics = monthly_topics(kept).collect()
+    assert sum(row.reports for row in topics if row.topic_id >= 0) == approx(8000)
+    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert_same_rows(monthly_topics(kept.repartition(5)).collect(), topics)
+
+
+def folded(spark, spellings):
+    return set(column(with_folded_names(frame(spark, "action_geo STRING", zip(spellings))), "name"))
 
 
 @pytest.mark.parametrize(
@@ -224,13 +252,13 @@ def test_theme_shares_sum_to_one(spark, any_data_dir):
         ["Second Thomas Shoal", "2nd Thomas Shoal (approx.)"],
     ],
 )
-def test_routine_variants_fold_together(spellings):
-    assert len(set(map(fold, spellings))) == 1
+def test_routine_variants_fold_together(spark, spellings):
+    assert len(folded(spark, spellings)) == 1
 
 
-def test_different_places_stay_apart():
+def test_different_places_stay_apart(spark):
     names = ["East China Sea", "South China Sea", "Reed Bank", "Reed Bank, Essex", *"礁岛?-"]
-    assert len(set(map(fold, names))) == len(names)
+    assert len(folded(spark, names)) == len(names)
 
 
 def test_slips_join_only_a_much_more_common_name_nearby(spark):
@@ -244,6 +272,20 @@ def test_slips_join_only_a_much_more_common_name_nearby(spark):
     assert_same_rows(aliases.collect(), [(slip, common, "slip", 1, 14, 5) for slip in slips])
 
 
+def test_a_filler_is_kept_for_a_distant_namesake_and_chains_reach_their_root(spark):
+    inland = {"action_lat": "54.3", "action_long": "-0.4"}
+    rows = [report(action_geo=name, **inland) for name in ("Scarborough", "Scarborough (general)")]
+    at_sea = {"Scarborough Waters": 3, "SCARBOROUGH WATERS": 1}
+    chain = {"Mischief Reef": 125, "Mischef Reef": 25, "Mischef Ref": 5, "Mschef Ref": 1}
+    rows += [report(action_geo=name) for name in Counter(at_sea | chain).elements()]
+    aliases = place_aliases(frame(spark, "feed_reports", rows))
+    assert dict(aliases.select("action_geo", "canonical_geo").collect()) == {
+        **dict.fromkeys(("Scarborough", "Scarborough (general)"), "Scarborough"),
+        **dict.fromkeys(at_sea, "Scarborough Waters"),
+        **dict.fromkeys(chain, "Mischief Reef"),
+    }
+
+
 def test_every_spelling_resolves_to_a_canonical_one(spark, any_data_dir):
     aliases = resolve_place_aliases(spark, any_data_dir).collect()
     spellings = connect(any_data_dir).sql("""

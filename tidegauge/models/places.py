@@ -2,19 +2,20 @@
 
 Spellings are resolved in two steps. First they are folded: case, accents, width, punctuation,
 common abbreviations and filler words are removed. Then a rare folded name is attached to a much
-more common one if it differs by a single slip of the keyboard and isn't located somewhere else.
+more common one if it differs by a single slip of the keyboard. Neither dropping a filler nor
+mending a slip may join names that are located apart.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import History, read_table
+from tidegauge.dataset import DataDir, History, read_table
 from tidegauge.functions.parsing import parse_number
 from tidegauge.operators.events import score_events
 from tidegauge.operators.index import build_index
@@ -43,22 +44,30 @@ SLIP_MIN_LENGTH = 8
 SLIP_RARITY = 5
 SLIP_DEGREES = 0.5
 
-_ACCENTS = re.compile(r"[\u0300-\u036f]")
-_APOSTROPHES = re.compile(r"['\u2019]")
+_ACCENT_OR_APOSTROPHE = r"[\u0300-\u036f'\u2019]"
+_SEPARATORS = r"[\p{C}\p{P}\p{S}\p{Z}]+"
+_FILLERS_AT_END = rf"(?: (?:{'|'.join(TRAILING_FILLERS)}))+\z"
 
 
-def fold(spelling: str) -> str:
-    """The form that all routine variants of a place name share."""
-    plain = _APOSTROPHES.sub("", _ACCENTS.sub("", unicodedata.normalize("NFKD", spelling)))
-    spaced = "".join(" " if unicodedata.category(sign)[0] in "CPSZ" else sign for sign in plain)
-    words = [ABBREVIATIONS.get(word, word) for word in spaced.casefold().split()]
-    while len(words) > 1 and words[-1] in TRAILING_FILLERS:
-        words.pop()
-    return " ".join(words) or spelling
+def _decomposed(spellings: pa.Array) -> pa.Array:
+    """Unicode's compatibility forms and case folding, which Spark lacks. Nulls cost nothing."""
+    given = spellings.drop_null().to_pylist()
+    plain = [unicodedata.normalize("NFKD", spelling).casefold() for spelling in given]
+    return pc.replace_with_mask(spellings, spellings.is_valid(), pa.array(plain, spellings.type))
 
 
-def _fold_all(spellings: pd.Series) -> pd.Series:
-    return spellings.map(fold)
+def with_folded_names(spellings: DataFrame) -> DataFrame:
+    """Add the `full_name` that variants of `action_geo` share, and its `name` without fillers."""
+    spelling = F.col("action_geo")
+    beyond_ascii = F.when(F.length(spelling) < F.octet_length(spelling), spelling)
+    plain = F.coalesce(F.arrow_udf(_decomposed, "STRING")(beyond_ascii), F.lower(spelling))
+    words = F.split(F.regexp_replace(plain, _ACCENT_OR_APOSTROPHE, ""), _SEPARATORS)
+    long_forms = F.map_from_arrays(F.lit(list(ABBREVIATIONS)), F.lit(list(ABBREVIATIONS.values())))
+    written_out = F.transform(words, lambda word: F.coalesce(long_forms[word], word))
+    joined = spellings.withColumn("full_name", F.trim(F.array_join(written_out, " ")))
+    full_name = F.coalesce(F.nullif("full_name", F.lit("")), spelling)
+    name = F.regexp_replace(full_name, _FILLERS_AT_END, "")
+    return joined.withColumns({"full_name": full_name, "name": name})
 
 
 def _spellings(reports: DataFrame) -> DataFrame:
@@ -76,8 +85,7 @@ def _spellings(reports: DataFrame) -> DataFrame:
         .groupBy("action_geo")
         .agg(F.sum("count").alias("reports"), F.max(position).alias("position"))
     )
-    folded = spellings.withColumn("name", F.pandas_udf(_fold_all, "string")("action_geo"))
-    return folded.withColumn("name_id", F.xxhash64("name"))
+    return with_folded_names(spellings)
 
 
 def _is_elsewhere(one: Column, other: Column) -> Column:
@@ -87,6 +95,17 @@ def _is_elsewhere(one: Column, other: Column) -> Column:
     return F.coalesce(degrees > SLIP_DEGREES, F.lit(False))
 
 
+def _without_namesakes(spellings: DataFrame) -> DataFrame:
+    """Give its filler back to a name that lies far from the plain one, and add each `name_id`."""
+    plainest = F.when(F.isnotnull("position"), F.struct(F.expr("name = full_name"), "position"))
+    compared = with_group_totals(
+        spellings, "name", {"usual": F.max(plainest)}, spread_by="action_geo"
+    )
+    is_namesake = _is_elsewhere(F.col("position"), F.col("usual.position"))
+    name = F.when(is_namesake, F.col("full_name")).otherwise(F.col("name"))
+    return compared.withColumns({"name": name, "name_id": F.xxhash64(name)}).drop("usual")
+
+
 def _slips(spellings: DataFrame) -> DataFrame:
     """The id of the `intended` name for each `name_id` that is a slip.
 
@@ -110,10 +129,21 @@ def _slips(spellings: DataFrame) -> DataFrame:
     return slips.groupBy("name_id").agg(F.max("model")["name_id"].alias("intended"))
 
 
+def _followed_to_roots(slips: DataFrame) -> DataFrame:
+    """Let a slip of a slip intend what that one does. Each step halves the length of all chains."""
+    while True:
+        slips = materialise(slips, "slips")
+        chained = slips.join(slips.toDF("intended", "further"), "intended", "left")
+        if chained.filter("further IS NOT NULL").isEmpty():
+            return slips
+        slips = chained.selectExpr("name_id", "coalesce(further, intended) AS intended")
+
+
 def place_aliases(reports: DataFrame) -> DataFrame:
     """One row per spelling, with its place's most reported spelling as `canonical_geo`."""
     spellings = materialise(_spellings(reports), "spellings")
-    placed = spellings.join(_slips(spellings), "name_id", "left").withColumn(
+    spellings = materialise(_without_namesakes(spellings), "names")
+    placed = spellings.join(_followed_to_roots(_slips(spellings)), "name_id", "left").withColumn(
         "place", F.coalesce("intended", "name_id")
     )
     preference = F.struct(F.isnotnull("intended"), -F.col("reports"), "action_geo")
@@ -148,16 +178,14 @@ def with_canonical_places(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     return respelled.withColumn("action_geo", canonical).select(*reports.columns)
 
 
-def resolve_place_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_place_aliases(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Resolve the variant spellings of each place, in the feed and the store, to a single name."""
-    feed, store = (
-        read_table(spark, data_dir, name).select("action_geo", "action_lat", "action_long")
-        for name in ("feed_reports", "event_store")
-    )
+    tables = read_table(spark, data_dir, "feed_reports"), History(spark, data_dir).reports()
+    feed, store = (table.select("action_geo", "action_lat", "action_long") for table in tables)
     return place_aliases(feed.union(store))
 
 
-def place_alias_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_alias_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the index with the one that results when each stored place has a single name."""
     history = History(spark, data_dir)
     respelled = with_canonical_places(history.reports(), place_aliases(history.reports()))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, read_table
+from tidegauge.models.passes import summed
 from tidegauge.operators.events import COUNTRY_PAIR, with_country_pair
 from tidegauge.operators.filters import is_between_countries, is_hostile
 from tidegauge.operators.index import COMPONENTS, WEIGHT_COLUMNS
@@ -22,11 +23,13 @@ ship_with_tasks(__name__)
 
 MIN_COMPONENT_RANGE = 1e-9
 
-# k-means gets stuck easily, so it is started many times on a bounded sample of the mixes.
-SEED_SAMPLE = 2000
-SEED_TRIALS = 40
+# k-means gets stuck easily, so each pass over the mixes advances many starts at once.
+TRIALS = 40
 MAX_PASSES = 100
-MIN_GAIN = 1e-4
+MIN_GAIN = 1e-3
+
+# Shares and squared distances are summed in fixed point. All pairs of three-letter codes fit.
+_UNIT = 1 << 34
 
 
 def _first_components(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,89 +76,101 @@ def pair_mixes(feed: DataFrame, min_reports: int = 20) -> DataFrame:
     return mixes.filter(F.col("reports") >= min_reports)
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None, :] - centres) ** 2).sum(axis=2)
 
 
-def _seed_trial(trial: int, sample: pd.DataFrame, clusters: int) -> pd.DataFrame:
-    """One run of k-means++ (Arthur and Vassilvitskii, 2007) on a sample of distinct mixes."""
-    sample = sample.sort_values("draw")
-    points, pairs = np.stack(sample["mix"]), sample["pairs"].to_numpy()
-    random = np.random.default_rng(trial)
-    centres, chances = points[:0], pairs
-    for _ in range(min(clusters, len(points))):
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        chances = pairs * _squared_distances(points, centres).min(axis=1)
+def _next_centres(mixes: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """One more centre per trial, drawn from all mixes in proportion to their squared distance.
 
-    best = {"cost": np.inf}
-    for _ in range(MAX_PASSES):
-        distances = _squared_distances(points, centres)
-        cost = pairs @ distances.min(axis=1)
-        members = pairs * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
-        if cost >= best["cost"] or not members.any(axis=1).all():
-            break
-        best = {"trial": trial, "cost": cost, "centres": sorted(centres.tolist())}
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return pd.DataFrame([best])
-
-
-def _seed_centres(mixes: DataFrame, clusters: int) -> list[list[float]]:
-    distinct = mixes.groupBy("mix").agg(F.count("*").alias("pairs"))
-    sample = distinct.withColumn("draw", F.xxhash64("mix")).orderBy("draw").limit(SEED_SAMPLE)
-    trials = (
-        sample.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(SEED_TRIALS))))
-        .groupBy("trial")
-        .applyInPandas(
-            lambda key, rows: _seed_trial(key[0], rows, clusters),
-            "trial INT, cost DOUBLE, centres ARRAY<ARRAY<DOUBLE>>",
-        )
+    Each mix runs a race at that speed over a length drawn from its hash, and the first one wins.
+    There is no winner once every distinct mix is a centre.
+    """
+
+    def run_races(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, lengths = _matrix(batch["mix"]), _matrix(batch["lengths"]).T
+            gaps = [_squared_distances(points, own).min(axis=1, initial=2.0) for own in centres]
+            paces = gaps * batch["pairs"].to_numpy() / lengths
+            winners = batch["mix"].take(paces.argmax(axis=1))
+            yield pa.record_batch(
+                {"trial": np.arange(len(centres)), "pace": paces.max(axis=1), "mix": winners}
+            )
+
+    draw = f"(pmod(xxhash64(mix, trial, {centres.shape[1]}), {2**52}) + 0.5D) / {2**52}"
+    lengths = F.expr(f"transform(sequence(1, {len(centres)}), trial -> -ln({draw}))")
+    races = mixes.withColumn("lengths", lengths).mapInArrow(
+        run_races, "trial BIGINT, pace DOUBLE, mix ARRAY<DOUBLE>"
     )
-    best = trials.orderBy("cost", "trial").first()
-    return best.centres if best else []
+    winners = races.filter("pace > 0").groupBy("trial").agg(F.max(F.struct("pace", "mix"))["mix"])
+    found = [mix for _, mix in sorted(winners.collect())]
+    return np.array(found)[:, None, :] if found else None
 
 
-def _distances(centres: list[list[float]]) -> Column:
-    """The array of Euclidean distances from `mix` to each centre."""
+def _cluster_sums(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per trial and centre: the number, the cost and the sum of the mixes nearest to it."""
+    shape = (*centres.shape[:2], centres.shape[2] + 2)
 
-    def distance_to(centre: Column) -> Column:
-        squares = F.zip_with("mix", centre, lambda share, mean: (share - mean) ** 2)
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    def statistics(batch: pa.RecordBatch) -> np.ndarray:
+        points, sums = _matrix(batch["mix"]), np.zeros(shape, np.int64)
+        for trial, own in enumerate(centres):
+            distances = _squared_distances(points, own)
+            values = np.column_stack([np.ones(len(points)), distances.min(axis=1), points])
+            members = distances.argmin(axis=1) == np.arange(len(own))[:, None]
+            fixed_point = np.rint(_UNIT * values).astype(np.int64)
+            sums[trial] = (members * batch["pairs"].to_numpy()) @ fixed_point
+        return sums
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>"), distance_to)
+    return summed(mixes, statistics, shape) / _UNIT
 
 
-def _assign(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
-    nearest = F.array_min("distances")
-    cluster_id = (F.array_position("distances", nearest) - 1).cast("int")
-    measured = mixes.withColumn("distances", _distances(centres))
-    return measured.withColumns({"cluster_id": cluster_id, "distance": nearest}).drop("distances")
+def _best_centres(mixes: DataFrame, clusters: int) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007) over distinct mixes, weighted by their `pairs`."""
+    centres = np.zeros((TRIALS, 0, len(ROOT_CODES)))
+    while centres.shape[1] < clusters and (drawn := _next_centres(mixes, centres)) is not None:
+        centres = np.hstack([centres, drawn])
 
+    best, least_cost, costs = centres[0], np.inf, np.full(TRIALS, np.inf)
+    for _ in range(MAX_PASSES):
+        if not centres.size:
+            break
+        sums = _cluster_sums(mixes, centres)
+        earlier_costs = costs
+        costs = np.where(sums[:, :, 0].all(axis=1), sums[:, :, 1].sum(axis=1), np.inf)
+        if costs.min() < least_cost:
+            best, least_cost = centres[costs.argmin()], costs.min()
+        improving = costs < earlier_costs * (1 - MIN_GAIN)
+        centres, costs = sums[improving, :, 2:] / sums[improving, :, :1], costs[improving]
+    return np.array(sorted(best.tolist()))
 
-def cluster_mixes(mixes: DataFrame, clusters: int = 4) -> DataFrame:
-    """Group `pair_mixes` by k-means, with each pair's `distance` from its cluster's mean mix.
 
-    The best of the seeding trials is refined over all pairs until that stops paying.
-    """
+def cluster_mixes(mixes: DataFrame, clusters: int = 4) -> DataFrame:
+    """Group `pair_mixes` by k-means, with each pair's `distance` from its cluster's mean mix."""
     mixes = materialise(mixes, "mixes")
-    means = _seed_centres(mixes, clusters)
-    mean_mix = F.array(*(F.avg(F.get("mix", at)) for at in range(len(ROOT_CODES)))).alias("mean")
-    assigned, cost = _assign(mixes, means), np.inf
-    for _ in range(MAX_PASSES):
-        trial = _assign(mixes, means)
-        summaries = trial.groupBy("cluster_id").agg(mean_mix, F.sum(F.col("distance") ** 2))
-        found = sorted(summaries.collect())
-        trial_cost = sum(cluster_cost for _, _, cluster_cost in found)
-        if len(found) < len(means) or trial_cost >= cost * (1 - MIN_GAIN):
-            break
-        assigned, cost, means = trial, trial_cost, [mean for _, mean, _ in found]
-    return assigned.withColumn("distance", F.get(_distances(means), "cluster_id")).drop("mix")
+    distinct = materialise(mixes.groupBy("mix").agg(F.count("*").alias("pairs")), "distinct-mixes")
+    centres = _best_centres(distinct, clusters)
+
+    def nearest(points: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(_matrix(points), centres).argmin(axis=1), pa.int32())
+
+    assigned = mixes.withColumn("cluster_id", F.arrow_udf(nearest, "INT")("mix"))
+    mean = F.array(*(F.avg(F.get("mix", at)) for at in range(len(ROOT_CODES))))
+    means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
+    squares = F.zip_with("mix", "mean", lambda share, usual: (share - usual) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    measured = assigned.join(F.broadcast(means), "cluster_id")
+    return measured.select(*assigned.columns, distance.alias("distance")).drop("mix")
 
 
-def learned_component_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_component_weights(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Derive component weights from each pair's data, as an alternative to the hand-set ones."""
     return principal_weights(all_pairs_index(spark, data_dir))
 
 
-def pair_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_behaviour_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group pairs of countries by their mix of events, to find relations like the watched ones."""
     return cluster_mixes(pair_mixes(read_table(spark, data_dir, "feed_reports")))

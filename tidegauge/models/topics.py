@@ -1,56 +1,151 @@
-"""The themes of the kept reports, learned from the headline words in their URLs."""
+"""The themes of the kept reports, learned from the headline words in their URLs.
+
+The model is a mixture of unigrams (Nigam, McCallum, Thrun and Mitchell, 2000), fitted by whole
+passes of expectation and maximisation over all headlines. Words are hashed into a fixed number of
+features, so every word takes part while the model stays small enough to broadcast.
+"""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
-from tidegauge.frames import empty_frame
+from tidegauge.dataset import DataDir, read_table
 from tidegauge.functions.dates import month_of
 from tidegauge.functions.parsing import parse_day
 from tidegauge.functions.text import distinct_words, is_article_url, url_path
+from tidegauge.models.passes import summed
 from tidegauge.operators.filters import keep_reports
-from tidegauge.runtime import materialise
+from tidegauge.operators.skew import top_rows
+from tidegauge.runtime import materialise, ship_with_tasks
 from tidegauge.settings import DEFAULT_FILTERS, FilterSettings
 
-TOPIC_SCHEMA = "month DATE, topic_id INT, top_words STRING, reports DOUBLE, share DOUBLE"
+ship_with_tasks(__name__)
 
-VOCABULARY_SIZE = 5000
-MIN_HEADLINES_PER_WORD = 3
+NO_THEME = -1
 WORDS_SHOWN = 8
 
-# Online LDA learns from one mini-batch of about this many headlines per step.
-MINI_BATCH = 4000
-TRAINING_STEPS = 20
+FEATURES = 1 << 17
 
-_ESCAPE_OR_EXTENSION = r"%[0-9a-f]{2}|\.[a-z]{2,5}\z"
+# A word says something about a theme if it recurs, but not if most headlines have it.
+MIN_HEADLINES_PER_WORD = 3
+MAX_HEADLINE_SHARE = 0.5
 
+# The fit gets stuck easily, so each pass advances several starts at once.
+TRIALS = 8
+MAX_PASSES = 30
+MIN_GAIN = 1e-3
 
-def _headlines(kept: DataFrame) -> DataFrame:
-    """The `count` of reports per event month and headline, the `words` of a URL's last segment."""
-    url = F.col("source_url")
-    articles = kept.groupBy("sqldate", url).count().filter(is_article_url(url))
-    segment = F.substring_index(F.rtrim(url_path(url), F.lit("/")), "/", -1)
-    text = F.regexp_replace(F.lower(segment), _ESCAPE_OR_EXTENSION, " ")
-    words = F.sort_array(distinct_words(text, 3)).alias("words")
-    by_headline = articles.groupBy(month_of(parse_day(F.col("sqldate"))), words)
-    return by_headline.agg(F.sum("count").alias("count")).sortWithinPartitions("month", "words")
+_SMOOTHING = 0.1
+_UNIT = 1 << 16
+_ESCAPE_OR_EXTENSION = r"%[0-9a-f]{2}|\.[a-z]{2,5}\z"
 
 
-def _vocabulary(headlines: DataFrame, filters: FilterSettings) -> list[str]:
-    """The most common words, less stop words and those of the keywords, which only say where."""
+def _headlines(kept: DataFrame, filters: FilterSettings) -> DataFrame:
+    """The `count` of reports per event month and headline, the `words` of a URL's last segment.
+
+    Stop words are left out, and so are those of the keywords, which only say where.
+    """
     ignored = StopWordsRemover.loadDefaultStopWords("english")
     ignored += re.findall("[a-z]+", " ".join(filters.keywords).lower())
-    counts = headlines.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.filter(F.col("count") >= MIN_HEADLINES_PER_WORD)
-    leading = common.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE + len(ignored))
-    return [word for word, _ in leading if word not in ignored][:VOCABULARY_SIZE]
+    url = F.col("source_url")
+    segment = F.substring_index(F.rtrim(url_path(url), F.lit("/")), "/", -1)
+    text = F.regexp_replace(F.lower(segment), _ESCAPE_OR_EXTENSION, " ")
+    found = distinct_words(F.when(is_article_url(url), text).otherwise(""), 3)
+    words = F.sort_array(F.array_except(found, F.split(F.lit(" ".join(ignored)), " ")))
+    articles = kept.groupBy("sqldate", url).count()
+    by_headline = articles.groupBy(month_of(parse_day(F.col("sqldate"))), words.alias("words"))
+    features = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(FEATURES)))
+    return by_headline.agg(F.sum("count").alias("count")).withColumn("features", features)
+
+
+def _telling_features(headlines: DataFrame) -> np.ndarray:
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        features = batch["features"].flatten().to_numpy()
+        return np.append(np.bincount(features, minlength=FEATURES), len(batch))
+
+    counts, total = np.split(summed(headlines.select("features"), count, (FEATURES + 1,)), [-1])
+    is_telling = (counts >= MIN_HEADLINES_PER_WORD) & (counts <= MAX_HEADLINE_SHARE * total)
+    return np.flatnonzero(is_telling)
+
+
+def _occurrences(lists: pa.Array, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The headline and the model row of each telling feature, and of each headline's prior."""
+    features, everyone = lists.flatten().to_numpy(), np.arange(len(lists))
+    known = np.isin(features, telling)
+    owners = np.repeat(everyone, lists.value_lengths().to_numpy())[known]
+    rows = np.searchsorted(telling, features[known])
+    return np.append(owners, everyone), np.append(rows, np.full(len(lists), len(telling)))
+
+
+def _log_chances(counts: np.ndarray) -> np.ndarray:
+    """From counts by row, trial and theme to the model. The last row is that of the priors."""
+    words, priors = counts[:-1] + _SMOOTHING, counts[-1:] + _SMOOTHING
+    chances = words / words.sum(axis=0), priors / priors.sum(axis=2, keepdims=True)
+    return np.log(np.vstack(chances))
+
+
+def _expect(
+    model: np.ndarray, owners: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each headline's parts by trial and theme, and its log likelihood by trial."""
+    joint = np.zeros((owners[-1] + 1, *model.shape[1:]))
+    np.add.at(joint, owners, model[rows])
+    likelihood = np.logaddexp.reduce(joint, axis=2, keepdims=True)
+    return np.exp(joint - likelihood), likelihood
+
+
+def _pass(headlines: DataFrame, telling: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The expected counts under a model, and a last row with each trial's log likelihood."""
+    shared = headlines.sparkSession.sparkContext.broadcast((telling, model))
+    shape = (len(model) + 1, *model.shape[1:])
+
+    def statistics(batch: pa.RecordBatch) -> np.ndarray:
+        owners, rows = _occurrences(batch["features"], shared.value[0])
+        expected = _expect(shared.value[1], owners, rows)
+        parts, likelihood = (np.rint(_UNIT * values).astype(np.int64) for values in expected)
+        counts = np.zeros(shape, np.int64)
+        np.add.at(counts, rows, parts[owners])
+        counts[-1] = likelihood.sum(axis=0)
+        return counts
+
+    counts = summed(headlines.select("features"), statistics, shape) / _UNIT
+    shared.destroy()
+    return counts
+
+
+def _fit(headlines: DataFrame, telling: np.ndarray, topics: int, seed: int) -> np.ndarray:
+    """The model of the trial that explains the headlines best."""
+    counts = np.random.default_rng(seed).exponential(size=(len(telling) + 1, TRIALS, topics))
+    counts[-1], likelihood = 1, np.full(TRIALS, -np.inf)
+    for _ in range(MAX_PASSES):
+        found = _pass(headlines, telling, _log_chances(counts))
+        counts, gain, likelihood = found[:-1], found[-1, :, 0] - likelihood, found[-1, :, 0]
+        if (gain <= MIN_GAIN * np.abs(likelihood)).all():
+            break
+    return _log_chances(counts)[:, [likelihood.argmax()]]
+
+
+def _top_words(mixed: DataFrame, topics: int) -> DataFrame:
+    """Each theme's most common words, among those that belong to it more than to any other."""
+    weights = F.array(*(F.sum(F.round(F.col("parts")[at] * _UNIT)) for at in range(topics)))
+    words = mixed.select(F.explode("words").alias("word"), "parts").groupBy("word")
+    homes = words.agg(weights.alias("weights")).selectExpr(
+        "word",
+        "array_max(weights) AS weight",
+        "int(array_position(weights, array_max(weights)) - 1) AS topic_id",
+        "aggregate(weights, 0D, (total, weight) -> total + weight) AS total",
+    )
+    typical = homes.filter(F.col("weight") > F.col("total") * min(0.9, 0.25 + 1 / topics))
+    order = [F.desc("weight"), "word"]
+    leading = top_rows(typical, ["topic_id"], order, WORDS_SHOWN, amount=F.lit(1), spread_by="word")
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "word")))["word"]
+    return leading.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("top_words"))
 
 
 def monthly_topics(
@@ -59,45 +154,33 @@ def monthly_topics(
     """Per event month and theme: the theme's leading words, its reports and their share.
 
     A headline that many reports repeat counts once per month in learning, so that one big story
-    can't take a theme for itself. Its reports are then divided among its themes. Reports without
-    any headline word are left out.
+    can't take a theme for itself. Its reports are then divided among its themes. Reports without a
+    telling word are counted under the `topic_id` -1, so each month adds up to all its reports.
     """
-    headlines = materialise(_headlines(kept), "headlines")
-    vocabulary = _vocabulary(headlines, filters)
-    if not vocabulary:
-        return empty_frame(kept.sparkSession, TOPIC_SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(headlines)
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=min(1.0, MINI_BATCH / headlines.count()),
-        learningOffset=1.0,
-        docConcentration=[0.1],
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    leading = (-model.topicsMatrix().toArray().T).argsort(axis=1)[:, :WORDS_SHOWN]
-    labels = [" ".join(vocabulary[word] for word in words) for words in leading]
-
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "part")
+    headlines = materialise(_headlines(kept, filters), "headlines")
+    telling = _telling_features(headlines)
+    model = kept.sparkSession.sparkContext.broadcast(_fit(headlines, telling, topics, seed))
+
+    def parts_of(features: pa.Array) -> pa.Array:
+        owners, rows = _occurrences(features, telling)
+        parts = _expect(model.value, owners, rows)[0].ravel()
+        bounds = np.arange(len(features) + 1, dtype=np.int32) * topics
+        return pa.ListArray.from_arrays(bounds, parts, mask=pa.array(np.bincount(owners) == 1))
+
+    mixed = headlines.withColumn("parts", F.arrow_udf(parts_of, "ARRAY<DOUBLE>")("features"))
+    mixed = materialise(mixed.drop("features"), "themes")
     monthly = (
-        model.transform(documents)
-        .select("month", "count", mixture)
+        mixed.select("month", "count", F.posexplode_outer("parts").alias("topic_id", "part"))
+        .fillna({"topic_id": NO_THEME, "part": 1.0})
         .groupBy("month", "topic_id")
         .agg(F.sum(F.col("count") * F.col("part")).alias("reports"))
+        .join(F.broadcast(_top_words(mixed, topics)), "topic_id", "left")
     )
     share = F.col("reports") / F.sum("reports").over(Window.partitionBy("month"))
-    return monthly.filter("reports > 0").select(
-        "month",
-        "topic_id",
-        F.get(F.lit(labels), "topic_id").alias("top_words"),
-        "reports",
-        share.alias("share"),
-    )
+    shown = monthly.filter("reports > 0")
+    return shown.select("month", "topic_id", "top_words", "reports", share.alias("share"))
 
 
-def story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def story_topics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Discover the themes of the kept reports and follow each theme's monthly share."""
     return monthly_topics(keep_reports(read_table(spark, data_dir, "feed_reports")))
