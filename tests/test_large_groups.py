@@ -123,3 +123,24 @@ def test_neighbours_in_crowds_at_the_pole_and_on_the_date_line(
     }
     expected = [(at, len(found), min(found), sum(found)) for at, found in near.items() if found]
     assert_same_rows(count_neighbours(events(spark, rows)).collect(), expected)
+
+
+def test_one_crowded_spot_among_many_sparse_ones_is_refined_and_spread(spark, skewed, monkeypatch):
+    dice, tasks, meet = random.Random(0), [], neighbours._meet
+
+    def watched(*arguments):
+        met = meet(*arguments)
+        tasks.append([size for _, size in met.groupBy(F.spark_partition_id()).count().collect()])
+        return met
+
+    monkeypatch.setattr(neighbours, "_meet", watched)
+    monkeypatch.setattr(skew, "MAX_LARGE_GROUPS", 100)
+    crowd = [(dice.gauss(10, 1e-4), dice.gauss(114, 1e-4)) for _ in range(1000)]
+    sparse = [(lat, long) for lat in range(-60, 0) for long in range(50)]
+    rows = [
+        stored(action_geo=str(at), num_mentions=1, action_lat=repr(lat), action_long=repr(long))
+        for at, (lat, long) in enumerate(crowd + sparse)
+    ]
+    expected = [(at, 999, 2 if at == 1 else 1, 999) for at in range(1, 1001)]
+    assert_same_rows(count_neighbours(events(spark, rows)).collect(), expected)
+    assert sum(map(sum, tasks)) < 5 * len(rows) and max(tasks[0]) < sum(tasks[0]) / 5

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.analysis.hotspots import with_position
-from tidegauge.dataset import History
-from tidegauge.runtime import materialise
+from tidegauge.dataset import DataDir, History
+from tidegauge.operators.skew import with_lookup
+from tidegauge.runtime import Scratch, materialise
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -27,13 +29,13 @@ EARTH_RADIUS_KM = 6371.0
 BLOCK_SIDE = 256.0
 CELL_SIDES = (8.0, 1.0, 1 / 8, 1 / 64)
 
-# Cells are refined until this many more comparisons per cell met would finish the job.
+# A cell of at most so many events is opened into single events, and a larger one into finer cells.
 DIRECT_COMPARISONS = 16
 
 _KIND = ("a1_country", "a2_country", "root_code")
 _AXES = ("x", "y", "z")
 _PROBE = ("event_id", "num_mentions", *_AXES)
-_AREA = (*_KIND, "day", "area")
+_AREA = (*_KIND, "day", "area_side", "area")
 
 # More than the number of the finest cells across the Earth, and a cube of it fits in 64 bits.
 _CUBES_PER_AXIS = 2**20
@@ -41,7 +43,7 @@ _CUBES_PER_AXIS = 2**20
 
 def _in_space(events: DataFrame) -> DataFrame:
     lat, long = F.radians("lat"), F.radians("long")
-    return with_position(events).select(
+    return with_position(events.dropna(subset=list(_KIND))).select(
         "event_id",
         "num_mentions",
         *_KIND,
@@ -56,16 +58,21 @@ def _cube_number(x: Column, y: Column, z: Column) -> Column:
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
 
 
-def _cube(side: float) -> Column:
+def _cube(side: Column | float) -> Column:
     """The number of the cube with this side that an event lies in."""
     return _cube_number(*(F.floor(F.col(axis) / side) for axis in _AXES))
 
 
+def _in_area(points: DataFrame, side: Column) -> DataFrame:
+    return points.withColumn("area_side", side).withColumn("area", _cube(F.col("area_side")))
+
+
 def _cells(points: DataFrame, side: float, area_side: float) -> DataFrame:
     """Totals and bounding box of each cell, with the larger cube (`area`) that it lies in."""
-    located = points.withColumns({"area": _cube(area_side), "cell": _cube(side)})
+    located = _in_area(points, F.lit(area_side)).withColumn("cell", _cube(side))
     return located.groupBy(*_AREA, "cell").agg(
         F.col("day").alias("cell_day"),
+        F.lit(side).alias("cell_side"),
         F.count("*").alias("members"),
         F.sum("num_mentions").alias("mentions"),
         F.min("event_id").alias("lowest_id"),
@@ -74,12 +81,13 @@ def _cells(points: DataFrame, side: float, area_side: float) -> DataFrame:
     )
 
 
-def _single_events(points: DataFrame, area_side: float) -> DataFrame:
-    """Each event as a cell of its own."""
-    return points.withColumn("area", _cube(area_side)).selectExpr(
+def _single_events(points: DataFrame) -> DataFrame:
+    """Each event as a cell of its own, within the cell of every size that it lies in."""
+    return _in_area(points, F.explode(F.lit(list(CELL_SIDES)))).selectExpr(
         *_AREA,
         "area AS cell",
         "day AS cell_day",
+        "0D AS cell_side",
         "1 AS members",
         "num_mentions AS mentions",
         "event_id AS lowest_id",
@@ -112,50 +120,46 @@ def _meet(probes: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     wholly = in_range("greatest({0} - low_{0}, high_{0} - {0})")
     # The event that has a cell's lowest id must look inside to find the next lowest.
     shows_first_neighbour = F.expr("lowest_id <> event_id OR members = 1")
-    met = probes.join(cells, list(_AREA)).filter(partly)
-    inside_cell = met.withColumns({"day": F.col("cell_day"), "area": F.col("cell")})
+    probes, cells = (side.withColumn("key", F.struct(*_AREA)) for side in (probes, cells))
+    met = with_lookup(probes, cells.drop(*_AREA), "key", spread_by="event_id").filter(partly)
+    inside_cell = met.withColumns(
+        {"day": F.col("cell_day"), "area_side": F.col("cell_side"), "area": F.col("cell")}
+    )
     settled = (wholly & shows_first_neighbour).alias("settled")
     return inside_cell.select(*_PROBE, *_AREA, "members", "mentions", "lowest_id", settled)
 
 
-def _is_crowded(met: DataFrame) -> bool:
-    """Whether opening the unsettled cells event by event would multiply the rows too much."""
-    comparisons = F.when(F.col("settled"), 0).otherwise(F.col("members"))
-    return bool(met.agg(F.avg(comparisons) > DIRECT_COMPARISONS).first()[0])
+def _cells_in_range(points: DataFrame, reach: float, max_days: int, scratch: Scratch) -> DataFrame:
+    """Each event with cells that hold, between them, exactly the events in its range."""
+    meetings = []
+    is_crowded = F.col("members") > DIRECT_COMPARISONS
+    is_refined = ~F.col("settled") & is_crowded & (F.col("area_side") > CELL_SIDES[-1])
+    probes = _in_area(points, F.lit(BLOCK_SIDE))
+    for area_side, side in pairwise((BLOCK_SIDE, *CELL_SIDES)):
+        cells = _cells(points, side, area_side)
+        if area_side == BLOCK_SIDE:
+            cells = _to_blocks_in_reach(cells, reach, max_days)
+        meetings.append(scratch.write(_meet(probes, cells, reach)))
+        probes = meetings[-1].filter(is_refined).select(*_PROBE, *_AREA)
+    met = reduce(DataFrame.union, meetings)
+    opened = met.filter(~F.col("settled") & ~is_refined).select(*_PROBE, *_AREA)
+    return met.filter("settled").union(_meet(opened, _single_events(points), reach))
 
 
 def count_neighbours(events: DataFrame, max_km: float = 25.0, max_days: int = 1) -> DataFrame:
     """For each event that has neighbours: their number, their lowest id and their mentions."""
     reach = 2 * EARTH_RADIUS_KM * math.sin(max_km / EARTH_RADIUS_KM / 2)
-    points = materialise(_in_space(events), "points")
-
-    found = []
-    probes, area_side = points.withColumn("area", _cube(BLOCK_SIDE)), BLOCK_SIDE
-    for side in CELL_SIDES:
-        cells = _cells(points, side, area_side)
-        if area_side == BLOCK_SIDE:
-            cells = _to_blocks_in_reach(cells, reach, max_days)
-        met = materialise(_meet(probes, cells, reach), "cells-met")
-        found.append(met.filter("settled"))
-        probes, area_side = met.filter("NOT settled").select(*_PROBE, *_AREA), side
-        if not _is_crowded(met):
-            break
-    found.append(_meet(probes, _single_events(points, area_side), reach))
-
-    # Every event has met itself exactly once.
-    other_id = F.nullif("lowest_id", "event_id")
-    totals = (
-        reduce(DataFrame.union, found)
-        .groupBy("event_id")
-        .agg(
+    with Scratch(events.sparkSession, "neighbours") as scratch:
+        found = _cells_in_range(scratch.write(_in_space(events)), reach, max_days, scratch)
+        # Every event has met itself exactly once.
+        totals = found.groupBy("event_id").agg(
             (F.sum("members") - 1).alias("neighbours"),
-            F.min(other_id).alias("first_neighbour"),
+            F.min(F.nullif("lowest_id", "event_id")).alias("first_neighbour"),
             (F.sum("mentions") - F.max("num_mentions")).alias("neighbour_mentions"),
         )
-    )
-    return totals.filter("neighbours > 0")
+        return materialise(totals.filter("neighbours > 0"), "neighbours")
 
 
-def nearby_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearby_duplicate_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find events that exact merging keeps apart although they could be one incident."""
     return count_neighbours(History(spark, data_dir).events())
