@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -17,6 +18,7 @@ from tidegauge.analysis.timeseries import best_segments, index_changepoints
 from tidegauge.analysis.uncertainty import bootstrap_bands, index_confidence_bands
 from tidegauge.dataset import History
 from tidegauge.definitions import sql_definition
+from tidegauge.quality import syndication
 from tidegauge.quality.coverage import approx_distinct_coverage, distinct_coverage
 from tidegauge.quality.feed import approx_mention_quantiles
 from tidegauge.quality.syndication import (
@@ -141,10 +143,10 @@ def test_mention_quantiles_are_close_in_rank(spark, any_data_dir):
             assert min(abs(rank - quantile * count) for rank in ranks) <= 0.005 * count + 1
 
 
-def test_syndicated_pairs_are_exact_and_nearly_complete(spark, any_data_dir):
+def test_syndicated_pairs_are_exact_and_complete(spark, any_data_dir):
     exact = set(connect(any_data_dir).sql(sql_definition("exact_syndicated_outlets")).fetchall())
     found = [tuple(row) for row in syndicated_outlets(spark, any_data_dir).collect()]
-    assert len(found) == len(set(found) & exact) >= 0.95 * len(exact)
+    assert sorted(found) == sorted(exact)
 
 
 def feed_of_outlets(spark, places_by_outlet):
@@ -163,7 +165,7 @@ def test_pairs_right_on_the_threshold_are_found(spark, shared):
         for side in "ab" if item < shared else "ab"[item % 2]:
             outlets[f"{side}{pair}"].append((pair, item))
     found = similar_outlets(feed_of_outlets(spark, outlets)).collect()
-    assert len(found) >= 194
+    assert len(found) == 200
     assert {(row.shared_items, row.similarity) for row in found} == {(shared, 0.5)}
 
 
@@ -171,3 +173,29 @@ def test_one_story_that_everyone_carries_pairs_nobody(spark):
     outlets = {name: ["big story", *((name, own) for own in range(4))] for name in range(2000)}
     items = carried_items(feed_of_outlets(spark, outlets))
     assert candidate_pairs(items, threshold=0.5, min_items=5).isEmpty()
+
+
+def test_outlets_that_share_wire_stories_never_meet(spark, monkeypatch):
+    meetings, look_up = [], syndication.with_lookup
+
+    def counting(rows, table, key, **options):
+        met = look_up(rows, table, key, **options)
+        meetings.append(met.count())
+        return met
+
+    monkeypatch.setattr(syndication, "with_lookup", counting)
+    own_or_wire = "if(id % 30 < 10, id % 30, id + 100) AS item"
+    items = spark.range(60_000).selectExpr("string(id div 30) AS outlet", own_or_wire)
+    assert candidate_pairs(items, threshold=0.5, min_items=5).isEmpty()
+    assert sum(meetings) <= 60_000
+
+
+def test_crowded_outlets_give_exactly_the_pairs_of_brute_force(spark):
+    dice = random.Random(0)
+    outlets = {f"o{n:03d}": set(dice.sample(range(24), dice.randint(3, 16))) for n in range(120)}
+    expected = [
+        (f"{a}.example", f"{b}.example", len(one & other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in itertools.combinations(outlets.items(), 2)
+        if min(len(one), len(other)) >= 5 and 2 * len(one & other) >= len(one | other)
+    ]
+    assert_same_rows(similar_outlets(feed_of_outlets(spark, outlets)).collect(), expected)

@@ -1,33 +1,29 @@
-"""Outlets that carry largely the same news, found by MinHash and then checked exactly.
+"""Outlets that carry largely the same news, found by an exact set-similarity join.
 
-A big story is carried by thousands of outlets, so pairing the outlets of each item is out of the
-question. Outlets meet only where a whole band of their signatures agrees, which takes overall
-similarity rather than one shared item.
+A wire story is carried by thousands of outlets, so pairing the outlets of each item is out of the
+question. But two similar outlets share so much that they must also share some of their rarer items
+(Bayardo, Ma and Srikant, 2007). Outlets therefore meet only in those, and the few pairs that meet
+often enough are then compared in full.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, read_table
 from tidegauge.frames import computed_once
 from tidegauge.functions.text import outlet_of
-from tidegauge.operators.skew import with_lookup
-from tidegauge.runtime import materialise
-
-HASHES_PER_BAND = 3
-
-# The chance of missing a pair that lies exactly on the threshold. It falls fast above it.
-MISS_CHANCE = 0.005
+from tidegauge.operators.skew import with_group_totals, with_lookup
+from tidegauge.runtime import Scratch, materialise
 
-# Bands are aggregated in blocks, each narrow enough for Spark to compile into one loop.
-_BANDS_PER_BLOCK = 8
+# Only this part of the common items that could be skipped is. A pair must then meet in several
+# items rather than one, which chance seldom brings about.
+SKIPPED_PART = 0.9
 
-# The low bits of each hash are replaced by those of its item, so a minimum tells where it is from.
-_ITEM_BITS = 0xFFFF
+# Items are ordered in classes of like frequency, so that no outlet's items are sorted in one task.
+_CLASSES_PER_FREQUENCY = 64
+_ROUNDING = 1e-9
 
 
 def carried_items(feed: DataFrame) -> DataFrame:
@@ -37,70 +33,74 @@ def carried_items(feed: DataFrame) -> DataFrame:
     return carried.selectExpr("outlet", "struct(sqldate, action_geo) AS item")
 
 
-def _bucket(band: int) -> Column:
-    """An aggregate: the hash of a band's minima, or null if one item supplied them all.
-
-    Such a band would only say that the outlet carries that item, as thousands of others may.
-    """
-    minima = [
-        f"min((xxhash64({seed}, draw) & ~{_ITEM_BITS}) | (draw & {_ITEM_BITS}))"
-        for seed in range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
-    ]
-    origins = ", ".join(f"{minimum} & {_ITEM_BITS}" for minimum in minima)
-    bucket = f"xxhash64({', '.join(minima)})"
-    return F.expr(f"if(least({origins}) < greatest({origins}), {bucket}, NULL)")
-
-
-def _buckets(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """One row per outlet and band, with its `bucket` and the outlet's number of items."""
-    band_differs = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
-    blocks = math.ceil(math.log(MISS_CHANCE, band_differs) / _BANDS_PER_BLOCK)
-    hashed = computed_once(items, item_hash=F.xxhash64("item"))
-    signatures = (
-        hashed.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
-        .withColumn("draw", F.xxhash64("block", "item_hash"))
-        .groupBy("outlet", "block")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*map(_bucket, range(_BANDS_PER_BLOCK))).alias("buckets"),
-        )
+def _in_rare_first_order(items: DataFrame, min_items: int, scratch: Scratch) -> DataFrame:
+    """The shared items of eligible outlets, with the outlet's `size` and the `rest` from there."""
+    hashed = items.select("outlet", F.xxhash64("item").alias("item"))
+    counted = with_group_totals(hashed, "item", {"carriers": F.count("*")}, spread_by="outlet")
+    commonness = F.ceil(4 * F.log2("carriers")) * _CLASSES_PER_FREQUENCY
+    rank = commonness + F.pmod("item", F.lit(_CLASSES_PER_FREQUENCY))
+    ranked = scratch.write(counted.withColumn("rank", rank))
+    outlet = Window.partitionBy("outlet")
+    classes = ranked.groupBy("outlet", "rank").count()
+    classes = classes.select(
+        F.struct("outlet", "rank").alias("class"),
+        F.sum("count").over(outlet).alias("size"),
+        F.sum("count").over(outlet.orderBy(F.desc("rank"))).alias("rest"),
     )
-    eligible = signatures.filter(F.col("size") >= min_items)
-    return eligible.select(F.explode_outer("buckets").alias("bucket"), "outlet", "size").dropna()
+    shared = ranked.filter("carriers > 1").withColumn("class", F.struct("outlet", "rank"))
+    placed = with_lookup(shared, classes, "class", spread_by="item")
+    eligible = placed.filter(F.col("size") >= min_items)
+    return scratch.write(eligible.select("item", "outlet", "size", "rest"))
 
 
 def candidate_pairs(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
-    """The pairs of outlets that share a bucket and are close enough in size, with their sizes."""
-    buckets = _buckets(items, threshold, min_items)
-    sizes_allow_it = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-    # A shuffle join lets both sides share one computation of the signatures.
-    met = buckets.toDF("bucket", "outlet_a", "size_a").join(
-        buckets.toDF("bucket", "outlet_b", "size_b").hint("merge"), "bucket"
-    )
-    return met.filter("outlet_a < outlet_b").filter(sizes_allow_it).drop("bucket").distinct()
+    """The pairs of outlets that share enough rare items to be similar, with their sizes."""
+    overlap_share = threshold / (1 + threshold)
+    skipped = {"a": SKIPPED_PART * threshold, "b": SKIPPED_PART * 2 * overlap_share}
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    with Scratch(items.sparkSession, "outlets") as scratch:
+        ordered = _in_rare_first_order(items, min_items, scratch)
+        larger, smaller = (
+            ordered.filter(F.col("rest") > share * F.col("size"))
+            .drop("rest")
+            .toDF("item", f"outlet_{side}", f"size_{side}")
+            for side, share in skipped.items()
+        )
+        unseen = F.greatest(skipped["a"] * size_a, skipped["b"] * size_b)
+        needed = F.ceil(overlap_share * (size_a + size_b) - _ROUNDING)
+        pairs = (
+            with_lookup(larger, smaller, "item", spread_by="outlet_a")
+            .filter("size_b < size_a OR size_b = size_a AND outlet_b < outlet_a")
+            .filter(size_b >= threshold * size_a - _ROUNDING)
+            .groupBy("outlet_a", "outlet_b", "size_a", "size_b")
+            .count()
+            .filter(F.col("count") + unseen >= needed)
+        )
+        return materialise(pairs.drop("count"), "candidates")
 
 
 def similar_outlets(feed: DataFrame, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
-    """Pairs of outlets whose items have a Jaccard similarity of at least `threshold`.
-
-    A pair is missed with a chance of about `MISS_CHANCE` at most. The figures returned are exact.
-    """
+    """All pairs of outlets whose items have a Jaccard similarity of at least `threshold`."""
     items = materialise(carried_items(feed), "items")
-    pair = ["outlet_a", "outlet_b", "size_a", "size_b"]
-    candidates = candidate_pairs(items, threshold, min_items)
-    members = candidates.withColumn("outlet", F.explode(F.array("outlet_a", "outlet_b")))
+    pair = ["outlet_a", "outlet_b", "sizes"]
+    members = candidate_pairs(items, threshold, min_items).selectExpr(
+        "least(outlet_a, outlet_b) AS outlet_a",
+        "greatest(outlet_a, outlet_b) AS outlet_b",
+        "size_a + size_b AS sizes",
+        "explode(array(outlet_a, outlet_b)) AS outlet",
+    )
     shared = (
-        with_lookup(items, materialise(members, "candidates"), "outlet", spread_by="item")
+        with_lookup(items, members, "outlet", spread_by="item")
         .dropna(subset=pair)
         .groupBy(*pair, "item")
         .agg((F.count("*") == 2).alias("in_both"))
         .groupBy(*pair)
         .agg(F.count_if("in_both").alias("shared_items"))
-        .withColumn("similarity", F.expr("shared_items / (size_a + size_b - shared_items)"))
+        .withColumn("similarity", F.expr("shared_items / (sizes - shared_items)"))
     )
-    return shared.filter(F.col("similarity") >= threshold).drop("size_a", "size_b")
+    return shared.filter(F.col("similarity") >= threshold).drop("sizes")
 
 
-def syndicated_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def syndicated_outlets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find pairs of outlets that carry largely the same news and so inflate report counts."""
     return similar_outlets(read_table(spark, data_dir, "feed_reports"))
