@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tidegauge.catalog import QUERIES
-from tidegauge.runtime import work_folder
+from tidegauge.runtime import Scratch, work_folder
+from tidegauge.sources.folders import Folder
 
 
 @pytest.fixture
@@ -36,6 +37,11 @@ def test_a_line_is_split_once_and_without_python(plan_of):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_raw_lines_are_not_shuffled(plan_of):
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan_of("scan_feed_lines"))
+    assert "line_id#" in shuffled and not re.search(r"\bline#", shuffled)
+
+
 def test_monthly_rates_read_no_urls_or_coordinates(plan_of):
     read = " ".join(re.findall(r"ReadSchema: (.*)", plan_of("monthly_rates")))
     assert "goldstein" in read and not re.search("source_url|action_lat", read)
@@ -71,6 +77,17 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_tables_go_when_released_or_when_the_block_ends(spark, tmp_path):
+    with Scratch(spark, "trial") as scratch:
+        early, late = scratch.write(spark.range(1)), scratch.write(spark.range(2))
+        files = [Folder(spark, table.inputFiles()[0]) for table in (early, late)]
+        scratch.release(early)
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

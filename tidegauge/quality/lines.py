@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.dataset import read_table
+from tidegauge.dataset import DataDir, job_folder, read_table
 from tidegauge.functions.parsing import parse_day, parse_number
-from tidegauge.runtime import work_folder
 from tidegauge.schemas import FEED_FIELD_COUNT
 from tidegauge.sources.lines import PARSED_LINE_COLUMNS, is_blank, line_file_day, with_report_fields
 
@@ -40,9 +39,10 @@ def sort_out_lines(lines: DataFrame, path: str) -> SortedLines:
     """Write each distinct line once, to the `clean` or the `quarantined` partition of `path`.
 
     Clean lines are stored parsed. Faulty ones also keep their text and file name, with a `reason`.
-    One pass writes both, so no line can end up in both or in neither.
+    One pass writes both, so no line can end up in both or in neither. Copies are dropped after
+    parsing, so the text of clean lines is never shuffled.
     """
-    parsed = with_report_fields(lines.distinct()).withColumn("file_date", line_file_day())
+    parsed = with_report_fields(lines).withColumn("file_date", line_file_day())
     is_faulty = F.isnotnull("reason")
     judged = parsed.withColumn("reason", _fault()).select(
         *PARSED_LINE_COLUMNS,
@@ -50,7 +50,7 @@ def sort_out_lines(lines: DataFrame, path: str) -> SortedLines:
         *(F.when(is_faulty, F.col(name)).alias(name) for name in ("file_name", "line")),
         F.when(is_faulty, "quarantined").otherwise("clean").alias("verdict"),
     )
-    judged.write.partitionBy("verdict").parquet(path)
+    judged.distinct().write.partitionBy("verdict").parquet(path)
     written = lines.sparkSession.read.schema(judged.schema).parquet(path)
     clean, faulty = written.filter("verdict = 'clean'"), written.filter("verdict = 'quarantined'")
     return SortedLines(
@@ -58,7 +58,7 @@ def sort_out_lines(lines: DataFrame, path: str) -> SortedLines:
     )
 
 
-def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_feed_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set aside the lines that the lenient scan would drop, pad or misread, with a reason."""
     lines = read_table(spark, data_dir, "feed_lines")
-    return sort_out_lines(lines, f"{work_folder(spark, 'quarantine')}/lines").quarantined
+    return sort_out_lines(lines, f"{job_folder(spark, data_dir, 'quarantine')}/lines").quarantined
