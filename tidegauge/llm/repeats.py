@@ -59,6 +59,10 @@ from tidegauge.runtime import Scratch, materialise
 
 MIN_BYTES = 100
 
+# An anchor's share of a window. Longer anchors make more stretches and leave less text to sort.
+# The result is the same either way.
+ANCHOR_SHARE = 0.6
+
 WINDOWS_PER_CHUNK = 1 << 15
 SORTED_BLOCK_BYTES = 1 << 20
 
@@ -91,7 +95,7 @@ def _anchor_places(hashes: np.ndarray, choices: int) -> np.ndarray:
 
 def _stretches(texts: Texts, min_bytes: int) -> Iterator[np.ndarray]:
     """Chunk by chunk, each stretch's anchor, content hash, first window and number of windows."""
-    anchor_bytes = max(min_bytes * 8 // 25, 1)
+    anchor_bytes = int(ANCHOR_SHARE * min_bytes)
     overhang = np.minimum(np.diff(texts.bounds), min_bytes - 1)
     is_window = np.ones(len(texts.data), bool)
     is_window[expand_ranges(texts.bounds[1:] - overhang, overhang)] = False
