@@ -8,6 +8,7 @@ has for one range of keys, or the other way round. Parcels are grouped by `targe
 from __future__ import annotations
 
 import math
+import random
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -91,9 +92,10 @@ def scatter(sender: int, targets: np.ndarray, *columns: np.ndarray) -> list[Parc
     return [(target, sender, load) for target, load in zip(targets[firsts].tolist(), payloads)]
 
 
-def note_to_self(block: int, *columns: np.ndarray) -> Parcel:
-    """A request that `answered` returns as it is, ahead of the block's answers."""
-    return -1 - block, block, pack(*columns)
+def with_note(block: int, requests: list[Parcel], *columns: np.ndarray) -> pa.Table:
+    """A block's requests, and a note that `answered` returns as it is, ahead of the answers."""
+    carrier = random.Random(block).choice(requests)[0] if requests else block
+    return parcel_table([(carrier, -1 - block, pack(*columns)), *requests])
 
 
 def parcel_table(parcels: Iterable[Parcel]) -> pa.Table:
@@ -135,8 +137,10 @@ def answered(requests: DataFrame, answer: Callable[[int, list[bytes]], list[byte
     """Have each range `answer` all its requests at once, and address the answers to the senders."""
 
     def respond(target: int, senders: list[int], payloads: list[bytes]) -> pa.Table:
-        replies = payloads if target < 0 else answer(target, payloads)
-        return parcel_table((to, max(target, -1), reply) for to, reply in zip(senders, replies))
+        noted = sum(sender < 0 for sender in senders)
+        notes = [(-1 - sender, -1, note) for sender, note in zip(senders[:noted], payloads)]
+        replies = zip(senders[noted:], answer(target, payloads[noted:]) if senders[noted:] else [])
+        return parcel_table([*notes, *((sender, target, reply) for sender, reply in replies)])
 
     return per_target([requests], respond)
 

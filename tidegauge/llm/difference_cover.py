@@ -27,7 +27,6 @@ from tidegauge.llm.blocks import (
     LARGE_ROWS,
     OWN,
     answered,
-    note_to_self,
     pack,
     pack_each,
     parcel_table,
@@ -37,6 +36,7 @@ from tidegauge.llm.blocks import (
     scatter,
     unpack,
     unpack_all,
+    with_note,
 )
 from tidegauge.runtime import Scratch
 
@@ -201,8 +201,8 @@ def _global_ranks(blocks: DataFrame, sort: _Sort) -> DataFrame:
         holder[ranks] = np.arange(len(ranks))
         held = np.flatnonzero(holder >= 0)
         distinct = (key[holder[held]] for key in keys)
-        note = note_to_self(block, np.cumsum(holder >= 0)[ranks] - 1)
-        return parcel_table([note, *scatter(block, np.searchsorted(cuts, held), *distinct)])
+        requests = scatter(block, np.searchsorted(cuts, held), *distinct)
+        return with_note(block, requests, np.cumsum(holder >= 0)[ranks] - 1)
 
     def answer(number: int, payloads: list[bytes]) -> list[bytes]:
         keys, bounds = unpack_all(payloads)

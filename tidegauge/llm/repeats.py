@@ -39,7 +39,6 @@ from tidegauge.llm.blocks import (
     Parcel,
     answered,
     block_rows,
-    note_to_self,
     pack,
     pack_each,
     parcel_table,
@@ -50,6 +49,7 @@ from tidegauge.llm.blocks import (
     text_blocks,
     total_size,
     unpack_all,
+    with_note,
 )
 from tidegauge.llm.counting import range_of
 from tidegauge.llm.difference_cover import Columns, map_suffix_array
@@ -126,8 +126,8 @@ def _send_stretches(block: int, payload: bytes, min_bytes: int, ranges: int) ->
     keys = np.where(is_shared, contents, anchors).view(np.uint64)
     order = lexical_order(keys)
     load = (column[order] for column in (keys, contents, starts, counts, is_shared))
-    note = note_to_self(block, *copies, np.ones(copies.shape[1], bool))
-    return parcel_table([note, *scatter(block, range_of(keys[order], ranges), *load)])
+    requests = scatter(block, range_of(keys[order], ranges), *load)
+    return with_note(block, requests, *copies, np.ones(copies.shape[1], bool))
 
 
 def _judge_stretches(_: int, payloads: list[bytes]) -> list[bytes]:
