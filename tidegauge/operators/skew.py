@@ -16,12 +16,15 @@ SLICES = 1024
 
 # Only this many groups are treated as large, which bounds their broadcast. Any other group then
 # holds less than one in `MAX_LARGE_GROUPS` of the rows and is handled whole.
-LARGE_GROUP_ROWS = 50_000
+LARGE_GROUP_ROWS = 500
 MAX_LARGE_GROUPS = 4096
 
+# A lookup copies the table's rows to every slice, so it makes no slices smaller than this.
+_LOOKUP_SLICE_ROWS = 50
 
-def _slice_of(spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(SLICES))
+
+def _slice_of(spread_by: str, slices: Column | int = SLICES) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(slices))
 
 
 def _large_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -56,9 +59,11 @@ def with_lookup(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str)
 
     `rows` is read twice.
     """
-    large, is_large = _large_groups(rows, key), F.isnotnull("large_size")
-    own_slice = F.when(is_large | F.isnull(key), _slice_of(spread_by)).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_large, SLICES - 1).otherwise(0)))
+    large = _large_groups(rows, key)
+    needed = F.ceil(F.coalesce("large_size", F.lit(1)) / _LOOKUP_SLICE_ROWS)
+    slices = F.least(needed, F.lit(SLICES))
+    own_slice = _slice_of(spread_by, F.when(F.isnull(key), SLICES).otherwise(slices))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     sliced = rows.join(large, key, "left").withColumn("slice", own_slice)
     copies = table.join(large, key, "left").withColumn("slice", every_slice)
     return sliced.join(copies, [key, "slice"], "left").drop("large_size", "slice")
