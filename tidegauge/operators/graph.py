@@ -1,7 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 Each pass merges every node into the neighbour with the lowest hash. That removes a constant share
-of the nodes whatever the graph's shape, so even a long chain takes logarithmically many passes.
+of the nodes whatever the graph's shape, so even a long chain takes logarithmically many passes. The
+first pass goes by the ids themselves, so a star around its lowest id is done at once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ _PASSES_PER_PLAN = 4
 def _choose_hosts(edges: DataFrame, seed: int) -> DataFrame:
     """Both directions of every edge, with the `host` that its first node merges into."""
     directed = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    own_draw, neighbour_draw = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
+    own_draw, neighbour_draw = (
+        F.xxhash64(F.lit(seed), name) if seed else F.col(name) for name in ("node", "neighbour")
+    )
     candidate = F.when(neighbour_draw < own_draw, F.col("neighbour")).otherwise(F.col("node"))
     host = F.min_by(candidate, F.least(own_draw, neighbour_draw))
     return with_group_totals(directed, "node", {"host": host}, spread_by="neighbour")
