@@ -4,8 +4,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import folded_words
-from tidegauge.llm.arrays import dense_ranks, lexical_order, merge_ranges
-from tidegauge.llm.blocks import pack, unpack
+from tidegauge.llm.arrays import bounds_of, dense_ranks, lexical_order, merge_ranges
+from tidegauge.llm.blocks import pack, pack_each, unpack, unpack_all
 from tidegauge.llm.words import folded_word_hashes, slices_of
 
 NUMBERS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3)
@@ -35,6 +35,15 @@ def test_columns_survive_packing(columns):
     assert [column.tolist() for column in unpack(payload)] == columns
 
 
+@given(st.lists(st.lists(st.tuples(NUMBERS, NUMBERS)), min_size=1))
+def test_segments_survive_packing_together_or_one_by_one(segments):
+    parts = [np.array(rows, np.int64).reshape(-1, 2).T for rows in segments]
+    columns, bounds = np.hstack(parts), bounds_of(list(map(len, segments)))
+    for payloads in (pack_each(bounds, *columns), [pack(*part) for part in parts]):
+        assert all(map(np.array_equal, unpack_all(payloads), (columns, bounds)))
+        assert all(map(np.array_equal, map(unpack, payloads), parts))
+
+
 @given(st.lists(st.text("aaaAéÉ\0 \n\x0b\x1c", max_size=40), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     column = pa.array([b"skipped", *map(str.encode, texts)])[1:]

@@ -3,13 +3,14 @@
 An operator that handles one value per word or byte of a corpus would spend most of its time and
 disk on Spark's per-row overhead. Here a row is a *parcel*: all the values that one block of texts
 has for one range of keys, or the other way round. Parcels are grouped by `target` like any rows.
+The larger a corpus is, the more ranges it has and the smaller its parcels are. All of a task's
+parcels are packed and unpacked at once, so at worst they cost what rows of single values would.
 """
 
 from __future__ import annotations
 
 import math
 import random
-import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.arrays import bounds_of
+from tidegauge.llm.arrays import bounds_of, expand_ranges
 from tidegauge.llm.words import slices_of
 
 Parcel = tuple[int, int, bytes]
@@ -40,22 +41,29 @@ LARGE_ROWS = {
 }
 
 _BLOCKS_PER_TASK = 1 << 12
-_HEADER = "<qB"
+
+# A column starts with one number: its length times 16, plus the bytes that each value takes.
+_HEADER_BYTES = 8
+
 _ARROW_PARCEL = pa.struct({"target": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
 
 
+def _planes(column: np.ndarray) -> np.ndarray:
+    """A column's first bytes, its second bytes and so on, as far as any value needs them."""
+    values = column.astype("<u8")
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return values.view(np.uint8).reshape(-1, 8).T[:width]
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Integer columns of any lengths as bytes. Payloads can be concatenated.
 
-    A column's first bytes are stored together, then its second bytes and so on, as far as they are
-    needed. Spark's shuffle codec then compresses sorted and small values well.
+    Stored plane by plane, sorted and small values compress well under Spark's shuffle codec.
     """
     parts = []
-    for column in columns:
-        values = column.astype("<u8")
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        planes = values.view(np.uint8).reshape(-1, 8).T[:width]
-        parts += struct.pack(_HEADER, len(values), width), planes.tobytes()
+    for planes in map(_planes, columns):
+        width, length = planes.shape
+        parts += (16 * length + width).to_bytes(_HEADER_BYTES, "little"), planes.tobytes()
     return b"".join(parts)
 
 
@@ -63,8 +71,8 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     """The columns of a payload, as signed 64-bit integers."""
     columns, at = [], 0
     while at < len(payload):
-        length, width = struct.unpack_from(_HEADER, payload, at)
-        at += struct.calcsize(_HEADER)
+        length, width = divmod(int.from_bytes(payload[at : at + _HEADER_BYTES], "little"), 16)
+        at += _HEADER_BYTES
         values = np.zeros((length, 8), np.uint8)
         for plane in range(width):
             values[:, plane] = np.frombuffer(payload, np.uint8, length, at)
@@ -73,16 +81,40 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     return columns
 
 
-def unpack_all(payloads: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of several payloads end to end, and each payload's bounds in them."""
-    parts = [unpack(payload) for payload in payloads]
-    bounds = bounds_of([len(part[0]) for part in parts])
-    return [np.concatenate(column) for column in zip(*parts)], bounds
+def pack_each(bounds: np.ndarray, *columns: np.ndarray) -> list[bytes]:
+    """One payload for each segment of columns of one length."""
+    lengths, planes_of = np.diff(bounds), list(map(_planes, columns))
+    edges = bounds_of(lengths * sum(map(len, planes_of)) + _HEADER_BYTES * len(columns))
+    data, headers = np.empty(edges[-1], np.uint8), edges[:-1, None] + np.arange(_HEADER_BYTES)
+    places, strides = expand_ranges(edges[:-1], lengths), np.repeat(lengths, lengths)
+    for planes in planes_of:
+        data[headers] = (16 * lengths + len(planes)).astype("<u8")[:, None].view(np.uint8)
+        headers += _HEADER_BYTES + lengths[:, None] * len(planes)
+        places += _HEADER_BYTES
+        for plane in planes:
+            data[places] = plane
+            places += strides
+    whole = data.tobytes()
+    return [whole[low:high] for low, high in pairwise(edges.tolist())]
 
 
-def pack_each(bounds: np.ndarray, *columns: np.ndarray) -> list[bytes]:
-    """One payload for each segment of the columns."""
-    return [pack(*(column[low:high] for column in columns)) for low, high in pairwise(bounds)]
+def unpack_all(payloads: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of such payloads end to end, and each payload's bounds in them."""
+    data, columns = np.frombuffer(b"".join(payloads), np.uint8), []
+    at = bounds_of(list(map(len, payloads)))[:-1]
+    while at[0] < len(payloads[0]):
+        headers = data[at[:, None] + np.arange(_HEADER_BYTES)].view("<i8").ravel()
+        lengths, widths = np.divmod(headers, 16)
+        places, strides = expand_ranges(at + _HEADER_BYTES, lengths), np.repeat(lengths, lengths)
+        values = np.zeros((len(places), 8), np.uint8)
+        for plane in range(widths.max()):
+            values[:, plane] = data.take(places, mode="clip")
+            if plane >= widths.min():
+                values[:, plane] *= np.repeat(widths > plane, lengths)
+            places += strides
+        columns.append(values.view("<i8").ravel())
+        at += _HEADER_BYTES + lengths * widths
+    return columns, bounds_of(lengths)
 
 
 def scatter(sender: int, targets: np.ndarray, *columns: np.ndarray) -> list[Parcel]:
