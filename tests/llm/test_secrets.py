@@ -18,7 +18,7 @@ FRAGMENTS = [
 
 def pattern_spans(text):
     found = [
-        *((m.start(2), 0, m.end(2), 6) for m in re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE)),
+        *((m.start(2), 0, m.end(2), 6) for m in re.finditer(f"(?ai){ASSIGN}", text)),
         *((m.start(), 1, m.end(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.start(), 2, m.end(), 24) for m in re.finditer("[0-9a-f]+", text)),
     ]

@@ -28,7 +28,7 @@ def test_dealing_in_bulk_equals_dealing_one_by_one(counts, shards):
 def test_the_query_reaches_the_loads_of_the_plain_schedule(spark, data_dir):
     texts = {doc_id: text.encode() for doc_id, text in given_rows(data_dir)}
     assigned = sharding.balanced_shards(spark, data_dir).collect()
-    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(n, len(text) + 8, zlib.crc32(text), "bytes") for n, text in texts.items()]
     assert_same_rows((row[:4] for row in assigned), expected)
     assert_gapless(assigned)
     groups, loads = Counter(), Counter()

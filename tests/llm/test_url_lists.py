@@ -31,7 +31,8 @@ def verdicts(spark, captures, entries):
 
 def test_every_capture_meets_the_entries_of_its_own_time(spark):
     dice, rules = random.Random(0), [host + path for host in HOSTS for path in PATHS]
-    entries = [(dice.choice(rules), dice.choice(ACTIONS), dice.randint(-70, 70)) for _ in range(200)]
+    hours = dice.choices(range(-70, 70), k=200)
+    entries = [(dice.choice(rules), dice.choice(ACTIONS), hour) for hour in hours]
     captures = [(dice.choice(rules), dice.randint(-100, 100)) for _ in range(2000)]
 
     def verdict(url, hour):

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,10 @@ def _rank_by_merging(
     return ranks
 
 
+def _wanted_positions(read: Callable[[Columns], Columns], columns: Columns) -> np.ndarray:
+    return np.flatnonzero(read(columns)[1])
+
+
 def _triple_sort(level: _Level) -> _Sort:
     read = level.read
     return _Sort(
@@ -146,7 +151,7 @@ def _direct_sort(level: _Level) -> _Sort:
         tie_breaker = np.full(len(positions), block % 65_521)
         return [*_symbols_at(read(columns)[0], positions, depth), tie_breaker]
 
-    return _Sort(lambda columns: np.flatnonzero(read(columns)[1]), keys, _rank_by_keys, level.wanted)
+    return _Sort(partial(_wanted_positions, read), keys, _rank_by_keys, level.wanted)
 
 
 def _merge(level: _Level) -> _Sort:
@@ -161,10 +166,7 @@ def _merge(level: _Level) -> _Sort:
         near, far = ranks[positions + (residue == 0)], ranks[positions + 1 + (residue != 1)]
         return [residue, head, second, near, far]
 
-    def positions(columns: Columns) -> np.ndarray:
-        return np.flatnonzero(read(columns)[1])
-
-    return _Sort(positions, keys, _rank_by_merging, level.wanted)
+    return _Sort(partial(_wanted_positions, read), keys, _rank_by_merging, level.wanted)
 
 
 def _splitters(blocks: DataFrame, sort: _Sort) -> Columns:

@@ -219,7 +219,7 @@ def _remove(_: int, __: list[int], payloads: list[bytes], min_bytes: int) -> pa.
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_bytes`, the maximal `removed` spans and what's `kept`.
+    """One row per row of `docs`: `doc_id`, `n_bytes`, the `removed` spans and the bytes `kept`.
 
     Texts are UTF-8 bytes, and a cut may fall inside a character; `make_valid_utf8` mends that.
     Earlier means a smaller `doc_id`, or an earlier start in the same text. Null ids come last, and

@@ -21,7 +21,8 @@ ACTIONS = ("remove", "allow", "block")
 # The captures that one rule covers on one day are dealt over so many tasks.
 SLICES = 256
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_URL = _SCHEME_AND_USER + r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -129,7 +130,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         intervals = scratch.write(validity_intervals(entries))
         probes = scratch.write(_listed_rules(rows.drop("row").distinct(), intervals))
         decisive = F.max_by("entry", F.shiftleft(F.col("height").cast("long"), 32) + F.col("depth"))
-        verdicts = _active_entries(probes, intervals).groupBy("capture").agg(decisive.alias("entry"))
+        active = _active_entries(probes, intervals)
+        verdicts = active.groupBy("capture").agg(decisive.alias("entry"))
         verdicts = materialise(verdicts.select("capture", "entry.*"), "verdicts")
     rows = rows.select("row", "capture", F.monotonically_increasing_id().alias("serial"))
     judged = with_lookup(rows, verdicts, "capture", spread_by="serial")
