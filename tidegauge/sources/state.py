@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.frames import empty_frame
+from tidegauge.functions.dates import on_days
+from tidegauge.operators.calendar import list_days
 from tidegauge.operators.events import event_month, score_events
 from tidegauge.operators.ledger import LEDGER_SCHEMA, OK
 from tidegauge.operators.totals import TOTALS_SCHEMA, monthly_totals
@@ -130,7 +132,7 @@ class StateFolder:
 
         An entry takes the place of any earlier one for its day.
         """
-        others = self.ledger().join(F.broadcast(entries), "file_date", "left_anti")
+        others = self.ledger().filter(~on_days("file_date", list_days(entries)))
         with self._saves.next() as number:
             ledger = others.unionByName(_conform(entries, SAVED_LEDGER_SCHEMA, number))
             self._write(number, reports.withColumn("event_month", event_month()), ledger)
