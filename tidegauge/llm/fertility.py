@@ -25,8 +25,9 @@ from tidegauge.llm.arrays import (
     segment_sums,
     tally,
 )
-from tidegauge.llm.documents import SLICE_BYTES, read_corpus_table, with_text_measures
+from tidegauge.llm.documents import read_corpus_table, with_text_measures
 from tidegauge.llm.vocabularies import (
+    ID_LISTS,
     WordCache,
     built_per_worker,
     decoded,
@@ -34,15 +35,7 @@ from tidegauge.llm.vocabularies import (
     load_tiktoken,
     vocabulary_path,
 )
-from tidegauge.llm.words import (
-    Texts,
-    Words,
-    as_texts,
-    find_words,
-    hash_ngrams,
-    hash_spans,
-    slices_of,
-)
+from tidegauge.llm.words import Texts, Words, as_texts, find_words, hash_ngrams, hash_spans
 from tidegauge.operators.skew import with_lookup
 from tidegauge.runtime import materialise
 
@@ -110,21 +103,20 @@ def _repeated_words(texts: Texts, words: Words) -> np.ndarray:
     return segment_sums(is_covered, words.bounds)
 
 
-def _base_counts(column: pa.Array) -> np.ndarray:
-    """One row for each of `_COUNTS`."""
+def _base_counts(column: pa.Array) -> list[np.ndarray]:
+    """One array for each of `_COUNTS`."""
     texts = as_texts(column)
     words = find_words(texts)
     word_bytes = segment_sums(words.ends - words.starts, words.bounds)
     trailing_bytes = _per_text(np.flatnonzero(texts.data >> 6 == 0b10), texts.bounds)
     is_symbol = np.any([texts.data == symbol for symbol in SYMBOLS], axis=0)
-    counts = [
+    return [
         np.diff(words.bounds),
         word_bytes - trailing_bytes,
         _per_text(np.flatnonzero(is_symbol), texts.bounds),
         _duplicate_lines(texts, words),
         _repeated_words(texts, words),
     ]
-    return np.stack(counts)
 
 
 def _entropies(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -154,13 +146,12 @@ def _measurer(ranks: bytes, piece_model: bytes) -> Callable[[pa.Array], dict[str
     is_byte = np.array([pieces.is_byte(piece) for piece in range(len(pieces))])
     main_script = _script_finder()
     cache = WordCache(
-        lambda words: [encoding.encode_ordinary(f" {word}") for word in words],
-        lambda words: pieces.encode(words, num_threads=1),
+        lambda words: pa.array([encoding.encode_ordinary(f" {word}") for word in words], ID_LISTS),
+        lambda words: pa.array(pieces.encode(words, num_threads=1), ID_LISTS),
     )
 
     def measure(texts: pa.Array) -> dict[str, object]:
-        parts = [_base_counts(texts[part]) for part in slices_of(texts, SLICE_BYTES // 2)]
-        counts = dict(zip(_COUNTS, np.hstack(parts)))
+        counts = dict(zip(_COUNTS, _base_counts(texts)))
         (token_ids, token_bounds), (piece_ids, piece_bounds) = cache.encode(texts)
         n_tokens, n_pieces = np.diff(token_bounds), np.maximum(np.diff(piece_bounds), 1)
         return counts | {
@@ -191,7 +182,7 @@ def measure_texts(docs: DataFrame, settings: QualitySettings = QualitySettings()
     )
     fields = [f"{name} BIGINT" for name in (*_COUNTS, "n_tokens")]
     schema = ", ".join([*fields, "script STRING", *(f"{name} DOUBLE" for name in _RATES)])
-    measured = with_text_measures(docs, lambda texts: measurer()(texts), schema, 3 * SLICE_BYTES)
+    measured = with_text_measures(docs, lambda texts: measurer()(texts), schema)
     reachable = F.log2(F.least(F.greatest("n_tokens", F.lit(2)), F.lit(_ENTROPY_PLATEAU)))
     return measured.withColumn("relative_entropy", F.col("token_entropy") / reachable)
 

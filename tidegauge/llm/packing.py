@@ -12,11 +12,12 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import bounds_of, expand_ranges
-from tidegauge.llm.documents import boxed, read_corpus_table, text_bytes, unboxed
+from tidegauge.llm.documents import SLICE_BYTES, boxed, read_corpus_table, text_bytes, unboxed
 from tidegauge.llm.numbering import with_row_numbers
 from tidegauge.llm.vocabularies import (
     WordCache,
@@ -30,25 +31,32 @@ from tidegauge.runtime import Scratch
 
 CAPACITY = 2048
 
-_SLICE_BYTES = 1 << 23
 _SPACING_PROBE = " It's  a\tprobe,\n\nof 12 34 spaces . "
 _SLOT_COLUMNS = ("length", "first_row", "rows", "per_sequence", "first_sequence", "first_offset")
 
 
-def _text_encoder(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def text_encoder(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Encode word by word if the tokenizer drops white space, since the ids are then the same."""
     tokenizer = load_tokenizer(content)
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def encode(text: str) -> tokenizers.Encoding:
+        return tokenizer.encode(text, add_special_tokens=False)
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(encode([text])[0], np.uint32) for text in decoded(texts)]
+        ids = [np.array(encode(text).ids, np.uint32) for text in decoded(texts)]
         return np.concatenate(ids), bounds_of([len(of_text) for of_text in ids])
 
-    if encode([_SPACING_PROBE])[0] != list(chain(*encode(_SPACING_PROBE.split()))):
+    def encode_words(words: list[str]) -> pa.Array:
+        # One call for all words takes half the time of one call for each.
+        encoding = encode(" ".join(words))
+        spaces = bounds_of([len(word) + 1 for word in words]) - 1
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], spaces)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, np.uint32))
+
+    word_by_word = chain.from_iterable(encode(word).ids for word in _SPACING_PROBE.split())
+    if encode(_SPACING_PROBE).ids != list(word_by_word):
         return encode_whole
-    cache = WordCache(encode)
+    cache = WordCache(encode_words)
     return lambda texts: cache.encode(texts)[0]
 
 
@@ -62,7 +70,7 @@ def cut_into_pieces(
     integers). A null or empty text gives one piece with the end id. A repeated row gives its
     pieces again, and a null `doc_id` is carried along. Other columns are ignored.
     """
-    encoder = built_per_worker(docs.sparkSession, _text_encoder, tokenizer)
+    encoder = built_per_worker(docs.sparkSession, text_encoder, tokenizer)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = encoder()(batch["text"])
@@ -84,7 +92,7 @@ def cut_into_pieces(
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (cut(batch[part]) for part in slices_of(batch["text"], _SLICE_BYTES))
+            yield from (cut(batch[part]) for part in slices_of(batch["text"], SLICE_BYTES))
 
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
         cut_all, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
@@ -174,15 +182,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def build_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of the pieces in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts")).withColumn("ids", ids)
+    return sequences.selectExpr(
+        "sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"
     )
 
 

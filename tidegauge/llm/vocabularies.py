@@ -10,21 +10,28 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
+from tidegauge.llm.arrays import dense_ranks
+from tidegauge.llm.words import as_texts, find_words, hash_spans
+
 Built = TypeVar("Built")
-Encoder = Callable[[list[str]], list[list[int]]]
+
+# From words to the list of each word's ids.
+Encoder = Callable[[list[str]], pa.Array]
+ID_LISTS = pa.list_(pa.uint32())
 
 # How the public byte-level vocabularies split a text before merging.
 BYTE_BPE_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-CACHED_WORD_BYTES = 1 << 24
+CACHE_SLOTS = 1 << 22
+CACHED_ID_BYTES = 1 << 25
+_WORDS_PER_CALL = 256
 
 
 def vocabulary_path(name: str) -> str:
@@ -79,34 +86,38 @@ class WordCache:
     """Encodes texts word by word under one or more vocabularies, and remembers the words.
 
     Running text repeats its words so much that this is several times faster than encoding it
-    whole. Words beyond the first `CACHED_WORD_BYTES` are encoded once per batch.
+    whole. Words are known by their 64-bit hashes. One that finds its slot taken, or the cache full,
+    is encoded again in the next batch.
     """
 
     def __init__(self, *encoders: Encoder) -> None:
         self._encoders = encoders
-        self._words = pa.array([b""], pa.binary())
-        self._ids = [pa.array([[]], pa.list_(pa.uint32())) for _ in encoders]
+        self._slots = np.zeros(CACHE_SLOTS, np.int32)
+        self._hashes = np.zeros(1, np.uint64)
+        self._ids = [pa.array([[]], ID_LISTS) for _ in encoders]
 
-    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each vocabulary, the ids of all texts end to end, and each text's bounds in them."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, split.values.view(pa.binary())]).dictionary_encode()
-        unknown = decoded(coded.dictionary[known:])
-        sizes = pc.binary_length(coded.dictionary).to_numpy()
-        remembered = int(np.searchsorted(np.cumsum(sizes), CACHED_WORD_BYTES, "right"))
-        self._words = coded.dictionary[:remembered]
-
-        results = []
-        for number, encode in enumerate(self._encoders):
-            cached = self._ids[number]
-            of_words = pa.concat_arrays([cached, *self._encoded(encode, unknown, cached.type)])
-            self._ids[number] = of_words[:remembered]
-            ids = of_words.take(coded.indices[known:])
-            bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
-            results.append((ids.values.to_numpy(), bounds.astype(np.int64)))
-        return results
-
-    @staticmethod
-    def _encoded(encode: Encoder, words: list[str], kind: pa.DataType) -> list[pa.Array]:
-        return [pa.array(encode(words[at : at + 512]), kind) for at in range(0, len(words), 512)]
+        texts = as_texts(column)
+        starts, ends, bounds = find_words(texts)
+        hashes = hash_spans(texts.data, starts, ends)
+        slots = (hashes & (len(self._slots) - 1)).view(np.int64)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(self._hashes[entries] != hashes)
+        ranks, firsts = dense_ranks(hashes[missed])
+        entries[missed], new = len(self._hashes) + ranks, missed[firsts]
+
+        data, spans = texts.data.tobytes(), zip(starts[new].tolist(), ends[new].tolist())
+        words = [data[start:end].decode(errors="replace") for start, end in spans]
+        calls = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
+        extended = [
+            pa.concat_arrays([known, *map(encode, calls)])
+            for known, encode in zip(self._ids, self._encoders)
+        ]
+        if extended[0].nbytes <= CACHED_ID_BYTES:
+            self._ids, self._hashes = extended, np.append(self._hashes, hashes[new])
+            housed = new[self._slots[slots[new]] == 0]
+            self._slots[slots[housed]] = entries[housed]
+
+        found = (ids.take(entries) for ids in extended)
+        return [(np.asarray(ids.values), np.int64(ids.offsets.take(bounds))) for ids in found]
