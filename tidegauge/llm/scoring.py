@@ -12,9 +12,9 @@ broadcast up to a bound. Probes for the rest are shuffled to them, with the same
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,7 @@ from tidegauge.runtime import Scratch, materialise
 
 MAX_LEVEL = 63
 
+_EMPTY_SEGMENT = bytes(8)
 _SEGMENTS = f"{PARCELS}, size BIGINT, tokens BIGINT, vocabulary BIGINT, mass DOUBLE"
 _SCORES = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
@@ -75,7 +76,8 @@ class ModelSettings:
 
     @property
     def probes(self) -> int:
-        return max(1, int(self.bits_per_entry * math.log(2)))
+        """The best number of 64-bit words per entry, with two of the entry's bits in each."""
+        return max(1, int(self.bits_per_entry * math.log(2) / 2))
 
 
 class _Ngrams:
@@ -100,43 +102,43 @@ class _Ngrams:
         return (self.places > 0) & np.repeat(~held_out, self.lengths)
 
 
-def _bit_numbers(entries: np.ndarray, probe: int, bits: np.ndarray | int) -> np.ndarray:
-    """Where a probe looks in a segment of so many bits, by double hashing."""
-    drawn = (entries + (entries << 32) * np.uint64(probe)) >> 32
-    return (drawn * bits >> 32).view(np.int64)
-
-
-def _entries(hashes: np.ndarray, level: int) -> np.ndarray:
-    return mix(hashes + np.uint64(level * int(GOLDEN) % 2**64))
+def _entry_bits(
+    hashes: np.ndarray, level: int, words: np.ndarray | int, probes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each probe of the hashes at a level: which of a segment's `words`, and which bits."""
+    drawn, one = mix(hashes + np.uint64(level)), np.uint64(1)
+    for _ in range(probes):
+        drawn *= GOLDEN
+        bits = one << (drawn >> 26 & 63) | one << (drawn >> 20 & 63)
+        yield ((drawn >> 32) * words >> 32).view(np.int64), bits
 
 
 def build_segment(hashes: np.ndarray, levels: np.ndarray, settings: ModelSettings) -> np.ndarray:
     """The bytes of a Bloom filter that holds each hash at the levels from 1 to its own."""
-    bits = np.zeros(64 * (8 + int(levels.sum()) * settings.bits_per_entry // 64), bool)
+    words = np.zeros(8 + int(levels.sum()) * settings.bits_per_entry // 64, "<u8")
     for level in range(1, levels.max(initial=0) + 1):
         hashes, levels = hashes[levels >= level], levels[levels >= level]
-        entries = _entries(hashes, level)
-        for probe in range(settings.probes):
-            bits[_bit_numbers(entries, probe, len(bits))] = True
-    return np.packbits(bits, bitorder="little")
+        for places, bits in _entry_bits(hashes, level, len(words), settings.probes):
+            np.bitwise_or.at(words, places, bits)
+    return words.view(np.uint8)
 
 
 def probe_levels(
     data: np.ndarray, bounds: np.ndarray, homes: np.ndarray, hashes: np.ndarray, probes: int
 ) -> np.ndarray:
-    """The level of each hash in its home segment, which is `data[bounds[home]:bounds[home + 1]]`."""
+    """The level of each hash in its home segment, `data[bounds[home]:bounds[home + 1]]`."""
+    words, firsts, sizes = data.view("<u8"), bounds // 8, np.diff(bounds).astype(np.uint64) // 8
     levels, rows = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
-    for level in count(1):
-        if not len(rows) or level > MAX_LEVEL:
-            return levels
-        entries, firsts = _entries(hashes[rows], level), bounds[homes[rows]]
-        bits = (8 * np.diff(bounds)).astype(np.uint64)[homes[rows]]
-        is_member = np.ones(len(rows), np.uint8)
-        for probe in range(probes):
-            numbers = _bit_numbers(entries, probe, bits)
-            is_member &= data[firsts + (numbers >> 3)] >> (numbers.astype(np.uint8) & 7)
-        rows = rows[is_member == 1]
+    for level in range(1, MAX_LEVEL + 1):
+        own = homes[rows]
+        starts, missing = firsts[own], np.zeros(len(rows), np.uint64)
+        for places, bits in _entry_bits(hashes[rows], level, sizes[own], probes):
+            missing |= bits & ~words.take(starts + places)
+        rows = rows[missing == 0]
+        if not len(rows):
+            break
         levels[rows] = level
+    return levels
 
 
 def _estimated_counts(levels: np.ndarray) -> np.ndarray:
@@ -162,9 +164,11 @@ def _learn_segment(
     return pa.Table.from_pylist([segment])
 
 
-def _leading_segments(segments: DataFrame, ranges: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_segments(
+    segments: DataFrame, ranges: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
     """As many segments as fit into `limit` bytes, end to end, and their bounds."""
-    sizes = np.ones(ranges, np.int64)
+    sizes = np.full(ranges, len(_EMPTY_SEGMENT))
     listed = segments.select("target", "size").toArrow()
     sizes[listed["target"].to_numpy()] = listed["size"].to_numpy()
     bounds = bounds_of(sizes)
@@ -181,7 +185,7 @@ def _answer_probes(
 ) -> pa.Table:
     """Levels for the blocks that asked. They sort after the token counts sent to a block."""
     if senders[0] != OWN:
-        senders, payloads = [OWN, *senders], [bytes(1), *payloads]
+        senders, payloads = [OWN, *senders], [_EMPTY_SEGMENT, *payloads]
     data, ((hashes, _), bounds) = np.frombuffer(payloads[0], np.uint8), unpack_all(payloads[1:])
     homes = np.zeros(len(hashes), np.int64)
     levels = probe_levels(data, bounds_of([len(data)]), homes, hashes.view(np.uint64), probes)
