@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
@@ -14,10 +15,11 @@ from tokenizers import Tokenizer
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, given_rows, odd_rows, with_clashing_columns
 from tidegauge.llm import packing, vocabularies
+from tidegauge.llm.encoding import text_encoder
 from tidegauge.llm.vocabularies import vocabulary_path
 
 WORD_PIECES = vocabulary_path("word_bpe_49k.json")
-TRICKY = [" ", "\n", "'s", "<|endoftext|>", "́", "̈́", "ཱི", "İ", "Σ", " ", "e"]
+TRICKY = ["'s", "<|endoftext|>", *" \n.,'eİΣ\xa0\u0301\u0344\u0f73"]
 
 
 def expected_pieces(rows, path, capacity):
@@ -45,7 +47,7 @@ def sequence_sizes(placed, capacity):
 
 @pytest.fixture(scope="module")
 def encoders():
-    return packing.text_encoder(Path(WORD_PIECES).read_bytes()), Tokenizer.from_file(WORD_PIECES)
+    return text_encoder(Path(WORD_PIECES).read_bytes()), Tokenizer.from_file(WORD_PIECES)
 
 
 @settings(deadline=None, max_examples=500)
@@ -57,6 +59,16 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_plain_words_of_all_simple_letters_get_the_same_ids(encoders):
+    (by_word, tokenizer), dice = encoders, random.Random(0)
+    letters = list(filter(str.isalpha, map(chr, range(0x600))))
+    marks = string.punctuation
+    words = (dice.choices(letters, k=4) + dice.choices(marks, k=2) for _ in range(20_000))
+    text = " ".join("".join(word[dice.randrange(5) : dice.randrange(4, 7)]) for word in words)
+    ids, _ = by_word(pa.array([text.encode()]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("limit", ["CACHE_SLOTS", "CACHED_ID_BYTES"])
 def test_a_full_word_cache_still_encodes_everything(monkeypatch, limit):
     monkeypatch.setattr(vocabularies, limit, 2)

@@ -7,59 +7,27 @@ its rank among the pieces of its length.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import accumulate, chain
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import bounds_of, expand_ranges
 from tidegauge.llm.documents import SLICE_BYTES, boxed, read_corpus_table, text_bytes, unboxed
+from tidegauge.llm.encoding import text_encoder
 from tidegauge.llm.numbering import with_row_numbers
-from tidegauge.llm.vocabularies import (
-    WordCache,
-    built_per_worker,
-    decoded,
-    load_tokenizer,
-    vocabulary_path,
-)
+from tidegauge.llm.vocabularies import built_per_worker, vocabulary_path
 from tidegauge.llm.words import slices_of
 from tidegauge.runtime import Scratch
 
 CAPACITY = 2048
 
-_SPACING_PROBE = " It's  a\tprobe,\n\nof 12 34 spaces . "
 _SLOT_COLUMNS = ("length", "first_row", "rows", "per_sequence", "first_sequence", "first_offset")
 
 
-def text_encoder(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Encode word by word if the tokenizer drops white space, since the ids are then the same."""
-    tokenizer = load_tokenizer(content)
-
-    def encode(text: str) -> tokenizers.Encoding:
-        return tokenizer.encode(text, add_special_tokens=False)
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(encode(text).ids, np.uint32) for text in decoded(texts)]
-        return np.concatenate(ids), bounds_of([len(of_text) for of_text in ids])
-
-    def encode_words(words: list[str]) -> pa.Array:
-        # One call for all words takes half the time of one call for each.
-        encoding = encode(" ".join(words))
-        spaces = bounds_of([len(word) + 1 for word in words]) - 1
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], spaces)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, np.uint32))
-
-    word_by_word = chain.from_iterable(encode(word).ids for word in _SPACING_PROBE.split())
-    if encode(_SPACING_PROBE).ids != list(word_by_word):
-        return encode_whole
-    cache = WordCache(encode_words)
-    return lambda texts: cache.encode(texts)[0]
-
-
 def cut_into_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
