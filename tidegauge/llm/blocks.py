@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import bounds_of, expand_ranges
+from tidegauge.llm.memory import limit_batches, release_memory
 from tidegauge.llm.words import slices_of
 
 Parcel = tuple[int, int, bytes]
@@ -184,6 +185,7 @@ def text_blocks(rows: DataFrame) -> DataFrame:
     """
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         parts = (batch[part] for batch in batches for part in slices_of(batch["text"], BLOCK_BYTES))
@@ -196,6 +198,7 @@ def text_blocks(rows: DataFrame) -> DataFrame:
             block = parcel_table([(first + number, OWN, sink.getvalue().to_pybytes())])
             yield from block.append_column("size", pa.array([part.nbytes])).to_batches()
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(to_blocks, f"{PARCELS}, size BIGINT")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tidegauge.dataset import table_path
+from tidegauge.llm.memory import limit_batches, release_memory
 from tidegauge.llm.words import slices_of
 
 SLICE_BYTES = 1 << 21
@@ -60,10 +61,12 @@ def with_text_measures(
 
     Only the texts travel to Python, as bytes, and nothing is shuffled.
     """
+    limit_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
     def measure_batch(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = (measure(texts[part]) for part in slices_of(texts, slice_bytes))
         batches = (pa.record_batch(dict(part), pa.schema(arrow_type)) for part in parts)
         structs = [batch.to_struct_array() for batch in batches]

@@ -8,6 +8,7 @@ statistics are frozen after training, and a text belongs to the language that co
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from tidegauge.llm.documents import (
     text_bytes,
     with_text_measures,
 )
+from tidegauge.llm.memory import limit_batches, release_memory
 from tidegauge.llm.words import as_texts, slices_of
 
 UNDETERMINED = "und"
@@ -115,15 +117,17 @@ def train_language_model(
     draw = F.pmod(F.xxhash64("doc_id"), F.col("count"))
     sample = sized.filter(draw < settings.documents_per_language)
 
-    def count_grams(batches):
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in slices_of(texts, 4 * SLICE_BYTES):
+                for part in slices_of(texts, SLICE_BYTES):
                     grams, counts = tally(_grams(texts[part], settings.order)[0])
                     columns = [pa.repeat(lang, len(grams)), grams.view(np.int64), counts]
                     yield pa.record_batch(columns, ["lang", "gram", "n"])
 
+    limit_batches(docs.sparkSession)
     counted = sample.select("lang", text_bytes().alias("text")).mapInArrow(
         count_grams, "lang STRING, gram BIGINT, n BIGINT"
     )
@@ -191,7 +195,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
     is_decided = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.trees))
     undecided = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
-    return with_text_measures(docs, measure, schema).withColumns(
+    return with_text_measures(docs, measure, schema, SLICE_BYTES // 2).withColumns(
         {name: F.when(is_decided, F.col(name)).otherwise(undecided[name]) for name in undecided}
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidegauge.llm.arrays import bounds_of, expand_ranges
 from tidegauge.llm.documents import SLICE_BYTES, boxed, read_corpus_table, text_bytes, unboxed
 from tidegauge.llm.encoding import text_encoder
+from tidegauge.llm.memory import limit_batches, release_memory
 from tidegauge.llm.numbering import with_row_numbers
 from tidegauge.llm.vocabularies import built_per_worker, vocabulary_path
 from tidegauge.llm.words import slices_of
@@ -38,6 +39,7 @@ def cut_into_pieces(
     integers). A null or empty text gives one piece with the end id. A repeated row gives its
     pieces again, and a null `doc_id` is carried along. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     encoder = built_per_worker(docs.sparkSession, text_encoder, tokenizer)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -60,6 +62,7 @@ def cut_into_pieces(
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             yield from (cut(batch[part]) for part in slices_of(batch["text"], SLICE_BYTES))
 
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
