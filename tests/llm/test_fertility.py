@@ -40,7 +40,8 @@ def test_base_rules_on_odd_rows_and_at_their_limits(spark):
 def test_measures_are_those_of_the_vocabularies(spark):
     encoding = load_tiktoken(Path(vocabulary_path("byte_bpe_multi_50k.tiktoken")).read_bytes())
     model = load_sentencepiece(Path(vocabulary_path("piece_bpe_32k.model")).read_bytes())
-    scripts = {prose(0, 50): "Latin", prose(0, 50, "ru"): "Cyrillic", "𠜎𠜱 日本 a": "Han", "1": "Other"}
+    scripts = {prose(0, 50): "Latin", prose(0, 50, "ru"): "Cyrillic"}
+    scripts |= {"𠜎𠜱 日本 a": "Han", "1": "Other"}
     for row in fertility.measure_texts(documents(spark, enumerate(scripts))).collect():
         tokens = [token for word in words(row.text) for token in encoding.encode(f" {word}")]
         pieces = model.encode(row.text)
