@@ -14,7 +14,7 @@ from tidegauge.dataset import table_path
 from tidegauge.llm.memory import limit_batches, release_memory
 from tidegauge.llm.words import slices_of
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -29,8 +29,8 @@ BYTE_BPE_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-CACHE_SLOTS = 1 << 22
-CACHED_ID_BYTES = 1 << 25
+CACHE_SLOTS = 1 << 21
+CACHED_ID_BYTES = 1 << 24
 _WORDS_PER_CALL = 256
 
 
