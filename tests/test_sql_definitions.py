@@ -17,7 +17,8 @@ def test_query_matches_its_statement(spark, any_data_dir, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql_definition(name)])
 def test_other_queries_end_cleanly_without_input(spark, tmp_path, name):
     rows = QUERIES[name](spark, write_tables(tmp_path)).collect()
-    assert len(rows) == {"classify_pending_days": 1868, "update_run_summary": 1}.get(name, 0)
+    always = {"classify_pending_days": 1868, "replay_daily_schedule": 40, "update_run_summary": 1}
+    assert len(rows) == always.get(name, 0)
 
 
 @pytest.mark.parametrize("other", [[], [(1, 2.0)] * 2, [(1, 2.00001)], [(1, None)], [(2, 2.0)]])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.dataset import DataDir, History
 from tidegauge.frames import computed_once
+from tidegauge.functions.geography import is_on_globe
 from tidegauge.functions.parsing import parse_number
 from tidegauge.runtime import ship_with_tasks
 
@@ -26,7 +27,7 @@ def with_position(events: DataFrame) -> DataFrame:
     parsed = computed_once(
         events, lat=parse_number(F.col("action_lat")), long=parse_number(F.col("action_long"))
     )
-    return parsed.filter((F.abs("lat") <= 90) & (F.abs("long") <= 180))
+    return parsed.filter(is_on_globe(F.col("lat"), F.col("long")))
 
 
 def grid_events(events: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tidegauge.analysis import (
     uncertainty,
 )
 from tidegauge.models import outlook, places, relations, relevance, topics
-from tidegauge.plans import dashboard, ingest, updates, variants
-from tidegauge.quality import coverage, feed, filters, ledger, lines, syndication
+from tidegauge.plans import dashboard, ingest, schedule, serving, updates, variants, watches
+from tidegauge.quality import coverage, feed, filters, ledger, lines, namesakes, syndication
 from tidegauge.streaming import index, monitors, reports
 
 QUERIES = {
@@ -27,6 +27,7 @@ QUERIES = {
         updates.backfill_index,
         updates.resume_backfill,
         updates.refilter_history,
+        schedule.replay_daily_schedule,
         ingest.scan_feed_lines,
         ingest.scan_archives,
         ingest.archive_receipts,
@@ -35,6 +36,7 @@ QUERIES = {
         ingest.merge_reports,
         ingest.upsert_event_store,
         ingest.update_ledger,
+        serving.refresh_dashboard,
         dashboard.dashboard_series,
         dashboard.dashboard_headline,
         dashboard.dashboard_components,
@@ -45,6 +47,7 @@ QUERIES = {
         variants.counterpart_index,
         variants.sea_area_index,
         variants.watch_profile_index,
+        watches.watch_code_counts,
         variants.all_pairs_index,
         variants.rolling_daily_index,
         lines.quarantine_feed_lines,
@@ -57,6 +60,7 @@ QUERIES = {
         filters.keyword_yield,
         filters.missed_keyword_reports,
         filters.frequent_hostile_places,
+        namesakes.namesake_places,
         coverage.outlet_dependence,
         coverage.fixed_panel_rates,
         coverage.merge_effect,

@@ -9,7 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,9 @@ from tidegauge.plans.dashboard import (
     view_details,
     view_headlines,
 )
+from tidegauge.plans.migration import ForeignFile, check_foreign_index, take_over
+from tidegauge.plans.schedule import Schedule, replay_daily_schedule
+from tidegauge.plans.serving import serve_panels
 from tidegauge.plans.updates import (
     DAYS_PER_SAVE,
     IncompleteHistory,
@@ -39,13 +42,14 @@ from tidegauge.schemas import INPUT_TABLES
 from tidegauge.settings import DEFAULT_SETTINGS, IndexSettings, RunWindow, Settings
 from tidegauge.sources.archives import read_archive_files, stream_archive_files
 from tidegauge.sources.feeds import ArchiveFeed, Feed, LineFileFeed, ReportFeed
-from tidegauge.sources.folders import Folder
-from tidegauge.sources.imports import read_foreign_ledger, read_foreign_store
+from tidegauge.sources.published import NoIndex, read_index
 from tidegauge.sources.state import StateFolder
 from tidegauge.streaming.index import IndexStream
 
 log = logging.getLogger(__name__)
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
 
 class NothingToShow(Exception):
     """The command has no data to work on. The message says what to do about it."""
@@ -69,6 +73,10 @@ def _report(state: StateFolder, progress: Progress, settings: IndexSettings) ->
     summarise_run(state, progress, settings).show(vertical=True)
 
 
+def _show_all(calendar_table: DataFrame) -> None:
+    calendar_table.orderBy(calendar_table.columns[0]).show(calendar_table.count())
+
+
 def update(spark: SparkSession, options: Namespace) -> None:
     """Ingest the days that aren't processed yet and publish the index."""
     feed, state = _feed(spark, options), StateFolder(spark, options.state)
@@ -101,10 +109,22 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
 
 
 def migrate(spark: SparkSession, options: Namespace) -> None:
-    """Start from a store and a ledger that another tool wrote."""
-    store = read_foreign_store(spark, options.store)
-    StateFolder(spark, options.state).replace(store, read_foreign_ledger(spark, options.ledger))
-    rebuild(spark, options)
+    """Start from a store and a ledger that another tool wrote, and check its index."""
+    state = StateFolder(spark, options.state)
+    store, ledger, index = (
+        ForeignFile(getattr(options, table), options.names.get(table, {}))
+        for table in ("store", "ledger", "index")
+    )
+    take_over(state, store, ledger, options.settings)
+    if options.index:
+        _show_all(check_foreign_index(state, index))
+
+
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Show what daily updates at a given time would record, publish and lose. Changes nothing."""
+    schedule = Schedule(options.first, options.last, options.at, options.start)
+    inputs = Inputs(options.data, options.state, options.settings)
+    _show_all(replay_daily_schedule(spark, inputs, schedule))
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
@@ -138,16 +158,25 @@ def show(spark: SparkSession, options: Namespace) -> None:
         view_category_runs(views, index, settings).drop("view_id"),
         codes.join(details.select("month"), "month", "left_semi"),
     ):
-        table.orderBy(table.columns[0]).show(months)
+        _show_all(table)
+
+
+def serve(spark: SparkSession, options: Namespace) -> None:
+    """Write every dashboard panel for one visit or many, from the published index file alone."""
+    index_file = StateFolder(spark, options.state).index.file
+    if read_index(spark, index_file).isEmpty():
+        raise NothingToShow("The index is empty. Run an update first.")
+    reader = spark.read.schema(INPUT_TABLES["view_requests"])
+    views = reader.parquet(options.views) if options.views else _visit(spark, options)
+    serve_panels(views, index_file, options.settings.index).write(options.out)
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Print the current index as CSV, for a path of your choice or for another tool."""
-    current = StateFolder(spark, options.state).index.versions.current()
-    if current is None:
+    text = StateFolder(spark, options.state).index.text()
+    if text is None:
         raise NothingToShow("No index is published. Run an update first.")
-    version = Folder(spark, current)
-    sys.stdout.writelines(map(version.read_note, version.matches("*.csv")))
+    sys.stdout.write(text)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -164,15 +193,19 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _read_json(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _read_settings(path: str) -> Settings:
-    return Settings.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+    return Settings.from_dict(_read_json(path))
 
 
 def _add_dates(parser: ArgumentParser, default_start: date | None) -> None:
-    today, day = datetime.now(UTC).date(), {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    parser.add_argument("--start", **day, default=default_start, help="first day")
-    parser.add_argument("--end", **day, help="last day")
-    parser.add_argument("--run-date", **day, default=today, help="today in UTC if left out")
+    today = datetime.now(UTC).date()
+    parser.add_argument("--start", **_DAY, default=default_start, help="first day")
+    parser.add_argument("--end", **_DAY, help="last day")
+    parser.add_argument("--run-date", **_DAY, default=today, help="today in UTC if left out")
 
 
 def build_parser() -> ArgumentParser:
@@ -183,7 +216,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument(
-            "--state", required=run is not query, help="folder of store, ledger and index"
+            "--state", required=run not in (query, replay), help="folder of store, ledger and index"
         )
         command.add_argument(
             "--settings", type=_read_settings, default=DEFAULT_SETTINGS, help="a JSON file"
@@ -211,9 +244,24 @@ def build_parser() -> ArgumentParser:
     migrating = add(migrate)
     migrating.add_argument("--store", required=True, help="Parquet of kept reports or events")
     migrating.add_argument("--ledger", required=True, help="CSV of day, volume and status")
+    migrating.add_argument("--index", help="CSV of the tool's index, to compare with the rebuild")
+    migrating.add_argument(
+        "--names", type=_read_json, default={}, help="a JSON file that maps column names, by table"
+    )
+
+    replaying = add(replay)
+    replaying.add_argument("--data", required=True, help="folder of input tables")
+    replaying.add_argument("--first", **_DAY, required=True, help="date of the first run")
+    replaying.add_argument("--last", **_DAY, required=True, help="date of the last run")
+    replaying.add_argument("--start", **_DAY, default=Schedule.start, help="first day")
+    replaying.add_argument("--at", type=time.fromisoformat, default=Schedule.at, help="HH:MM, UTC")
+
+    serving = add(serve)
+    serving.add_argument("--views", help="Parquet table of visits, in place of weights and dates")
+    serving.add_argument("--out", required=True, help="write the panels below this new folder")
 
     querying = add(query)
-    for command in (add(show), querying):
+    for command in (add(show), serving, querying):
         parts = ("SEVERITY", "COUNT", "SCORE")
         command.add_argument("--weights", type=float, nargs=3, metavar=parts)
         _add_dates(command, None)
@@ -238,7 +286,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
         options.run(_session(), options)
-    except (IncompleteHistory, MissingTable, NothingToShow) as problem:
+    except (IncompleteHistory, MissingTable, NoIndex, NothingToShow) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

@@ -69,6 +69,7 @@ class History:
 
     def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self._spark, self._inputs = spark, _inputs(data_dir)
+        self.settings = self._inputs.settings
         self.state = StateFolder(spark, self._inputs.state) if self._inputs.state else None
         folder = Folder(spark, self._inputs.state or self._inputs.tables)
         if not folder.exists():
@@ -77,11 +78,12 @@ class History:
     def _read(self, name: str) -> DataFrame:
         return read_if_written(self._spark, table_path(self._inputs, name), INPUT_TABLES[name])
 
-    def _stored(self) -> DataFrame:
+    def stored(self) -> DataFrame:
+        """The kept reports, with all the columns that give their order."""
         return self.state.store() if self.state else self._read("event_store")
 
     def reports(self) -> DataFrame:
-        return self._stored().select(*StructType.fromDDL(INPUT_TABLES["event_store"]).names)
+        return self.stored().select(*StructType.fromDDL(INPUT_TABLES["event_store"]).names)
 
     def entries(self) -> DataFrame:
         """The ledger as it was written, in which a day may appear more than once."""
@@ -94,9 +96,9 @@ class History:
         return first_entries(self.entries())
 
     def events(self) -> DataFrame:
-        settings, order = self._inputs.settings, STORE_ORDER if self.state else FEED_ORDER
+        settings, order = self.settings, STORE_ORDER if self.state else FEED_ORDER
         focal = settings.filters.focal
-        return score_events(self._stored(), settings.index, focal=focal, order=order)
+        return score_events(self.stored(), settings.index, focal=focal, order=order)
 
     def daily_volume(self) -> DataFrame:
         return daily_volume(self.ledger())
@@ -107,7 +109,7 @@ class History:
     def index(self) -> DataFrame:
         if self.state:
             return self.state.index.read()
-        return build_index(self.events(), self.monthly_volume(), self._inputs.settings.index)
+        return build_index(self.events(), self.monthly_volume(), self.settings.index)
 
 
 def job_folder(spark: SparkSession, data_dir: DataDir, purpose: str) -> str:

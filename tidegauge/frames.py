@@ -23,6 +23,11 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def snapshot(calendar_table: DataFrame) -> DataFrame:
+    """Compute a table of one row per day or month now, and carry its rows in later plans."""
+    return calendar_table.sparkSession.createDataFrame(calendar_table.toArrow())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` for the length of a block. Lost partitions are recomputed from lineage."""

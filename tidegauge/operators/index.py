@@ -76,15 +76,17 @@ def combine_rollups(parts: DataFrame, series: Sequence[str] = ()) -> DataFrame:
 def normalise(monthly: DataFrame, volume: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     """Fill eventless months, keep the months with feed volume and turn totals into rates.
 
-    An eventless month has zero totals and no mean.
+    An eventless month has zero totals and no mean. All series share `volume`, unless it has their
+    columns too.
     """
     totals = [name for name in monthly.columns if name not in (*series, "month", "avg_goldstein")]
-    return with_rates(with_volume(fill_months(monthly, series).fillna(0, totals), volume))
+    own = [name for name in series if name in volume.columns]
+    return with_rates(with_volume(fill_months(monthly, series).fillna(0, totals), volume, own))
 
 
-def with_volume(monthly: DataFrame, volume: DataFrame) -> DataFrame:
-    """Add `feed_total` from a table of one row per month, and drop the months without any."""
-    return monthly.join(F.broadcast(volume.filter("feed_total > 0")), "month")
+def with_volume(monthly: DataFrame, volume: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+    """Add `feed_total` from one row per series and month, and drop the months without any."""
+    return monthly.join(F.broadcast(volume.filter("feed_total > 0")), [*series, "month"])
 
 
 def with_rates(totals: DataFrame) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tidegauge.frames import computed_once
 from tidegauge.functions.text import search_text
+from tidegauge.operators.events import FEED_ORDER, countable, merge_into_events, parse_measures
 from tidegauge.operators.filters import report_lag
 from tidegauge.settings import DEFAULT_INDEX
 
+PROFILE_SERIES = ("profile_id", "base_year")
+
 
 def _rules(profiles: DataFrame) -> DataFrame:
     """One row per profile and root code that it watches, with that code's severity."""
@@ -56,3 +59,13 @@ def match_profiles(reports: DataFrame, profiles: DataFrame) -> DataFrame:
         .filter("keyword IS NOT NULL")
         .select(*reports.columns, "profile_id", "base_year", "severity", "lag_days", "keyword")
     )
+
+
+def profile_events(feed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each profile's own dated and scored events, under its own severities."""
+    events = merge_into_events(
+        parse_measures(match_profiles(feed, profiles)),
+        within=PROFILE_SERIES,
+        extra=[F.min_by("severity", F.struct(*FEED_ORDER)).alias("severity")],
+    )
+    return countable(events)

@@ -21,6 +21,7 @@ from tidegauge.functions.arrays import sorted_quantile, trailing_mean
 from tidegauge.operators.calendar import as_array, fill_months
 from tidegauge.operators.index import (
     CODE_COLUMNS,
+    CODE_PREFIX,
     COMPONENTS,
     CUTS,
     WEIGHT_COLUMNS,
@@ -97,8 +98,12 @@ def _visits(views: DataFrame, index: DataFrame, settings: IndexSettings) -> Data
 
 
 def _selected_months(views: DataFrame, index: DataFrame, settings: IndexSettings) -> DataFrame:
+    return _by_month(_visits(views, index, settings))
+
+
+def _by_month(visits: DataFrame) -> DataFrame:
     """One row per visit and selected month, whose position in the history is `at`."""
-    months = _visits(views, index, settings).withColumn("at", F.explode_outer("selected"))
+    months = visits.withColumn("at", F.explode_outer("selected"))
     return months.filter("at IS NOT NULL").withColumn("month", _figure("month", F.col("at")))
 
 
@@ -114,6 +119,27 @@ def _category(at: Column, settings: IndexSettings) -> Column:
     return category_of(F.get("values", at), [F.col(name) for name in CUTS], settings)
 
 
+def _smooth_component(name: str, settings: IndexSettings) -> Column:
+    at, first_at = F.col("at"), F.col("first_at")
+    return trailing_mean(partial(_figure, name), at, settings.smoothing_rows, first_at)
+
+
+def _run_starts(settings: IndexSettings) -> Column:
+    """The selected positions at which a stretch of one category begins."""
+
+    def starts_run(at: Column) -> Column:
+        same_as_before = _category(at, settings).eqNullSafe(_category(at - 1, settings))
+        return (at == F.col("first_at")) | ~same_as_before
+
+    return F.filter("selected", starts_run)
+
+
+def _freshness(stale_after_days: int) -> list[Column]:
+    data_through = _figure("month", F.size("history") - 1)
+    is_stale = F.datediff("as_of", data_through) > stale_after_days
+    return [data_through.alias("data_through"), is_stale.alias("stale")]
+
+
 def _readings(at: Column, settings: IndexSettings) -> list[Column]:
     return [
         F.get("values", at).alias("index_value"),
@@ -144,7 +170,6 @@ def view_headlines(
     previous_smooth = _smooth(F.greatest(latest - 1, "first_at"), settings)
     peak = F.array_max("values")
     peak_at = F.array_position("values", peak).cast("int") - 1
-    data_through = _figure("month", F.size("history") - 1)
     return visits.select(
         "view_id",
         _figure("month", latest).alias("latest_month"),
@@ -155,8 +180,7 @@ def view_headlines(
         peak.alias("peak_index"),
         _figure("month", peak_at).alias("peak_month"),
         _figure("month", F.lit(0)).alias("data_from"),
-        data_through.alias("data_through"),
-        (F.datediff("as_of", data_through) > stale_after_days).alias("stale"),
+        *_freshness(stale_after_days),
     )
 
 
@@ -164,10 +188,9 @@ def view_components(
     views: DataFrame, index: DataFrame, settings: IndexSettings = DEFAULT_INDEX
 ) -> DataFrame:
     """The three components with their weights. Unlike the index, they are smoothed in range."""
-    at, first_at = F.col("at"), F.col("first_at")
 
     def component(name: str, weight: str) -> Column:
-        mean = trailing_mean(partial(_figure, name), at, settings.smoothing_rows, first_at)
+        mean = _smooth_component(name, settings)
         return F.struct(
             F.lit(name).alias("component"), F.col(weight).alias("weight"), mean.alias("smoothed")
         )
@@ -180,12 +203,7 @@ def view_category_runs(
     views: DataFrame, index: DataFrame, settings: IndexSettings = DEFAULT_INDEX
 ) -> DataFrame:
     """Stretches of one category. Each ends where the next starts, the last with the range."""
-
-    def starts_run(at: Column) -> Column:
-        same_as_before = _category(at, settings).eqNullSafe(_category(at - 1, settings))
-        return (at == F.col("first_at")) | ~same_as_before
-
-    visits = _visits(views, index, settings).withColumn("starts", F.filter("selected", starts_run))
+    visits = _visits(views, index, settings).withColumn("starts", _run_starts(settings))
     runs = visits.select("*", F.posexplode_outer("starts").alias("run", "at"))
     at, last_at = F.col("at"), F.col("last_at")
     next_start = F.get("starts", F.col("run") + 1)
@@ -212,6 +230,32 @@ def view_details(
     )
 
 
+def view_overview(
+    views: DataFrame,
+    index: DataFrame,
+    settings: IndexSettings = DEFAULT_INDEX,
+    stale_after_days: int = STALE_AFTER_DAYS,
+) -> DataFrame:
+    """What the panels say about each selected month, side by side in one row."""
+    at = F.col("at")
+    coded = F.expr(" + ".join(CODE_COLUMNS.values())).alias("events")
+    visits = _visits(views, index, settings).withColumn("starts", _run_starts(settings))
+    run_start = F.array_max(F.filter("starts", lambda start: start <= at))
+    return _by_month(visits).select(
+        "view_id",
+        "month",
+        _figure("conflict_events", at),
+        *_readings(at, settings),
+        *(
+            _smooth_component(name, settings).alias(name.replace("idx_", "smooth_"))
+            for name in COMPONENTS
+        ),
+        _figure("month", run_start).alias("run_start"),
+        F.get(as_array(index.select("month", coded)), at)["events"].alias("coded_events"),
+        *_freshness(stale_after_days),
+    )
+
+
 def for_display(table: DataFrame) -> DataFrame:
     """A copy of `view_details` or `view_headlines` with its figures as text. Nulls stay null."""
 
@@ -240,6 +284,20 @@ def code_series(events: DataFrame, volume: DataFrame) -> DataFrame:
     return stacked.filter("ever_seen").drop("ever_seen")
 
 
+def published_code_series(index: DataFrame) -> DataFrame:
+    """The same from a published index alone, for each code that it has ever counted."""
+    names = [name for name in index.columns if name.startswith(CODE_PREFIX)]
+
+    def counted(name: str) -> Column:
+        code = name.removeprefix(CODE_PREFIX)
+        label = F.lit(CODE_LABELS.get(code, code)).alias("label")
+        return F.struct(F.lit(code).alias("root_code"), label, F.col(name).alias("events"))
+
+    stacked = index.select("month", F.inline(F.array(*map(counted, names))))
+    ever_seen = F.max("events").over(Window.partitionBy("root_code")) > 0
+    return stacked.withColumn("ever_seen", ever_seen).filter("ever_seen").drop("ever_seen")
+
+
 def weight_sensitivity(
     index: DataFrame, settings: IndexSettings = DEFAULT_INDEX, steps: int = SLIDER_STEPS
 ) -> DataFrame:

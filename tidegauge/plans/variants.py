@@ -12,17 +12,13 @@ from tidegauge.frames import computed_once
 from tidegauge.functions.text import contains_any, search_text
 from tidegauge.operators.events import (
     COUNTRY_PAIR,
-    FEED_ORDER,
-    countable,
-    merge_into_events,
-    parse_measures,
     score_events,
     with_country_pair,
     worldwide_reports,
 )
 from tidegauge.operators.index import build_series_indices, with_index_value, with_rates
 from tidegauge.operators.ledger import monthly_feed_volume
-from tidegauge.operators.profiles import match_profiles
+from tidegauge.operators.profiles import PROFILE_SERIES, profile_events
 from tidegauge.settings import DEFAULT_INDEX, IndexSettings
 from tidegauge.vocabulary import AREA_KEYWORDS
 
@@ -41,15 +37,8 @@ def with_sea_area(events: DataFrame) -> DataFrame:
 
 def profile_indices(feed: DataFrame, profiles: DataFrame) -> DataFrame:
     """An index per watch profile, under its own filters, severities and base year."""
-    series = ("profile_id", "base_year")
-    events = merge_into_events(
-        parse_measures(match_profiles(feed, profiles)),
-        within=series,
-        extra=[F.min_by("severity", F.struct(*FEED_ORDER)).alias("severity")],
-    )
-    indices = build_series_indices(
-        countable(events), monthly_feed_volume(feed), series, base_year=F.col("base_year")
-    )
+    events, volume = profile_events(feed, profiles), monthly_feed_volume(feed)
+    indices = build_series_indices(events, volume, PROFILE_SERIES, base_year=F.col("base_year"))
     return indices.drop("base_year")
 
 

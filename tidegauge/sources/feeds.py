@@ -102,15 +102,18 @@ class ArchiveFeed:
 
 
 @contextmanager
-def open_archives(archives: DataFrame, filters: FilterSettings) -> Iterator[Delivery]:
+def open_archives(
+    archives: DataFrame, filters: FilterSettings, receipts_by: Sequence[str] = ()
+) -> Iterator[Delivery]:
     """Count and filter archives while inflating each of them once.
 
     Most lines don't mention the focal country and are counted without being split. Rejected lines
     shrink to one count per day within their task, so only kept reports are shuffled and cached.
+    `receipts_by` names further columns that keep the counts apart.
     """
     tested = with_tests_passed(unpack(archives, only_containing=filters.focal), filters)
     kept = F.when(passes(), F.struct("archive_id", "line_no", *REPORT_FIELDS))
-    grouped = tested.groupBy("file_date", "outcome", kept.alias("kept"))
+    grouped = tested.groupBy("file_date", "outcome", *receipts_by, kept.alias("kept"))
     with cached(grouped.agg(F.count("line_no").alias("feed_rows"))) as tally:
         reports = tally.filter("kept IS NOT NULL").select("file_date", "kept.*")
         identified = reports.withColumn("row_seq", F.xxhash64("archive_id", "line_no"))

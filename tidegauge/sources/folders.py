@@ -41,9 +41,9 @@ class Folder:
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Put a small text file into this folder. Fails if it is there already."""
-        with closing(self._files.create(self._hadoop_path.suffix(f"/{name}"), False)) as file:
+    def write_note(self, name: str, text: str = "", *, rewrite: bool = False) -> None:
+        """Put a small text file into this folder. Without `rewrite`, it must not be there yet."""
+        with closing(self._files.create(self._hadoop_path.suffix(f"/{name}"), rewrite)) as file:
             file.write(text.encode())
 
     def read_note(self, name: str) -> str:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.operators.events import parse_measures
-from tidegauge.operators.ledger import first_entries
+from tidegauge.operators.ledger import LEDGER_COLUMNS, first_entries
 from tidegauge.schemas import REPORT_FIELDS
 
 
-def read_foreign_store(spark: SparkSession, path: str) -> DataFrame:
+def read_foreign_store(
+    spark: SparkSession, path: str, names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read Parquet with the eleven report fields and `file_date`, whatever their types.
 
-    Without a `row_seq` column, rows are numbered in the order in which they are stored.
+    `names` maps the file's column names to those used here. Without a `row_seq` column, rows are
+    numbered in the order in which they are stored.
     """
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path).withColumnsRenamed(dict(names or {}))
     row_seq = F.col("row_seq") if "row_seq" in stored.columns else F.monotonically_increasing_id()
     return parse_measures(
         stored.select(
@@ -26,13 +31,19 @@ def read_foreign_store(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_foreign_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV with a header whose first three columns are a day, its volume and its status.
+def read_foreign_ledger(
+    spark: SparkSession, path: str, names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a CSV of days, volumes and statuses. Of several entries for a day, the top one stands.
 
-    Of several entries for one day, the one nearest the top stands.
+    `names` maps the header's names to those used here. Without it, an unknown header is taken to
+    start with these three columns.
     """
-    text = spark.read.csv(path, header=True)
-    day, volume, status = (text[position] for position in range(3))
+    text = spark.read.csv(path, header=True).withColumnsRenamed(dict(names or {}))
+    absent = set(LEDGER_COLUMNS) - set(text.columns)
+    if absent and names:
+        raise ValueError(f"the ledger at {path} lacks the columns {sorted(absent)}")
+    day, volume, status = (text[key] for key in (range(3) if absent else LEDGER_COLUMNS))
     entries = text.select(
         F.monotonically_increasing_id().alias("entry_seq"),
         day.cast("date").alias("file_date"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.frames import empty_frame
 from tidegauge.operators.index import CODE_COLUMNS, CODE_PREFIX, code_columns
@@ -42,6 +43,16 @@ INDEX_TYPES = {
 INDEX_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INDEX_TYPES.items())
 
 _SCHEMA_NOTE = "_SCHEMA"
+_CURRENT_FILE = "current.csv"
+
+
+class NoIndex(FileNotFoundError):
+    """No index was published where one is looked for."""
+
+
+def csv_fields(*values: Column | str) -> Column:
+    """The values as part of a CSV line, quoted as in the published tables."""
+    return F.to_csv(F.struct(*values), CSV_OPTIONS)
 
 
 def write_calendar_csv(table: DataFrame, path: str) -> None:
@@ -60,12 +71,17 @@ class PublishedCsv:
     """A table of one row per day or month that is replaced as a whole.
 
     Each version notes its own columns. `schema` is that of the table before it is first published.
+
+    `file` is a copy of the current version at a path that never changes. It is rewritten in place,
+    in one write, once that version is complete. `read` takes the version, which never changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
         self._schema = schema
+        self._folder = Folder(spark, path)
         self.versions = Versions(spark, path)
+        self.file = f"{self._folder.path}/{_CURRENT_FILE}"
 
     def replace(self, table: DataFrame) -> str:
         """Publish `table` as the current version and return its path."""
@@ -73,8 +89,16 @@ class PublishedCsv:
             write_calendar_csv(table, self.versions.path(number))
             columns = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
             self.versions.mark(number, _SCHEMA_NOTE, columns)
+        self._folder.write_note(_CURRENT_FILE, self.text(), rewrite=True)
         return self.versions.path(number)
 
+    def text(self) -> str | None:
+        """The current version as CSV, if one was published."""
+        if path := self.versions.current():
+            version = Folder(self._spark, path)
+            return "".join(map(version.read_note, version.matches("*.csv")))
+        return None
+
     def read(self) -> DataFrame:
         """The current version, or an empty table if none was published."""
         path, schema = self.versions.current(), self._schema
@@ -83,12 +107,20 @@ class PublishedCsv:
         return read_calendar_csv(self._spark, path, schema)
 
 
-def read_index(spark: SparkSession, path: str, names: Mapping[str, str] | None = None) -> DataFrame:
+def read_index(
+    spark: SparkSession,
+    path: str,
+    names: Mapping[str, str] | None = None,
+    *,
+    fill_codes: bool = True,
+) -> DataFrame:
     """Read a monthly index CSV by column name. `names` maps the file's names to those used here.
 
-    Columns may come in any order, and a code column that is absent counts as zero. An index
-    without rows is reported in the log and gives an empty table.
+    Columns may come in any order. A code column that is absent counts as zero, or is left out
+    without `fill_codes`. An index without rows is reported in the log and gives an empty table.
     """
+    if not Folder(spark, path).exists():
+        raise NoIndex(f"There is no index at {path}. Run an update first.")
     text = spark.read.csv(path, header=True).withColumnsRenamed(dict(names or {}))
     if text.isEmpty():
         log.warning("The index at %s is empty. Run an update first.", path)
@@ -98,6 +130,7 @@ def read_index(spark: SparkSession, path: str, names: Mapping[str, str] | None =
         raise ValueError(f"the index at {path} lacks the columns {sorted(required)}")
     codes = [name[len(CODE_PREFIX) :] for name in text.columns if name.startswith(CODE_PREFIX)]
     types = INDEX_TYPES | dict.fromkeys(code_columns(codes).values(), "BIGINT")
+    wanted = [name for name in types if fill_codes or name not in absent]
     return text.selectExpr(
-        *(f"CAST({0 if name in absent else name} AS {types[name]}) AS {name}" for name in types)
+        *(f"CAST({0 if name in absent else name} AS {types[name]}) AS {name}" for name in wanted)
     )
