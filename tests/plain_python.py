@@ -8,7 +8,7 @@ import re
 import zipfile
 import zlib
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -55,15 +55,26 @@ def logged_days(data_dir: str) -> set[date]:
     return set(pq.read_table(table_path(data_dir, "day_ledger"))["file_date"].to_pylist())
 
 
+def landing_times(data_dir: str) -> dict[int, datetime]:
+    rows = pq.read_table(table_path(data_dir, "feed_archives")).to_pylist()
+    return {row["archive_id"]: row["landed_at"].replace(tzinfo=UTC) for row in rows}
+
+
 def pending_statuses(data_dir: str, run_date: date) -> list[tuple[date, str, int, bool]]:
+    return judge_days(decode_archives(data_dir), logged_days(data_dir), run_date)
+
+
+def judge_days(
+    archives: list[Decoded], logged: set[date], run_date: date
+) -> list[tuple[date, str, int, bool]]:
     """Day, status, volume and whether it is recorded, for each day that the ledger lacks."""
     by_day = defaultdict(list)
-    for archive in decode_archives(data_dir):
+    for archive in archives:
         by_day[archive.file_date].append(archive)
     first = date(2019, 1, 1)
     calendar = {first + timedelta(offset) for offset in range((run_date - first).days)}
     statuses, recording = [], True
-    for filed in sorted(calendar - logged_days(data_dir)):
+    for filed in sorted(calendar - logged):
         outcomes = {archive.outcome for archive in by_day[filed]}
         if "failed" in outcomes or (not outcomes and (run_date - filed).days <= 3):
             status, recording = "not_published", False

@@ -3,9 +3,10 @@ import json
 import pandas as pd
 import pytest
 
-from tests.builders import archive, column, report, stored
+from tests.builders import archive, column, report, stored, write_tables
 from tidegauge.catalog import QUERIES
 from tidegauge.cli import main
+from tidegauge.plans.serving import Panels
 from tidegauge.sources.state import StateFolder
 
 
@@ -69,8 +70,26 @@ def test_named_queries_read_what_an_update_wrote(spark, run, state, landing, tmp
     assert "state is unchanged" in run("refilter", *source, "--start", "2019-02-01", status=1)
 
 
-def test_an_empty_index_is_an_error(run):
+def test_an_absent_or_empty_index_is_an_error(run, tmp_path):
     assert "Run an update first" in run("show", status=1)
+    assert "no index" in run("serve", "--out", tmp_path / "panels", status=1)
+    run("rebuild")
+    assert "is empty" in run("serve", "--out", tmp_path / "panels", status=1)
+
+
+def test_serve_writes_every_panel(spark, run, landing, tmp_path):
+    run("update", "--archives", landing, "--start", "2019-01-31", "--run-date", "2019-02-02")
+    run("serve", "--start", "2019-02-01", "--out", tmp_path / "panels")
+    rows = Panels(*(len(pd.read_parquet(tmp_path / "panels" / name)) for name in Panels._fields))
+    assert rows == Panels(1, 1, components=3, category_runs=1, code_series=2, details=1, overview=1)
+
+
+def test_replay_starts_from_the_state_and_leaves_it_alone(run, state, landing, tmp_path):
+    run("update", "--archives", landing, "--start", "2019-01-31", "--run-date", "2019-02-02")
+    dates = ("--start", "2019-01-31", "--first", "2019-02-03", "--last", "2019-02-04")
+    shown = run("replay", "--data", write_tables(tmp_path), *dates, "--at", "06:00")
+    assert shown.count("|2019-02-02|") == 2
+    assert state.saves() == [1]
 
 
 def test_stream_from_landed_files(run, state, landing):
@@ -87,6 +106,12 @@ def test_migrating_loosely_typed_history(run, state, tmp_path):
     (month,) = state.index.read().collect()
     assert (month.total_mentions, month.feed_total) == (7, 50)
 
+    index, names = tmp_path / "index.csv", tmp_path / "names.json"
+    index.write_text(run("export").replace("index_value", "level"))
+    names.write_text(json.dumps({"index": {"level": "index_value"}}))
+    files = ("--store", store, "--ledger", ledger, "--index", index)
+    assert "true|" in run("migrate", *files, "--names", names)
+
 
 def test_a_named_query_is_written_as_parquet(spark, data_dir, tmp_path):
     out = str(tmp_path / "out")

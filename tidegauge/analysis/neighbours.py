@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from tidegauge.analysis.hotspots import with_position
 from tidegauge.dataset import DataDir, History
+from tidegauge.functions.geography import EARTH_RADIUS_KM
 from tidegauge.operators.skew import with_lookup
 from tidegauge.runtime import Scratch, materialise
 
-EARTH_RADIUS_KM = 6371.0
-
 # Events first meet the cells that reach into their block. Sides are in km and nest exactly.
 BLOCK_SIDE = 256.0
 CELL_SIDES = (8.0, 1.0, 1 / 8, 1 / 64)
