@@ -70,3 +70,14 @@ def test_without_training_nothing_is_recognised(spark):
 def test_labels_that_cannot_be_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         train_language_model(documents(spark, TRAINING), LanguageSettings(max_languages=2))
+
+
+def test_a_rare_language_keeps_its_place_in_a_full_model(spark):
+    common = [(n, prose(n, 400, lang), lang) for n, lang in enumerate(["en", "de"] * 50)]
+    docs = documents(spark, [*common, (100, prose(100, 20, "ru"), "ru")])
+    model = train_language_model(docs, LanguageSettings(max_leaves=1000))
+    assert sum(len(tree[0]["grams"]) for tree in model.trees.values()) == 1000
+    unseen = [(n, prose(200 + n, 30, lang), lang) for n, lang in enumerate(["en", "de", "ru"])]
+    identified = identify_languages(documents(spark, unseen), model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in identified] == ["en", "de", "ru"]
+    assert list(model.trees) == ["de", "en", "ru"]

@@ -44,8 +44,9 @@ class LanguageSettings:
     """The longest context in bytes (at most 7), and the bounds on training.
 
     A language with more than `documents_per_language` labelled documents is learned from a
-    repeatable random sample of that expected size. Of the longest contexts, the `max_leaves` most
-    frequent continuations are kept over all languages, which bounds the broadcast model.
+    repeatable random sample of that expected size. Of the longest contexts, `max_leaves`
+    continuations are kept over all languages, which bounds the broadcast model. They are those with
+    the largest share of their own language's text, so that common languages can't oust a rare one.
     """
 
     order: int = 4
@@ -108,12 +109,12 @@ def train_language_model(
     if not 0 <= settings.order <= 7:
         raise ValueError("the order must be between 0 and 7")
     labelled = docs.filter(F.isnotnull("lang") & (F.col("text") != ""))
-    sizes = labelled.groupBy("lang").count().limit(settings.max_languages + 1).toArrow()
+    measures = F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes")
+    sizes = labelled.groupBy("lang").agg(*measures).limit(settings.max_languages + 1).toArrow()
     if len(sizes) > settings.max_languages:
         raise ValueError(f"the labels name more than {settings.max_languages} languages")
-    sized = labelled.select("doc_id", "lang", "text").join(
-        F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang"
-    )
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(sizes))
+    sized = labelled.select("doc_id", "lang", "text").join(sizes, "lang")
     draw = F.pmod(F.xxhash64("doc_id"), F.col("count"))
     sample = sized.filter(draw < settings.documents_per_language)
 
@@ -131,8 +132,10 @@ def train_language_model(
     counted = sample.select("lang", text_bytes().alias("text")).mapInArrow(
         count_grams, "lang STRING, gram BIGINT, n BIGINT"
     )
-    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    leaves = totals.orderBy(F.desc("n"), "gram", "lang").limit(settings.max_leaves).toArrow()
+    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).join(sizes, "lang")
+    rate = F.least(settings.documents_per_language / F.col("count"), F.lit(1.0))
+    shares = totals.select("lang", "gram", "n", (F.col("n") / F.col("bytes") / rate).alias("share"))
+    leaves = shares.orderBy(F.desc("share"), "gram", "lang").limit(settings.max_leaves).toArrow()
     trees = {}
     for lang in sorted(leaves["lang"].unique().to_pylist()):
         own = leaves.filter(pc.equal(leaves["lang"], lang))
