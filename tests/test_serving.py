@@ -58,6 +58,15 @@ def test_the_index_file_keeps_its_path_and_served_panels_keep_their_rows(spark,
     assert column(panels[-1].code_series, "label") == ["19: Fight"] * 2
 
 
+def test_publishing_repairs_a_torn_index_file(state):
+    publish_index(state)
+    file = Path(state.index.file)
+    whole = file.read_text()
+    file.write_text(whole[:10])
+    publish_index(state)
+    assert file.read_text() == whole
+
+
 def test_an_absent_or_empty_index_is_reported(state, views, caplog):
     with pytest.raises(NoIndex):
         serve_panels(views, state.index.file)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -50,6 +51,13 @@ class Folder:
         with closing(self._files.open(self._hadoop_path.suffix(f"/{name}"))) as file:
             return bytes(file.readAllBytes()).decode()
 
+    def has_note(self, name: str, text: str) -> bool:
+        """Whether a small file is there, undamaged, with exactly this text."""
+        try:
+            return self.read_note(name) == text
+        except (Py4JJavaError, UnicodeDecodeError):
+            return False
+
     def full_path(self) -> str:
         """The path with its file system, which means the same from any working directory."""
         return self._files.makeQualified(self._hadoop_path).toString()

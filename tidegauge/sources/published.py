@@ -72,8 +72,8 @@ class PublishedCsv:
 
     Each version notes its own columns. `schema` is that of the table before it is first published.
 
-    `file` is a copy of the current version at a path that never changes. It is rewritten in place,
-    in one write, once that version is complete. `read` takes the version, which never changes.
+    `file` is a copy of the current version at a path that never changes. Once a version is
+    complete, the copy is rewritten in place if it differs. `read` takes the version itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -89,7 +89,9 @@ class PublishedCsv:
             write_calendar_csv(table, self.versions.path(number))
             columns = ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
             self.versions.mark(number, _SCHEMA_NOTE, columns)
-        self._folder.write_note(_CURRENT_FILE, self.text(), rewrite=True)
+        text = self.text()
+        if not self._folder.has_note(_CURRENT_FILE, text):
+            self._folder.write_note(_CURRENT_FILE, text, rewrite=True)
         return self.versions.path(number)
 
     def text(self) -> str | None:
