@@ -16,13 +16,14 @@ FRAGMENTS = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, group=2):
+    assignments = re.finditer(f"(?ai){ASSIGN}", text)
     found = [
-        *((m.start(2), 0, m.end(2), 6) for m in re.finditer(f"(?ai){ASSIGN}", text)),
-        *((m.start(), 1, m.end(), 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((m.start(), 2, m.end(), 24) for m in re.finditer("[0-9a-f]+", text)),
+        *((m.start(group), 0, m.end(), len(m[2]) >= 6) for m in assignments),
+        *((m.start(), 1, m.end(), len(m[0]) >= 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
+        *((m.start(), 2, m.end(), len(m[0]) >= 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
-    return [(secrets.KINDS[k], at, end) for at, k, end, least in sorted(found) if end - at >= least]
+    return [(secrets.KINDS[k], at, end) for at, k, end, is_long in sorted(found) if is_long]
 
 
 def spans_of(spark, texts):
@@ -66,13 +67,25 @@ def test_a_very_long_key_is_one_span(spark):
 def test_the_query_lists_and_digests_the_spans(spark, data_dir):
     expected = []
     for doc_id, text in given_rows(data_dir):
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, group=0)
         counts = (sum(span[0] == kind for span in spans) for kind in secrets.PATTERNS)
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing, 0))
     assert_same_rows(secrets.secret_scan(spark, data_dir).collect(), expected)
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"🙂 Token = '{'ab12' * 6}'", f"api_key:AKIA{'X7' * 8}", "password = short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    counts = [(0, 1, 0, 1), (1, 1, 1, 0), (2, 0, 0, 0), (3, 0, 0, 0)]
+    listings = ["assign:2:35,hex:11:35", "assign:0:28,access:8:28", "", ""]
+    expected = [
+        (*row, hashlib.sha256(listing.encode()).hexdigest(), listing, 0)
+        for row, listing in zip(counts, listings)
+    ]
+    assert_same_rows(secrets.secret_scan(spark, str(tmp_path)).collect(), expected)
+
+
 def test_redaction_changes_only_the_secrets(spark):
     leaky = (500, f"é token='{'ab12' * 8}' and AKIA{'X7' * 9}.")
     docs = with_clashing_columns(documents(spark, [*odd_rows(), leaky]), "redacted", "secrets")

@@ -58,23 +58,27 @@ _NAME_PART = re.compile(r"(?:[A-Z]+|[A-Z]?[a-z]*+(?:\d{0,3}[A-Z]{1,4}[a-z]{2,}+)
 
 @dataclass(frozen=True)
 class SecretSettings:
-    """`vocabulary` is a tiktoken rank file, by default the byte-level one in TOKENIZER_DIR."""
+    """`vocabulary` is a tiktoken rank file, by default the byte-level one in TOKENIZER_DIR.
+
+    An assignment's span is its value, or with `whole_assignments` all from its name on.
+    """
 
     vocabulary: str | None = None
     min_length: int = 20
     max_chars_per_token: float = 2.0
+    whole_assignments: bool = False
 
     @property
     def candidate_pattern(self) -> str:
         return rf"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, settings: SecretSettings) -> Iterator[Span]:
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(match.lastindex)
             if end - start >= least:
-                yield kind, start, end
+                yield kind, match.start() if settings.whole_assignments else start, end
 
 
 def _is_digest_or_identifier(match: re.Match) -> bool:
@@ -85,7 +89,7 @@ def _is_digest_or_identifier(match: re.Match) -> bool:
 
 
 def _all_spans(text: str, encoding: tiktoken.Encoding, settings: SecretSettings) -> list[Span]:
-    spans = sorted(_pattern_spans(text), key=lambda span: span[1])
+    spans = sorted(_pattern_spans(text, settings), key=lambda span: span[1])
     starts = [start for _, start, _ in spans]
     covered_to = [0, *accumulate((end for _, _, end in spans), max)]
     for match in re.finditer(settings.candidate_pattern, text):
@@ -119,9 +123,9 @@ def _scanner(
 def find_secrets(docs: DataFrame, settings: SecretSettings = SecretSettings()) -> DataFrame:
     """Add `secrets`, the (`kind`, `start`, `end`) of every secret in the whole `text`.
 
-    Positions count code points from 0 and exclude the end. An assignment's span is its value.
-    Spans are ordered by start and then as in `KINDS`; those of different kinds may overlap. Every
-    row is judged alone and stays, a repeated one too. A null or empty text has no spans. An
+    Positions count code points from 0 and exclude the end. By default, an assignment's span is its
+    value. Spans are ordered by start and then as in `KINDS`; those of different kinds may overlap.
+    Every row is judged alone and stays, a repeated one too. A null or empty text has no spans. An
     existing column `secrets` is replaced.
     """
     scan = _scanner(docs.sparkSession, settings)
@@ -166,12 +170,16 @@ def _listing(spans: Column) -> Column:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list the secrets of every document, with a digest of the fixed patterns' spans."""
+    """Count and list the secrets of every document, with a digest of the fixed patterns' spans.
+
+    A fixed pattern's span is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    return find_secrets(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return find_secrets(docs, SecretSettings(whole_assignments=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listing(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
