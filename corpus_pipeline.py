@@ -14,7 +14,7 @@ from tidegauge.llm.decontamination import drop_contaminated
 from tidegauge.llm.documents import boxed, read_corpus_table, unboxed
 from tidegauge.llm.jaccard import drop_near_duplicates
 from tidegauge.llm.language import identify_languages, train_language_model
-from tidegauge.llm.packing import cut_into_pieces, pack_pieces
+from tidegauge.llm.packing import build_sequences, cut_into_pieces, pack_pieces
 from tidegauge.llm.secrets import redact_secrets
 from tidegauge.llm.vocabularies import vocabulary_path
 from tidegauge.runtime import materialise
@@ -57,9 +57,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise each row, a null text as empty, and place each piece in a sequence."""
+    """Tokenise each row, a null text as empty, and join the pieces into training sequences.
+
+    Returns one row per sequence, as `build_sequences` does. Its `pieces` say which part of which
+    document lies where in its token `ids`.
+    """
     pieces = cut_into_pieces(docs, vocabulary_path("word_bpe_49k.json"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return build_sequences(packed, "doc_id", "piece", "start", "length", "ids_crc32", "offset")
 
 
 STAGES = [

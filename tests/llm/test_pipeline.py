@@ -1,10 +1,14 @@
+import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import documents, edited, prose, with_clashing_columns
+from tests.compare import assert_same_rows
+from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
+from tests.llm.test_packing import WORD_PIECES, expected_pieces
 from tidegauge.runtime import materialise
 
 ITEM = prose(1000, 30)
@@ -42,7 +46,23 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, folder):
     masked = docs.filter("doc_id = 70").first()
     assert masked.text.endswith("password = [REDACTED]") and masked.n_chars == len(masked.text)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert ids(packed.filter("piece = 0")) == ids(docs)
+    assert ids(packed.select(F.inline("pieces")).filter("piece = 0")) == ids(docs)
+
+
+def test_the_sequences_hold_every_token_of_every_document(spark, folder):
+    docs = documents(spark, odd_rows())
+    sequences = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
+    found = []
+    for row in sequences:
+        *offsets, end = accumulate((piece.length for piece in row.pieces), initial=0)
+        assert row.offsets == offsets and len(row.ids) == 4 * end <= 4 * 2048
+        assert row.doc_ids == [piece.doc_id for piece in row.pieces]
+        for piece, offset in zip(row.pieces, offsets):
+            ids = row.ids[4 * offset :][: 4 * piece.length]
+            assert (piece.offset, piece.ids_crc32) == (offset, zlib.crc32(ids))
+            found.append((*piece[:4], ids))
+    assert_same_rows(found, expected_pieces(odd_rows(), WORD_PIECES, 2048))
 
 
 def test_an_empty_corpus_passes_all_stages(spark, folder):

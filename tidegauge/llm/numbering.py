@@ -14,13 +14,15 @@ from tidegauge.runtime import materialise
 _ROW_BITS = 33
 
 
-def with_row_numbers(rows: DataFrame, *order: Column | str) -> DataFrame:
+def with_row_numbers(rows: DataFrame, *order: Column | str, **options: str) -> DataFrame:
     """Add `row_no`, counting from 0. The order should leave no large group of rows tied.
 
-    Rows are sorted into ranges and written, and only the number of rows per range is collected.
+    Rows are sorted into ranges and written with the given Parquet options, and only the number of
+    rows per range is collected.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialise(ranges.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    ranges = ranges.withColumn("row_no", F.monotonically_increasing_id())
+    placed = materialise(ranges, "numbered", **options)
     placed = placed.withColumn("range_no", F.shiftright("row_no", _ROW_BITS))
     sizes = sorted(placed.groupBy("range_no").count().collect())
     numbers, counts = np.array(sizes, np.int64).reshape(-1, 2).T

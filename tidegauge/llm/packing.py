@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm.arrays import bounds_of, expand_ranges
+from tidegauge.llm.blocks import LARGE_ROWS
 from tidegauge.llm.documents import SLICE_BYTES, boxed, read_corpus_table, text_bytes, unboxed
 from tidegauge.llm.encoding import text_encoder
 from tidegauge.llm.memory import limit_batches, release_memory
@@ -26,6 +27,9 @@ from tidegauge.runtime import Scratch
 
 CAPACITY = 2048
 
+# Pieces may carry their ids, which take a third less disk under this codec than under the default.
+_PIECE_ROWS = LARGE_ROWS | {"compression": "zstd"}
+
 _SLOT_COLUMNS = ("length", "first_row", "rows", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -133,12 +137,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     with Scratch(spark, "pieces") as scratch:
         rows = boxed(pieces, length=F.col("length"), serial=F.monotonically_increasing_id())
-        rows = scratch.write(rows.withColumn("draw", F.xxhash64("row")))
+        rows = scratch.write(rows.withColumn("draw", F.xxhash64("row")), **_PIECE_ROWS)
         valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
         counts = dict(rows.groupBy(valid_length).count().collect())
         if None in counts:
             raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
-        numbered = with_row_numbers(rows, "length", "draw", "serial")
+        numbered = with_row_numbers(rows, "length", "draw", "serial", **_PIECE_ROWS)
 
     rank = F.col("row_no") - F.col("first_row")
     slots = F.broadcast(spark.createDataFrame(_slots(counts, capacity)))
@@ -150,14 +154,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return unboxed(placed.withColumns(places), *places)
 
 
-def build_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of the pieces in it."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+def build_sequences(packed: DataFrame, *details: str) -> DataFrame:
+    """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of the pieces in it.
+
+    If `details` names columns, a further column `pieces` lists them for each piece, by offset.
+    """
+    listed = {"offsets": F.col("offset"), "doc_ids": F.col("doc_id")}
+    extra = {"pieces": F.struct(*details)} if details else {}
+    part = F.struct(*(column.alias(name) for name, column in (listed | extra).items()), "ids")
+    parts = F.sort_array(F.collect_list(part)).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts")).withColumn("ids", ids)
-    return sequences.selectExpr(
-        "sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"
-    )
+    # Collecting before the shuffle would sort all ids once more and save nothing.
+    sequences = packed.repartition("sequence_id").groupBy("sequence_id").agg(parts)
+    lists = (F.col("parts")[name].alias(name) for name in ("doc_ids", "offsets", *extra))
+    return sequences.select("sequence_id", ids.alias("ids"), *lists)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
