@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns that they were given, extra ones included, and every stage turns an empty
 table into an empty table. `sf_dir` is the folder that holds `documents` and `benchmark`.
+
+The stages share one long session, so each first gives back the memory that earlier work has freed.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from tidegauge.llm.decontamination import drop_contaminated
 from tidegauge.llm.documents import boxed, read_corpus_table, unboxed
 from tidegauge.llm.jaccard import drop_near_duplicates
 from tidegauge.llm.language import identify_languages, train_language_model
+from tidegauge.llm.memory import release_session_memory
 from tidegauge.llm.packing import build_sequences, cut_into_pieces, pack_pieces
 from tidegauge.llm.secrets import redact_secrets
 from tidegauge.llm.vocabularies import vocabulary_path
@@ -30,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     the best language's model cannot compress. A document's own label, or its lack of one, doesn't
     count. If no document is labelled, no language is known and nothing stays.
     """
+    release_session_memory(spark)
     texts = boxed(docs, text=F.col("text"))
     identified = identify_languages(texts, train_language_model(docs))
     is_clear = F.col("score") >= MIN_LANGUAGE_SCORE
@@ -38,16 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact copies, near copies and repeated rows, keep one row with the smallest `doc_id`."""
+    release_session_memory(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark. Null and empty texts stay."""
+    release_session_memory(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker, and recount `n_chars` where the text changes. Rows stay."""
+    release_session_memory(spark)
     masked = redact_secrets(boxed(docs, text=F.col("text")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -62,6 +69,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Returns one row per sequence, as `build_sequences` does. Its `pieces` say which part of which
     document lies where in its token `ids`.
     """
+    release_session_memory(spark)
     pieces = cut_into_pieces(docs, vocabulary_path("word_bpe_49k.json"))
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return build_sequences(packed, "doc_id", "piece", "start", "length", "ids_crc32", "offset")

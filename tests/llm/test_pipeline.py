@@ -1,6 +1,9 @@
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ import corpus_pipeline
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.llm.test_packing import WORD_PIECES, expected_pieces
+from tidegauge.llm.memory import release_session_memory
 from tidegauge.runtime import materialise
 
 ITEM = prose(1000, 30)
@@ -68,3 +72,32 @@ def test_the_sequences_hold_every_token_of_every_document(spark, folder):
 def test_an_empty_corpus_passes_all_stages(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_every_stage_begins_by_releasing_memory(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "release_session_memory", Mock(side_effect=MemoryError))
+    for _, stage in corpus_pipeline.STAGES:
+        with pytest.raises(MemoryError):
+            stage(spark, None, folder)
+
+
+def test_memory_that_the_jvm_has_freed_goes_back_to_the_system(spark):
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100_000
+    status = Path(spark._jvm.java.io.File("/proc/self/status").getCanonicalPath())
+
+    def resident_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1]) // 1000
+
+    blocks = [native.allocateMemory(size) for _ in range(2000)]
+    for block in blocks:
+        native.copyMemory(None, blocks[0], None, block, size)
+    # Blocks that stay in use keep the C library from returning those between them by itself.
+    held = set(blocks[::20])
+    for block in set(blocks) - held:
+        native.freeMemory(block)
+    before = resident_mb()
+    release_session_memory(spark)
+    released = before - resident_mb()
+    for block in held:
+        native.freeMemory(block)
+    assert released > 100

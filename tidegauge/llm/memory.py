@@ -1,8 +1,11 @@
-"""Keeping the memory of Python workers small, since it comes on top of the executors' heap."""
+"""Keeping the memory of Python and of native code small, since it comes on top of Spark's heaps."""
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = 1 << 23
@@ -24,3 +27,22 @@ def release_memory() -> None:
     """Return freed memory to the system. Workers are reused, and would keep their earlier peaks."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+
+
+def release_session_memory(spark: SparkSession) -> None:
+    """Return freed memory to the system where the job is submitted, in Python and in the JVM.
+
+    After many different plans, the C library holds on to much that the JVM has long freed. This
+    does what `jcmd <pid> System.trim_native_heap` does, and nothing on a JVM without that command.
+    """
+    release_memory()
+    jvm = spark._jvm
+    # The management bean's own class is not public, so it is called through its interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    with suppress(Py4JJavaError):
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        invoke.invoke(beans, arguments)
