@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
@@ -81,3 +82,29 @@ def test_a_rare_language_keeps_its_place_in_a_full_model(spark):
     identified = identify_languages(documents(spark, unseen), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in identified] == ["en", "de", "ru"]
     assert list(model.trees) == ["de", "en", "ru"]
+
+
+def test_only_grams_outside_the_common_ones_are_coded_again(spark, monkeypatch):
+    model = train_language_model(documents(spark, TRAINING))
+    coded, code_lengths = [], language.code_lengths
+
+    def counting(tree, grams):
+        coded.append(len(grams))
+        return code_lengths(tree, grams)
+
+    monkeypatch.setattr(language, "code_lengths", counting)
+    texts = [text for _, text, _ in TRAINING] + ["#%&"] * 2
+    language.text_bits(pa.array(texts, pa.binary()), model)
+    assert coded == [3] * len(model.trees)
+
+
+def test_common_grams_are_bounded_and_change_no_result(spark, monkeypatch):
+    rows = [*odd_rows(), (None, None), (7, ""), (7, prose(7, 30)), (7, prose(8, 30, "ru"))]
+    sizes, results = [], []
+    for room in (0, 10_000, language.COMMON_BYTES):
+        monkeypatch.setattr(language, "COMMON_BYTES", room)
+        model = train_language_model(documents(spark, TRAINING))
+        sizes.append(sum(part.nbytes for part in model.common_lengths.values()))
+        results.append(identify_languages(documents(spark, rows), model).collect())
+    assert 0 == sizes[0] < sizes[1] < min(10_000, sizes[2])
+    assert results[0] == results[1] == results[2]

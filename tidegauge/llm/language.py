language_id: code the common grams once instead of in every slice

Symptom: Identifying the languages of 0.51 GB of documents took 230 CPU seconds a GB, 197 of them in Python.
Evidence: Prediction took 102 of 116 task seconds; it sorted every slice of text and searched each language's context tree for mostly the same grams again.
Fix: After training, keep the PPM code lengths of the most frequent grams in a table of at most 12 MiB, and sort and search only the others; smaller slices make room for the table.
Effect: at 0.6 GB of input CPU 447 -> 318 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3366 -> 1654 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 85 -> 37 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 252 -> 196 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -4,6 +4,9 @@ Each language has a tree of the byte contexts seen in its training texts. A byte
 longest context that has seen it, after an escape from each longer one. Escapes follow Moffat's
 method C, and bytes that a longer context has ruled out are excluded from the shorter ones. The
 statistics are frozen after training, and a text belongs to the language that codes it shortest.
+
+A byte's code depends only on its gram: the byte and its context. Most of any text consists of the
+same common grams, so these are coded once after training, and only the others where they occur.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,15 @@ UNDETERMINED = "und"
 # All bytes and an end symbol, so that there is always something left to escape to.
 ALPHABET = 257
 
+# The memory that a worker spends on the common grams, however many languages there are.
+COMMON_BYTES = 12 << 20
+
+# Texts are coded in slices small enough to leave room for that.
+_CODED_SLICE_BYTES = SLICE_BYTES // 3
+
+# The most that a common gram takes besides its code lengths: itself and its part of the index.
+_INDEX_BYTES = 50
+
 # One depth of a context tree: sorted `grams` (a context and the byte after it) with their `counts`,
 # and sorted `contexts` with their `totals`, their `variety` of following bytes, and the count that
 # those bytes have in the next shorter context, which is `excluded` after an escape.
@@ -57,10 +70,15 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each language's context tree, as its levels from the longest context to the empty one."""
+    """Each language's context tree, as its levels from the longest context to the empty one.
+
+    `common_lengths` holds, for each tree, its `code_lengths` of the `common_grams`.
+    """
 
     order: int
     trees: dict[str, list[Level]]
+    common_grams: pd.Index
+    common_lengths: dict[str, np.ndarray]
 
 
 def _grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +117,19 @@ def _grow_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]
     return levels
 
 
+def _common_grams(trees: dict[str, list[Level]], sizes: pa.Table) -> np.ndarray:
+    """The grams to expect most often, given the `bytes` of each `lang` before sampling."""
+    if not trees:
+        return np.empty(0, np.uint64)
+    bytes_of = {row["lang"]: row["bytes"] for row in sizes.to_pylist()}
+    leaves = {lang: tree[0] for lang, tree in trees.items()}
+    scaled = [own["counts"] / own["counts"].sum() * bytes_of[lang] for lang, own in leaves.items()]
+    grams = np.concatenate([own["grams"] for own in leaves.values()])
+    grams, expected, _ = _summed(grams, np.concatenate(scaled))
+    room = COMMON_BYTES // (_INDEX_BYTES + 8 * len(trees))
+    return grams[np.argsort(-expected, kind="stable")[:room]]
+
+
 def train_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
@@ -110,10 +141,10 @@ def train_language_model(
         raise ValueError("the order must be between 0 and 7")
     labelled = docs.filter(F.isnotnull("lang") & (F.col("text") != ""))
     measures = F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("bytes")
-    sizes = labelled.groupBy("lang").agg(*measures).limit(settings.max_languages + 1).toArrow()
-    if len(sizes) > settings.max_languages:
+    census = labelled.groupBy("lang").agg(*measures).limit(settings.max_languages + 1).toArrow()
+    if len(census) > settings.max_languages:
         raise ValueError(f"the labels name more than {settings.max_languages} languages")
-    sizes = F.broadcast(docs.sparkSession.createDataFrame(sizes))
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(census))
     sized = labelled.select("doc_id", "lang", "text").join(sizes, "lang")
     draw = F.pmod(F.xxhash64("doc_id"), F.col("count"))
     sample = sized.filter(draw < settings.documents_per_language)
@@ -141,7 +172,9 @@ def train_language_model(
         own = leaves.filter(pc.equal(leaves["lang"], lang))
         grams = own["gram"].to_numpy().view(np.uint64)
         trees[lang] = _grow_tree(grams, own["n"].to_numpy(), settings.order)
-    return LanguageModel(settings.order, trees)
+    common = _common_grams(trees, census)
+    lengths = {lang: code_lengths(tree, common) for lang, tree in trees.items()}
+    return LanguageModel(settings.order, trees, pd.Index(common), lengths)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,6 +204,28 @@ def code_lengths(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     return -np.log2(probability)
 
 
+def _place_grams(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte's place among the common grams followed by the rare ones, and the rare ones."""
+    grams, _ = _grams(texts, model.order)
+    places = model.common_grams.get_indexer(grams)
+    is_rare = places < 0
+    grams = grams[is_rare]
+    ranks, firsts = dense_ranks(grams)
+    places[is_rare] = len(model.common_grams) + ranks
+    return places, grams[firsts]
+
+
+def text_bits(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+    """The bits that each tree (row) takes to code each text. Without trees, one row of zeros."""
+    places, rare = _place_grams(texts, model)
+    owners = owners_of(as_texts(texts).bounds)
+    bits = np.zeros((max(len(model.trees), 1), len(texts)))
+    for number, (lang, tree) in enumerate(model.trees.items()):
+        lengths = np.concatenate([model.common_lengths[lang], code_lengths(tree, rare)])
+        bits[number] = np.bincount(owners, lengths[places], len(texts))
+    return bits
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its posterior probability `score`, and the `bits_per_byte` of its code.
 
@@ -178,27 +233,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und`, with score 0 and null bits, and so is every text
     under a model that has learned nothing. Each row stays, and columns of those names are replaced.
     """
-    order, languages = model.order, np.array(list(model.trees) or [UNDETERMINED], object)
-    trees = docs.sparkSession.sparkContext.broadcast(list(model.trees.values()))
+    languages = np.array(list(model.trees) or [UNDETERMINED], object)
+    # A broadcast is pickled by reference to its classes, which executors need not have installed.
+    fields = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-        grams, bounds = _grams(texts, order)
-        ranks, firsts = dense_ranks(grams)
-        owners, bits = owners_of(bounds), np.zeros((len(languages), len(texts)))
-        for number, tree in enumerate(trees.value):
-            lengths = code_lengths(tree, grams[firsts])
-            bits[number] = np.bincount(owners, lengths[ranks], len(texts))
+        bits = text_bits(texts, LanguageModel(**fields.value))
         shortest = bits.min(axis=0)
         return {
             "lang_pred": languages[bits.argmin(axis=0)],
             "score": 1 / np.exp2(shortest - bits).sum(axis=0),
-            "bits_per_byte": shortest / np.maximum(np.diff(bounds), 1),
+            "bits_per_byte": shortest / np.maximum(np.diff(as_texts(texts).bounds), 1),
         }
 
     schema = "lang_pred STRING, score DOUBLE, bits_per_byte DOUBLE"
     is_decided = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.trees))
     undecided = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
-    return with_text_measures(docs, measure, schema, SLICE_BYTES // 2).withColumns(
+    return with_text_measures(docs, measure, schema, _CODED_SLICE_BYTES).withColumns(
         {name: F.when(is_decided, F.col(name)).otherwise(undecided[name]) for name in undecided}
     )
 
